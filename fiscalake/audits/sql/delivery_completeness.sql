@@ -1,0 +1,20 @@
+WITH files AS (
+    SELECT entrega, nombre, status, declared_records,
+           ['certificado.dbf', 'certificado_fase.dbf', 'certificado_meta.dbf', 'certificado_secuencia.dbf',
+            'expediente.dbf', 'expediente_fase.dbf', 'expediente_meta.dbf', 'expediente_secuencia.dbf'] AS wanted,
+           list_contains(wanted, nombre) AS is_wanted
+    FROM archivo_dbf
+    LEFT JOIN dbf_file_audit USING (ruta)
+), deliveries AS (
+    SELECT entrega, wanted, list(nombre) AS present,
+           count(*) FILTER (is_wanted AND status = 'ok') AS sound_files,
+           count(*) FILTER (is_wanted AND status <> 'ok') AS damaged_files,
+           count(*) FILTER (NOT is_wanted) AS other_files,
+           sum(if(is_wanted AND status = 'ok', declared_records, 0))::BIGINT AS declared_records
+    FROM files
+    GROUP BY ALL
+)
+SELECT entrega, sound_files, damaged_files, other_files,
+       nullif(array_to_string(list_filter(wanted, lambda n: NOT list_contains(present, n)), ', '), '') AS missing_files,
+       declared_records
+FROM deliveries

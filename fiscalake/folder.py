@@ -3,6 +3,7 @@
 from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fiscalake.operators.filters import YearWindow
@@ -20,13 +21,19 @@ BYTES_PER_TRIGGER = 64 << 30
 
 _ARCHIVE = "archivo_dbf"
 
+# The stored tables that a year window applies to, with the column that holds their fiscal year.
+_YEAR_COLUMNS = {
+    **dict.fromkeys([*EXTRACT_SPECS, "dm_certificado", "dm_expediente"], "ano_eje"),
+    "hechos_institucional_consolidados": "anio",
+}
+
 
 class DataFolder(Relations):
-    """Staging tables, master relations and marts by name, as in `data["dm_expediente"]`.
+    """The staging tables, master relations and marts of some `years`, as in `data["dm_expediente"]`.
 
-    The folder may be a warehouse, whose stored tables are read as they are. It may also hold
-    Parquet extracts (`<name>.parquet`) of raw records and master relations; records are then
-    staged for `years`, and marts derived, as part of the plan that asks for them.
+    The folder may be a warehouse, whose stored tables are then read. It may also hold Parquet
+    extracts (`<name>.parquet`) of raw records and master relations; records are then staged, and
+    marts derived, as part of the plan that asks for them.
     """
 
     def __init__(self, spark: SparkSession, path: str | PathLike, years: YearWindow = DEFAULT_YEARS):
@@ -36,7 +43,8 @@ class DataFolder(Relations):
     def resolve(self, name: str) -> DataFrame:
         stored = Warehouse(self.spark, self.path).table(name)
         if stored.exists():
-            return stored.read()
+            rows = stored.read()
+            return rows.where(F.col(_YEAR_COLUMNS[name]).isin(self.years.texts)) if name in _YEAR_COLUMNS else rows
         if name in EXTRACT_SPECS:
             return EXTRACT_SPECS[name].stage(self.records(name), self.years)
         if name in MASTERS:

@@ -1,23 +1,18 @@
-"""The nightly run, and its two ends at a database."""
+"""The nightly run: from dBase files to staging tables to marts."""
 
 from collections.abc import Iterable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
 
 from fiscalake.jobs.ingest import ingest_all
 from fiscalake.jobs.marts import build_marts
 from fiscalake.operators.filters import YearWindow
-from fiscalake.operators.projection import conform
 from fiscalake.plans.star import MARTS, Plan
 from fiscalake.session import run_together
-from fiscalake.sinks.jdbc import write_jdbc
 from fiscalake.sinks.report import LoadReport
 from fiscalake.sinks.table import Warehouse, WriteMode
 from fiscalake.sources.dbf import Deliveries
-from fiscalake.sources.jdbc import Database, read_jdbc
-from fiscalake.sources.masters import MASTERS
 from fiscalake.staging.spec import TableSpec
 from fiscalake.staging.tables import DBASE_SPECS
 
@@ -41,21 +36,12 @@ def run_nightly(
     return [*staged, *build_marts({**masters, **stored}, warehouse, marts)]
 
 
-def copy_masters(database: Database, tables: Mapping[str, str], warehouse: Warehouse) -> list[LoadReport]:
-    """Copy the master relations from a database, each read in parallel by ranges of its id.
+def store_masters(masters: Mapping[str, DataFrame], warehouse: Warehouse) -> dict[str, DataFrame]:
+    """Copy the master relations into the warehouse and return the copies.
 
-    `tables` gives the database's name for a relation where it differs. All marts then see one
-    state of the masters, the database is read once, and Spark knows the sizes that it joins.
+    All marts then see one state of the masters, a database behind them is read once, Spark knows the
+    sizes that it joins, and reports need nothing but the warehouse.
     """
-
-    def copy(name: str) -> LoadReport:
-        schema = StructType.fromDDL(MASTERS[name].columns)
-        rows = read_jdbc(warehouse.spark, database, tables.get(name, name), split_by=MASTERS[name].split_by)
-        return warehouse.table(name).replace(conform(rows.select(*schema.names), schema))
-
-    return run_together(warehouse.spark, [partial(copy, name) for name in MASTERS], at_once=2)
-
-
-def publish(warehouse: Warehouse, tables: Mapping[str, str], database: Database) -> list[LoadReport]:
-    """Replace the rows of database tables by stored ones; `tables` maps stored names to the database's."""
-    return [write_jdbc(warehouse.read(name), database, target) for name, target in tables.items()]
+    copies = [partial(warehouse.table(name).replace, rows) for name, rows in masters.items()]
+    run_together(warehouse.spark, copies, at_once=2)
+    return {name: warehouse.read(name) for name in masters}

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_STARTING = Lock()
 
 
 @dataclass(frozen=True)
@@ -36,15 +38,16 @@ class LiveTable:
 def _start(spark: SparkSession, writer: DataStreamWriter, location: str, every: str | None) -> StreamingQuery:
     """Start a stream that runs `every` so often or, without an interval, until it has caught up."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    unset = {name: value for name, value in _STATE_SETTINGS.items() if spark.conf.get(name, None) is None}
     # A stream copies the session's settings when it starts.
-    for name, value in unset.items():
-        spark.conf.set(name, value)
-    try:
-        return writer.trigger(**trigger).start(checkpointLocation=f"{location}/checkpoint")
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+    with _STARTING:
+        unset = {name: value for name, value in _STATE_SETTINGS.items() if spark.conf.get(name, None) is None}
+        for name, value in unset.items():
+            spark.conf.set(name, value)
+        try:
+            return writer.trigger(**trigger).start(checkpointLocation=f"{location}/checkpoint")
+        finally:
+            for name in unset:
+                spark.conf.unset(name)
 
 
 def _no_rows(stream: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """Grouping suppliers by how often, how much and how widely they bill."""
 
+from operator import itemgetter
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -7,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fiscalake.functions.money import total_or_zero
 from fiscalake.reports.suppliers import supplier_accruals
-from fiscalake.scratch import materialize_measured
+from fiscalake.scratch import materialize, materialize_measured
 
 MEASURES = ["accrual_count", "accrued", "unit_count"]
 
@@ -20,15 +22,26 @@ def _point() -> list[Column]:
 
 
 def fit_centres(suppliers: DataFrame, segments: int, seed: int = 1) -> list[list[float]]:
-    """The k-means centres of the suppliers' points, by ascending amount.
+    """At most `segments` k-means centres of the suppliers' points, by ascending amount.
 
     The iterations run over weighted grid cells, whose number does not grow with that of the suppliers.
     """
     cell = F.array(*(F.round(coordinate * _CELLS_PER_UNIT) / _CELLS_PER_UNIT for coordinate in _point()))
-    cells = suppliers.groupBy(cell.alias("cell")).count().sortWithinPartitions("cell")
-    kmeans = KMeans(k=segments, seed=seed, maxIter=50, tol=0.005, weightCol="count")
-    model = kmeans.fit(cells.withColumn("features", array_to_vector("cell")))
-    return sorted((centre.tolist() for centre in model.clusterCenters()), key=lambda c: c[MEASURES.index("accrued")])
+    counted = suppliers.groupBy(cell.alias("cell")).count().sortWithinPartitions("cell")
+    cells, seen = materialize_measured(counted, "cells", cells=F.count("*"))
+    if seen["cells"] <= segments:
+        centres = [row.cell for row in cells.collect()]
+    else:
+        kmeans = KMeans(k=segments, seed=seed, maxIter=50, tol=0.005, weightCol="count")
+        model = kmeans.fit(cells.withColumn("features", array_to_vector("cell")))
+        centres = [centre.tolist() for centre in model.clusterCenters()]
+    return sorted(centres, key=itemgetter(MEASURES.index("accrued")))
+
+
+def nearest(centres: list[list[float]]) -> Column:
+    """The position in `centres` of the one that is nearest to a supplier."""
+    distances = F.array(*(sum((own - central) ** 2 for own, central in zip(_point(), centre)) for centre in centres))
+    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int") if centres else F.lit(0)
 
 
 def supplier_segments(expediente_fase: DataFrame, segments: int = 5) -> DataFrame:
@@ -45,10 +58,5 @@ def supplier_segments(expediente_fase: DataFrame, segments: int = 5) -> DataFram
             F.count_distinct("sec_ejec").alias("unit_count"),
         )
     )
-    suppliers, seen = materialize_measured(measured, "suppliers", suppliers=F.count("*"))
-    if not seen["suppliers"]:
-        return suppliers.withColumn("segment", F.lit(0))
-    distances = F.array(
-        *(sum((own - central) ** 2 for own, central in zip(_point(), centre)) for centre in fit_centres(suppliers, segments))
-    )
-    return suppliers.withColumn("segment", (F.array_position(distances, F.array_min(distances)) - 1).cast("int"))
+    suppliers = materialize(measured, "suppliers")
+    return suppliers.withColumn("segment", nearest(fit_centres(suppliers, segments)))

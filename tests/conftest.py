@@ -1,10 +1,12 @@
 import os
 from pathlib import Path
+from uuid import uuid4
 
 import pytest
 
 from fiscalake.session import build_session
 from fiscalake.sinks.table import Warehouse
+from fiscalake.sources.jdbc import Database
 from tests.messy import write_messy_folder
 
 
@@ -50,3 +52,10 @@ def empty_dir(tmp_path_factory) -> str:
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, tmp_path / "warehouse")
+
+
+@pytest.fixture
+def database(spark) -> Database:
+    """An empty in-memory database inside Spark's own process; it opens no port."""
+    spark._jvm.System.setProperty("derby.stream.error.file", os.devnull)
+    return Database(f"jdbc:derby:memory:db{uuid4().hex};create=true")

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from fiscalake.folder import DEFAULT_YEARS, DataFolder
 from fiscalake.functions.codes import area_or_default, expense_class, is_accrual
-from fiscalake.jobs.summary import totals_by
 from fiscalake.operators.filters import YearWindow
+from fiscalake.operators.totals import totals_by
 from fiscalake.plans.dimensions import active_classifiers, branch_of_area
 
 

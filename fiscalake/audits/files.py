@@ -19,8 +19,8 @@ def dbf_file_audit(deliveries: Deliveries, block_bytes: int = BLOCK_BYTES) -> Da
     bytes are looked at, in the task that fetched them, so no file content is shuffled.
     """
     sound = F.col("status") == header.OK
-    files = header.describe(deliveries.files.where(F.col("nombre").endswith(".dbf")))
-    blocks = deliveries.fetch(header.record_ranges(files, F.when(sound, F.col("record_count")).otherwise(0), block_bytes))
+    files = deliveries.files.where(F.col("nombre").endswith(".dbf"))
+    blocks = deliveries.fetch(header.record_ranges(files, block_bytes, fail_if_damaged=False))
     flags = every_step("bytes", F.greatest("record_length", F.lit(1)), lambda data, at: byte_range(data, at, 1))
     deleted = F.size(F.filter(flags, lambda flag: flag == F.lit(DELETED_FLAG)))
     return (
@@ -43,17 +43,14 @@ def dbf_schema_drift(deliveries: Deliveries, specs: Iterable[TableSpec]) -> Data
     A missing field loads as null without any error, so this is where such columns show.
     """
     specs = list(specs)
-    asked = F.array(
-        *(
-            F.struct(F.lit(spec.source).alias("source"), F.lit(spec.name).alias("table_name"), F.lit(spec.fields).alias("asked"))
-            for spec in specs
-        )
-    )
+    asked = F.array(*(F.struct(F.lit(spec.source), F.lit(spec.name), F.lit(" ".join(spec.fields))) for spec in specs))
     layouts = (
         deliveries.named(*(spec.source for spec in specs))
-        .groupBy("nombre", F.sort_array(header.fields()["name"]).alias("found"))
+        .groupBy("nombre", "descriptors")
         .agg(F.count("*").alias("files"))
-        .select("found", "files", F.inline(F.filter(asked, lambda spec: spec["source"] == F.col("nombre"))))
+        .select("*", F.inline(asked).alias("source", "table_name", "asked"))
+        .where(F.col("source") == F.col("nombre"))
+        .withColumns({"found": header.fields()["name"], "asked": F.split("asked", " ")})
     )
     issues = F.create_map(
         F.lit("missing"), F.array_except("asked", "found"), F.lit("unused"), F.array_except("found", "asked")
@@ -75,14 +72,10 @@ def delivery_completeness(deliveries: Deliveries, specs: Iterable[TableSpec]) ->
     wanted = sorted({spec.source for spec in specs})
     is_wanted, sound = F.col("nombre").isin(wanted), F.col("status") == header.OK
     present = F.collect_set(F.when(is_wanted, F.col("nombre")))
-    return (
-        header.describe(deliveries.files)
-        .groupBy("entrega")
-        .agg(
-            F.count_if(is_wanted & sound).alias("sound_files"),
-            F.count_if(is_wanted & ~sound).alias("damaged_files"),
-            F.count_if(~is_wanted).alias("other_files"),
-            F.nullif(F.array_join(F.array_except(F.lit(wanted), present), ", "), F.lit("")).alias("missing_files"),
-            F.sum(F.when(is_wanted & sound, F.col("record_count")).otherwise(0)).alias("declared_records"),
-        )
+    return deliveries.files.groupBy("entrega").agg(
+        F.count_if(is_wanted & sound).alias("sound_files"),
+        F.count_if(is_wanted & ~sound).alias("damaged_files"),
+        F.count_if(~is_wanted).alias("other_files"),
+        F.nullif(F.array_join(F.array_except(F.lit(wanted), present), ", "), F.lit("")).alias("missing_files"),
+        F.sum(F.when(is_wanted & sound, F.col("record_count")).otherwise(0)).alias("declared_records"),
     )

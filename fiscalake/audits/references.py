@@ -1,0 +1,98 @@
+"""Codes and numbers that lead nowhere, or to more than one place.
+
+Loads check no foreign keys, so these audits stand in for them. Rows are summed per code before any
+code is looked up, which makes a code that a third of them share no costlier than a rare one.
+"""
+
+from collections.abc import Iterable, Mapping
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from fiscalake.functions.money import total
+from fiscalake.operators.totals import stack, totals_by
+from fiscalake.plans.star import MARTS
+
+# Per staging table, the expression by which it names a row of each master relation.
+MASTER_REFERENCES = {
+    "certificado_fase": {"fuente": "trim(fuente_financ)"},
+    "certificado_meta": {"clasificador": "id_clasificador", "meta_institucional": "sec_func"},
+    "expediente_fase": {"fuente": "trim(fuente_financ)"},
+    "expediente_meta": {"clasificador": "id_clasificador", "meta_institucional": "sec_func"},
+}
+
+# Per mart of amounts, the column by which it names a row of each dimension.
+DIMENSION_REFERENCES = {
+    "hechos_institucional_consolidados": {"dm_area": "cod_siaf_area"},
+    "dm_certificado": {"dm_area": "cod_siaf_area", "dm_fuente": "siaf_id_fuente", "dm_generica": "generica"},
+    "dm_expediente": {"dm_area": "area_siaf", "dm_fuente": "fuente_siaf", "dm_generica": "generica"},
+}
+_DIMENSION_KEYS = {"dm_area": "cod_siaf_area", "dm_fuente": "fuente_siaf", "dm_generica": "cod_generica"}
+
+
+def _added_up() -> list[Column]:
+    return [F.sum("row_count").alias("row_count"), total("amount").alias("amount")]
+
+
+def _codes_in_use(name: str, rows: DataFrame, references: Mapping[str, str], year: str, amount: str) -> DataFrame:
+    codes = [F.expr(code).alias(lookup) for lookup, code in references.items()]
+    return (
+        totals_by(rows, F.col(year).alias("ano_eje"), *codes, amount=amount)
+        .unpivot(["ano_eje", "row_count", "amount"], list(references), "lookup", "code")
+        .groupBy(F.lit(name).alias("table_name"), "lookup", "ano_eje", "code")
+        .agg(*_added_up())
+    )
+
+
+def _known(lookup: str, rows: DataFrame, code: str, *more: Column) -> DataFrame:
+    return rows.select(F.lit(lookup).alias("known_in"), F.col(code).alias("known_code"), *more)
+
+
+def _unmatched(in_use: Iterable[DataFrame], known: Iterable[DataFrame], *conditions: Column) -> DataFrame:
+    return stack(in_use).join(stack(known), [F.expr("lookup = known_in AND code = known_code"), *conditions], "anti")
+
+
+def unknown_code_audit(relations: Mapping[str, DataFrame]) -> DataFrame:
+    """The source, classifier and goal codes that staged rows use and the master relations lack.
+
+    Each row names an entry that is to be added to the master in `lookup`, and what depends on it.
+    A null code stands for the rows that name nothing at all.
+    """
+    in_use = (
+        _codes_in_use(name, relations[name], references, "ano_eje", "monto_nacional")
+        for name, references in MASTER_REFERENCES.items()
+    )
+    goals = relations["goals_by_code"].dropna(subset=["ano_eje"])
+    known = [
+        _known("fuente", relations["fuente"], "siaf_codigo"),
+        _known("clasificador", relations["clasificador"], "codigo_siaf"),
+        _known("meta_institucional", goals, "sec_func", F.col("ano_eje").alias("valid_in")),
+    ]
+    return _unmatched(in_use, known, F.expr("valid_in IS NULL OR valid_in = ano_eje"))
+
+
+def dimension_coverage(relations: Mapping[str, DataFrame]) -> DataFrame:
+    """The certified and accrued amounts that a dashboard loses when it joins a mart to a dimension, by code."""
+    in_use = (
+        _codes_in_use(name, relations[name], references, MARTS[name].year, MARTS[name].amount)
+        for name, references in DIMENSION_REFERENCES.items()
+    )
+    return _unmatched(in_use, (_known(name, relations[name], key) for name, key in _DIMENSION_KEYS.items()))
+
+
+def shared_document_numbers(certificado_secuencia: DataFrame, expediente_secuencia: DataFrame) -> DataFrame:
+    """The certificate and file numbers under which several units booked movements in one year.
+
+    The marts match documents without their unit, so they mix up and multiply the rows of these numbers.
+    """
+
+    def shared(movements: DataFrame, document: str) -> DataFrame:
+        key = ["ano_eje", "sec_ejec", document]
+        return (
+            totals_by(movements.dropna(subset=key), *key)
+            .groupBy(F.lit(document).alias("document"), "ano_eje", F.col(document).alias("number"))
+            .agg(F.count("*").alias("unit_count"), *_added_up())
+            .where(F.col("unit_count") > 1)
+        )
+
+    return shared(certificado_secuencia, "certificado").union(shared(expediente_secuencia, "expediente"))

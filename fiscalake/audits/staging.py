@@ -7,56 +7,67 @@ from pyspark.sql import functions as F
 
 from fiscalake.functions.money import total, total_or_zero
 from fiscalake.functions.sketches import DISTINCT_SKETCH_BITS
-from fiscalake.operators.projection import quoted
+from fiscalake.operators.projection import literal, quoted
 from fiscalake.operators.totals import stack
 from fiscalake.staging.tables import KEYS, PARENTS
 
+# Columns are profiled in groups of at most this many, which keeps Spark's generated code short enough to compile.
+_COLUMNS_PER_SCAN = 32
+
 
 def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per column, the exact numbers of rows and nulls and an estimate of the distinct values.
 
-    Each table is read once, and a task passes on only one small sketch per column.
+    Each column is read once, and a task passes on only one small sketch of it.
     """
 
     def figures(column: str) -> str:
         value = quoted(column)
         sketch = f"hll_sketch_agg(IF({value} IS NULL, NULL, xxhash64({value})), {DISTINCT_SKETCH_BITS})"
-        return f"struct(count(*) - count({value}) AS null_count, hll_sketch_estimate({sketch}) AS distinct_estimate)"
+        return f"struct({literal(column)}, count(*), count(*) - count({value}), hll_sketch_estimate({sketch}))"
 
-    def profile(name: str, rows: DataFrame) -> DataFrame:
-        measured = rows.selectExpr("count(*) AS row_count", *(f"{figures(c)} AS {quoted('.' + c)}" for c in rows.columns))
-        return measured.unpivot("row_count", None, "column", "figures").select(
-            F.lit(name).alias("table_name"), F.substr("column", F.lit(2)).alias("column_name"), "row_count", "figures.*"
+    def profile(name: str, columns: Sequence[str]) -> DataFrame:
+        measured = tables[name].selectExpr(f"array({', '.join(map(figures, columns))}) AS figures")
+        return measured.selectExpr(
+            f"{literal(name)} AS table_name",
+            "inline(figures) AS (column_name, row_count, null_count, distinct_estimate)",
         )
 
-    return stack(profile(name, rows) for name, rows in tables.items())
+    return stack(
+        profile(name, rows.columns[first : first + _COLUMNS_PER_SCAN])
+        for name, rows in tables.items()
+        for first in range(0, len(rows.columns), _COLUMNS_PER_SCAN)
+    )
 
 
 def key_audit(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """One row that counts a table's incomplete, repeated and conflicting keys.
 
-    A key conflicts if its rows differ in any column. Rows are compared by two independent 64-bit
-    hashes of their values and nulls, so only keys are shuffled, however wide the table is.
+    A key conflicts if its rows differ in any column. Rows are compared by a 64-bit hash of their
+    values and nulls, so only keys are shuffled, however wide the table is. Hashes meet only within
+    a key, so the chance of missing a conflict is 2^-64 whatever the size of the table.
     """
-    others = [quoted(name) for name in rows.columns if name not in key]
-    content = ", ".join(f"{name}, {name} IS NULL" for name in others) or "0"
-    fingerprinted = rows.selectExpr(*key, f"xxhash64(1, {content}) AS _one", f"xxhash64(2, {content}) AS _two")
-    per_key = fingerprinted.groupBy(*key).agg(
-        F.count("*").alias("_rows"), F.expr("min(_one) < max(_one) OR min(_two) < max(_two)").alias("_conflict")
+    content = ", ".join(f"{name}, {name} IS NULL" for name in map(quoted, rows.columns))
+    per_key = (
+        rows.selectExpr(*key, f"xxhash64({content}) AS _content")
+        .groupBy(*key)
+        .agg(F.count("*").alias("_rows"), F.expr("min(_content) < max(_content) AS _conflict"))
     )
-    complete = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in key))
-    return per_key.agg(
-        F.coalesce(F.sum("_rows"), F.lit(0)).alias("row_count"),
-        F.coalesce(F.sum(F.when(~complete, F.col("_rows"))), F.lit(0)).alias("null_key_rows"),
-        F.count_if(complete).alias("distinct_keys"),
-        F.count_if(complete & (F.col("_rows") > 1)).alias("repeated_keys"),
-        F.count_if(complete & F.col("_conflict")).alias("conflicting_keys"),
+    complete = " AND ".join(f"{name} IS NOT NULL" for name in key)
+    return per_key.selectExpr(
+        "coalesce(sum(_rows), 0) AS row_count",
+        f"coalesce(sum(IF({complete}, 0, _rows)), 0) AS null_key_rows",
+        f"count_if({complete}) AS distinct_keys",
+        f"count_if({complete} AND _rows > 1) AS repeated_keys",
+        f"count_if({complete} AND _conflict) AS conflicting_keys",
     )
 
 
 def duplicate_key_audit(tables: Mapping[str, DataFrame]) -> DataFrame:
     """`key_audit` of each record table by its intended key."""
-    return stack(key_audit(rows, KEYS[name]).select(F.lit(name).alias("table_name"), "*") for name, rows in tables.items())
+    return stack(
+        key_audit(rows, KEYS[name]).select(F.lit(name).alias("table_name"), "*") for name, rows in tables.items()
+    )
 
 
 def orphans(children: DataFrame, parents: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -1,20 +1,21 @@
 """The command line. A failed job ends with an error, so that a scheduler can run it again."""
 
 import argparse
-import inspect
 import logging
 import os
 from collections.abc import Callable, Sequence
 from datetime import date
-from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fiscalake.catalog import QUERIES, STREAMS, purpose, takes_years
 from fiscalake.folder import DataFolder
 from fiscalake.jobs.database import publish, read_masters
 from fiscalake.jobs.ingest import ingest_all
+from fiscalake.jobs.maintenance import refresh_marts_of_year
 from fiscalake.jobs.marts import build_marts, materialize_query
 from fiscalake.jobs.nightly import run_nightly, store_masters
+from fiscalake.jobs.summary import control_totals
 from fiscalake.operators.filters import YearWindow
 from fiscalake.plans.dimensions import INSTITUTION
 from fiscalake.plans.star import MARTS, star_schema
@@ -30,25 +31,6 @@ from fiscalake.staging.config import LoadConfig, load_config
 # The environment variables that hold the database's credentials, which keeps them off the command line.
 CREDENTIALS = {"user": "FISCALAKE_DB_USER", "password": "FISCALAKE_DB_PASSWORD"}
 
-_QUERY_MODULES = [
-    *(f"{package}.queries" for package in "jobs staging plans sources sinks audits reports models streaming".split()),
-    "staging.steps",
-    "plans.steps",
-    "audits.fields",
-]
-
-
-def ready_made_queries() -> dict[str, Callable[..., DataFrame]]:
-    """Every function that needs nothing but a session and a data folder, by name."""
-
-    def is_query(function: Callable) -> bool:
-        parameters = inspect.signature(function).parameters.values()
-        needed = [p.name for p in parameters if p.default is p.empty and p.kind != p.VAR_KEYWORD]
-        return needed == ["spark", "data_dir"]
-
-    modules = (import_module(f"fiscalake.{name}") for name in _QUERY_MODULES)
-    return {name: f for module in modules for name, f in inspect.getmembers(module, inspect.isfunction) if is_query(f)}
-
 
 def _years(args: argparse.Namespace) -> YearWindow:
     return YearWindow(*args.years) if args.years else YearWindow.ending(date.today().year)
@@ -109,6 +91,22 @@ def _marts(spark: SparkSession, args: argparse.Namespace) -> None:
     build_marts(staged | _masters(spark, args), warehouse, star_schema(args.institution))
 
 
+def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Rebuild one fiscal year of the marts, leaving the other years as they are."""
+    refresh_marts_of_year(Warehouse(spark, args.warehouse), args.year)
+
+
+def _status(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Print each stored table's control totals, and the folders that no table reads any more."""
+    warehouse = Warehouse(spark, args.warehouse)
+    if not (names := warehouse.names()):
+        raise FileNotFoundError(f"no table has been loaded in {warehouse.path}")
+    control_totals(warehouse, names).drop("null_cells").show(len(names), truncate=False)
+    for name in names:
+        for folder in warehouse.table(name).unused_folders():
+            print(f"unused: {folder}")
+
+
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
     """Replace the rows of existing database tables by those of stored tables."""
     publish(Warehouse(spark, args.warehouse), _renamings(args.tables), _database(args.url))
@@ -116,9 +114,13 @@ def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made query; `list` names them."""
-    query = ready_made_queries()[args.name]
-    takes_years = {"years", "options"} & inspect.signature(query).parameters.keys()
-    _deliver(query(spark, args.data, **({"years": _years(args)} if takes_years else {})), args)
+    query = QUERIES[args.name]
+    _deliver(query(spark, args.data, **({"years": _years(args)} if takes_years(query) else {})), args)
+
+
+def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Start or resume a streaming job."""
+    _deliver(STREAMS[args.name](spark, args.data, _years(args), args.location, args.every), args)
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -155,10 +157,16 @@ def _parser() -> argparse.ArgumentParser:
     command(_nightly, files, masters, warehouse, years)
     command(_ingest, files, warehouse, years)
     command(_marts, masters, warehouse)
+    command(_refresh, warehouse).add_argument("year", type=int)
+    command(_status, warehouse)
     publishing = command(_publish, warehouse)
     publishing.add_argument("--url", required=True, help="the database's JDBC URL")
     publishing.add_argument("--tables", nargs="+", default=list(MARTS), metavar="NAME[=TABLE]", help="default: marts")
-    command(_query, result, years).add_argument("name", choices=ready_made_queries(), metavar="NAME")
+    command(_query, result, years).add_argument("name", choices=QUERIES, metavar="NAME")
+    streaming = command(_stream, result, years)
+    streaming.add_argument("name", choices=STREAMS, metavar="NAME")
+    streaming.add_argument("--location", required=True, help="the folder of the stream's table and checkpoint")
+    streaming.add_argument("--every", help="keep running at this interval, such as '5 minutes'; default: catch up")
     command(_sql, result, years).add_argument("text")
     commands.add_parser("list", help="Name the ready-made queries.")
     return parser
@@ -167,8 +175,8 @@ def _parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     if args.command == "list":
-        for name, query in ready_made_queries().items():
-            print(f"{name:35}{inspect.getdoc(query).splitlines()[0]}")
+        for name, query in QUERIES.items():
+            print(f"{name:35}{purpose(query)}")
         return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("fiscalake").setLevel(logging.INFO)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fiscalake.operators.filters import YearWindow
-from fiscalake.plans.star import Relations
+from fiscalake.plans.star import MARTS, Relations
 from fiscalake.sinks.table import Warehouse
 from fiscalake.sources.dbf.deliveries import ARCHIVE_SCHEMA, DbfArchive
 from fiscalake.sources.masters import MASTERS, read_master
@@ -23,8 +23,8 @@ _ARCHIVE = "archivo_dbf"
 
 # The stored tables that a year window applies to, with the column that holds their fiscal year.
 _YEAR_COLUMNS = {
-    **dict.fromkeys([*EXTRACT_SPECS, "dm_certificado", "dm_expediente"], "ano_eje"),
-    "hechos_institucional_consolidados": "anio",
+    **dict.fromkeys(EXTRACT_SPECS, "ano_eje"),
+    **{name: plan.year for name, plan in MARTS.items() if plan.year},
 }
 
 

@@ -1,12 +1,17 @@
 """Changing part of a stored table between nightly runs, and seeing what a refresh changed."""
 
 from collections.abc import Collection, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fiscalake.folder import DataFolder
 from fiscalake.functions.money import total
+from fiscalake.operators.filters import YearWindow
 from fiscalake.operators.ranking import latest_version
+from fiscalake.plans.star import MARTS
+from fiscalake.session import run_together
 from fiscalake.sinks.report import LoadReport
 from fiscalake.sinks.table import Table, Warehouse, require_listed
 from fiscalake.staging.tables import KEYS, VERSION_ORDER
@@ -24,12 +29,23 @@ def store_by_year(rows: DataFrame, years: Collection[str], warehouse: Warehouse,
     return warehouse.table(name, partition_by=[YEAR]).replace(require_listed(rows, YEAR, years))
 
 
-def refresh_year(table: Table, rebuilt: DataFrame, year: str) -> LoadReport:
+def refresh_year(table: Table, rebuilt: DataFrame, year: str, column: str = YEAR) -> LoadReport:
     """Replace one year of a table stored by year with that year's rows of `rebuilt`, even if it has none.
 
     The marts join on the year, so Spark carries the filter into the scan of every input.
     """
-    return table.replace_partitions(rebuilt.where(F.col(YEAR) == year), [year])
+    return table.replace_partitions(rebuilt.where(F.col(column) == year), [year])
+
+
+def refresh_marts_of_year(warehouse: Warehouse, year: int) -> list[LoadReport]:
+    """Rebuild one year of every mart that has years, from that year's stored staging rows alone."""
+    inputs = DataFolder(warehouse.spark, str(warehouse.path), YearWindow(year, year))
+    refreshes = [
+        partial(refresh_year, warehouse.table(name, [plan.year]), plan.over(inputs), str(year), plan.year)
+        for name, plan in MARTS.items()
+        if plan.year
+    ]
+    return run_together(warehouse.spark, refreshes)
 
 
 def load_movements(movements: DataFrame, warehouse: Warehouse, name: str) -> LoadReport:

@@ -15,6 +15,11 @@ from fiscalake.sinks.table import Table, Warehouse, WriteMode
 from fiscalake.sources.query import run_sql
 
 
+def build_mart(name: str, plan: Plan, relations: Mapping[str, DataFrame], warehouse: Warehouse) -> LoadReport:
+    """Replace one mart. Where it has a fiscal year, each year can then be read and refreshed alone."""
+    return warehouse.table(name, partition_by=[plan.year] if plan.year else []).replace(plan.over(relations))
+
+
 def build_marts(
     inputs: Mapping[str, DataFrame], warehouse: Warehouse, marts: Mapping[str, Plan] = MARTS
 ) -> list[LoadReport]:
@@ -25,10 +30,8 @@ def build_marts(
     relations = Relations(inputs)
 
     def refresh(names: list[str]) -> list[LoadReport]:
-        return run_together(warehouse.spark, [partial(refresh_one, name) for name in names])
-
-    def refresh_one(name: str) -> LoadReport:
-        return warehouse.table(name).replace(marts[name].over(relations))
+        loads = [partial(build_mart, name, marts[name], relations, warehouse) for name in names]
+        return run_together(warehouse.spark, loads)
 
     def refresh_bridged(names: list[str]) -> list[LoadReport]:
         # Separate writes share no work, so a bridge that several marts need is computed ahead of them.

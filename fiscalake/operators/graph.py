@@ -19,13 +19,30 @@ from fiscalake.scratch import materialize_measured
 # How often one pass looks a chain's end up in the previous pass. The lookups share one shuffle of it.
 _HOPS_PER_PASS = 3
 
+# A scope of at most this many rows is traced within one array value, without any join.
+SMALL_SCOPE = 256
+
+# For each of a scope's `nodes`, the position of its least known parent among them, counted from 1.
+_PARENT_POSITIONS = """
+    transform(nodes, node -> int(array_position(nodes, array_min(
+        filter(claims, c -> c.node = node AND c.parent <> node AND array_contains(nodes, c.parent)).parent
+    ))))
+"""
+
+# Where the node at `index` stands after as many steps as there are nodes. Only a loop takes them all.
+_WALK = """
+    aggregate(parents, struct(index + 1 AS at, 0 AS depth), (walk, step) -> IF(
+        parents[walk.at - 1] IS NULL, walk, struct(parents[walk.at - 1] AS at, walk.depth + 1 AS depth)
+    ))
+"""
+
 
 def least_known_parent(rows: DataFrame, scope: Sequence[str], node: str, parent: str) -> DataFrame:
     """One row per node, with the least value of `parent` among its rows that names another node."""
     claims = rows.select(*scope, node, F.nullif(F.col(parent), F.col(node)).alias(parent)).distinct()
-    nodes = group_for_lookup(claims, [*scope, node], F.count("*").alias("_claims")).withColumnRenamed(node, parent)
-    known_parent = F.when(F.col("_claims").isNotNull(), F.col(parent))
-    return claims.join(nodes, [*scope, parent], "left").groupBy(*scope, node).agg(F.min(known_parent).alias(parent))
+    nodes = group_for_lookup(claims, [*scope, node], F.count("*")).withColumnRenamed(node, parent)
+    known = claims.join(nodes, [*scope, parent], "left_semi")
+    return stack([known, claims.drop(parent)]).groupBy(*scope, node).agg(F.min(parent).alias(parent))
 
 
 def trace_to_root(links: DataFrame, scope: Sequence[str], node: str, parent: str) -> DataFrame:
@@ -46,19 +63,60 @@ def trace_to_root(links: DataFrame, scope: Sequence[str], node: str, parent: str
         deepest = F.max(F.when(F.col("settled"), F.col("depth")))
         state, seen = materialize_measured(state, "chains", deepest=deepest, pending=F.count_if(~F.col("settled")))
         settled.append(state.where("settled"))
-        state = state.where("NOT settled")
+        pending = state.where("NOT settled")
         # Depths have no gaps: if no chain is as long as this pass reaches, only loops are left.
         if not seen["pending"] or seen["deepest"] != reach:
-            looping = state.select(*scope, node)
+            looping = pending.select(*scope, node)
             return stack([*settled, looping]).select(*scope, node, "root", F.col("depth").cast("int"))
-        ahead = stack([state, *settled]).toDF(*scope, "root", "next_root", "further", "arrived")
+        # Roots are often most of the nodes. They stay out of the join: a chain that finds no row has ended.
+        ahead = stack([state, *settled[:-1]]).where("depth > 0").toDF(*scope, "root", "next_root", "further", "arrived")
+        state = pending
         for _ in range(_HOPS_PER_PASS):
-            state = state.join(ahead, [*scope, "root"]).selectExpr(
-                *scope, node, "next_root AS root", "depth + further AS depth", "arrived AS settled"
+            state = state.join(ahead, [*scope, "root"], "left").selectExpr(
+                *scope,
+                node,
+                "coalesce(next_root, root) AS root",
+                "depth + coalesce(further, 0) AS depth",
+                "settled OR coalesce(arrived, true) AS settled",
             )
         reach = (reach + 1) * (_HOPS_PER_PASS + 1) - 1
 
 
+def trace_many_scopes(
+    rows: DataFrame, scope: Sequence[str], node: str, parent: str, small_scope: int = SMALL_SCOPE
+) -> DataFrame:
+    """`trace_to_root` of `least_known_parent`, for rows that mostly lie in small scopes.
+
+    Rows are counted first. Scopes proven to be small are then traced in a single grouping, and only
+    the others go through the passes of joins, which take a scope of any size.
+    """
+    sizes = rows.groupBy(*scope).count()
+    large, seen = materialize_measured(sizes.where(F.col("count") > small_scope), "scopes", scopes=F.count("*"))
+    if not seen["scopes"]:
+        return _trace_small_scopes(rows, scope, node, parent)
+    in_small, in_large = (rows.join(large, list(scope), how) for how in ("left_anti", "left_semi"))
+    joined = trace_to_root(least_known_parent(in_large, scope, node, parent), scope, node, parent)
+    return joined.union(_trace_small_scopes(in_small, scope, node, parent))
+
+
+def _trace_small_scopes(rows: DataFrame, scope: Sequence[str], node: str, parent: str) -> DataFrame:
+    claim = F.struct(F.col(node).alias("node"), F.col(parent).alias("parent"))
+    return (
+        rows.groupBy(*scope)
+        .agg(F.collect_list(claim).alias("claims"))
+        .selectExpr("*", "array_distinct(claims.node) AS nodes")
+        .selectExpr(*scope, "nodes", f"{_PARENT_POSITIONS} AS parents")
+        .select("*", F.posexplode("nodes").alias("index", node))
+        .selectExpr("*", f"{_WALK} AS walked")
+        .selectExpr(
+            *scope,
+            node,
+            "IF(walked.depth < size(nodes), nodes[walked.at - 1], NULL) AS root",
+            "nullif(walked.depth, size(nodes)) AS depth",
+        )
+    )
+
+
 def ancestors(links: DataFrame, node: str, parent: str) -> DataFrame:
     """Pair every node once with itself and once with each `ancestor` that its links reach.
 

@@ -4,7 +4,7 @@ Source tables are wide, so these operators hand Spark one SQL expression per col
 far quicker to declare than a tree of `Column` objects. Catalyst folds them into one projection.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -22,10 +22,16 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def _literal(text: str) -> str:
+def literal(text: str) -> str:
+    """A text as a SQL string."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def in_order(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """Exactly these columns of `rows`, in this order."""
+    return rows if rows.columns == columns else rows.selectExpr(*map(quoted, columns))
+
+
 def project(rows: DataFrame, columns: Sequence[str], field_map: Mapping[str, str] | None = None) -> DataFrame:
     """Emit `columns` in order, each from the field that `field_map` names or from its own name.
 
@@ -41,13 +47,16 @@ def project(rows: DataFrame, columns: Sequence[str], field_map: Mapping[str, str
     return rows.selectExpr(*(f"{value(column)} AS {quoted(column.lower())}" for column in columns))
 
 
-def normalize_nulls(rows: DataFrame, null_texts: Sequence[str] = NULL_TEXTS) -> DataFrame:
-    """Turn text that is exactly one of `null_texts` into null. Nothing is trimmed or re-cased."""
-    listed = ", ".join(map(_literal, null_texts))
+def normalize_nulls(rows: DataFrame, null_texts: Sequence[str] = NULL_TEXTS, skip: Collection[str] = ()) -> DataFrame:
+    """Turn text that is exactly one of `null_texts` into null, except in the columns to `skip`.
+
+    Nothing is trimmed or re-cased.
+    """
+    listed = ", ".join(map(literal, null_texts))
 
     def cleaned(field: StructField) -> str:
         name = quoted(field.name)
-        if not listed or not isinstance(field.dataType, StringType):
+        if not listed or field.name in skip or not isinstance(field.dataType, StringType):
             return name
         return f"IF({name} IN ({listed}), NULL, {name}) AS {name}"
 
@@ -67,16 +76,13 @@ def conform(rows: DataFrame, target: StructType, defaults: Mapping[str, Any] | N
     if unknown := given.keys() - {name.lower() for name in target.names}:
         raise ValueError(f"the target has no column named {', '.join(sorted(unknown))}")
 
-    def fitted(wanted: StructField) -> Column | str:
-        source = given.get(wanted.name.lower())
-        if source == wanted:
-            return quoted(wanted.name)
-        if source is None:
-            value = F.lit((defaults or {}).get(wanted.name)).cast(wanted.dataType)
-        else:
+    def fitted(wanted: StructField) -> Column:
+        if source := given.get(wanted.name.lower()):
             value = strict_cast(F.col(quoted(source.name)), source.dataType, wanted.dataType, wanted.name)
-        if not wanted.nullable:
-            value = F.coalesce(value, F.raise_error(f"{wanted.name}: must not be null"))
-        return value.alias(wanted.name)
+        else:
+            value = F.lit((defaults or {}).get(wanted.name)).cast(wanted.dataType)
+        return value if wanted.nullable else F.coalesce(value, F.raise_error(f"{wanted.name}: must not be null"))
 
-    return rows if rows.schema == target else rows.select(*map(fitted, target))
+    if changed := {wanted.name: fitted(wanted) for wanted in target if given.get(wanted.name.lower()) != wanted}:
+        rows = rows.withColumns(changed)
+    return in_order(rows, target.names)

@@ -15,6 +15,11 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
 
 
+def totals_by(rows: DataFrame, *keys: Column | str, amount: Column | str = "monto_nacional") -> DataFrame:
+    """The `row_count` and summed `amount` of each group of rows."""
+    return rows.groupBy(*keys).agg(F.count("*").alias("row_count"), total(amount).alias("amount"))
+
+
 def totals_side_by_side(keys: Sequence[str], *sides: DataFrame) -> DataFrame:
     """Sum several tables by the same keys, into one row per key that any of them has.
 

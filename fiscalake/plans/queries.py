@@ -6,18 +6,25 @@ Without a `warehouse_dir`, the table lies in a scratch folder that lasts for the
 from pyspark.sql import DataFrame, SparkSession
 
 from fiscalake.folder import DEFAULT_YEARS, DataFolder
+from fiscalake.jobs.marts import build_mart
 from fiscalake.operators.filters import YearWindow
-from fiscalake.plans.star import BRIDGE, MARTS
+from fiscalake.plans.dimensions import INSTITUTION
+from fiscalake.plans.star import BRIDGE, star_schema
 from fiscalake.sinks.table import Warehouse
 
 
 def refresh_mart(
-    spark: SparkSession, data_dir: str, name: str, years: YearWindow = DEFAULT_YEARS, warehouse_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    name: str,
+    years: YearWindow = DEFAULT_YEARS,
+    warehouse_dir: str | None = None,
+    institution: str = INSTITUTION,
 ) -> DataFrame:
-    """Replace the mart called `name` and return its stored rows."""
-    table = Warehouse(spark, warehouse_dir).table(name)
-    table.replace(MARTS[name].over(DataFolder(spark, data_dir, years)))
-    return table.read()
+    """Replace the mart called `name` and return its stored rows. `institution` labels the root area."""
+    warehouse = Warehouse(spark, warehouse_dir)
+    build_mart(name, star_schema(institution)[name], DataFolder(spark, data_dir, years), warehouse)
+    return warehouse.read(name)
 
 
 def certificate_area_bridge(spark: SparkSession, data_dir: str, years: YearWindow = DEFAULT_YEARS) -> DataFrame:

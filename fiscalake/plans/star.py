@@ -15,11 +15,19 @@ BRIDGE = "certificate_area_bridge"
 
 @dataclass(frozen=True)
 class Plan:
-    """A function of DataFrames, the names of its inputs, and the amount column of its result."""
+    """How a relation is derived.
+
+    Attributes:
+        build: A function of DataFrames.
+        inputs: The names of the relations that it takes.
+        amount: The main amount column of its result, if any.
+        year: The column that holds a staged fiscal year, if any. A mart is stored divided by it.
+    """
 
     build: Callable[..., DataFrame]
     inputs: Sequence[str]
     amount: str | None = None
+    year: str | None = None
 
     def over(self, relations: Mapping[str, DataFrame]) -> DataFrame:
         return self.build(*(relations[name] for name in self.inputs))
@@ -32,7 +40,10 @@ def star_schema(institution: str = dimensions.INSTITUTION) -> dict[str, Plan]:
         "dm_fuente": Plan(dimensions.dm_fuente, ["fuente"]),
         "dm_generica": Plan(dimensions.dm_generica, ["clasificador"]),
         "hechos_institucional_consolidados": Plan(
-            certificates.hechos_institucional_consolidados, ["certificado_secuencia", BRIDGE], "monto"
+            certificates.hechos_institucional_consolidados,
+            ["certificado_secuencia", BRIDGE],
+            amount="monto",
+            year="anio",
         ),
         "dm_certificado": Plan(
             certificates.dm_certificado,
@@ -45,14 +56,16 @@ def star_schema(institution: str = dimensions.INSTITUTION) -> dict[str, Plan]:
                 "clasificador",
                 "goals_by_code",
             ],
-            "monto_clasificador",
+            amount="monto_clasificador",
+            year="ano_eje",
         ),
         "dm_expediente": Plan(
             spending.dm_expediente,
             ["expediente", "expediente_fase", "expediente_secuencia", "expediente_meta", "clasificador"],
-            "monto_nacional",
+            amount="monto_nacional",
+            year="ano_eje",
         ),
-        "hechos_pim": Plan(budget.hechos_pim, ["vw_pim", "area", "clasificador", "fuente"], "monto_pim"),
+        "hechos_pim": Plan(budget.hechos_pim, ["vw_pim", "area", "clasificador", "fuente"], amount="monto_pim"),
     }
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fiscalake.functions.codes import is_spending
-from fiscalake.operators.graph import connected_components, least_known_parent, trace_to_root
+from fiscalake.operators.graph import connected_components, least_known_parent, trace_many_scopes, trace_to_root
 from fiscalake.operators.totals import group_for_lookup
 from fiscalake.plans.certificates import SAME_CERTIFICATE
 from fiscalake.plans.spending import SAME_FILE
@@ -15,8 +15,8 @@ from fiscalake.staging.tables import FILE_KEY
 def phase_lineage(expediente_fase: DataFrame) -> DataFrame:
     """Trace each phase back through the phases before it in its file; a loop leaves both results null."""
     phases = expediente_fase.dropna(subset=[*FILE_KEY, "secuencia"])
-    links = least_known_parent(phases, FILE_KEY, "secuencia", "secuencia_anterior")
-    return trace_to_root(links, FILE_KEY, "secuencia", "secuencia_anterior").withColumnRenamed("root", "root_secuencia")
+    traced = trace_many_scopes(phases, FILE_KEY, "secuencia", "secuencia_anterior")
+    return traced.withColumnRenamed("root", "root_secuencia")
 
 
 def entrusted_file_chains(expediente: DataFrame) -> DataFrame:
@@ -49,5 +49,7 @@ def funding_clusters(expediente_fase: DataFrame) -> DataFrame:
         .withColumn("cluster_id", F.coalesce("component", "certificado"))
     )
     cluster = ["ano_eje", "cluster_id"]
-    sizes = group_for_lookup(members, cluster, F.count("*").alias("certificate_count"), F.sum("files").alias("file_count"))
+    sizes = group_for_lookup(
+        members, cluster, F.count("*").alias("certificate_count"), F.sum("files").alias("file_count")
+    )
     return members.join(sizes, cluster).select(*SAME_CERTIFICATE, "cluster_id", "certificate_count", "file_count")

@@ -5,6 +5,7 @@ import tempfile
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from fiscalake.paths import SharedPath
+from fiscalake.session import TUNING, defaults
 
 
 def scratch_dir(spark: SparkSession, label: str) -> str:
@@ -25,7 +26,8 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = f"{scratch_dir(spark, label)}/rows"
-    rows.write.parquet(folder)
+    with defaults(spark, TUNING):
+        rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

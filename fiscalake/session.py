@@ -1,7 +1,8 @@
 """The Spark session that the jobs are tuned for, and running several writes in it at once."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -9,13 +10,24 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
-SETTINGS = {
-    "spark.sql.adaptive.enabled": "true",
+# These change no result, so loads also apply them in a session that `build_session` did not make.
+TUNING = {
     # Split a hot join key even where the next step then needs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM never compiles a longer method, and the code that stages the widest table would be one.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A task writes the few partitions of a load side by side instead of sorting its rows first.
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
+}
+
+SETTINGS = {
+    **TUNING,
+    "spark.sql.adaptive.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every expression doubles the time to declare a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A run generates several hundred classes, many of them alike; Spark would keep a hundred.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
 }
 
@@ -25,12 +37,25 @@ def build_session(app_name: str = "fiscalake", settings: Mapping[str, str] | Non
     return SparkSession.builder.appName(app_name).config(map={**SETTINGS, **(settings or {})}).getOrCreate()
 
 
+@contextmanager
+def defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply those of `settings` that the session leaves unset, and take them back after the block."""
+    unset = {name: value for name, value in settings.items() if spark.conf.get(name, None) is None}
+    try:
+        for name, value in unset.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
 def run_together(spark: SparkSession, loads: Iterable[Callable[[], T]], at_once: int = 8) -> list[T]:
     """Run independent loads side by side, so that the tail of one does not leave the cluster idle.
 
     Every load runs to its end before the first failure is raised: nothing is still writing
     when the caller sees the error.
     """
-    with ThreadPoolExecutor(at_once) as pool:
+    with defaults(spark, TUNING), ThreadPoolExecutor(at_once) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(load)) for load in loads]
     return [load.result() for load in running]

@@ -8,6 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, DataFrameWriter, Observation
 from pyspark.sql import functions as F
 
+from fiscalake.session import TUNING, defaults
+
 log = logging.getLogger(__name__)
 
 
@@ -30,5 +32,6 @@ def report_load(table: str, rows: int, started: float) -> LoadReport:
 def counted_write(rows: DataFrame, write: Callable[[DataFrameWriter], None]) -> int:
     """Write the rows to files and return how many there were, without a second pass over them."""
     seen = Observation()
-    write(rows.observe(seen, F.count("*").alias("rows")).write)
+    with defaults(rows.sparkSession, TUNING):
+        write(rows.observe(seen, F.expr("count(*) AS rows")).write)
     return seen.get["rows"]

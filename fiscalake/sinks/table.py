@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from fiscalake.operators.projection import conform, quoted
+from fiscalake.operators.projection import conform, in_order
 from fiscalake.paths import SharedPath
 from fiscalake.scratch import scratch_dir
 from fiscalake.sinks.report import LoadReport, counted_write, report_load
@@ -141,7 +141,7 @@ class Table:
         schema, data = StructType.fromJson(version.schema), f"{self.path}/data"
         # The declared schema keeps a partition value such as '2023' text.
         rows = self.spark.read.schema(schema).option("basePath", data).parquet(*(f"{data}/{f}" for f in folders))
-        return rows.selectExpr(*map(quoted, schema.names))
+        return in_order(rows.drop("_load"), schema.names)
 
     def _load(
         self,

@@ -22,23 +22,37 @@ _JULIAN_DAY_OF_1970 = 2_440_588
 _MILLISECONDS_PER_DAY = 86_400_000
 
 
+def _strip(records: np.ndarray, rows: np.ndarray, offset: int, width: int) -> np.ndarray:
+    """One field of the listed records. Cells are copied as units, which is far quicker than byte by byte."""
+    cells = records[:, offset : offset + width]
+    return cells.view(f"V{width}")[rows, 0].view(np.uint8).reshape(-1, width) if width else cells[rows]
+
+
 def _among(cells: np.ndarray, listed: bytes) -> np.ndarray:
     table = np.zeros(256, bool)
     table[list(listed)] = True
     return table[cells]
 
 
-def _strings(cells: np.ndarray, code_page: str = "ascii") -> pa.Array:
+def _strings(cells: np.ndarray) -> pa.Array:
+    """Each row of a strip as a string of its undecoded bytes."""
     count, width = cells.shape
-    data = cells.tobytes()
+    offsets = np.arange(count + 1, dtype=np.int32) * width
+    return pa.StringArray.from_buffers(count, pa.py_buffer(offsets), pa.py_buffer(cells.ravel()))
+
+
+def _to_utf8(text: pa.Array, code_page: str) -> pa.Array:
+    """Decode all strings as one, and move each boundary by what the characters before it have grown."""
+    offsets = np.frombuffer(text.buffers()[1], np.int32, len(text) + 1)
+    data = text.buffers()[2][: offsets[-1]].to_pybytes()
     if data.isascii():
-        offsets = np.arange(count + 1, dtype=np.int32) * width
-    else:
-        sizes = np.array([len(c.encode()) for c in bytes(range(256)).decode(code_page, "replace")], np.uint8)
-        offsets = np.zeros(count + 1, np.int32)
-        np.cumsum(sizes[cells].sum(axis=1, dtype=np.int32), out=offsets[1:])
-        data = data.decode(code_page, "replace").encode()
-    return pa.StringArray.from_buffers(count, pa.py_buffer(offsets), pa.py_buffer(data))
+        return text
+    growth = np.array([len(char.encode()) - 1 for char in bytes(range(256)).decode(code_page, "replace")])
+    codes = np.frombuffer(data, np.uint8)
+    growing = np.flatnonzero(codes > 127)
+    grown = np.cumsum(np.insert(growth[codes[growing]], 0, 0), dtype=np.int32)
+    buffers = offsets + grown[np.searchsorted(growing, offsets)], data.decode(code_page, "replace").encode()
+    return pa.StringArray.from_buffers(len(text), *map(pa.py_buffer, buffers))
 
 
 def _unless_blank(text: pa.Array) -> pa.Array:
@@ -82,7 +96,7 @@ def decode_field(cells: np.ndarray, field: dict, wanted: pa.DataType, code_page:
     """
     match field["kind"]:
         case "C":
-            values = pc.ascii_rtrim(_strings(cells, code_page), _PADDING)
+            values = _to_utf8(pc.ascii_rtrim(_strings(cells), _PADDING), code_page)
             values = values if wanted == pa.string() else _unless_blank(values)
         case "N" | "F":
             exact = wanted if pa.types.is_decimal(wanted) else pa.decimal128(38, field["decimals"])
@@ -120,7 +134,8 @@ class Decoder:
             by_layout = defaultdict(list)
             for index, layout in enumerate(batch["layout"].to_pylist()):
                 by_layout[layout].append(index)
-            for alike in map(batch.take, by_layout.values()):
+            for indices in by_layout.values():
+                alike = batch if len(indices) == len(batch) else batch.take(indices)
                 try:
                     yield self._decode_alike(alike)
                 except ValueError:
@@ -144,25 +159,23 @@ class Decoder:
         if offset > layout["record_length"]:
             raise ValueError("its fields are wider than its records")
 
-        contents = blocks["bytes"].to_pylist()
+        contents = [content.as_buffer() for content in blocks["bytes"]]
         records = np.frombuffer(b"".join(contents), np.uint8).reshape(-1, layout["record_length"])
         counts = np.array([len(content) for content in contents]) // layout["record_length"]
         live = np.flatnonzero(records[:, 0] != ord(DELETED_FLAG))
         block = np.repeat(np.arange(len(counts)), counts)[live]
         record_no = live + (blocks["first_record"].to_numpy() - (counts.cumsum() - counts))[block] + 1
 
-        records = records[live]
         origin = [blocks["ruta"].take(block), blocks["entrega"].take(block), pa.array(record_no)]
-        columns = [self._column(records, fields.get(wanted.name), wanted.type) for wanted in self.wanted]
+        columns = [self._column(records, live, fields.get(wanted.name), wanted.type) for wanted in self.wanted]
         return pa.record_batch(origin + columns, names=ORIGIN + self.wanted.names)
 
-    def _column(self, records: np.ndarray, field: dict | None, wanted: pa.DataType) -> pa.Array:
+    def _column(self, records: np.ndarray, live: np.ndarray, field: dict | None, wanted: pa.DataType) -> pa.Array:
         if field is None:
-            return pa.nulls(len(records), wanted)
-        strip = np.ascontiguousarray(records[:, field["offset"] : field["offset"] + field["width"]])
+            return pa.nulls(len(live), wanted)
         try:
             if (field["kind"] == "M") != (field["name"] in self.memo_fields):
                 raise ValueError("it must be listed in memo_fields exactly if it is a memo field")
-            return decode_field(strip, field, wanted, self.code_page)
+            return decode_field(_strip(records, live, field["offset"], field["width"]), field, wanted, self.code_page)
         except (ValueError, NotImplementedError) as error:
             raise ValueError(f"field {field['name']}: {error}") from None

@@ -15,7 +15,7 @@ from pyspark.sql.types import BinaryType, StructField, StructType
 
 from fiscalake.functions.binary import byte_range
 from fiscalake.scratch import materialize, scratch_dir
-from fiscalake.sources.dbf.header import PREAMBLE_BYTES, header_length
+from fiscalake.sources.dbf.header import PREAMBLE_BYTES, describe
 
 ARCHIVE_SCHEMA = "ruta string, entrega bigint, nombre string, contenido binary"
 
@@ -36,7 +36,7 @@ class Deliveries(ABC):
     """Delivered files, of which any byte range can be fetched.
 
     `files` has a row per file: its path `ruta`, its delivery `entrega`, its name `nombre`, its
-    `size_bytes` and its `header`.
+    `size_bytes`, and what `describe` reads from its header.
     """
 
     files: DataFrame
@@ -67,26 +67,21 @@ class DbfArchive(Deliveries):
 
     @classmethod
     def of(cls, archive: DataFrame) -> DbfArchive:
-        header_bytes = F.greatest(header_length("contenido"), F.lit(PREAMBLE_BYTES))
-        return cls(
-            archive.select(
-                "ruta",
-                "entrega",
-                "nombre",
-                F.length("contenido").cast("long").alias("size_bytes"),
-                byte_range("contenido", 0, header_bytes).alias("header"),
-                "contenido",
-            )
-        )
+        files = archive.selectExpr("ruta", "entrega", "nombre", "bigint(length(contenido)) AS size_bytes", "contenido")
+        return cls(describe(files, "contenido"))
 
     def fetch(self, ranges: DataFrame) -> DataFrame:
         return ranges.withColumn("bytes", byte_range("contenido", F.col("start"), F.col("length"))).drop("contenido")
 
     def spread(self, fetched: DataFrame) -> DataFrame:
-        """A file is one cell, so one task reads it; shuffle its ranges unless all files are small."""
-        if self._largest_file is not None and self._largest_file <= TASK_BYTES:
+        """A file is one cell, so one task reads it; shuffle the ranges of files not known to be small."""
+        if self._largest_file is None:
+            return fetched.hint("rebalance", "ruta", "start")
+        if self._largest_file <= TASK_BYTES:
             return fetched
-        return fetched.hint("rebalance", "ruta", "start")
+        # Prepared files are stored with their size, so the second scan skips all but the large ones.
+        large = F.col("size_bytes") > TASK_BYTES
+        return fetched.where(~large).union(fetched.where(large).hint("rebalance", "ruta", "start"))
 
     def prepared_for(self, names: Collection[str]) -> DbfArchive:
         """Sort the files by name in one pass.
@@ -120,7 +115,8 @@ class DbfFolder(Deliveries):
         tasks = max(1, min(len(entries), self._spark.sparkContext.defaultParallelism))
         listed = self._spark.createDataFrame(pa.table({"entry": entries})).repartition(tasks, "entry")
         schema = "ruta string, entrega string, nombre string, size_bytes bigint, header binary"
-        return materialize(listed.mapInArrow(partial(_list_files, self._uri), schema), "listing")
+        headers = listed.mapInArrow(partial(_list_files, self._uri), schema)
+        return materialize(describe(headers, "header").drop("header"), "listing")
 
     def fetch(self, ranges: DataFrame) -> DataFrame:
         # Range rows are tiny, so Spark cannot tell from their size how many tasks they deserve.

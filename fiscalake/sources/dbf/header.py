@@ -1,4 +1,4 @@
-"""What the header of a dBase file says, as expressions over the columns `header` and `size_bytes`."""
+"""What the header of a dBase file says, as Spark expressions over its bytes."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ OK, CUT_SHORT, NO_HEADER = "ok", "cut_short", "no_header"
 # field keeps the high byte of its width where other fields keep their number of decimals.
 _FIELDS = r"""
     transform(
-        regexp_extract_all(decode(substring(header, 33), 'ISO-8859-1'), r'(?s)\G[^\r].{31}', 0),
+        regexp_extract_all(decode(descriptors, 'ISO-8859-1'), r'(?s)\G[^\r].{31}', 0),
         d -> named_struct(
             'name', substring_index(left(d, 11), char(0), 1),
             'kind', substring(d, 12, 1),
@@ -24,47 +24,57 @@ _FIELDS = r"""
     )
 """
 
+_STATUS = f"""
+    CASE
+        WHEN size_bytes < {PREAMBLE_BYTES} OR size_bytes < header_length THEN '{NO_HEADER}'
+        WHEN size_bytes < header_length + record_count * record_length THEN '{CUT_SHORT}'
+        ELSE '{OK}'
+    END
+"""
 
-def header_length(data: str) -> Column:
-    """The length of the header at the start of the binary column `data`."""
-    return little_endian(data, 8, 2)
 
+def describe(files: DataFrame, opening: str) -> DataFrame:
+    """Read the headers of files that have a `size_bytes` and, in the column `opening`, their first bytes.
 
-def fields() -> Column:
-    """The file's fields in record order, each with its `name`, `kind`, `width` and `decimals`."""
-    return F.expr(_FIELDS)
+    Adds the header's two parts, `preamble` and `descriptors`, then `record_count`, `header_length`,
+    `record_length` and the file's `status`. No content makes it fail.
+    """
+    descriptors = f"substring({opening}, {PREAMBLE_BYTES + 1}, int(header_length) - {PREAMBLE_BYTES})"
+    return (
+        files.withColumn("preamble", F.substring(opening, 1, PREAMBLE_BYTES))
+        .withColumns(
+            {
+                "record_count": little_endian("preamble", 4, 4),
+                "header_length": little_endian("preamble", 8, 2),
+                "record_length": little_endian("preamble", 10, 2),
+            }
+        )
+        .selectExpr("*", f"{descriptors} AS descriptors", f"{_STATUS} AS status")
+    )
 
 
-def describe(files: DataFrame) -> DataFrame:
-    """Add `record_count`, `header_length`, `record_length` and the file's `status`. Never fails."""
-    size, start = F.col("size_bytes"), F.col("header_length")
-    status = (
-        F.when((size < PREAMBLE_BYTES) | (size < start), NO_HEADER)
-        .when(size < start + F.col("record_count") * F.col("record_length"), CUT_SHORT)
-        .otherwise(OK)
-    )
-    return files.withColumns(
-        {
-            "record_count": little_endian("header", 4, 4),
-            "header_length": header_length("header"),
-            "record_length": little_endian("header", 10, 2),
-        }
-    ).withColumn("status", status)
+def fields() -> Column:
+    """The fields that `descriptors` lists, in record order, each with its `name`, `kind`, `width` and `decimals`."""
+    return F.expr(_FIELDS)
 
 
-def record_ranges(described: DataFrame, records: Column, block_bytes: int) -> DataFrame:
-    """Cut the first `records` records of each file into byte ranges of whole records.
+def record_ranges(files: DataFrame, block_bytes: int, fail_if_damaged: bool = True) -> DataFrame:
+    """Cut described files into byte ranges of whole records.
 
     Each range has its `first_record` (from 0), `start` and `length`. A file without records gives
-    one empty range.
+    one empty range, and so does a damaged file that is not to fail the job.
     """
-    width, first = F.col("record_length"), F.col("first_record")
-    per_block = F.expr(f"greatest(1, {block_bytes} div greatest(1, record_length))")
-    last = F.greatest(F.col("_records") - 1, F.lit(0))
+    if_damaged = "raise_error('damaged dBase file ' || ruta || ': ' || status)" if fail_if_damaged else "0"
     return (
-        described.withColumn("_records", records)
-        .withColumn("first_record", F.explode(F.sequence(F.lit(0), last, per_block)))
-        .withColumn("start", F.col("header_length") + first * width)
-        .withColumn("length", F.least(per_block, F.col("_records") - first) * width)
-        .drop("_records")
+        files.selectExpr(
+            "*",
+            f"IF(status = '{OK}', record_count, {if_damaged}) AS readable",
+            f"greatest(1, {block_bytes} div greatest(1, record_length)) AS per_block",
+        )
+        .selectExpr("*", "explode(sequence(0, greatest(readable - 1, 0), per_block)) AS first_record")
+        .selectExpr(
+            "* EXCEPT (readable, per_block)",
+            "header_length + first_record * record_length AS start",
+            "least(per_block, readable - first_record) * record_length AS length",
+        )
     )

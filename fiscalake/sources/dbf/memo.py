@@ -43,7 +43,7 @@ def _pages(deliveries: Deliveries, memo: str) -> DataFrame:
     range_size = page_size * F.ceil(_RANGE_BYTES / page_size)
     ranges = (
         deliveries.named(memo)
-        .withColumn("block_size", big_endian("header", 6, 2))
+        .withColumn("block_size", big_endian("preamble", 6, 2))
         .where(F.col("block_size") > 0)
         .withColumn("start", F.explode(F.sequence(F.lit(0), F.col("size_bytes") - 1, range_size)))
         .withColumn("length", F.least(range_size + _LEAD_BYTES, F.col("size_bytes") - F.col("start")))

@@ -52,21 +52,21 @@ def _spark_type(field: Row) -> T.DataType:
 def inspect_tables(deliveries: Deliveries, names: Collection[str]) -> dict[str, DbfTable]:
     """Merge the headers of the files of each name, and raise if a file is missing or damaged.
 
-    One aggregation reads all headers and returns a row per distinct field.
+    Files of one layout are counted together, and only a row per distinct field comes back.
     """
-    # Each file also contributes one row without a field, which counts it and carries its status.
-    per_field = header.describe(deliveries.named(*names)).select(
-        "nombre",
-        F.when(F.col("status") != header.OK, F.concat_ws(": ", "ruta", "status")).alias("damage"),
-        F.posexplode(F.array_prepend(header.fields(), F.lit(None))).alias("position", "field"),
-    )
+    damage = F.when(F.col("status") != header.OK, F.concat_ws(": ", "ruta", "status"))
+    # Each layout also contributes one row without a field, which counts its files and carries their damage.
     summary = (
-        per_field.where(F.col("field").isNull() | F.col("field.kind").isin(*_TYPES, *_NUMBERS))
+        deliveries.named(*names)
+        .groupBy("nombre", "descriptors")
+        .agg(F.count("*").alias("files"), F.min(damage).alias("damage"))
+        .select("*", F.posexplode(F.array_prepend(header.fields(), None)).alias("position", "field"))
+        .where(F.col("field").isNull() | F.col("field.kind").isin(*_TYPES, *_NUMBERS))
         .groupBy("nombre", "field.name")
         .agg(
-            F.count("*").alias("files"),
+            F.sum("files").alias("files"),
             F.min("damage").alias("damage"),
-            F.avg("position").alias("position"),
+            F.expr("sum(position * files) / sum(files) AS position"),
             F.collect_set("field.kind").alias("kinds"),
             F.max("field.width").alias("width"),
             F.max("field.decimals").alias("decimals"),
@@ -96,15 +96,13 @@ def scan_table(
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """The plan behind `read_dbf`. It also serves streams, where having no file yet is no error."""
-    damaged = F.raise_error(F.format_string("damaged dBase file %s: %s", "ruta", "status"))
-    record_count = F.when(F.col("status") == header.OK, F.col("record_count")).otherwise(damaged)
-    ranges = header.record_ranges(header.describe(deliveries.named(name)), record_count, block_bytes)
+    ranges = header.record_ranges(deliveries.named(name), block_bytes)
     layout = F.to_json(F.struct("record_length", header.fields().alias("fields")))
     blocks = deliveries.spread(deliveries.fetch(ranges)).select(
         "ruta", "entrega", "first_record", layout.alias("layout"), "bytes"
     )
 
-    origin = [T.StructField(name, field.dataType) for name, field in zip(ORIGIN, blocks.schema)]
+    origin = [T.StructField(column, field.dataType) for column, field in zip(ORIGIN, blocks.schema)]
     stored = [T.StructField(f.name, T.LongType() if f.name in memo_fields else f.dataType) for f in schema]
     decoder = Decoder(to_arrow_schema(T.StructType(stored)), memo_fields, code_page)
     records = blocks.mapInArrow(decoder.decode, T.StructType(origin + stored))
@@ -135,8 +133,9 @@ def read_dbf(
     and blank numbers and dates are null. A missing or damaged file, a missing memo file and a
     value that does not parse are errors.
     """
-    if schema is None:
+    if schema is None or memo_fields:
         deliveries = deliveries.prepared_for([name, memo_name(name)])
+    if schema is None:
         table = inspect_tables(deliveries, [name])[name]
         schema, memo_fields = table.schema, table.memo_fields
     elif deliveries.named(name).isEmpty():

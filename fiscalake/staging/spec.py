@@ -91,8 +91,10 @@ class TableSpec:
         return allowlist(raw.schema, self.allowed_values(years)) & row_condition(raw, self.where)
 
     def shape(self, raw: DataFrame) -> DataFrame:
-        """Rename, clean and type raw records, in that order."""
-        cleaned = normalize_nulls(project(raw, self.columns, self.field_map))
+        """Rename, clean and type accepted records, in that order."""
+        # An accepted year is never blank. Leaving it as it is lets later filters on it reach the scan.
+        years = [column.lower() for column, name in zip(self.columns, self.fields) if self.filters.get(name) == YEARS]
+        cleaned = normalize_nulls(project(raw, self.columns, self.field_map), skip=years)
         typed = zip(self.columns, cleaned.schema)
         return conform(cleaned, StructType([StructField(f.name, self.types.get(c, f.dataType)) for c, f in typed]))
 

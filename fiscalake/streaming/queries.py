@@ -1,4 +1,4 @@
-"""The streaming jobs, run on the extracts of a data folder until they have caught up.
+"""The streaming jobs, run on the extracts of a data folder until they have caught up, or `every` so often.
 
 Each returns the table that it maintains. Called again with the same `location`, it processes only
 the files that have arrived since; without one, it starts afresh in a scratch folder.
@@ -7,8 +7,8 @@ the files that have arrived since; without one, it starts afresh in a scratch fo
 from pyspark.sql import DataFrame, SparkSession
 
 from fiscalake.folder import DEFAULT_YEARS, DataFolder
-from fiscalake.jobs.summary import totals_by
 from fiscalake.operators.filters import YearWindow
+from fiscalake.operators.totals import totals_by
 from fiscalake.scratch import scratch_dir
 from fiscalake.staging.tables import DBASE_SPECS, source_schema
 from fiscalake.streaming import mart, staging, totals
@@ -19,51 +19,75 @@ def _home(spark: SparkSession, location: str | None) -> str:
 
 
 def stream_dbf_ingest(
-    spark: SparkSession, data_dir: str, years: YearWindow = DEFAULT_YEARS, location: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    years: YearWindow = DEFAULT_YEARS,
+    location: str | None = None,
+    every: str | None = None,
 ) -> DataFrame:
     """Stage spending lines as their dBase files arrive, and total them per delivery and year."""
     arrivals, spec = DataFolder(spark, data_dir).delivery_stream(), DBASE_SPECS["expediente_meta"]
-    lines = staging.ingest_arriving_files(arrivals, spec, source_schema(spec), years, _home(spark, location))
+    lines = staging.ingest_arriving_files(arrivals, spec, source_schema(spec), years, _home(spark, location), every)
     return totals_by(lines.finish(), "entrega", "ano_eje")
 
 
 def stream_movement_line_match(
-    spark: SparkSession, data_dir: str, years: YearWindow = DEFAULT_YEARS, location: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    years: YearWindow = DEFAULT_YEARS,
+    location: str | None = None,
+    every: str | None = None,
 ) -> DataFrame:
     """Pair accrued movements with their lines as the two arrive."""
     streams = map(DataFolder(spark, data_dir, years).stream, ["expediente_secuencia", "expediente_meta"])
-    return staging.match_movements_and_lines(*streams, _home(spark, location)).finish()
+    return staging.match_movements_and_lines(*streams, _home(spark, location), every).finish()
 
 
 def stream_monthly_accruals(
-    spark: SparkSession, data_dir: str, years: YearWindow = DEFAULT_YEARS, location: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    years: YearWindow = DEFAULT_YEARS,
+    location: str | None = None,
+    every: str | None = None,
 ) -> DataFrame:
     """Keep each unit's monthly accruals current, ignoring resent copies."""
     movements = DataFolder(spark, data_dir, years).stream("expediente_secuencia")
-    return totals.monthly_accruals(movements, _home(spark, location)).finish()
+    return totals.monthly_accruals(movements, _home(spark, location), every).finish()
 
 
 def stream_certified_totals(
-    spark: SparkSession, data_dir: str, years: YearWindow = DEFAULT_YEARS, location: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    years: YearWindow = DEFAULT_YEARS,
+    location: str | None = None,
+    every: str | None = None,
 ) -> DataFrame:
     """Keep each certificate's amount current while corrections replace earlier movements."""
     movements = DataFolder(spark, data_dir, years).stream("certificado_secuencia")
-    return totals.certified_totals(movements, _home(spark, location)).finish()
+    return totals.certified_totals(movements, _home(spark, location), every).finish()
 
 
 def stream_overspending_alerts(
-    spark: SparkSession, data_dir: str, years: YearWindow = DEFAULT_YEARS, location: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    years: YearWindow = DEFAULT_YEARS,
+    location: str | None = None,
+    every: str | None = None,
 ) -> DataFrame:
     """Keep the list of certificates whose accruals have passed their certified amount."""
     data = DataFolder(spark, data_dir, years)
     phases = data.stream("expediente_fase")
-    return totals.overspending_alerts(phases, data["certificado_secuencia"], _home(spark, location)).finish()
+    return totals.overspending_alerts(phases, data["certificado_secuencia"], _home(spark, location), every).finish()
 
 
 def stream_spending_mart(
-    spark: SparkSession, data_dir: str, years: YearWindow = DEFAULT_YEARS, location: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    years: YearWindow = DEFAULT_YEARS,
+    location: str | None = None,
+    every: str | None = None,
 ) -> DataFrame:
     """Keep the spending mart current as headers, phases, movements and lines arrive."""
     data = DataFolder(spark, data_dir, years)
     streams = map(data.stream, ["expediente", "expediente_fase", "expediente_secuencia", "expediente_meta"])
-    return mart.spending_mart(*streams, data["clasificador"], _home(spark, location)).finish()
+    return mart.spending_mart(*streams, data["clasificador"], _home(spark, location), every).finish()

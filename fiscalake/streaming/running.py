@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from fiscalake.operators.totals import group_for_lookup
+from fiscalake.session import TUNING, defaults
 from fiscalake.sinks.keyed import COMPACT_EVERY, KeyedTable
 from fiscalake.sinks.table import Table
 
@@ -39,15 +40,8 @@ def _start(spark: SparkSession, writer: DataStreamWriter, location: str, every:
     """Start a stream that runs `every` so often or, without an interval, until it has caught up."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
     # A stream copies the session's settings when it starts.
-    with _STARTING:
-        unset = {name: value for name, value in _STATE_SETTINGS.items() if spark.conf.get(name, None) is None}
-        for name, value in unset.items():
-            spark.conf.set(name, value)
-        try:
-            return writer.trigger(**trigger).start(checkpointLocation=f"{location}/checkpoint")
-        finally:
-            for name in unset:
-                spark.conf.unset(name)
+    with _STARTING, defaults(spark, TUNING | _STATE_SETTINGS):
+        return writer.trigger(**trigger).start(checkpointLocation=f"{location}/checkpoint")
 
 
 def _no_rows(stream: DataFrame) -> DataFrame:

@@ -6,11 +6,13 @@ import pytest
 
 from fiscalake.cli import main
 from fiscalake.folder import DataFolder
+from fiscalake.plans.star import MARTS
 from fiscalake.sinks.jdbc import write_jdbc
 from fiscalake.sinks.table import Table
 from fiscalake.sources.csv import read_csv_records
 from fiscalake.sources.jdbc import read_jdbc
 from fiscalake.sources.masters import MASTERS
+from fiscalake.staging.tables import KEYS
 from tests.dbase import archive_as_extracts, archived_files, archived_records
 from tests.helpers import assert_same, bag, duck
 
@@ -61,6 +63,25 @@ def test_ingest_and_marts_run_apart_and_a_further_table_needs_no_code(spark, dat
     assert_same(warehouse.read("dm_certificado"), duck(data_dir, "FROM dm_certificado", archive_as_extracts(data_dir)))
 
 
+def test_one_year_of_the_marts_is_refreshed_from_the_stored_tables(spark, messy_dir, warehouse, capsys):
+    for name, rows in DataFolder(spark, messy_dir).pick([*KEYS, *MASTERS]).items():
+        warehouse.table(name).replace(rows)
+    for year in (2022, 2023, 2023):
+        fiscalake("refresh", year, "--warehouse", warehouse.path)
+    for name, year in ((name, plan.year) for name, plan in MARTS.items() if plan.year):
+        assert_same(warehouse.read(name), duck(messy_dir, f"FROM {name} WHERE {year} < '2024'"))
+    fiscalake("status", "--warehouse", warehouse.path)
+    printed = capsys.readouterr().out
+    assert "|dm_expediente" in printed and printed.count("unused: ") == 3
+
+
+def test_stream_is_resumed_from_its_location(spark, messy_dir, tmp_path):
+    job = ["stream", "stream_certified_totals", "--data", messy_dir, "--years", 2022, 2024]
+    for _ in range(2):
+        fiscalake(*job, "--location", tmp_path / "stream", "--table", tmp_path / "totals")
+    assert_same(Table(spark, tmp_path / "totals").read(), duck(messy_dir, "FROM certified_totals"))
+
+
 def test_reversed_years_stop_the_run_before_any_write(spark, data_dir, files, tmp_path):
     with pytest.raises(ValueError, match="reversed"):
         fiscalake("nightly", "--files", files, "--masters", data_dir, "--warehouse", tmp_path, "--years", 2024, 2022)

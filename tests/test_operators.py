@@ -35,6 +35,21 @@ def test_own_unknown_and_out_of_scope_parents_are_ignored(spark):
     assert bag(links) == bag([(0, 1, None), (0, 2, 1), (0, 3, None), (1, 4, None)])
 
 
+@pytest.mark.parametrize("small_scope", [0, 6, 1000])
+def test_small_and_large_scopes_are_traced_alike(spark, small_scope):
+    random = Random(2)
+    claims = [(scope, random.randrange(6), random.choice([None, *range(7)])) for scope in range(40) for _ in range(scope % 12)]
+    claims += [(99, node, node + 1) for node in range(70)]
+    expected = []
+    for scope in {claim[0] for claim in claims}:
+        own = [claim[1:] for claim in claims if claim[0] == scope]
+        nodes = {node for node, _ in own}
+        parents = {node: min((p for n, p in own if n == node and p in nodes - {node}), default=None) for node in nodes}
+        expected += [(scope, node, *walked(parents, node)) for node in nodes]
+    rows = frame(spark, "scope int, node int, parent int", *claims)
+    assert bag(graph.trace_many_scopes(rows, ["scope"], "node", "parent", small_scope)) == bag(expected)
+
+
 def test_ancestors_through_long_chains_diamonds_and_loops(spark):
     links = [(node, node - 1) for node in range(20)] + [(20, 3), (20, 7), (20, 7), (21, 22), (22, 21), (23, 23), (24, None)]
     expected = {(node, node) for node, _ in links}

@@ -65,7 +65,9 @@ def spending_line_fanout(
 
     A line's copies are the product of its numbers of matches, so the mart itself is never built.
     """
-    areas = group_for_lookup(spending.file_areas(expediente).distinct(), spending.SAME_FILE, F.count("*").alias("areas"))
+    areas = group_for_lookup(
+        spending.file_areas(expediente).distinct(), spending.SAME_FILE, F.count("*").alias("areas")
+    )
     phases = group_for_lookup(
         spending.certified_phases(expediente_fase), spending.SAME_PHASE, F.count("*").alias("phases")
     )

@@ -32,7 +32,7 @@ def store_by_year(rows: DataFrame, years: Collection[str], warehouse: Warehouse,
 def refresh_year(table: Table, rebuilt: DataFrame, year: str, column: str = YEAR) -> LoadReport:
     """Replace one year of a table stored by year with that year's rows of `rebuilt`, even if it has none.
 
-    The marts join on the year, so Spark carries the filter into the scan of every input.
+    The marts join on the year, so Spark carries the filter into the scans of phases, movements and lines.
     """
     return table.replace_partitions(rebuilt.where(F.col(column) == year), [year])
 

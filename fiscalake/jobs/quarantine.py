@@ -3,11 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fiscalake.functions.money import total
 from fiscalake.jobs.ingest import ingest_table
 from fiscalake.operators.filters import YearWindow
 from fiscalake.operators.projection import NULL_TEXTS
-from fiscalake.operators.totals import stack
+from fiscalake.operators.totals import stack, totals_by
 from fiscalake.session import run_together
 from fiscalake.sinks.table import Warehouse
 from fiscalake.staging.tables import EXTRACT_SPECS, KEYS
@@ -56,4 +55,4 @@ def ingest_with_quarantine(raw: DataFrame, years: YearWindow, warehouse: Warehou
         warehouse.read(QUARANTINE).select("outcome", amount),
         judged.where(F.col("outcome") == OTHER_YEAR).select("outcome", amount),
     ]
-    return stack(accounted).groupBy("outcome").agg(F.count("*").alias("row_count"), total("monto_nacional").alias("amount"))
+    return totals_by(stack(accounted), "outcome")

@@ -71,9 +71,11 @@ def load_row_count(
 ) -> DataFrame:
     """Stage all eight extracts, and set the rows that each load reported beside those in its table."""
     data, warehouse = DataFolder(spark, data_dir), Warehouse(spark, warehouse_dir)
-    loads = [partial(ingest.ingest_table, data.records(name), spec, warehouse, years) for name, spec in EXTRACT_SPECS.items()]
+    load = partial(ingest.ingest_table, warehouse=warehouse, years=years)
+    loads = [partial(load, data.records(name), spec) for name, spec in EXTRACT_SPECS.items()]
     written = {report.table: report.rows for report in run_together(spark, loads)}
-    return control_totals(warehouse, written).select("table_name", per_table(written).alias("rows_written"), "row_count")
+    stored = control_totals(warehouse, written)
+    return stored.select("table_name", per_table(written).alias("rows_written"), "row_count")
 
 
 def build_marts(

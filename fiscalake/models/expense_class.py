@@ -18,7 +18,9 @@ FEATURES = 1 << 16
 _PHASE_KEY = KEYS["certificado_fase"]
 
 
-def labelled_descriptions(certificado_fase: DataFrame, certificado_meta: DataFrame, clasificador: DataFrame) -> DataFrame:
+def labelled_descriptions(
+    certificado_fase: DataFrame, certificado_meta: DataFrame, clasificador: DataFrame
+) -> DataFrame:
     """The distinct descriptions of the phases whose lines all lie in one class, their `actual_class`."""
     line_class = expense_class("cod_clasif")
     classes = group_for_lookup(
@@ -32,7 +34,8 @@ def labelled_descriptions(certificado_fase: DataFrame, certificado_meta: DataFra
 def with_terms(descriptions: DataFrame) -> DataFrame:
     """Add `terms`: the words of the whole description without case, and each pair of neighbouring words."""
     words = F.regexp_extract_all(F.lower(F.upper(F.lower("glosa"))), F.lit(r"\p{L}+"), 0)
-    pairs = F.zip_with("words", F.slice("words", 2, F.size("words")), lambda one, following: F.concat_ws(" ", one, following))
+    shifted = F.slice("words", 2, F.size("words"))
+    pairs = F.zip_with("words", shifted, lambda word, following: F.concat_ws(" ", word, following))
     return descriptions.withColumn("words", words).withColumn("terms", F.concat("words", pairs)).drop("words")
 
 
@@ -60,4 +63,5 @@ def expense_class_from_text(
     if not seen["classes"]:
         return examples.limit(0).withColumn("predicted_class", F.col("actual_class"))
     model = fit_classifier(with_terms(examples.where(in_training)), sorted(seen["classes"]))
-    return model.transform(with_terms(examples.where(year_number() == year))).select(*examples.columns, "predicted_class")
+    held_out = with_terms(examples.where(year_number() == year))
+    return model.transform(held_out).select(*examples.columns, "predicted_class")

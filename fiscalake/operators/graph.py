@@ -40,7 +40,7 @@ _WALK = """
 def least_known_parent(rows: DataFrame, scope: Sequence[str], node: str, parent: str) -> DataFrame:
     """One row per node, with the least value of `parent` among its rows that names another node."""
     claims = rows.select(*scope, node, F.nullif(F.col(parent), F.col(node)).alias(parent)).distinct()
-    nodes = group_for_lookup(claims, [*scope, node], F.count("*")).withColumnRenamed(node, parent)
+    nodes = group_for_lookup(claims, [*scope, node]).withColumnRenamed(node, parent)
     known = claims.join(nodes, [*scope, parent], "left_semi")
     return stack([known, claims.drop(parent)]).groupBy(*scope, node).agg(F.min(parent).alias(parent))
 
@@ -102,8 +102,7 @@ def trace_many_scopes(
 def _trace_small_scopes(rows: DataFrame, scope: Sequence[str], node: str, parent: str) -> DataFrame:
     claim = F.struct(F.col(node).alias("node"), F.col(parent).alias("parent"))
     return (
-        rows.groupBy(*scope)
-        .agg(F.collect_list(claim).alias("claims"))
+        group_for_lookup(rows, scope, F.collect_list(claim).alias("claims"))
         .selectExpr("*", "array_distinct(claims.node) AS nodes")
         .selectExpr(*scope, "nodes", f"{_PARENT_POSITIONS} AS parents")
         .select("*", F.posexplode("nodes").alias("index", node))

@@ -31,12 +31,13 @@ def totals_side_by_side(keys: Sequence[str], *sides: DataFrame) -> DataFrame:
 
 
 def group_for_lookup(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
-    """`rows.groupBy(keys).agg(...)`, for a table in which skewed rows will then look up those keys.
+    """One row per key, with any `aggregates`, for use next to a join of skewed rows on the same keys.
 
-    A join would normally reuse the partitioning of the grouping, and adaptive execution cannot split
-    a hot key in a join that does. Grouping by one struct makes the join shuffle the reduced rows anew.
+    The join and the grouping would normally share one partitioning, and adaptive execution cannot
+    split a hot key in a join that does. Grouping by one struct gives each a shuffle of its own.
     """
-    grouped = rows.groupBy(F.struct(*keys).alias("_key")).agg(*aggregates)
+    key = F.struct(*keys).alias("_key")
+    grouped = rows.groupBy(key).agg(*aggregates) if aggregates else rows.select(key).distinct()
     return grouped.select("_key.*", *grouped.columns[1:])
 
 

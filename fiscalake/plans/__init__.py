@@ -3,4 +3,7 @@
 No plan forces a broadcast. Spark broadcasts a side only after checking its size and shuffles it
 otherwise. Where detail rows are joined, both sides come straight from a shuffle, which is the
 shape in which adaptive execution splits a hot key over several tasks.
+
+Blank text in a mart becomes null. The fiscal year is left out of that step: staging never lets
+a blank one through, and a filter on an untouched year reaches the scans of the detail tables.
 """

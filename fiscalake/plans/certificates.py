@@ -78,11 +78,10 @@ def hechos_institucional_consolidados(certificado_secuencia: DataFrame, bridge:
 
     A certificate that several areas requested shows its full amount under each of them.
     """
-    return normalize_nulls(
-        with_requesting_areas(certified_amounts(certificado_secuencia), bridge).selectExpr(
-            "ano_eje AS anio", "certificado AS num_certificado", "cod_siaf_area", "monto"
-        )
+    facts = with_requesting_areas(certified_amounts(certificado_secuencia), bridge).selectExpr(
+        "ano_eje AS anio", "certificado AS num_certificado", "cod_siaf_area", "monto"
     )
+    return normalize_nulls(facts, skip=["anio"])
 
 
 def certifying_movements(certificado_secuencia: DataFrame) -> DataFrame:
@@ -112,7 +111,7 @@ def dm_certificado(
     known goal. The lines, which are the largest input, are shuffled once and widened afterwards.
     """
     lines = certificado_meta.select(*SAME_MOVEMENT, "id_clasificador", "sec_func", "monto_nacional")
-    return normalize_nulls(
+    details = (
         with_requesting_areas(certifying_movements(certificado_secuencia), bridge)
         .join(phases_with_source(certificado_fase, fuente), SAME_PHASE)
         .join(lines, SAME_MOVEMENT)
@@ -142,3 +141,4 @@ def dm_certificado(
             "nomb_met_ins",
         )
     )
+    return normalize_nulls(details, skip=["ano_eje"])

@@ -62,7 +62,7 @@ def assemble(
     areas: DataFrame, phases: DataFrame, movements: DataFrame, lines: DataFrame, clasificador: DataFrame
 ) -> DataFrame:
     """Join the four selections above into mart rows. Rows of different files never meet."""
-    return normalize_nulls(
+    details = (
         movements_by_area(movements, areas)
         .join(phases, SAME_PHASE)
         .join(lines, SAME_MOVEMENT)
@@ -90,6 +90,7 @@ def assemble(
             "id_clasificador AS siaf_id_clasificador",
         )
     )
+    return normalize_nulls(details, skip=["ano_eje"])
 
 
 def dm_expediente(

@@ -1,6 +1,7 @@
 """The intermediate results of the marts, to trace at which filter or join a row is lost or multiplied."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fiscalake.folder import DEFAULT_YEARS, DataFolder
 from fiscalake.functions.codes import is_certifying
@@ -23,10 +24,9 @@ def requesting_areas(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def grants_with_certificate(spark: SparkSession, data_dir: str, years: YearWindow = DEFAULT_YEARS) -> DataFrame:
-    """Bridge: the granted requests whose certificate was staged."""
-    grants = granted_requests(spark, data_dir).selectExpr(
-        "siaf_certificado", "CAST(id_anio AS STRING) AS ano_eje", "id_memo_requerimiento"
-    )
+    """Bridge: the staged certificates that were granted, with their number of granted requests."""
+    year = F.col("id_anio").cast("string").alias("ano_eje")
+    grants = granted_requests(spark, data_dir).groupBy("siaf_certificado", year).agg(F.count("*").alias("grants"))
     return certificates.with_staged_certificate(grants, DataFolder(spark, data_dir, years)["certificado"])
 
 

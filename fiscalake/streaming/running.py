@@ -117,5 +117,5 @@ def _rows_of(history: Table, touched: DataFrame) -> DataFrame:
     """All stored rows of the touched keys, read from the touched partitions alone."""
     partition = touched.columns[0]
     values = [value for (value,) in touched.select(partition).distinct().collect()]
-    wanted = group_for_lookup(touched, touched.columns, F.count("*"))
+    wanted = group_for_lookup(touched, touched.columns)
     return history.read().where(F.col(partition).isin(values)).join(wanted, touched.columns, "left_semi")

@@ -16,14 +16,19 @@ from fiscalake.streaming.running import LiveTable, append_stream
 
 
 def ingest_arriving_files(
-    arrivals: DbfArchive, spec: TableSpec, fields: StructType, years: YearWindow, location: str, every: str | None = None
+    arrivals: DbfArchive,
+    spec: TableSpec,
+    fields: StructType,
+    years: YearWindow,
+    location: str,
+    every: str | None = None,
 ) -> LiveTable:
     """Stage the records of a spec's dBase files as the files arrive, each with its delivery, `entrega`.
 
     Headers cannot be inspected ahead of their arrival, so `fields` declares the fields to decode.
     """
-    with_delivery = replace(spec, columns=["entrega", *spec.columns], field_map={"entrega": "_delivery", **spec.field_map})
-    return append_stream(with_delivery.stage(scan_table(arrivals, spec.source, fields), years), location, every)
+    widened = replace(spec, columns=["entrega", *spec.columns], field_map={"entrega": "_delivery", **spec.field_map})
+    return append_stream(widened.stage(scan_table(arrivals, spec.source, fields), years), location, every)
 
 
 def match_movements_and_lines(

@@ -68,8 +68,10 @@ def overspending_alerts(
         zero = F.lit(0).cast(TOTAL)
         return F.aggregate(F.slice("months", 1, months), zero, lambda so_far, one: (so_far + or_zero(one)).cast(TOTAL))
 
-    over = F.transform("months", lambda one, index: one.isNotNull() & (accrued_in_first(index + 1) > F.col("certified")))
-    first_month = F.get(F.lit(BOOKING_MONTHS), F.array_position(over, True).cast("int") - 1)
+    def is_over(month: Column, index: Column) -> Column:
+        return month.isNotNull() & (accrued_in_first(index + 1) > F.col("certified"))
+
+    first_month = F.get(F.lit(BOOKING_MONTHS), F.array_position(F.transform("months", is_over), True).cast("int") - 1)
 
     def alerts(changed: DataFrame) -> DataFrame:
         return (

@@ -11,18 +11,21 @@ from tests.messy import write_messy_folder
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     # A task may fail once, as on a cluster that loses an executor.
     settings = {
         "spark.master": "local[*,2]",
         "spark.driver.memory": "4g",
         # The tests run many short jobs, for which the JVM's optimizing compiler costs more than it gains.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("fiscalake-tests", settings)
     session.sparkContext.setLogLevel("OFF")
+    if not session.sparkContext.getCheckpointDir():
+        session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
     return session
 
 

@@ -1,6 +1,8 @@
 """The command line, from a folder of dBase files to a database."""
 
 import json
+import re
+from pathlib import Path
 
 import pytest
 
@@ -49,13 +51,15 @@ def test_from_files_and_a_master_database_to_reports_and_published_marts(spark,
     assert_same(Table(spark, tmp_path / "goals").read(), duck(data_dir, "FROM goal_execution", records))
     counted = duck(data_dir, "SELECT count(*)::VARCHAR FROM dm_expediente", records)
     assert bag(read_csv_records(spark, str(tmp_path / "csv"))) == bag(counted)
-    assert_same(read_jdbc(spark, database, "bi.sources"), duck(data_dir, "SELECT desc_fuente, fuente_siaf FROM dm_fuente"))
+    published = read_jdbc(spark, database, "bi.sources")
+    assert_same(published, duck(data_dir, "SELECT desc_fuente, fuente_siaf FROM dm_fuente"))
 
 
 def test_ingest_and_marts_run_apart_and_a_further_table_needs_no_code(spark, data_dir, files, warehouse, tmp_path):
     config = {"tables": [{"source": "expediente_nota.dbf", "target": "notas", "columns": ["IMPORTE"]}]}
     (tmp_path / "notes.json").write_text(json.dumps(config))
-    fiscalake("ingest", "--archive", f"{data_dir}/archivo_dbf.parquet", "--warehouse", warehouse.path, "--years", 2022, 2024)
+    archive = f"{data_dir}/archivo_dbf.parquet"
+    fiscalake("ingest", "--archive", archive, "--warehouse", warehouse.path, "--years", 2022, 2024)
     fiscalake("ingest", "--files", files, "--warehouse", warehouse.path, "--config", tmp_path / "notes.json")
     fiscalake("marts", "--masters", data_dir, "--warehouse", warehouse.path, "--institution", "COLLEGE")
     assert warehouse.read("notas").count() == len(archived_records(data_dir, "expediente_nota.dbf"))
@@ -91,3 +95,12 @@ def test_reversed_years_stop_the_run_before_any_write(spark, data_dir, files, tm
 def test_list_describes_the_queries(capsys):
     fiscalake("list")
     assert "What is left of each certificate" in capsys.readouterr().out
+
+
+def test_python_examples_of_the_readme_run(spark, data_dir, files, warehouse):
+    readme = (Path(__file__).parents[1] / "README.md").read_text("utf-8")
+    examples = "".join(re.findall(r"```python\n(.*?)```", readme, re.DOTALL))
+    for name, folder in {"extracts": data_dir, "deliveries": files, "warehouse": warehouse.path}.items():
+        examples = examples.replace(f"/data/{name}", str(folder))
+    exec(examples, {})
+    assert warehouse.read("notas").where("texto IS NOT NULL").count() > 0

@@ -71,8 +71,9 @@ def test_stopped_run_leaves_whole_tables_and_is_repaired_by_the_next(spark, data
 
     run(YearWindow(2021, 2023))
     first = row_counts(warehouse)
+    stopping = replace(DBASE_SPECS["expediente_fase"], where=F.raise_error("stop").isNull())
     with pytest.raises(Exception, match="stop"):
-        run(DEFAULT_YEARS, expediente_fase=replace(DBASE_SPECS["expediente_fase"], where=F.raise_error("stop").isNull()))
+        run(DEFAULT_YEARS, expediente_fase=stopping)
     stopped = row_counts(warehouse)
     run(DEFAULT_YEARS)
     final = {name: len(table) for name, table in expected_tables(data_dir).items()}
@@ -157,8 +158,9 @@ def test_merge_keeps_the_latest_version_whichever_side_has_it(spark, warehouse):
 
 
 def test_change_set_treats_null_as_equal_to_null(spark):
-    old = frame(spark, "key string, n int", (None, 1), ("same", None), ("gone", None), ("split", 3), ("set", None))
-    new = frame(spark, "key string, n int", (None, 2), ("same", None), ("new", 1), ("split", 1), ("split", 2), ("set", 0))
+    schema = "key string, n int"
+    old = frame(spark, schema, (None, 1), ("same", None), ("gone", None), ("split", 3), ("set", None))
+    new = frame(spark, schema, (None, 2), ("same", None), ("new", 1), ("split", 1), ("split", 2), ("set", 0))
     assert bag(maintenance.change_set(old, new, ["key"], "n")) == bag(
         [(None, "update", 1, 2), ("gone", "delete", None, None), ("new", "insert", None, 1), ("set", "update", None, 0)]
     )

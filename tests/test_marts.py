@@ -13,7 +13,13 @@ from tests.helpers import bag, relation
 GRANT = {"id_memo_requerimiento": 1, "id_anio": 2023, "siaf_certificado": "C1", "esta_cert": "A", "tipo_cert": "DP"}
 REQUEST = {"id_memo_requerimiento": 1, "id_anio": 2023, "id_area": 1}
 SOURCE = {"id_fuente": 1, "siaf_codigo": "01", "esta_fuente": "1"}
-CLASSIFIER = {"id_clasificador": 1, "codigo_siaf": "K1", "cod_clasif": "23.1", "nomb_clasif": "Paper", "activo_clasif": 1}
+CLASSIFIER = {
+    "id_clasificador": 1,
+    "codigo_siaf": "K1",
+    "cod_clasif": "23.1",
+    "nomb_clasif": "Paper",
+    "activo_clasif": 1,
+}
 
 # One of everything, and all of it matching.
 MATCHING = {
@@ -72,7 +78,8 @@ def test_source_descriptions_are_upper_cased_before_they_are_cleaned(mart):
 
 
 def test_certified_amount_is_repeated_in_full_for_every_requesting_area(mart):
-    movements = [{"cod_doc": code, "monto_nacional": amount} for code, amount in [("086", 100), ("000", -30), ("031", 9)]]
+    amounts = {"086": 100, "000": -30, "031": 9}
+    movements = [{"cod_doc": code, "monto_nacional": amount} for code, amount in amounts.items()]
     requests = [REQUEST | {"id_area": area} for area in (1, 1, 2, 3, 4)]
     facts = mart(
         "hechos_institucional_consolidados",
@@ -85,7 +92,9 @@ def test_certified_amount_is_repeated_in_full_for_every_requesting_area(mart):
 
 def test_certificate_without_a_staged_header_has_no_area_and_units_stay_apart(mart):
     movements = [{"sec_ejec": unit, "monto_nacional": 5} for unit in ("U1", "U2")]
-    facts = mart("hechos_institucional_consolidados", "cod_siaf_area monto", certificado=[], certificado_secuencia=movements)
+    facts = mart(
+        "hechos_institucional_consolidados", "cod_siaf_area monto", certificado=[], certificado_secuencia=movements
+    )
     assert facts == bag([("0000", 5)] * 2)
 
 

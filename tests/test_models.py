@@ -26,7 +26,8 @@ DELAYS = """
     FROM staged_expediente_secuencia WHERE ciclo = 'G' AND sec_ejec || expediente IS NOT NULL GROUP BY ALL HAVING n >= 0
 """
 HALVES = """
-    SELECT sec_ejec, coalesce(sum(monto_nacional) FILTER (fecha_doc <= '2024-06-30'), 0), coalesce(sum(monto_nacional), 0)
+    SELECT sec_ejec, coalesce(sum(monto_nacional) FILTER (fecha_doc <= '2024-06-30'), 0),
+           coalesce(sum(monto_nacional), 0)
     FROM staged_expediente_secuencia
     WHERE ano_eje = '2024' AND ciclo = 'G' AND fase = 'D' AND sec_ejec IS NOT NULL AND fecha_doc IS NOT NULL GROUP BY 1
 """
@@ -137,7 +138,8 @@ def test_a_line_is_unusual_for_its_classifier_not_for_being_large(spark):
     def line(file, classifier, amount):
         return ("2023", "U1", file, "1", "1", "0101", "01", classifier, Decimal(round(amount)))
 
-    usual = [line(f"{kind} {n}", kind, size * random.uniform(0.5, 2)) for kind, size in [("pens", 20), ("roads", 10**6), (None, 500)] for n in range(300)]
+    sizes = {"pens": 20, "roads": 10**6, None: 500}
+    usual = [line(f"{kind} {n}", kind, sizes[kind] * random.uniform(0.5, 2)) for kind in sizes for n in range(300)]
     planted = [line("costly pens", "pens", 9_000), line("refund", None, -40_000), line("nothing", "pens", 0)]
     schema = ", ".join(f"{name} string" for name in [*unusual_lines.LINE, *unusual_lines.PEERS])
     mart = frame(spark, f"{schema}, monto_nacional decimal(19,2)", *usual, *planted * 2)

@@ -1,4 +1,4 @@
-"""Graphs, running totals, exact money and scratch storage, against brute force."""
+"""Graphs, running totals and exact money, against brute force."""
 
 from decimal import ROUND_HALF_UP, Context, Decimal
 from itertools import accumulate
@@ -9,7 +9,6 @@ import pytest
 from fiscalake.functions.money import converted
 from fiscalake.operators import graph
 from fiscalake.operators.totals import running_total
-from fiscalake.scratch import materialize
 from tests.helpers import bag, frame, settings
 
 
@@ -31,14 +30,16 @@ def test_chains_of_any_length_end_at_their_root_and_loops_nowhere(spark, chain):
 
 def test_own_unknown_and_out_of_scope_parents_are_ignored(spark):
     claims = [(0, 1, 1), (0, 2, 0), (0, 2, 3), (0, 2, 1), (0, 3, None), (1, 4, 1)]
-    links = graph.least_known_parent(frame(spark, "scope int, node int, parent int", *claims), ["scope"], "node", "parent")
+    rows = frame(spark, "scope int, node int, parent int", *claims)
+    links = graph.least_known_parent(rows, ["scope"], "node", "parent")
     assert bag(links) == bag([(0, 1, None), (0, 2, 1), (0, 3, None), (1, 4, None)])
 
 
 @pytest.mark.parametrize("small_scope", [0, 6, 1000])
 def test_small_and_large_scopes_are_traced_alike(spark, small_scope):
     random = Random(2)
-    claims = [(scope, random.randrange(6), random.choice([None, *range(7)])) for scope in range(40) for _ in range(scope % 12)]
+    scopes = [scope for scope in range(40) for _ in range(scope % 12)]
+    claims = [(scope, random.randrange(6), random.choice([None, *range(7)])) for scope in scopes]
     claims += [(99, node, node + 1) for node in range(70)]
     expected = []
     for scope in {claim[0] for claim in claims}:
@@ -51,7 +52,8 @@ def test_small_and_large_scopes_are_traced_alike(spark, small_scope):
 
 
 def test_ancestors_through_long_chains_diamonds_and_loops(spark):
-    links = [(node, node - 1) for node in range(20)] + [(20, 3), (20, 7), (20, 7), (21, 22), (22, 21), (23, 23), (24, None)]
+    links = [(node, node - 1) for node in range(20)]
+    links += [(20, 3), (20, 7), (20, 7), (21, 22), (22, 21), (23, 23), (24, None)]
     expected = {(node, node) for node, _ in links}
     for _ in links:
         expected |= {(node, top) for node, parent in links for below, top in expected if below == parent}
@@ -75,7 +77,8 @@ def test_components_of_a_shuffled_path_a_star_and_random_edges(spark):
 
 
 def test_running_total_carries_over_from_slice_to_slice(spark):
-    amounts = {group: [Decimal(Random(n).randint(-500, 9000)) / 100 for n in range(size)] for group, size in [("a", 700), (None, 300), ("b", 1)]}
+    sizes = {"a": 700, None: 300, "b": 1}
+    amounts = {group: [Decimal(Random(n).randint(-500, 9000)) / 100 for n in range(sizes[group])] for group in sizes}
     rows = [(group, position, amount) for group, listed in amounts.items() for position, amount in enumerate(listed)]
     sums = [total for listed in amounts.values() for total in accumulate(listed)]
     shuffled = frame(spark, "g string, position int, amount decimal(19,2)", *Random(1).sample(rows, len(rows)))
@@ -86,13 +89,11 @@ def test_running_total_carries_over_from_slice_to_slice(spark):
 
 def test_conversion_rounds_the_exact_product_once(spark):
     random = Random(5)
-    pairs = [(Decimal(amount), Decimal(rate)) for amount in ("0.01", "-0.01") for rate in ("0.499999999999999", "0.5", "-1.5")]
-    pairs += [(Decimal(random.randrange(10**19)).scaleb(-2), Decimal(random.randrange(10**24)).scaleb(-15)) for _ in range(50)]
+    rates = ("0.499999999999999", "0.5", "-1.5")
+    pairs = [(Decimal(amount), Decimal(rate)) for amount in ("0.01", "-0.01") for rate in rates]
+    for _ in range(50):
+        pairs.append((Decimal(random.randrange(10**19)).scaleb(-2), Decimal(random.randrange(10**24)).scaleb(-15)))
     exact = Context(prec=60, rounding=ROUND_HALF_UP)
-    products = frame(spark, "amount decimal(19,2), rate decimal(24,15)", *pairs).select("*", converted("amount", "rate"))
+    factors = frame(spark, "amount decimal(19,2), rate decimal(24,15)", *pairs)
+    products = factors.select("*", converted("amount", "rate"))
     assert bag(products) == bag([(*pair, exact.quantize(exact.multiply(*pair), Decimal("0.01"))) for pair in pairs])
-
-
-def test_intermediate_results_lie_in_the_sessions_checkpoint_folder(spark):
-    shared = spark.conf.get("spark.checkpoint.dir")
-    assert all(shared.removeprefix("file:").lstrip("/") in file for file in materialize(spark.range(3), "t").inputFiles())

@@ -5,7 +5,6 @@ from datetime import date
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StructType
 
 from fiscalake.folder import DataFolder
@@ -46,14 +45,15 @@ def test_year_window_is_inclusive_and_must_not_be_reversed():
 
 
 def test_a_mapping_wins_over_the_own_name_and_an_absent_field_is_null(spark):
-    projected = project(frame(spark, "X int, A int, `b.c` int", (1, 9, 5)), ["A", "B", "C", "x", "b.c"], {"A": "X", "C": "X"})
+    raw = frame(spark, "X int, A int, `b.c` int", (1, 9, 5))
+    projected = project(raw, ["A", "B", "C", "x", "b.c"], {"A": "X", "C": "X"})
     assert projected.first().asDict() == {"a": 1, "b": None, "c": 1, "x": None, "b.c": 5}
 
 
 def test_only_the_exact_null_texts_are_cleaned(spark):
     texts = ["", "None", "\\N", " ", "none", "\\n", "N"]
-    cleaned = normalize_nulls(frame(spark, "text string, zero int, flag boolean", *((text, 0, False) for text in texts)))
-    assert bag(cleaned) == bag([(text, 0, False) for text in [None, None, None, *texts[3:]]])
+    raw = frame(spark, "text string, zero int, flag boolean", *((text, 0, False) for text in texts))
+    assert bag(normalize_nulls(raw)) == bag([(text, 0, False) for text in [None, None, None, *texts[3:]]])
 
 
 def test_conform_matches_by_name_converts_and_fills_defaults(spark):
@@ -61,7 +61,8 @@ def test_conform_matches_by_name_converts_and_fills_defaults(spark):
     text = frame(spark, "AMOUNT string, Day string, YEAR string", ("1.005", "2024-02-29", " 2024"), (None, None, None))
     fitted = conform(text, target, {"origin": "dbf"})
     assert fitted.dtypes == [(field.name, field.dataType.simpleString()) for field in target]
-    assert bag(fitted) == bag([(2024, date(2024, 2, 29), Decimal("1.01"), "dbf", None), (None, None, None, "dbf", None)])
+    converted = [(2024, date(2024, 2, 29), Decimal("1.01")), (None, None, None)]
+    assert bag(fitted) == bag([(*values, "dbf", None) for values in converted])
 
 
 def test_conform_rejects_a_column_that_the_target_lacks(spark):
@@ -164,7 +165,8 @@ def test_configuration_from_yaml_and_json(spark, tmp_path):
     config = load_config(tmp_path / "load.yaml")
     lines, notes = config.specs
     assert config == load_config(tmp_path / "load.json")
-    assert (config.mode, list(config.queries), lines.name, notes.filters) == ("append", ["note_count"], "expediente_meta", {})
+    assert (config.mode, list(config.queries)) == ("append", ["note_count"])
+    assert (lines.name, notes.filters) == ("expediente_meta", {})
     assert lines.types == {"MONTO_NACIONAL": DecimalType(19, 2), "RATE": DecimalType(9, 3)}
     assert lines.allowed_values(YearWindow(2023, 2024)) == {"ANO_EJE": ["2023", "2024"], "SEC_FUNC": None}
 

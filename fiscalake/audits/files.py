@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fiscalake.functions.binary import byte_range, every_step
+from fiscalake.operators.projection import literal
 from fiscalake.sources.dbf import Deliveries, header
 from fiscalake.sources.dbf.decode import DELETED_FLAG
 from fiscalake.sources.dbf.scan import BLOCK_BYTES
@@ -43,14 +44,17 @@ def dbf_schema_drift(deliveries: Deliveries, specs: Iterable[TableSpec]) -> Data
     A missing field loads as null without any error, so this is where such columns show.
     """
     specs = list(specs)
-    asked = F.array(*(F.struct(F.lit(spec.source), F.lit(spec.name), F.lit(" ".join(spec.fields))) for spec in specs))
+    asked = ", ".join(
+        f"({literal(spec.source)}, {literal(spec.name)}, array({', '.join(map(literal, spec.fields))}))"
+        for spec in specs
+    )
     layouts = (
         deliveries.named(*(spec.source for spec in specs))
         .groupBy("nombre", "descriptors")
         .agg(F.count("*").alias("files"))
-        .select("*", F.inline(asked).alias("source", "table_name", "asked"))
+        .selectExpr("*", f"inline(array({asked})) AS (source, table_name, asked)")
         .where(F.col("source") == F.col("nombre"))
-        .withColumns({"found": header.fields()["name"], "asked": F.split("asked", " ")})
+        .withColumn("found", header.fields()["name"])
     )
     issues = F.create_map(
         F.lit("missing"), F.array_except("asked", "found"), F.lit("unused"), F.array_except("found", "asked")

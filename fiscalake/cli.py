@@ -13,7 +13,7 @@ from fiscalake.folder import DataFolder
 from fiscalake.jobs.database import publish, read_masters
 from fiscalake.jobs.ingest import ingest_all
 from fiscalake.jobs.maintenance import refresh_marts_of_year
-from fiscalake.jobs.marts import build_marts, materialize_query
+from fiscalake.jobs.marts import build_marts, materialize_queries
 from fiscalake.jobs.nightly import run_nightly, store_masters
 from fiscalake.jobs.summary import control_totals
 from fiscalake.operators.filters import YearWindow
@@ -74,8 +74,7 @@ def _nightly(spark: SparkSession, args: argparse.Namespace) -> None:
     config, years, warehouse = _config(args), _years(args), Warehouse(spark, args.warehouse)
     marts = star_schema(args.institution)
     run_nightly(_deliveries(spark, args), _masters(spark, args), years, warehouse, config.specs, marts, config.mode)
-    for name, sql in config.queries.items():
-        materialize_query(sql, {table: warehouse.read(table) for table in warehouse.names()}, warehouse.table(name))
+    materialize_queries(config.queries, warehouse)
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -86,9 +85,10 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _marts(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rebuild the marts from the stored staging tables."""
-    warehouse = Warehouse(spark, args.warehouse)
-    staged = {name: warehouse.read(name) for name in warehouse.names() if name not in MARTS}
+    config, warehouse = _config(args), Warehouse(spark, args.warehouse)
+    staged = {spec.name: warehouse.read(spec.name) for spec in config.specs}
     build_marts(staged | _masters(spark, args), warehouse, star_schema(args.institution))
+    materialize_queries(config.queries, warehouse)
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -129,7 +129,7 @@ def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    years, warehouse, files, masters, result = (argparse.ArgumentParser(add_help=False) for _ in range(5))
+    years, warehouse, files, config, masters, result = (argparse.ArgumentParser(add_help=False) for _ in range(6))
     years.add_argument(
         "--years", nargs=2, type=int, metavar=("FIRST", "LAST"), help="default: this year and the two before"
     )
@@ -137,7 +137,7 @@ def _parser() -> argparse.ArgumentParser:
     source = files.add_mutually_exclusive_group(required=True)
     source.add_argument("--files", help="a folder of dBase files, with a subfolder per delivery if there are several")
     source.add_argument("--archive", help="a Parquet table with a dBase file per row")
-    files.add_argument("--config", help="table specs as YAML or JSON; default: the eight record tables")
+    config.add_argument("--config", help="table specs and queries as YAML or JSON; default: the eight record tables")
     masters.add_argument("--masters", required=True, help="a folder of extracts, or a JDBC URL")
     masters.add_argument("--master-tables", nargs="*", default=[], metavar="NAME=TABLE", help="names in the database")
     masters.add_argument("--institution", default=INSTITUTION, help="the label of the root area")
@@ -154,9 +154,9 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(run=run)
         return added
 
-    command(_nightly, files, masters, warehouse, years)
-    command(_ingest, files, warehouse, years)
-    command(_marts, masters, warehouse)
+    command(_nightly, files, config, masters, warehouse, years)
+    command(_ingest, files, config, warehouse, years)
+    command(_marts, config, masters, warehouse)
     command(_refresh, warehouse).add_argument("year", type=int)
     command(_status, warehouse)
     publishing = command(_publish, warehouse)

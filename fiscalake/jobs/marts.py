@@ -12,7 +12,7 @@ from fiscalake.scratch import materialize
 from fiscalake.session import run_together
 from fiscalake.sinks.report import LoadReport
 from fiscalake.sinks.table import Table, Warehouse, WriteMode
-from fiscalake.sources.query import run_sql
+from fiscalake.sources.query import mentioned, run_sql
 
 
 def build_mart(name: str, plan: Plan, relations: Mapping[str, DataFrame], warehouse: Warehouse) -> LoadReport:
@@ -46,6 +46,15 @@ def build_marts(
     return [reports[name] for name in marts]
 
 
+def materialize_queries(queries: Mapping[str, str], warehouse: Warehouse) -> list[LoadReport]:
+    """Replace each named table by the result of its SQL over the warehouse, in order, so one may read another."""
+
+    def inputs_of(sql: str) -> dict[str, DataFrame]:
+        return {name: warehouse.read(name) for name in mentioned(warehouse.names(), sql)}
+
+    return [materialize_query(sql, inputs_of(sql), warehouse.table(name)) for name, sql in queries.items()]
+
+
 def materialize_query(
     sql: str,
     tables: Mapping[str, DataFrame],

@@ -44,6 +44,11 @@ class SharedPath:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
 
+    def last_match(self, pattern: str) -> SharedPath | None:
+        """The child that matches a glob pattern and sorts last. Only its name crosses over from the JVM."""
+        matches = self._fs.globStatus((self / pattern)._path)
+        return self / matches[-1].getPath().getName() if matches else None
+
     def read_text(self) -> str:
         with closing(self._fs.open(self._path)) as stream:
             return bytes(stream.readAllBytes()).decode()

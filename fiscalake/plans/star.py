@@ -1,6 +1,5 @@
 """Which relations each mart is built from."""
 
-import re
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from contextlib import suppress
 from dataclasses import dataclass
@@ -103,7 +102,3 @@ class Relations(dict[str, DataFrame]):
     def names(self) -> set[str]:
         """Every name that can be asked for."""
         return {*self._given, *INTERMEDIATES, *MARTS}
-
-    def named_in(self, sql: str) -> dict[str, DataFrame]:
-        """The relations whose names occur as words in a query."""
-        return self.pick(sorted(self.names() & set(re.findall(r"\w+", sql.lower()))))

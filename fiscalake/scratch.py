@@ -5,14 +5,14 @@ import tempfile
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from fiscalake.paths import SharedPath
-from fiscalake.session import TUNING, defaults
+from fiscalake.session import TUNING, defaults, is_local
 
 
 def scratch_dir(spark: SparkSession, label: str) -> str:
     """Return a new, empty folder below `spark.checkpoint.dir`; it goes when the application ends."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        if spark.sparkContext.master.partition("[")[0] != "local":
+        if not is_local(spark):
             raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
         root = tempfile.gettempdir()
     return str(SharedPath(spark, root).new_session_folder(f"fiscalake-{label}"))

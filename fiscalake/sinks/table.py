@@ -124,9 +124,8 @@ class Table:
         return [f"{self.path}/data/{load}" for load in (self.path / "data").children() if load not in used]
 
     def _current(self) -> _Version:
-        versions = self.path / "_versions"
-        names = [name for name in versions.children() if name.endswith(".json")]
-        return _Version(**json.loads((versions / names[-1]).read_text())) if names else _Version()
+        latest = (self.path / "_versions").last_match("*.json")
+        return _Version(**json.loads(latest.read_text())) if latest else _Version()
 
     def _layout(self, previous: _Version) -> Sequence[str]:
         return previous.partition_by if previous.number else self._partition_by

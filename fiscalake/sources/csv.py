@@ -17,6 +17,15 @@ DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+_STRICT_READING = {
+    "mode": "FAILFAST",
+    "enforceSchema": False,
+    "multiLine": True,
+    "unescapedQuoteHandling": "RAISE_ERROR",
+    # Left at its default, this is NUL, and a NUL before a quote would vanish from the text.
+    "charToEscapeQuoteEscaping": '"',
+}
+
 # A record: plain text and quoted stretches, up to a line feed outside quotes.
 _RECORD = r'((?:[^"\n]++|"[^"]*+")*+)\n'
 
@@ -29,8 +38,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     split: parallelism comes from their number.
     """
     text = StructType([StructField(name, StringType()) for name in schema.names])
-    strict = {"mode": "FAILFAST", "enforceSchema": False, "unescapedQuoteHandling": "RAISE_ERROR"}
-    return conform(spark.read.options(**DIALECT, **strict, multiLine=True).schema(text).csv(path), schema)
+    return conform(spark.read.options(**DIALECT, **_STRICT_READING).schema(text).csv(path), schema)
 
 
 def read_csv_records(spark: SparkSession, path: str) -> DataFrame:

@@ -70,6 +70,17 @@ class DbfArchive(Deliveries):
         files = archive.selectExpr("ruta", "entrega", "nombre", "bigint(length(contenido)) AS size_bytes", "contenido")
         return cls(describe(files, "contenido"))
 
+    @classmethod
+    def arriving_in(cls, spark: SparkSession, path: str | os.PathLike, name: str) -> DbfArchive:
+        """The files of one `name` below a folder as a stream, present and future; `entrega` is their subfolder.
+
+        A file is read once, so it must be moved into place whole. Spark passes over files of no bytes.
+        """
+        reader = spark.readStream.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=name)
+        files = reader.schema("path string, modificationTime timestamp, length bigint, content binary").load(str(path))
+        parts = (F.split_part("path", F.lit("/"), F.lit(position)) for position in (-2, -1))
+        return cls.of(files.select("path", *parts, "content").toDF("ruta", "entrega", "nombre", "contenido"))
+
     def fetch(self, ranges: DataFrame) -> DataFrame:
         return ranges.withColumn("bytes", byte_range("contenido", F.col("start"), F.col("length"))).drop("contenido")
 

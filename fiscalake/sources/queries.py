@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fiscalake.folder import DEFAULT_YEARS, DataFolder
 from fiscalake.operators.filters import YearWindow
 from fiscalake.sources.dbf import read_dbf
-from fiscalake.sources.query import run_sql
+from fiscalake.sources.query import mentioned, run_sql
 from fiscalake.staging.tables import DBASE_SPECS, source_schema
 
 # Notes on spending files, a Visual FoxPro table that uses the binary field types and a memo file.
@@ -64,7 +64,8 @@ def sql_source(
     spark: SparkSession, data_dir: str, sql: str = COMMITMENTS_BY_SOURCE, years: YearWindow = DEFAULT_YEARS
 ) -> DataFrame:
     """Run SQL over the staging tables, master relations and marts, by default for commitments by source."""
-    return run_sql(spark, sql, DataFolder(spark, data_dir, years).named_in(sql))
+    data = DataFolder(spark, data_dir, years)
+    return run_sql(spark, sql, data.pick(mentioned(data.names(), sql)))
 
 
 def uncommitted_funds(spark: SparkSession, data_dir: str, years: YearWindow = DEFAULT_YEARS) -> DataFrame:

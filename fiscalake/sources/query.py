@@ -1,12 +1,18 @@
 """A caller's SQL text as a source of rows."""
 
-from collections.abc import Mapping
+import re
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fiscalake.operators.projection import quoted
 
 
+def mentioned(names: Iterable[str], sql: str) -> list[str]:
+    """Those of the lower-case `names` that occur as words in a query. No other table needs to be opened."""
+    return sorted(set(names) & set(re.findall(r"\w+", sql.lower())))
+
+
 def run_sql(spark: SparkSession, sql: str, tables: Mapping[str, DataFrame]) -> DataFrame:
     """Plan a Spark SQL query over named tables. The result's columns are named by the query.
 

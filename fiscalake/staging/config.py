@@ -2,7 +2,7 @@
 
     defaults:
       truncate: true              # false appends
-    tables:
+    tables:                       # optional, in place of the eight record tables
       - key: notes                # optional, a label for the reader
         source: expediente_nota.dbf
         target: notas
@@ -63,13 +63,13 @@ def _spec(entry: Any) -> TableSpec:
 
 def parse_config(document: Any) -> LoadConfig:
     """Validate a parsed configuration. Declared types need an active Spark session."""
-    given = _section(document, {"tables"}, {"defaults", "queries"})
+    given = _section(document, set(), {"defaults", "tables", "queries"})
     truncate = _section(given.get("defaults", {}), set(), {"truncate"}).get("truncate", True)
     if not isinstance(truncate, bool):
         raise ValueError(f"truncate must be true or false, not {truncate!r}")
     queries = [_section(entry, {"table", "query"}, set()) for entry in given.get("queries", [])]
     return LoadConfig(
-        specs=[_spec(entry) for entry in given["tables"]],
+        specs=[_spec(entry) for entry in given["tables"]] if "tables" in given else LoadConfig.specs,
         mode="replace" if truncate else "append",
         queries={bare_name(entry["table"]): entry["query"] for entry in queries},
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from fiscalake.operators.totals import group_for_lookup
-from fiscalake.session import TUNING, defaults
+from fiscalake.session import TUNING, defaults, is_local
 from fiscalake.sinks.keyed import COMPACT_EVERY, KeyedTable
 from fiscalake.sinks.table import Table
 
@@ -36,11 +36,20 @@ class LiveTable:
         return self.read()
 
 
+def _state_partitions(spark: SparkSession) -> dict[str, str]:
+    """State keeps the partitions of its first start, and Spark never merges them, so they follow the cores.
+
+    A cluster may still be growing at that moment, and gets no fewer than the session's usual number.
+    """
+    setting, cores = "spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism
+    return {setting: str(cores if is_local(spark) else max(cores, int(spark.conf.get(setting))))}
+
+
 def _start(spark: SparkSession, writer: DataStreamWriter, location: str, every: str | None) -> StreamingQuery:
     """Start a stream that runs `every` so often or, without an interval, until it has caught up."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
     # A stream copies the session's settings when it starts.
-    with _STARTING, defaults(spark, TUNING | _STATE_SETTINGS):
+    with _STARTING, defaults(spark, TUNING | _STATE_SETTINGS | _state_partitions(spark)):
         return writer.trigger(**trigger).start(checkpointLocation=f"{location}/checkpoint")
 
 

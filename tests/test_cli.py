@@ -61,8 +61,13 @@ def test_ingest_and_marts_run_apart_and_a_further_table_needs_no_code(spark, dat
     archive = f"{data_dir}/archivo_dbf.parquet"
     fiscalake("ingest", "--archive", archive, "--warehouse", warehouse.path, "--years", 2022, 2024)
     fiscalake("ingest", "--files", files, "--warehouse", warehouse.path, "--config", tmp_path / "notes.json")
-    fiscalake("marts", "--masters", data_dir, "--warehouse", warehouse.path, "--institution", "COLLEGE")
-    assert warehouse.read("notas").count() == len(archived_records(data_dir, "expediente_nota.dbf"))
+    queries = {"counted": "SELECT count(*) AS n FROM notas", "doubled": "SELECT 2 * n AS n FROM Counted"}
+    own = tmp_path / "queries.json"
+    own.write_text(json.dumps({"queries": [{"table": name, "query": sql} for name, sql in queries.items()]}))
+    options = ["--institution", "COLLEGE", "--config", own]
+    fiscalake("marts", "--masters", data_dir, "--warehouse", warehouse.path, *options)
+    notes = len(archived_records(data_dir, "expediente_nota.dbf"))
+    assert (warehouse.read("notas").count(), warehouse.read("doubled").first().n) == (notes, 2 * notes)
     assert warehouse.read("dm_area").where("area_display_name = 'COLLEGE'").count() == 1
     assert_same(warehouse.read("dm_certificado"), duck(data_dir, "FROM dm_certificado", archive_as_extracts(data_dir)))
 

@@ -1,6 +1,7 @@
 """Bulk-load CSV, written and read. The malformed files are made up for the tests."""
 
 from decimal import Decimal
+from itertools import product
 
 import pytest
 from pyspark.sql.types import StructType
@@ -35,6 +36,16 @@ def test_values_are_quoted_only_where_needed_and_survive_a_round_trip(spark, tmp
     assert bag(read_csv(spark, str(folder), SCHEMA)) == bag(rows)
 
 
+def test_every_short_text_of_awkward_characters_survives(spark, tmp_path):
+    alphabet = ' \t\r\n\0",\\N#\'\x1a\x85\ufeff\ufffd'
+    texts = {"".join(chars) for size in (1, 2, 3) for chars in product(alphabet, repeat=size)} - {"\\N"}
+    schema, rows = StructType().add("first", "string").add("last", "string"), [(text, text) for text in texts]
+    write_csv(frame(spark, schema, *rows), str(tmp_path / "out"))
+    written = ('"' + text.replace('"', '""') + '"' if set(text) & set('",\r\n') else text for text in texts)
+    assert bag(read_csv_records(spark, str(tmp_path / "out"))) == bag([(f"{text},{text}",) for text in written])
+    assert bag(read_csv(spark, str(tmp_path / "out"), schema)) == bag(rows)
+
+
 def test_export_never_overwrites(spark, tmp_path):
     with pytest.raises(Exception, match="already exists"):
         write_csv(frame(spark, SCHEMA), str(tmp_path))

@@ -86,6 +86,18 @@ def test_expense_class_ignores_case_and_the_labels_of_the_predicted_year(spark,
     assert predictions(phases, lines) <= predictions(shouted, relabelled)
 
 
+@pytest.mark.parametrize("codes", [["23.1"], ["", "23.1"]])
+def test_expense_class_copes_with_one_class_a_blank_class_and_no_words(spark, codes):
+    numbers = [str(number) for number in range(len(codes))]
+    keys = [{"ano_eje": year, "certificado": number} for year in ("2023", "2024") for number in numbers]
+    phases = relation(spark, "certificado_fase", *(key | {"glosa": "12 - 3"} for key in keys))
+    lines = relation(spark, "certificado_meta", *(key | {"id_clasificador": key["certificado"]} for key in keys))
+    known = ({"codigo_siaf": number, "cod_clasif": code, "activo_clasif": 1} for number, code in zip(numbers, codes))
+    rows = expense_class.expense_class_from_text(phases, lines, relation(spark, "clasificador", *known), 2024).collect()
+    assert sorted(row.actual_class for row in rows) == [code[:2] for code in codes]
+    assert {row.predicted_class for row in rows} <= {row.actual_class for row in rows}
+
+
 def test_payment_delay_beats_the_median(spark, large_dir):
     usual = median(training_labels(large_dir, DELAYS))
     rows = queries.payment_delay_model(spark, large_dir).collect()

@@ -7,10 +7,13 @@ from random import Random
 import pyarrow.parquet as pq
 import pytest
 
-from fiscalake.folder import DataFolder
+from fiscalake.folder import DEFAULT_YEARS, DataFolder
 from fiscalake.sinks.keyed import KeyedTable
+from fiscalake.sources.dbf import DbfArchive
+from fiscalake.staging.tables import DBASE_SPECS, source_schema
 from fiscalake.streaming import queries, running, totals
-from tests.dbase import archived_records
+from fiscalake.streaming.staging import ingest_arriving_files
+from tests.dbase import Field, archived_records, dbf_bytes
 from tests.helpers import assert_same, bag, duck
 
 SPENDING = ["expediente", "expediente_fase", "expediente_secuencia", "expediente_meta"]
@@ -80,6 +83,17 @@ def test_each_arriving_dbase_file_is_loaded_once(spark, messy_dir, tmp_path):
     assert expected and bag(loaded) == bag(expected)
 
 
+def test_dbase_files_are_staged_as_they_land_in_a_folder(spark, tmp_path):
+    spec, inbox, location = DBASE_SPECS["expediente"], tmp_path / "inbox", str(tmp_path / "stream")
+    for delivery in ("monday", "tuesday"):
+        (inbox / delivery).mkdir(parents=True)
+        (inbox / delivery / spec.source).write_bytes(dbf_bytes([Field("ANO_EJE", "C", 4)], [("2023",), ("2019",)]))
+        (inbox / delivery / "other.dbf").write_bytes(b"not read")
+        files = DbfArchive.arriving_in(spark, inbox, spec.source)
+        staged = ingest_arriving_files(files, spec, source_schema(spec), DEFAULT_YEARS, location).finish()
+    assert bag(staged.select("entrega", "ano_eje")) == bag([("monday", "2023"), ("tuesday", "2023")])
+
+
 @pytest.mark.parametrize("stream, streamed, statement", APPENDING + UPDATING)
 def test_stream_without_any_file_yet_gives_an_empty_table(spark, empty_dir, tmp_path, stream, streamed, statement):
     list(arrivals(empty_dir, tmp_path / "inbox", streamed, parts=0))

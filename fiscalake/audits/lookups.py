@@ -14,7 +14,7 @@ from fiscalake.operators.totals import stack, totals_by
 from fiscalake.plans.star import MARTS
 
 # Per staging table, the expression by which it names a row of each master relation.
-MASTER_REFERENCES = {
+MASTER_LOOKUPS = {
     "certificado_fase": {"fuente": "trim(fuente_financ)"},
     "certificado_meta": {"clasificador": "id_clasificador", "meta_institucional": "sec_func"},
     "expediente_fase": {"fuente": "trim(fuente_financ)"},
@@ -22,7 +22,7 @@ MASTER_REFERENCES = {
 }
 
 # Per mart of amounts, the column by which it names a row of each dimension.
-DIMENSION_REFERENCES = {
+DIMENSION_LOOKUPS = {
     "hechos_institucional_consolidados": {"dm_area": "cod_siaf_area"},
     "dm_certificado": {"dm_area": "cod_siaf_area", "dm_fuente": "siaf_id_fuente", "dm_generica": "generica"},
     "dm_expediente": {"dm_area": "area_siaf", "dm_fuente": "fuente_siaf", "dm_generica": "generica"},
@@ -34,11 +34,11 @@ def _added_up() -> list[Column]:
     return [F.sum("row_count").alias("row_count"), total("amount").alias("amount")]
 
 
-def _codes_in_use(name: str, rows: DataFrame, references: Mapping[str, str], year: str, amount: str) -> DataFrame:
-    codes = [F.expr(code).alias(lookup) for lookup, code in references.items()]
+def _codes_in_use(name: str, rows: DataFrame, lookups: Mapping[str, str], year: str, amount: str) -> DataFrame:
+    codes = [F.expr(code).alias(lookup) for lookup, code in lookups.items()]
     return (
         totals_by(rows, F.col(year).alias("ano_eje"), *codes, amount=amount)
-        .unpivot(["ano_eje", "row_count", "amount"], list(references), "lookup", "code")
+        .unpivot(["ano_eje", "row_count", "amount"], list(lookups), "lookup", "code")
         .groupBy(F.lit(name).alias("table_name"), "lookup", "ano_eje", "code")
         .agg(*_added_up())
     )
@@ -59,8 +59,8 @@ def unknown_code_audit(relations: Mapping[str, DataFrame]) -> DataFrame:
     A null code stands for the rows that name nothing at all.
     """
     in_use = (
-        _codes_in_use(name, relations[name], references, "ano_eje", "monto_nacional")
-        for name, references in MASTER_REFERENCES.items()
+        _codes_in_use(name, relations[name], lookups, "ano_eje", "monto_nacional")
+        for name, lookups in MASTER_LOOKUPS.items()
     )
     goals = relations["goals_by_code"].dropna(subset=["ano_eje"])
     known = [
@@ -74,8 +74,8 @@ def unknown_code_audit(relations: Mapping[str, DataFrame]) -> DataFrame:
 def dimension_coverage(relations: Mapping[str, DataFrame]) -> DataFrame:
     """The certified and accrued amounts that a dashboard loses when it joins a mart to a dimension, by code."""
     in_use = (
-        _codes_in_use(name, relations[name], references, MARTS[name].year, MARTS[name].amount)
-        for name, references in DIMENSION_REFERENCES.items()
+        _codes_in_use(name, relations[name], lookups, MARTS[name].year, MARTS[name].amount)
+        for name, lookups in DIMENSION_LOOKUPS.items()
     )
     return _unmatched(in_use, (_known(name, relations[name], key) for name, key in _DIMENSION_KEYS.items()))
 

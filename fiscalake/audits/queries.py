@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fiscalake.audits import amounts, coverage, files, references, sampling, staging, timing
+from fiscalake.audits import amounts, coverage, files, lookups, sampling, staging, timing
 from fiscalake.folder import DEFAULT_YEARS, DataFolder
 from fiscalake.operators.filters import YearWindow
 from fiscalake.plans.star import MARTS
@@ -41,18 +41,18 @@ def orphan_audit(spark: SparkSession, data_dir: str, years: YearWindow = DEFAULT
 
 def unknown_code_audit(spark: SparkSession, data_dir: str, years: YearWindow = DEFAULT_YEARS) -> DataFrame:
     """Source, classifier and goal codes that staged rows use and the master relations lack."""
-    return references.unknown_code_audit(DataFolder(spark, data_dir, years))
+    return lookups.unknown_code_audit(DataFolder(spark, data_dir, years))
 
 
 def dimension_coverage(spark: SparkSession, data_dir: str, years: YearWindow = DEFAULT_YEARS) -> DataFrame:
     """Mart rows whose area, source or class is in no dimension, and the money on them."""
-    return references.dimension_coverage(DataFolder(spark, data_dir, years))
+    return lookups.dimension_coverage(DataFolder(spark, data_dir, years))
 
 
 def shared_document_numbers(spark: SparkSession, data_dir: str, years: YearWindow = DEFAULT_YEARS) -> DataFrame:
     """Certificate and file numbers that several units use, whose rows the marts mix up."""
     data = DataFolder(spark, data_dir, years)
-    return references.shared_document_numbers(data["certificado_secuencia"], data["expediente_secuencia"])
+    return lookups.shared_document_numbers(data["certificado_secuencia"], data["expediente_secuencia"])
 
 
 def phase_order_violations(spark: SparkSession, data_dir: str, years: YearWindow = DEFAULT_YEARS) -> DataFrame:

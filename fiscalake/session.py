@@ -16,8 +16,6 @@ TUNING = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The JVM never compiles a longer method, and the code that stages the widest table would be one.
     "spark.sql.codegen.hugeMethodLimit": "8000",
-    # A task writes the few partitions of a load side by side instead of sorting its rows first.
-    "spark.sql.maxConcurrentOutputFileWriters": "16",
 }
 
 SETTINGS = {

@@ -37,7 +37,7 @@ class KeyedTable:
         """The current rows."""
         entries = self._entries.read()
         rows = entries.where(F.col("_entry") == "row")
-        if any("/_entry=clear/" in file for file in entries.inputFiles()):
+        if "clear" in self._entries.partitions():
             cleared = (
                 entries.where(F.col("_entry") == "clear")
                 .groupBy(*self._keys)

@@ -43,7 +43,11 @@ def check_mode(mode: str) -> None:
 
 @dataclass(frozen=True)
 class _Version:
-    """The state of a table after a load. Number 0 is a table that was never loaded."""
+    """The state of a table after a load. Number 0 is a table that was never loaded.
+
+    Its rows lie in the folders `kept` from earlier loads and those that this one `added`: a folder per
+    load or, in a partitioned table, per load and partition. `batch_id` is the last micro-batch stored.
+    """
 
     number: int = 0
     schema: dict | None = None
@@ -56,6 +60,14 @@ class _Version:
     def folders(self) -> list[str]:
         return self.kept + self.added
 
+    @property
+    def loads(self) -> set[str]:
+        return {folder.partition("/")[0] for folder in self.folders}
+
+
+def _partition_value(folder: str) -> str:
+    return unquote(folder.rpartition("=")[2])
+
 
 class Table:
     """A stored table. `partition_by` lays out a new or replaced table, and is remembered."""
@@ -66,6 +78,7 @@ class Table:
         self._partition_by = partition_by
 
     def exists(self) -> bool:
+        """Whether any load has succeeded."""
         return self._current().number > 0
 
     def read(self) -> DataFrame:
@@ -80,7 +93,12 @@ class Table:
 
     def load_count(self) -> int:
         """How many loads the current rows come from."""
-        return len({folder.partition("/")[0] for folder in self._current().folders})
+        return len(self._current().loads)
+
+    def partitions(self) -> set[str]:
+        """The values that the first partition column holds, found without reading any rows."""
+        version = self._current()
+        return set(map(_partition_value, version.folders)) if version.partition_by else set()
 
     def has_batch(self, batch_id: int) -> bool:
         """Whether a stream has already stored this micro-batch here."""
@@ -115,12 +133,12 @@ class Table:
         layout = self._layout(previous)
         if not layout:
             raise ValueError(f"{self.path} is not partitioned")
-        kept = [folder for folder in previous.folders if unquote(folder.rpartition("=")[2]) not in values]
+        kept = [folder for folder in previous.folders if _partition_value(folder) not in values]
         return self._load(require_listed(self._fit(rows, previous), layout[0], values), previous, kept, layout)
 
     def unused_folders(self) -> list[str]:
         """Folders of superseded and stopped loads, to be dropped while no load or old reader runs."""
-        used = {folder.partition("/")[0] for folder in self._current().folders}
+        used = self._current().loads
         return [f"{self.path}/data/{load}" for load in (self.path / "data").children() if load not in used]
 
     def _current(self) -> _Version:
@@ -180,9 +198,11 @@ class Warehouse:
         self.path = SharedPath(spark, path or scratch_dir(spark, "warehouse"))
 
     def table(self, name: str, partition_by: Sequence[str] = ()) -> Table:
+        """The table called `name`, whether or not it has been loaded."""
         return Table(self.spark, f"{self.path}/{name}", partition_by)
 
     def read(self, name: str) -> DataFrame:
+        """The current rows of the table called `name`."""
         return self.table(name).read()
 
     def names(self) -> list[str]:

@@ -15,6 +15,7 @@ from pyspark.sql.types import BinaryType, StructField, StructType
 
 from fiscalake.functions.binary import byte_range
 from fiscalake.scratch import materialize, scratch_dir
+from fiscalake.session import defaults
 from fiscalake.sources.dbf.header import PREAMBLE_BYTES, describe
 
 ARCHIVE_SCHEMA = "ruta string, entrega bigint, nombre string, contenido binary"
@@ -95,7 +96,7 @@ class DbfArchive(Deliveries):
         return fetched.where(~large).union(fetched.where(large).hint("rebalance", "ruta", "start"))
 
     def prepared_for(self, names: Collection[str]) -> DbfArchive:
-        """Sort the files by name in one pass.
+        """Set the files of each name apart, in one pass.
 
         Files of all names share the archive's pages, so every table and every look at the headers
         would otherwise read the whole archive again.
@@ -103,7 +104,9 @@ class DbfArchive(Deliveries):
         spark, seen = self.files.sparkSession, Observation()
         folder = f"{scratch_dir(spark, 'deliveries')}/files"
         wanted = self.named(*names).observe(seen, F.max("size_bytes").alias("largest"))
-        wanted.write.options(**_SMALL_ROW_GROUPS).partitionBy("nombre").parquet(folder)
+        # With a writer open for each name, no task has to sort whole files.
+        with defaults(spark, {"spark.sql.maxConcurrentOutputFileWriters": str(len(names) + 1)}):
+            wanted.write.options(**_SMALL_ROW_GROUPS).partitionBy("nombre").parquet(folder)
         return DbfArchive(spark.read.schema(self.files.schema).parquet(folder), seen.get["largest"])
 
 

@@ -18,7 +18,6 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "4g",
         # The tests run many short jobs, for which the JVM's optimizing compiler costs more than it gains.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
-        "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
     }

@@ -39,7 +39,7 @@ def describe(files: DataFrame, opening: str) -> DataFrame:
     Adds the header's two parts, `preamble` and `descriptors`, then `record_count`, `header_length`,
     `record_length` and the file's `status`. No content makes it fail.
     """
-    descriptors = f"substring({opening}, {PREAMBLE_BYTES + 1}, int(header_length) - {PREAMBLE_BYTES})"
+    descriptors = f"substring({opening}, {PREAMBLE_BYTES + 1}, int(zeroifnull(header_length)) - {PREAMBLE_BYTES})"
     return (
         files.withColumn("preamble", F.substring(opening, 1, PREAMBLE_BYTES))
         .withColumns(

@@ -5,7 +5,9 @@ four big-endian bytes each, and then the text. Memo files are cut into small pag
 are joined to the pages that they need, so no memo file is sent whole to each of its readers.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fiscalake.functions.binary import big_endian, byte_range, decode_code_page, every_step
@@ -16,6 +18,9 @@ _BLOCKS_PER_PAGE = 16
 _RANGE_BYTES = 4 << 20
 _LEAD_BYTES = 8
 
+# From the columns of a file's delivery and path, the value that a table file shares with its memo file.
+Pairing = Callable[[str, str], Column]
+
 
 def memo_name(table_name: str) -> str:
     """The name of the memo file that belongs to a table file."""
@@ -23,21 +28,36 @@ def memo_name(table_name: str) -> str:
     return f"{stem}.FPT" if extension.isupper() else f"{stem}.fpt"
 
 
-def require_memo_files(deliveries: Deliveries, table_name: str) -> None:
-    """Raise unless every delivery of the table holds exactly one memo file for it."""
+def _by_delivery(delivery: str, path: str) -> Column:
+    return F.col(delivery)
+
+
+def _by_path(delivery: str, path: str) -> Column:
+    return F.regexp_replace(path, r"(?i)\.(dbf|fpt)$", "")
+
+
+def find_pairing(deliveries: Deliveries, table_name: str) -> Pairing:
+    """How every table file finds exactly one memo file; raises if one has none.
+
+    That is the memo file of its delivery or, where deliveries hold several, the one beside it.
+    """
     memo = memo_name(table_name)
-    per_delivery = (
-        deliveries.named(table_name, memo)
-        .groupBy("entrega")
-        .agg(F.count_if(F.col("nombre") == memo).alias("memos"), F.count("*").alias("files"))
-    )
-    if faulty := per_delivery.where("memos <> 1 AND files > memos").first():
-        if faulty.memos:
-            raise ValueError(f"delivery {faulty.entrega!r} holds {memo} more than once")
-        raise FileNotFoundError(f"delivery {faulty.entrega!r} lacks the memo file {memo}")
+    for pairing in (_by_delivery, _by_path):
+        unpaired = (
+            deliveries.named(table_name, memo)
+            .groupBy(pairing("entrega", "ruta").alias("place"))
+            .agg(F.count_if(F.col("nombre") == memo).alias("memos"), F.count("*").alias("files"))
+            .where("memos <> 1 AND files > memos")
+            .first()
+        )
+        if not unpaired:
+            return pairing
+        if not unpaired.memos:
+            raise FileNotFoundError(f"delivery {unpaired.place!r} lacks the memo file {memo}")
+    raise ValueError(f"delivery {unpaired.place!r} holds {memo} more than once")
 
 
-def _pages(deliveries: Deliveries, memo: str) -> DataFrame:
+def _pages(deliveries: Deliveries, memo: str, pairing: Pairing) -> DataFrame:
     """The memo files in numbered pages. A page runs a little into the next, to hold any memo's lead."""
     page_size = F.col("block_size") * _BLOCKS_PER_PAGE
     range_size = page_size * F.ceil(_RANGE_BYTES / page_size)
@@ -51,10 +71,11 @@ def _pages(deliveries: Deliveries, memo: str) -> DataFrame:
     cut = every_step("bytes", page_size, lambda data, offset: byte_range(data, offset, page_size + _LEAD_BYTES))
     return (
         deliveries.fetch(ranges)
-        .select("entrega", "size_bytes", "block_size", "start", F.posexplode(cut).alias("index", "page"))
+        .withColumn("_pair", pairing("entrega", "ruta"))
+        .select("_pair", "size_bytes", "block_size", "start", F.posexplode(cut).alias("index", "page"))
         .where(F.col("index") * page_size < range_size)
         .selectExpr(
-            "entrega AS _delivery",
+            "_pair",
             f"start div (block_size * {_BLOCKS_PER_PAGE}) + index AS _page_no",
             "size_bytes AS _file_size",
             "block_size AS _block_size",
@@ -71,7 +92,7 @@ def _with_extent(records: DataFrame, field: str, pages: DataFrame) -> DataFrame:
     outside = F.format_string("%s: the memo of record %d lies outside its memo file", "_file", "_record_no")
     return (
         records.withColumn("_page_no", F.floor(block / _BLOCKS_PER_PAGE))
-        .join(pages, ["_delivery", "_page_no"], "left")
+        .join(pages, ["_pair", "_page_no"], "left")
         .withColumn("_begin", begin)
         .withColumn("_end", F.when(end <= F.col("_file_size"), end).when(block.isNotNull(), F.raise_error(outside)))
         .drop("_page_no", "_file_size", "_page")
@@ -79,19 +100,19 @@ def _with_extent(records: DataFrame, field: str, pages: DataFrame) -> DataFrame:
 
 
 def with_memo_text(
-    records: DataFrame, field: str, deliveries: Deliveries, table_name: str, code_page: str
+    records: DataFrame, field: str, deliveries: Deliveries, table_name: str, pairing: Pairing, code_page: str
 ) -> DataFrame:
     """Replace the block numbers in `field` by their text, untrimmed. Block 0 gives null."""
-    pages = _pages(deliveries, memo_name(table_name))
+    pages = _pages(deliveries, memo_name(table_name), pairing)
     begin, end, page_size = F.col("_begin"), F.col("_end"), F.col("_block_size") * _BLOCKS_PER_PAGE
     spanned = F.sequence(F.floor(begin / page_size), F.floor(F.greatest(begin, end - 1) / page_size))
     page_start = F.col("_page_no") * page_size
     offset = F.greatest(begin - page_start, F.lit(0))
     piece = decode_code_page(byte_range("_page", offset, F.least(end - page_start, page_size) - offset), code_page)
     pieces = (
-        _with_extent(records, field, pages)
+        _with_extent(records.withColumn("_pair", pairing("_delivery", "_file")), field, pages)
         .withColumn("_page_no", F.explode_outer(spanned))
-        .join(pages.select("_delivery", "_page_no", "_page"), ["_delivery", "_page_no"], "left")
+        .join(pages.select("_pair", "_page_no", "_page"), ["_pair", "_page_no"], "left")
     )
     # A group is the pieces of one text, so it is no larger than the value that it becomes.
     in_order = F.sort_array(F.collect_list(F.struct("_page_no", piece.alias("text"))))

@@ -12,7 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from fiscalake.sources.dbf import header
 from fiscalake.sources.dbf.decode import ORIGIN, Decoder
 from fiscalake.sources.dbf.deliveries import Deliveries
-from fiscalake.sources.dbf.memo import memo_name, require_memo_files, with_memo_text
+from fiscalake.sources.dbf.memo import find_pairing, memo_name, with_memo_text
 
 CODE_PAGE = "cp1252"
 
@@ -108,9 +108,9 @@ def scan_table(
     records = blocks.mapInArrow(decoder.decode, T.StructType(origin + stored))
 
     if memo_fields:
-        require_memo_files(deliveries, name)
-    for field in memo_fields:
-        records = with_memo_text(records, field, deliveries, name, code_page)
+        pairing = find_pairing(deliveries, name)
+        for field in memo_fields:
+            records = with_memo_text(records, field, deliveries, name, pairing, code_page)
     return records
 
 

@@ -47,8 +47,10 @@ def match_movements_and_lines(
     movements = expediente_secuencia.where(is_accrual()).select(*SAME_MOVEMENT, "sec_ejec", "fecha_autorizacion")
     details = ["id_clasificador", "sec_func", "monto_nacional"]
     lines = expediente_meta.where(is_accrual()).select(*SAME_MOVEMENT, *details)
+    # The reading task is part of the salt, so copies of one line part too; a retried task salts alike.
+    salt = F.pmod(F.hash(*details, F.spark_partition_id()), shards)
     pairs = movements.withColumn("shard", F.explode(F.lit(list(range(shards))))).join(
-        lines.withColumn("shard", F.pmod(F.xxhash64(*details), shards).cast("int")), [*SAME_MOVEMENT, "shard"]
+        lines.withColumn("shard", salt), [*SAME_MOVEMENT, "shard"]
     )
     columns = ["ano_eje", "sec_ejec", "expediente", "secuencia", "correlativo", "fecha_autorizacion", *details]
     return append_stream(pairs.select(*columns), location, every)

@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pytest
 
+from fiscalake.catalog import QUERIES
 from fiscalake.cli import main
 from fiscalake.folder import DataFolder
 from fiscalake.plans.star import MARTS
@@ -18,6 +19,8 @@ from fiscalake.staging.tables import KEYS
 from tests.dbase import archive_as_extracts, archived_files, archived_records
 from tests.helpers import assert_same, bag, duck
 
+README = (Path(__file__).parents[1] / "README.md").read_text("utf-8")
+
 
 def fiscalake(*arguments):
     main([str(argument) for argument in arguments])
@@ -103,9 +106,13 @@ def test_list_describes_the_queries(capsys):
 
 
 def test_python_examples_of_the_readme_run(spark, data_dir, files, warehouse):
-    readme = (Path(__file__).parents[1] / "README.md").read_text("utf-8")
-    examples = "".join(re.findall(r"```python\n(.*?)```", readme, re.DOTALL))
+    examples = "".join(re.findall(r"```python\n(.*?)```", README, re.DOTALL))
     for name, folder in {"extracts": data_dir, "deliveries": files, "warehouse": warehouse.path}.items():
         examples = examples.replace(f"/data/{name}", str(folder))
     exec(examples, {})
     assert warehouse.read("notas").where("texto IS NOT NULL").count() > 0
+
+
+def test_readme_names_every_job():
+    jobs = {name for name, query in QUERIES.items() if query.__module__.endswith(".queries")}
+    assert jobs - {f"ingest_{table}" for table in KEYS} <= set(re.findall(r"`(\w+)`", README))

@@ -1,4 +1,4 @@
-"""Bulk-load CSV, written and read. The malformed files are made up for the tests."""
+"""Bulk-load CSV, written and read. The awkward texts and malformed files are made up for the tests."""
 
 from decimal import Decimal
 from itertools import product

@@ -5,6 +5,7 @@ import struct
 from collections import Counter
 from datetime import date, datetime
 from decimal import Decimal
+from random import Random
 
 import numpy as np
 import pyarrow as pa
@@ -149,6 +150,18 @@ def test_one_large_file_is_decoded_by_several_tasks(spark, deliver):
     assert len(per_task) >= min(4, spark.sparkContext.defaultParallelism)
 
 
+def test_only_the_large_files_of_a_prepared_archive_are_shuffled(spark, monkeypatch):
+    monkeypatch.setattr("fiscalake.sources.dbf.deliveries.TASK_BYTES", 1000)
+    sizes = {"small": 100, "large": 2000}
+    files = [(path, 1, "t.dbf", dbf_bytes([CODE], [("abcd",)] * size)) for path, size in sizes.items()]
+    with helpers.settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        records = read_dbf(DbfArchive.of(frame(spark, ARCHIVE_SCHEMA, *files)), "t.dbf", block_bytes=100)
+        per_task = bag(records.select("_file", F.spark_partition_id()))
+    assert Counter(path for path, _ in per_task.elements()) == sizes
+    tasks = Counter(path for path, _ in per_task)
+    assert tasks["small"] == 1 < tasks["large"]
+
+
 @pytest.mark.parametrize("schema", [None, "CODE string"])
 def test_missing_file_is_an_error(deliver, schema):
     with pytest.raises(FileNotFoundError, match="t.dbf"):
@@ -162,6 +175,34 @@ def test_damaged_file_is_an_error(deliver, schema, kept):
         read_dbf(deliver({"1/t.dbf": whole, "2/t.dbf": whole[:kept]}), "t.dbf", schema).collect()
 
 
+def test_audit_judges_any_bytes_by_the_header_they_claim_to_have(deliver):
+    random, whole = Random(4), dbf_bytes([CODE], [("a",)] * 9, deleted={2, 8})
+    contents = [whole[:size] for size in range(len(whole) + 1)] + [random.randbytes(size) for size in range(0, 900, 9)]
+    for _ in range(100):
+        sizes = struct.pack("<4xIHH", random.randrange(9), random.randrange(70), random.randrange(1, 9))
+        contents.append(sizes + bytes(random.choices(b"* \xff", k=70)))
+
+    def judged(content: bytes) -> tuple:
+        count, start, length = struct.unpack_from("<IHH", content.ljust(12), 4)
+        if len(content) < max(32, start):
+            return "no_header", None, None, None
+        if len(content) < start + count * length:
+            return "cut_short", count, None, None
+        deleted = content[start : start + count * length : length].count(b"*")
+        return "ok", count, count - deleted, deleted
+
+    files = {f"1/{number}.dbf": content for number, content in enumerate(contents)}
+    expected = [(path, len(content), *judged(content)) for path, content in files.items()]
+    assert bag(file_audits.dbf_file_audit(deliver(files), block_bytes=16)) == bag(expected)
+
+
+def test_files_without_a_live_record_give_no_rows_for_any_kind_of_field(deliver):
+    widths = {"C": 3, "N": 5, "F": 5, "D": 8, "L": 1, "I": 4, "Y": 8, "B": 8, "T": 8}
+    fields = [Field(kind, kind, width) for kind, width in widths.items()]
+    files = {"1/t.dbf": dbf_bytes(fields, []), "2/t.dbf": dbf_bytes(fields[::-1], [[b"!"] * len(fields)], deleted={0})}
+    assert read_dbf(deliver(files), "t.dbf").collect() == []
+
+
 def test_bad_value_is_reported_with_its_file_and_field(deliver):
     day = Field("DAY", "D", 8)
     deliveries = deliver({"1/t.dbf": dbf_bytes([day], [(None,)]), "2/t.dbf": dbf_bytes([day], [(b"20231301",)])})
@@ -188,6 +229,15 @@ def test_memo_texts_come_whole_from_their_own_delivery(deliver, block_size):
     assert bag(read_dbf(deliveries, "t.dbf").select("_record_no", "NOTE", "CODE", "SECOND")) == bag(expected)
 
 
+def test_of_several_memo_files_in_a_delivery_the_one_beside_the_table_is_read(deliver):
+    files = {}
+    for unit in ("north", "south"):
+        files[f"1/{unit}/t.fpt"], (block,) = memo_bytes([unit.encode()], 64)
+        files[f"1/{unit}/t.dbf"] = dbf_bytes([NOTE], [(struct.pack("<I", block),)])
+    notes = read_dbf(deliver(files), "t.dbf").select("_file", "NOTE")
+    assert bag(notes) == bag([("1/north/t.dbf", "north"), ("1/south/t.dbf", "south")])
+
+
 def test_missing_memo_file_is_an_error(deliver):
     table = dbf_bytes([NOTE], [])
     with pytest.raises(FileNotFoundError, match="lacks the memo file t.fpt"):

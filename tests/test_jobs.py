@@ -82,11 +82,19 @@ def test_stopped_run_leaves_whole_tables_and_is_repaired_by_the_next(spark, data
 
 
 @pytest.mark.parametrize(
-    "column, value, error",
-    [("nombre", "renamed.dbf", FileNotFoundError), ("contenido", b"cut", ValueError)],
+    "deliveries, column, value, error",
+    [
+        ("true", "nombre", "renamed.dbf", FileNotFoundError),
+        ("true", "contenido", b"cut", ValueError),
+        ("entrega = 2", "contenido", b"", ValueError),
+    ],
 )
-def test_missing_or_damaged_file_stops_the_ingest_before_any_write(spark, data_dir, warehouse, column, value, error):
-    spoilt = F.when(F.col("nombre") == "expediente_meta.dbf", F.lit(value)).otherwise(F.col(column))
+def test_missing_or_damaged_file_stops_the_ingest_before_any_write(
+    spark, data_dir, warehouse, deliveries, column, value, error
+):
+    # The damage is made up for the test.
+    chosen = F.expr(f"nombre = 'expediente_meta.dbf' AND {deliveries}")
+    spoilt = F.when(chosen, F.lit(value)).otherwise(F.col(column))
     archive = DataFolder(spark, data_dir).extract("archivo_dbf").withColumn(column, spoilt)
     with pytest.raises(error, match="expediente_meta.dbf"):
         ingest_all(DbfArchive.of(archive), warehouse, DEFAULT_YEARS)
@@ -106,6 +114,12 @@ def test_own_specs_filter_by_field_type_read_memos_and_append(spark, data_dir, w
     assert [(report.records_read, report.rows) for report in reports] == [(len(records), len(kept)), (len(records), 0)]
 
 
+def test_filter_on_a_field_that_no_file_has_rejects_every_record_but_counts_it(spark, data_dir, warehouse):
+    spec = TableSpec("certificado.dbf", "nothing", ["ABSENT"], filters={"ABSENT": None})
+    (report,) = ingest_all(DataFolder(spark, data_dir).deliveries(), warehouse, None, [spec])
+    assert (report.records_read, report.rows) == (len(archived_records(data_dir, spec.source)), 0)
+
+
 def test_failed_mart_keeps_its_old_rows_and_fails_the_run(spark, warehouse):
     marts = {"sound": Plan(lambda rows: rows, ["t"]), "fragile": Plan(lambda rows: rows, ["t"])}
     build_marts({"t": spark.range(1)}, warehouse, marts)

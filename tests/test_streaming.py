@@ -14,7 +14,7 @@ from fiscalake.staging.tables import DBASE_SPECS, source_schema
 from fiscalake.streaming import queries, running, totals
 from fiscalake.streaming.staging import ingest_arriving_files
 from tests.dbase import Field, archived_records, dbf_bytes
-from tests.helpers import assert_same, bag, duck
+from tests.helpers import assert_same, bag, duck, settings
 
 SPENDING = ["expediente", "expediente_fase", "expediente_secuencia", "expediente_meta"]
 
@@ -28,6 +28,12 @@ UPDATING = [
 ]
 
 
+@pytest.fixture(autouse=True)
+def few_state_partitions(spark):
+    with settings(spark, {"spark.sql.shuffle.partitions": "3"}):
+        yield
+
+
 def arrivals(source: str, inbox: Path, streamed: list[str], parts: int = 3):
     """Fill `inbox` with the fixed extracts, and with one more random part of the streamed ones per step."""
     inbox.mkdir()

@@ -1,4 +1,4 @@
-"""The command line. A failed job ends with an error, so that a scheduler can run it again."""
+"""Load, audit and report on public-budget records. A failed job exits with an error and can be run again."""
 
 import argparse
 import logging
@@ -28,20 +28,27 @@ from fiscalake.sources.masters import MASTERS
 from fiscalake.sources.queries import sql_source
 from fiscalake.staging.config import LoadConfig, load_config
 
+log = logging.getLogger(__name__)
+
 # The environment variables that hold the database's credentials, which keeps them off the command line.
 CREDENTIALS = {"user": "FISCALAKE_DB_USER", "password": "FISCALAKE_DB_PASSWORD"}
 
 
 def _years(args: argparse.Namespace) -> YearWindow:
-    return YearWindow(*args.years) if args.years else YearWindow.ending(date.today().year)
+    if args.years:
+        return YearWindow(*args.years)
+    years = YearWindow.ending(date.today().year)
+    log.info("no --years given; taking %d to %d", years.first, years.last)
+    return years
 
 
 def _config(args: argparse.Namespace) -> LoadConfig:
     return load_config(args.config) if args.config else LoadConfig()
 
 
-def _database(url: str) -> Database:
-    return Database(url, {option: os.environ[name] for option, name in CREDENTIALS.items() if name in os.environ})
+def _database(url: str, **statements: Sequence[str]) -> Database:
+    credentials = {option: os.environ[name] for option, name in CREDENTIALS.items() if name in os.environ}
+    return Database(url, credentials, **statements)
 
 
 def _renamings(pairs: Sequence[str]) -> dict[str, str]:
@@ -109,7 +116,8 @@ def _status(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
     """Replace the rows of existing database tables by those of stored tables."""
-    publish(Warehouse(spark, args.warehouse), _renamings(args.tables), _database(args.url))
+    database = _database(args.url, before_replace=args.before, after_replace=args.after)
+    publish(Warehouse(spark, args.warehouse), _renamings(args.tables), database)
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -162,6 +170,10 @@ def _parser() -> argparse.ArgumentParser:
     publishing = command(_publish, warehouse)
     publishing.add_argument("--url", required=True, help="the database's JDBC URL")
     publishing.add_argument("--tables", nargs="+", default=list(MARTS), metavar="NAME[=TABLE]", help="default: marts")
+    publishing.add_argument(
+        "--before", nargs="+", default=Database.before_replace, metavar="SQL", help="statements that empty {table}"
+    )
+    publishing.add_argument("--after", nargs="+", default=[], metavar="SQL", help="statements once {table} is filled")
     command(_query, result, years).add_argument("name", choices=QUERIES, metavar="NAME")
     streaming = command(_stream, result, years)
     streaming.add_argument("name", choices=STREAMS, metavar="NAME")

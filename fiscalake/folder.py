@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 from fiscalake.operators.filters import YearWindow
 from fiscalake.plans.star import MARTS, Relations
 from fiscalake.sinks.table import Warehouse
+from fiscalake.sources.arrivals import arriving_files
 from fiscalake.sources.dbf.deliveries import ARCHIVE_SCHEMA, DbfArchive
 from fiscalake.sources.masters import MASTERS, read_master
 from fiscalake.staging.tables import EXTRACT_SPECS, source_schema
@@ -16,9 +17,6 @@ from fiscalake.staging.tables import EXTRACT_SPECS, source_schema
 # The fiscal years that the ready-made queries cover unless they are given others.
 DEFAULT_YEARS = YearWindow(2022, 2024)
 
-# A stream that starts on a backlog works through it in micro-batches of about this size.
-BYTES_PER_TRIGGER = 64 << 30
-
 _ARCHIVE = "archivo_dbf"
 
 # The stored tables that a year window applies to, with the column that holds their fiscal year.
@@ -78,5 +76,4 @@ class DataFolder(Relations):
     def _arrivals(self, name: str, schema: StructType | str) -> DataFrame:
         # A file stream takes a folder or a pattern. The braces make a pattern that matches either
         # form of an extract: one file, or a folder of files.
-        reader = self.spark.readStream.schema(schema).option("maxBytesPerTrigger", BYTES_PER_TRIGGER)
-        return reader.parquet(f"{self.path}/{{{name}.parquet}}")
+        return arriving_files(self.spark, schema).parquet(f"{self.path}/{{{name}.parquet}}")

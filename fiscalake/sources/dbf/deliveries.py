@@ -16,6 +16,7 @@ from pyspark.sql.types import BinaryType, StructField, StructType
 from fiscalake.functions.binary import byte_range
 from fiscalake.scratch import materialize, scratch_dir
 from fiscalake.session import defaults
+from fiscalake.sources.arrivals import arriving_files
 from fiscalake.sources.dbf.header import PREAMBLE_BYTES, describe
 
 ARCHIVE_SCHEMA = "ruta string, entrega bigint, nombre string, contenido binary"
@@ -77,8 +78,8 @@ class DbfArchive(Deliveries):
 
         A file is read once, so it must be moved into place whole. Spark passes over files of no bytes.
         """
-        reader = spark.readStream.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=name)
-        files = reader.schema("path string, modificationTime timestamp, length bigint, content binary").load(str(path))
+        reader = arriving_files(spark, "path string, modificationTime timestamp, length bigint, content binary")
+        files = reader.load(str(path), "binaryFile", recursiveFileLookup=True, pathGlobFilter=name)
         parts = (F.split_part("path", F.lit("/"), F.lit(position)) for position in (-2, -1))
         return cls.of(files.select("path", *parts, "content").toDF("ruta", "entrega", "nombre", "contenido"))
 
@@ -169,4 +170,6 @@ def _read_ranges(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
             if wanted["length"]:
                 with store.open_input_file(f"{root}/{wanted['ruta']}") as stream:
                     data = stream.read_at(wanted["length"], wanted["start"])
+            if len(data) < wanted["length"]:
+                raise ValueError(f"{wanted['ruta']} has shrunk since its header was read")
             yield batch.slice(index, 1).append_column("bytes", pa.array([data], pa.binary()))

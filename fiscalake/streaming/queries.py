@@ -9,13 +9,22 @@ from pyspark.sql import DataFrame, SparkSession
 from fiscalake.folder import DEFAULT_YEARS, DataFolder
 from fiscalake.operators.filters import YearWindow
 from fiscalake.operators.totals import totals_by
+from fiscalake.paths import SharedPath
 from fiscalake.scratch import scratch_dir
 from fiscalake.staging.tables import DBASE_SPECS, source_schema
 from fiscalake.streaming import mart, staging, totals
 
 
-def _home(spark: SparkSession, location: str | None) -> str:
-    return location or scratch_dir(spark, "stream")
+def _home(spark: SparkSession, location: str | None, years: YearWindow) -> str:
+    """A stream's folder, tied to one year window: files that were read are not read again for further years."""
+    if location is None:
+        return scratch_dir(spark, "stream")
+    note, window = SharedPath(spark, location) / "years", f"{years.first} to {years.last}"
+    if not note.exists():
+        note.create_text(window)
+    elif note.read_text() != window:
+        raise ValueError(f"the stream at {location} covers {note.read_text()}; start {window} in a new location")
+    return location
 
 
 def stream_dbf_ingest(
@@ -27,7 +36,8 @@ def stream_dbf_ingest(
 ) -> DataFrame:
     """Stage spending lines as their dBase files arrive, and total them per delivery and year."""
     arrivals, spec = DataFolder(spark, data_dir).delivery_stream(), DBASE_SPECS["expediente_meta"]
-    lines = staging.ingest_arriving_files(arrivals, spec, source_schema(spec), years, _home(spark, location), every)
+    home = _home(spark, location, years)
+    lines = staging.ingest_arriving_files(arrivals, spec, source_schema(spec), years, home, every)
     return totals_by(lines.finish(), "entrega", "ano_eje")
 
 
@@ -40,7 +50,7 @@ def stream_movement_line_match(
 ) -> DataFrame:
     """Pair accrued movements with their lines as the two arrive."""
     streams = map(DataFolder(spark, data_dir, years).stream, ["expediente_secuencia", "expediente_meta"])
-    return staging.match_movements_and_lines(*streams, _home(spark, location), every).finish()
+    return staging.match_movements_and_lines(*streams, _home(spark, location, years), every).finish()
 
 
 def stream_monthly_accruals(
@@ -52,7 +62,7 @@ def stream_monthly_accruals(
 ) -> DataFrame:
     """Keep each unit's monthly accruals current, ignoring resent copies."""
     movements = DataFolder(spark, data_dir, years).stream("expediente_secuencia")
-    return totals.monthly_accruals(movements, _home(spark, location), every).finish()
+    return totals.monthly_accruals(movements, _home(spark, location, years), every).finish()
 
 
 def stream_certified_totals(
@@ -64,7 +74,7 @@ def stream_certified_totals(
 ) -> DataFrame:
     """Keep each certificate's amount current while corrections replace earlier movements."""
     movements = DataFolder(spark, data_dir, years).stream("certificado_secuencia")
-    return totals.certified_totals(movements, _home(spark, location), every).finish()
+    return totals.certified_totals(movements, _home(spark, location, years), every).finish()
 
 
 def stream_overspending_alerts(
@@ -76,8 +86,8 @@ def stream_overspending_alerts(
 ) -> DataFrame:
     """Keep the list of certificates whose accruals have passed their certified amount."""
     data = DataFolder(spark, data_dir, years)
-    phases = data.stream("expediente_fase")
-    return totals.overspending_alerts(phases, data["certificado_secuencia"], _home(spark, location), every).finish()
+    phases, home = data.stream("expediente_fase"), _home(spark, location, years)
+    return totals.overspending_alerts(phases, data["certificado_secuencia"], home, every).finish()
 
 
 def stream_spending_mart(
@@ -90,4 +100,4 @@ def stream_spending_mart(
     """Keep the spending mart current as headers, phases, movements and lines arrive."""
     data = DataFolder(spark, data_dir, years)
     streams = map(data.stream, ["expediente", "expediente_fase", "expediente_secuencia", "expediente_meta"])
-    return mart.spending_mart(*streams, data["clasificador"], _home(spark, location), every).finish()
+    return mart.spending_mart(*streams, data["clasificador"], _home(spark, location, years), every).finish()

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from fiscalake.operators.totals import group_for_lookup
+from fiscalake.paths import SharedPath
 from fiscalake.session import TUNING, defaults, is_local
 from fiscalake.sinks.keyed import COMPACT_EVERY, KeyedTable
 from fiscalake.sinks.table import Table
@@ -47,10 +48,14 @@ def _state_partitions(spark: SparkSession) -> dict[str, str]:
 
 def _start(spark: SparkSession, writer: DataStreamWriter, location: str, every: str | None) -> StreamingQuery:
     """Start a stream that runs `every` so often or, without an interval, until it has caught up."""
+    home = SharedPath(spark, location)
+    if (home / "table").exists() and not (home / "checkpoint").exists():
+        # Batches would count from 0 again, and the table would skip them as replays.
+        raise FileNotFoundError(f"{home} holds a table without its checkpoint; start in a new location")
     trigger = {"processingTime": every} if every else {"availableNow": True}
     # A stream copies the session's settings when it starts.
     with _STARTING, defaults(spark, TUNING | _STATE_SETTINGS | _state_partitions(spark)):
-        return writer.trigger(**trigger).start(checkpointLocation=f"{location}/checkpoint")
+        return writer.trigger(**trigger).start(checkpointLocation=str(home / "checkpoint"))
 
 
 def _no_rows(stream: DataFrame) -> DataFrame:

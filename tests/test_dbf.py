@@ -175,6 +175,14 @@ def test_damaged_file_is_an_error(deliver, schema, kept):
         read_dbf(deliver({"1/t.dbf": whole, "2/t.dbf": whole[:kept]}), "t.dbf", schema).collect()
 
 
+def test_file_that_shrinks_during_a_run_is_an_error(spark, tmp_path):
+    (tmp_path / "t.dbf").write_bytes(dbf_bytes([CODE], [("a",), ("b",)], foxpro=True))
+    records = read_dbf(DbfFolder(spark, tmp_path), "t.dbf")
+    (tmp_path / "t.dbf").write_bytes(dbf_bytes([CODE], [("a",)], foxpro=True))
+    with pytest.raises(Exception, match="t.dbf has shrunk"):
+        records.collect()
+
+
 def test_audit_judges_any_bytes_by_the_header_they_claim_to_have(deliver):
     random, whole = Random(4), dbf_bytes([CODE], [("a",)] * 9, deleted={2, 8})
     contents = [whole[:size] for size in range(len(whole) + 1)] + [random.randbytes(size) for size in range(0, 900, 9)]

@@ -1,6 +1,9 @@
 """Streams end in the batch result, whatever the order of arrival, the batches and the restarts."""
 
+import os
 import shutil
+import time
+from datetime import timedelta
 from pathlib import Path
 from random import Random
 
@@ -8,6 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from fiscalake.folder import DEFAULT_YEARS, DataFolder
+from fiscalake.operators.filters import YearWindow
 from fiscalake.sinks.keyed import KeyedTable
 from fiscalake.sources.dbf import DbfArchive
 from fiscalake.staging.tables import DBASE_SPECS, source_schema
@@ -77,6 +81,24 @@ def test_stop_just_before_or_after_storing_a_batch_loses_and_doubles_nothing(
     assert_same(stream(spark, str(inbox), location=location), duck(messy_dir, f"FROM {statement}"))
 
 
+def test_file_that_arrives_with_an_old_timestamp_still_counts(spark, messy_dir, tmp_path):
+    inbox, location = tmp_path / "inbox", str(tmp_path / "stream")
+    for part in arrivals(messy_dir, inbox, ["certificado_secuencia"], parts=2):
+        written = time.time() - part * timedelta(days=400).total_seconds()
+        os.utime(inbox / "certificado_secuencia.parquet" / f"{part}.parquet", (written, written))
+        stored = queries.stream_certified_totals(spark, str(inbox), location=location)
+    assert_same(stored, duck(messy_dir, "FROM certified_totals"))
+
+
+def test_stream_is_not_resumed_for_other_years_or_without_its_checkpoint(spark, messy_dir, tmp_path):
+    queries.stream_certified_totals(spark, messy_dir, location=str(tmp_path / "whole"))
+    with pytest.raises(ValueError, match="covers 2022 to 2024"):
+        queries.stream_certified_totals(spark, messy_dir, YearWindow(2023, 2025), str(tmp_path / "whole"))
+    shutil.copytree(tmp_path / "whole" / "table", tmp_path / "partial" / "table")
+    with pytest.raises(FileNotFoundError, match="checkpoint"):
+        queries.stream_certified_totals(spark, messy_dir, location=str(tmp_path / "partial"))
+
+
 def test_each_arriving_dbase_file_is_loaded_once(spark, messy_dir, tmp_path):
     for _ in arrivals(messy_dir, tmp_path / "inbox", ["archivo_dbf"]):
         loaded = queries.stream_dbf_ingest(spark, str(tmp_path / "inbox"), location=str(tmp_path / "stream"))

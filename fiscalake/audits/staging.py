@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fiscalake.functions.money import total, total_or_zero
-from fiscalake.functions.sketches import DISTINCT_SKETCH_BITS
+from fiscalake.functions.sketches import DISTINCT_SKETCH_BITS, SKETCHING_TASKS
 from fiscalake.operators.projection import literal, quoted
 from fiscalake.operators.totals import stack
 from fiscalake.staging.tables import KEYS, PARENTS
@@ -27,8 +27,8 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
         return f"struct({literal(column)}, count(*), count(*) - count({value}), hll_sketch_estimate({sketch}))"
 
     def profile(name: str, columns: Sequence[str]) -> DataFrame:
-        measured = tables[name].selectExpr(f"array({', '.join(map(figures, columns))}) AS figures")
-        return measured.selectExpr(
+        rows = tables[name].coalesce(SKETCHING_TASKS)
+        return rows.selectExpr(f"array({', '.join(map(figures, columns))}) AS figures").selectExpr(
             f"{literal(name)} AS table_name",
             "inline(figures) AS (column_name, row_count, null_count, distinct_estimate)",
         )

@@ -5,3 +5,7 @@ DISTINCT_SKETCH_BITS = 14
 
 # An approximate quantile is off by at most one in this many ranks.
 QUANTILE_ACCURACY = 2_000
+
+# One task merges a group's sketches, one from each task that read its rows. Larger inputs are read in
+# this many longer tasks, which bounds that merge without a shuffle and leaves no row out.
+SKETCHING_TASKS = 4_096

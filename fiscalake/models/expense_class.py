@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fiscalake.functions.codes import expense_class, year_number
+from fiscalake.functions.sketches import SKETCHING_TASKS
 from fiscalake.operators.totals import group_for_lookup
 from fiscalake.plans.dimensions import active_classifiers
 from fiscalake.scratch import materialize_measured
@@ -47,7 +48,7 @@ def fit_classifier(examples: DataFrame, classes: list[str]) -> PipelineModel:
         NaiveBayes(smoothing=0.1, probabilityCol="", rawPredictionCol=""),
         IndexToString(inputCol="prediction", outputCol="predicted_class", labels=classes),
     ]
-    return Pipeline(stages=stages).fit(labels.transform(examples))
+    return Pipeline(stages=stages).fit(labels.transform(examples.coalesce(SKETCHING_TASKS)))
 
 
 def expense_class_from_text(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from fiscalake.functions.codes import is_accrual, year_number
 from fiscalake.functions.money import AMOUNT, TOTAL, ratio, total, total_or_zero
-from fiscalake.functions.sketches import QUANTILE_ACCURACY
+from fiscalake.functions.sketches import QUANTILE_ACCURACY, SKETCHING_TASKS
 
 MONTHS = range(1, 13)
 
@@ -95,7 +95,8 @@ def approx_amount_quantiles(expediente_meta: DataFrame, percents: Sequence[int]
     amount = F.col("monto_nacional")
     quantiles = F.percentile_approx(amount.cast("double"), [percent / 100 for percent in percents], QUANTILE_ACCURACY)
     estimates = (
-        lines.groupBy("id_clasificador")
+        lines.coalesce(SKETCHING_TASKS)
+        .groupBy("id_clasificador")
         .agg(F.count("*").alias("line_count"), quantiles.alias("quantiles"))
         .select("id_clasificador", "line_count", F.posexplode("quantiles").alias("index", "estimate"))
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fiscalake.functions.codes import is_accrual, is_spending
 from fiscalake.functions.money import ratio, total, total_or_zero
-from fiscalake.functions.sketches import DISTINCT_SKETCH_BITS
+from fiscalake.functions.sketches import DISTINCT_SKETCH_BITS, SKETCHING_TASKS
 from fiscalake.operators.ranking import top_per_group
 
 _UNIT = ["ano_eje", "sec_ejec"]
@@ -41,6 +41,7 @@ def approx_distinct_suppliers(expediente_fase: DataFrame) -> DataFrame:
     units = (
         expediente_fase.where(is_spending())
         .dropna(subset=[*_UNIT, "ruc"])
+        .coalesce(SKETCHING_TASKS)
         .groupBy(*_UNIT)
         .agg(F.count("*").alias("rows"), F.hll_sketch_agg("ruc", DISTINCT_SKETCH_BITS).alias("sketch"))
     )
@@ -56,7 +57,8 @@ def approx_frequent_suppliers(expediente_fase: DataFrame, share: float = 0.005)
     which is well within the margin on either side of the cut.
     """
     candidates, tracked = math.ceil(2 / share), math.ceil(40 / share)
-    sketched = supplier_accruals(expediente_fase).agg(
+    accruals = supplier_accruals(expediente_fase).coalesce(SKETCHING_TASKS)
+    sketched = accruals.agg(
         F.expr(f"approx_top_k(ruc, {candidates}, {tracked})").alias("frequent"), F.count("*").alias("total_rows")
     )
     return sketched.select(F.inline("frequent").alias("ruc", "count_estimate"), "total_rows").where(

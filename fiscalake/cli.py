@@ -79,15 +79,15 @@ def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
 def _nightly(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load the staging tables from dBase files, then rebuild the marts."""
     config, years, warehouse = _config(args), _years(args), Warehouse(spark, args.warehouse)
-    marts = star_schema(args.institution)
-    run_nightly(_deliveries(spark, args), _masters(spark, args), years, warehouse, config.specs, marts, config.mode)
+    deliveries, masters, marts = _deliveries(spark, args), _masters(spark, args), star_schema(args.institution)
+    run_nightly(deliveries, masters, years, warehouse, config.specs, marts, config.mode, args.run_number)
     materialize_queries(config.queries, warehouse)
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load the staging tables from dBase files."""
-    config = _config(args)
-    ingest_all(_deliveries(spark, args), Warehouse(spark, args.warehouse), _years(args), config.specs, config.mode)
+    config, years, warehouse = _config(args), _years(args), Warehouse(spark, args.warehouse)
+    ingest_all(_deliveries(spark, args), warehouse, years, config.specs, config.mode, args.run_number)
 
 
 def _marts(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -145,6 +145,7 @@ def _parser() -> argparse.ArgumentParser:
     source = files.add_mutually_exclusive_group(required=True)
     source.add_argument("--files", help="a folder of dBase files, with a subfolder per delivery if there are several")
     source.add_argument("--archive", help="a Parquet table with a dBase file per row")
+    files.add_argument("--run-number", type=int, help="a rising number that makes an appending run safe to repeat")
     config.add_argument("--config", help="table specs and queries as YAML or JSON; default: the eight record tables")
     masters.add_argument("--masters", required=True, help="a folder of extracts, or a JDBC URL")
     masters.add_argument("--master-tables", nargs="*", default=[], metavar="NAME=TABLE", help="names in the database")

@@ -48,12 +48,16 @@ def ingest_all(
     years: YearWindow | None,
     specs: Iterable[TableSpec] = DBASE_SPECS.values(),
     mode: WriteMode = "replace",
+    run_number: int | None = None,
 ) -> list[IngestReport]:
     """Load one table per spec from the dBase files of all deliveries, side by side.
 
     The specs, and the presence and length of every file, are checked before any table changes.
     After that each table changes on its own: a load that fails keeps its table's old rows, and
     its error is raised once the other loads have ended.
+
+    Give appending runs a rising `run_number`, such as their date. Repeating one after a failure then
+    loads only the tables that it had not finished.
     """
     specs = list(specs)
     check_mode(mode)
@@ -61,7 +65,7 @@ def ingest_all(
     sources = {spec.source for spec in specs}
     deliveries = deliveries.prepared_for(sources | set(map(memo_name, sources)))
     tables = inspect_tables(deliveries, sources)
-    load = partial(_ingest_files, deliveries, warehouse, years, mode)
+    load = partial(_ingest_files, deliveries, warehouse, years, mode, run_number)
     return run_together(warehouse.spark, [partial(load, spec, tables[spec.source]) for spec in specs])
 
 
@@ -70,9 +74,14 @@ def _ingest_files(
     warehouse: Warehouse,
     years: YearWindow | None,
     mode: WriteMode,
+    run_number: int | None,
     spec: TableSpec,
     source: DbfTable,
 ) -> IngestReport:
+    table = warehouse.table(spec.name)
+    if mode == "append" and run_number is not None and table.has_batch(run_number):
+        log.warning("%s: skipped, since it already holds run %d or a later one", spec.name, run_number)
+        return IngestReport(spec.name, rows=0, seconds=0.0, files=0, records_read=0)
     if absent := [field for field in spec.fields if field not in source.schema.names]:
         log.info("%s: no file has %s, so these load as null", spec.name, ", ".join(absent))
 
@@ -85,5 +94,5 @@ def _ingest_files(
     # Testing before counting and filtering after keeps the count even if the test can never hold.
     seen = Observation()
     judged = raw.withColumn("_accepted", spec.accepts(raw, years)).observe(seen, F.count("*").alias("records"))
-    loaded = warehouse.table(spec.name).write(spec.shape(judged.where("_accepted")), mode)
+    loaded = table.write(spec.shape(judged.where("_accepted")), mode, run_number)
     return IngestReport(loaded.table, loaded.rows, loaded.seconds, source.files, seen.get["records"])

@@ -25,13 +25,15 @@ def run_nightly(
     specs: Iterable[TableSpec] = DBASE_SPECS.values(),
     marts: Mapping[str, Plan] = MARTS,
     mode: WriteMode = "replace",
+    run_number: int | None = None,
 ) -> list[LoadReport]:
     """Load the staging tables from dBase files, then rebuild the marts from the stored tables.
 
     No mart changes unless every staging load succeeded. A run that fails or is stopped leaves each
-    table whole, with either its old rows or its new ones, and is repaired by running it again.
+    table whole, with either its old rows or its new ones, and is repaired by running it again;
+    if it appends, with the same `run_number`.
     """
-    staged = ingest_all(deliveries, warehouse, years, specs, mode)
+    staged = ingest_all(deliveries, warehouse, years, specs, mode, run_number)
     stored = {report.table: warehouse.read(report.table) for report in staged}
     return [*staged, *build_marts({**masters, **stored}, warehouse, marts)]
 

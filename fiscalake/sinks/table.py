@@ -46,7 +46,7 @@ class _Version:
     """The state of a table after a load. Number 0 is a table that was never loaded.
 
     Its rows lie in the folders `kept` from earlier loads and those that this one `added`: a folder per
-    load or, in a partitioned table, per load and partition. `batch_id` is the last micro-batch stored.
+    load or, in a partitioned table, per load and partition. `batch_id` is the last batch appended.
     """
 
     number: int = 0
@@ -101,13 +101,13 @@ class Table:
         return set(map(_partition_value, version.folders)) if version.partition_by else set()
 
     def has_batch(self, batch_id: int) -> bool:
-        """Whether a stream has already stored this micro-batch here."""
+        """Whether this batch, or a later one, has already been appended."""
         return batch_id <= self._current().batch_id
 
-    def write(self, rows: DataFrame, mode: WriteMode) -> LoadReport:
-        """Replace or append, as `mode` says."""
+    def write(self, rows: DataFrame, mode: WriteMode, batch_id: int | None = None) -> LoadReport:
+        """Replace or append, as `mode` says. Only appending needs a `batch_id` to be repeatable."""
         check_mode(mode)
-        return self.replace(rows) if mode == "replace" else self.append(rows)
+        return self.replace(rows) if mode == "replace" else self.append(rows, batch_id)
 
     def replace(self, rows: DataFrame) -> LoadReport:
         """Make `rows` the whole table. No rows leave it empty, but readable with its schema."""
@@ -117,7 +117,7 @@ class Table:
     def append(self, rows: DataFrame, batch_id: int | None = None) -> LoadReport:
         """Add `rows`, fitted by name to the stored columns. Nothing is merged or removed.
 
-        A stream passes its `batch_id`; a micro-batch that is replayed after a stop adds nothing.
+        Streams and numbered runs pass a rising `batch_id`; a batch replayed after a stop adds nothing.
         """
         previous = self._current()
         if batch_id is not None and batch_id <= previous.batch_id:

@@ -114,6 +114,21 @@ def test_own_specs_filter_by_field_type_read_memos_and_append(spark, data_dir, w
     assert [(report.records_read, report.rows) for report in reports] == [(len(records), len(kept)), (len(records), 0)]
 
 
+def test_repeating_a_numbered_appending_run_loads_only_what_it_had_not_finished(spark, data_dir, warehouse):
+    sound = TableSpec("certificado.dbf", "sound", ["ANO_EJE"])
+    fragile, records = replace(sound, target="fragile"), len(archived_records(data_dir, sound.source))
+
+    def run(number, *specs):
+        reports = ingest_all(DataFolder(spark, data_dir).deliveries(), warehouse, None, specs, "append", number)
+        return [report.rows for report in reports]
+
+    with pytest.raises(Exception, match="stop"):
+        run(20240131, sound, replace(fragile, where=F.raise_error("stop").isNull()))
+    assert run(20240131, sound, fragile) == [0, records]
+    assert run(20240201, sound, fragile) == [records, records]
+    assert [warehouse.read(name).count() for name in warehouse.names()] == [2 * records] * 2
+
+
 def test_filter_on_a_field_that_no_file_has_rejects_every_record_but_counts_it(spark, data_dir, warehouse):
     spec = TableSpec("certificado.dbf", "nothing", ["ABSENT"], filters={"ABSENT": None})
     (report,) = ingest_all(DataFolder(spark, data_dir).deliveries(), warehouse, None, [spec])

@@ -27,6 +27,7 @@ from fiscalake.sources.jdbc import Database
 from fiscalake.sources.masters import MASTERS
 from fiscalake.sources.queries import sql_source
 from fiscalake.staging.config import LoadConfig, load_config
+from fiscalake.streaming.running import read_live_table
 
 log = logging.getLogger(__name__)
 
@@ -131,13 +132,19 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     _deliver(STREAMS[args.name](spark, args.data, _years(args), args.location, args.every), args)
 
 
+def _snapshot(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Read the table of a streaming job, which may be running."""
+    _deliver(read_live_table(spark, args.location), args)
+
+
 def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run SQL over the staging tables, master relations and marts."""
     _deliver(sql_source(spark, args.data, args.text, _years(args)), args)
 
 
 def _parser() -> argparse.ArgumentParser:
-    years, warehouse, files, config, masters, result = (argparse.ArgumentParser(add_help=False) for _ in range(6))
+    # Groups of options that several commands share.
+    years, warehouse, files, config, masters, data, result = (argparse.ArgumentParser(add_help=False) for _ in range(7))
     years.add_argument(
         "--years", nargs=2, type=int, metavar=("FIRST", "LAST"), help="default: this year and the two before"
     )
@@ -150,7 +157,7 @@ def _parser() -> argparse.ArgumentParser:
     masters.add_argument("--masters", required=True, help="a folder of extracts, or a JDBC URL")
     masters.add_argument("--master-tables", nargs="*", default=[], metavar="NAME=TABLE", help="names in the database")
     masters.add_argument("--institution", default=INSTITUTION, help="the label of the root area")
-    result.add_argument("--data", required=True, help="a warehouse, or a folder of extracts")
+    data.add_argument("--data", required=True, help="a warehouse, or a folder of extracts")
     target = result.add_mutually_exclusive_group()
     target.add_argument("--table", help="replace the table in this folder; default: print the first rows")
     target.add_argument("--csv", help="write bulk-load CSV into this new folder")
@@ -175,17 +182,19 @@ def _parser() -> argparse.ArgumentParser:
         "--before", nargs="+", default=Database.before_replace, metavar="SQL", help="statements that empty {table}"
     )
     publishing.add_argument("--after", nargs="+", default=[], metavar="SQL", help="statements once {table} is filled")
-    command(_query, result, years).add_argument("name", choices=QUERIES, metavar="NAME")
-    streaming = command(_stream, result, years)
+    command(_query, data, result, years).add_argument("name", choices=QUERIES, metavar="NAME")
+    streaming = command(_stream, data, result, years)
     streaming.add_argument("name", choices=STREAMS, metavar="NAME")
     streaming.add_argument("--location", required=True, help="the folder of the stream's table and checkpoint")
     streaming.add_argument("--every", help="keep running at this interval, such as '5 minutes'; default: catch up")
-    command(_sql, result, years).add_argument("text")
+    command(_snapshot, result).add_argument("location")
+    command(_sql, data, result, years).add_argument("text")
     commands.add_parser("list", help="Name the ready-made queries.")
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command, in the active Spark session if there is one."""
     args = _parser().parse_args(argv)
     if args.command == "list":
         for name, query in QUERIES.items():

@@ -39,6 +39,7 @@ class DataFolder(Relations):
         self.spark, self.path, self.years = spark, str(path), years
 
     def resolve(self, name: str) -> DataFrame:
+        """A stored table if there is one, else an extract, else a relation derived from those."""
         stored = Warehouse(self.spark, self.path).table(name)
         if stored.exists():
             rows = stored.read()
@@ -50,6 +51,7 @@ class DataFolder(Relations):
         return super().resolve(name)
 
     def names(self) -> set[str]:
+        """The built-in relations, and any further stored table."""
         return {*super().names(), *EXTRACT_SPECS, *MASTERS, *Warehouse(self.spark, self.path).names()}
 
     def extract(self, name: str) -> DataFrame:

@@ -29,6 +29,7 @@ class Plan:
     year: str | None = None
 
     def over(self, relations: Mapping[str, DataFrame]) -> DataFrame:
+        """Plan the relation from its inputs in `relations`; nothing is computed yet."""
         return self.build(*(relations[name] for name in self.inputs))
 
 
@@ -91,6 +92,7 @@ class Relations(dict[str, DataFrame]):
         return self[name]
 
     def resolve(self, name: str) -> DataFrame:
+        """Find or plan a relation, the first time that it is asked for."""
         with suppress(KeyError):
             return self._given[name]
         return {**INTERMEDIATES, **MARTS}[name].over(self)

@@ -1,5 +1,8 @@
 """A table that a stream updates by key, at a cost that follows the size of the update."""
 
+from __future__ import annotations
+
+import json
 from collections.abc import Sequence
 from os import PathLike
 
@@ -7,11 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fiscalake.operators.totals import stack
+from fiscalake.paths import SharedPath
 from fiscalake.sinks.table import Table
 
 # After this many micro-batches a table is rewritten as one load, so that reading it stays cheap.
 COMPACT_EVERY = 32
 
+# The file that names a table's keys, so that readers need not know them.
+KEYS_FILE = "_keys.json"
+
 
 class KeyedTable:
     """Each upsert appends its rows and a note of the keys that it clears.
@@ -27,10 +34,17 @@ class KeyedTable:
         self._keys = list(keys)
         self._compact_every = compact_every
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str | PathLike) -> KeyedTable:
+        """An existing table, with the keys that it was written by."""
+        return cls(spark, path, json.loads((SharedPath(spark, path) / KEYS_FILE).read_text()))
+
     def exists(self) -> bool:
+        """Whether any batch has been stored."""
         return self._entries.exists()
 
     def has_batch(self, batch_id: int) -> bool:
+        """Whether this batch, or a later one, has been stored."""
         return self._entries.has_batch(batch_id)
 
     def read(self) -> DataFrame:
@@ -48,19 +62,17 @@ class KeyedTable:
             rows = rows.join(cleared, [*same_key, F.col("_batch") < F.col("_cleared_by")], "left_anti")
         return rows.drop("_entry", "_batch")
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make `rows` the whole table, older than any batch to come."""
-        self._entries.replace(_tagged(rows, "row", -1))
-
     def upsert(self, rows: DataFrame, batch_id: int, touched: DataFrame | None = None) -> None:
         """Replace the rows of the `touched` keys, by default those of `rows`. A replay does nothing."""
         entries, loads = [_tagged(rows, "row", batch_id)], self._entries.load_count()
         if loads:
             keys = (rows if touched is None else touched).select(*self._keys).distinct()
             entries.append(_tagged(keys, "clear", batch_id))
+        elif not (keys_file := self._entries.path / KEYS_FILE).exists():
+            keys_file.create_text(json.dumps(self._keys))
         self._entries.append(stack(entries), batch_id)
         if loads >= self._compact_every:
-            self.replace(self.read())
+            self._entries.replace(_tagged(self.read(), "row", batch_id))
 
 
 def _tagged(rows: DataFrame, entry: str, batch_id: int) -> DataFrame:

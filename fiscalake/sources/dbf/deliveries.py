@@ -69,6 +69,7 @@ class DbfArchive(Deliveries):
 
     @classmethod
     def of(cls, archive: DataFrame) -> DbfArchive:
+        """The files of a table or stream that has the columns of `ARCHIVE_SCHEMA`."""
         files = archive.selectExpr("ruta", "entrega", "nombre", "bigint(length(contenido)) AS size_bytes", "contenido")
         return cls(describe(files, "contenido"))
 
@@ -124,6 +125,7 @@ class DbfFolder(Deliveries):
 
     @cached_property
     def files(self) -> DataFrame:
+        """The files as they were when first asked for. Executors walk the subfolders and read the headers."""
         # Spark's own file listing skips empty files, which here must be reported as damaged.
         store, root = fs.FileSystem.from_uri(self._uri)
         entries = pa.array([entry.path for entry in store.get_file_info(fs.FileSelector(root))], pa.string())
@@ -170,6 +172,6 @@ def _read_ranges(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
             if wanted["length"]:
                 with store.open_input_file(f"{root}/{wanted['ruta']}") as stream:
                     data = stream.read_at(wanted["length"], wanted["start"])
-            if len(data) < wanted["length"]:
-                raise ValueError(f"{wanted['ruta']} has shrunk since its header was read")
+                if len(data) < wanted["length"]:
+                    raise ValueError(f"{wanted['ruta']} has shrunk since its header was read")
             yield batch.slice(index, 1).append_column("bytes", pa.array([data], pa.binary()))

@@ -73,6 +73,7 @@ class TableSpec:
 
     @property
     def name(self) -> str:
+        """The name under which the table is stored."""
         return bare_name(self.target)
 
     @property

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from fiscalake.operators.totals import group_for_lookup
 from fiscalake.paths import SharedPath
 from fiscalake.session import TUNING, defaults, is_local
-from fiscalake.sinks.keyed import COMPACT_EVERY, KeyedTable
+from fiscalake.sinks.keyed import COMPACT_EVERY, KEYS_FILE, KeyedTable
 from fiscalake.sinks.table import Table
 
 # State without a watermark outgrows the heap, so it is kept in RocksDB unless the session says otherwise.
@@ -37,6 +37,12 @@ class LiveTable:
         return self.read()
 
 
+def read_live_table(spark: SparkSession, location: str) -> DataFrame:
+    """The table of the stream at `location` as of its last micro-batch, from any application and at any time."""
+    table = SharedPath(spark, location) / "table"
+    return KeyedTable.open(spark, str(table)).read() if (table / KEYS_FILE).exists() else spark.read.parquet(str(table))
+
+
 def _state_partitions(spark: SparkSession) -> dict[str, str]:
     """State keeps the partitions of its first start, and Spark never merges them, so they follow the cores.
 

@@ -91,6 +91,8 @@ def test_stream_is_resumed_from_its_location(spark, messy_dir, tmp_path):
     job = ["stream", "stream_certified_totals", "--data", messy_dir, "--years", 2022, 2024]
     for _ in range(2):
         fiscalake(*job, "--location", tmp_path / "stream", "--table", tmp_path / "totals")
+    fiscalake("snapshot", tmp_path / "stream", "--table", tmp_path / "snapshot")
+    assert_same(Table(spark, tmp_path / "snapshot").read(), duck(messy_dir, "FROM certified_totals"))
     assert_same(Table(spark, tmp_path / "totals").read(), duck(messy_dir, "FROM certified_totals"))
 
 

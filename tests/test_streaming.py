@@ -57,6 +57,7 @@ def test_after_every_restart_the_table_equals_the_batch_result(spark, messy_dir,
     inbox, location = tmp_path / "inbox", str(tmp_path / "stream")
     for _ in arrivals(messy_dir, inbox, streamed):
         assert_same(stream(spark, str(inbox), location=location), duck(inbox, f"FROM {statement}"))
+    assert_same(running.read_live_table(spark, location), duck(messy_dir, f"FROM {statement}"))
     assert_same(stream(spark, str(inbox), location=location), duck(messy_dir, f"FROM {statement}"))
 
 

@@ -42,7 +42,10 @@ def is_local(spark: SparkSession) -> bool:
 
 @contextmanager
 def defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply those of `settings` that the session leaves unset, and take them back after the block."""
+    """Apply those of `settings` that the session leaves unset, and take them back after the block.
+
+    Other threads see the change, so this suits only settings that may change while a query is running.
+    """
     unset = {name: value for name, value in settings.items() if spark.conf.get(name, None) is None}
     try:
         for name, value in unset.items():

@@ -7,16 +7,24 @@ from pyspark.sql import functions as F
 
 from fiscalake.llm.corpus import literal_table, texts_of
 from fiscalake.llm.decontamination import find_contamination
+from fiscalake.llm.jaccard import near_duplicate_groups
+from fiscalake.llm.learning import labelled_texts
 from fiscalake.llm.licenses import KEY_PHRASES, count_words, find_licenses, known_licenses
 from fiscalake.llm.neighbours import nearest_neighbours
 from fiscalake.llm.packing import pack_batches
+from fiscalake.llm.passages import cut_spans, find_repeated_passages
+from fiscalake.llm.quality import QualityModel, fit_quality
 from fiscalake.llm.token_counts import Tokenizer, count_tokens
+from fiscalake.llm.toxicity import fit_toxicity
 from fiscalake.llm.url_filter import ALLOW, BLOCK, LISTED_RULES, filter_urls
 from fiscalake.scratch import scratch_dir
 from fiscalake.sinks.table import Table
 
 CONTEXT_TOKENS = 4096
 
+# The scores from which a document counts as good, and as toxic.
+GOOD_SCORE, TOXIC_SCORE = 0.5, 0.3
+
 # The verdict, host and path of each hand-written URL rule.
 URL_RULES = (
     (ALLOW, "com", "/"),
@@ -39,6 +47,11 @@ def lengths_of(documents: DataFrame, tokenizer: str | PathLike | None = None, ca
     return count_tokens(documents, Tokenizer.from_file(tokenizer), table)
 
 
+def quality_model(documents: DataFrame, labels: DataFrame) -> QualityModel:
+    """The quality classifier, learned from the labels that are not held out."""
+    return fit_quality(labelled_texts(documents, labels.where(~_held_out_for_quality()), "quality"))
+
+
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each document gives away benchmark items, verbatim or with other numbers, names and units."""
     documents = read_table(spark, folder, "documents")
@@ -70,6 +83,19 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return filter_urls(read_table(spark, folder, "pages"), literal_table(spark, LISTED_RULES, URL_RULES))
 
 
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's quality score. A third of the documents is held out, to judge the classifier by."""
+    documents = read_table(spark, folder, "documents")
+    score = quality_model(documents, read_table(spark, folder, "labels")).score(F.col("text"))
+    scored = texts_of(documents).select("doc_id", _held_out_for_quality().alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= GOOD_SCORE).cast("int"))
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's group of near duplicates: 5-word shingles, linked from a Jaccard similarity of 0.75."""
+    return near_duplicate_groups(read_table(spark, folder, "documents"))
+
+
 def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest of all vectors, for each vector whose id is divisible by 20."""
     vectors = read_table(spark, folder, "embeddings")
@@ -81,6 +107,32 @@ def training_batches(spark: SparkSession, folder: str) -> DataFrame:
     return pack_batches(lengths_of(read_table(spark, folder, "documents")), CONTEXT_TOKENS)
 
 
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's text without the passages of 50 words or more that an earlier document has."""
+    texts = texts_of(read_table(spark, folder, "documents"))
+    return cut_spans(texts, find_repeated_passages(texts)).select(
+        "document.doc_id",
+        F.size("spans").alias("n_spans"),
+        (F.octet_length("document.text") - F.octet_length("text")).alias("removed_bytes"),
+        F.to_json("spans").alias("spans"),
+        "text",
+    )
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity score and its worst word. A quarter is held out, to judge the classifier by."""
+    documents, held_out = read_table(spark, folder, "documents"), _in_fold(2, of=4)
+    model = fit_toxicity(labelled_texts(documents, read_table(spark, folder, "labels").where(~held_out), "toxic"))
+    judged = texts_of(documents).withColumn("worst", model.judge(F.col("text")))
+    return judged.select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "worst.score",
+        (F.col("worst.score") >= TOXIC_SCORE).cast("int").alias("predicted"),
+        F.col("worst.word").alias("worst_word"),
+    )
+
+
 def license_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's licence labels and best score; the `base` columns count only the key phrases."""
     documents = read_table(spark, folder, "documents")
@@ -102,5 +154,13 @@ def license_scan(spark: SparkSession, folder: str) -> DataFrame:
     return sizes.join(found, "doc_id", "left").fillna({"n_base": 0, "base_labels": "", "labels": "", "score": 0.0})
 
 
+def _in_fold(fold: int, of: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % of == fold
+
+
+def _held_out_for_quality() -> Column:
+    return _in_fold(1, of=3)
+
+
 def _listed(values: Column) -> Column:
     return F.array_join(F.sort_array(F.collect_set(values)).cast("array<string>"), ",")

@@ -3,8 +3,8 @@
 A word is a run of anything but ASCII white space, with A to Z in lower case.
 """
 
-from collections.abc import Iterable, Iterator
-from itertools import pairwise
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import islice, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -45,6 +45,10 @@ class Ragged(NamedTuple):
     def rows(self) -> Iterator[np.ndarray]:
         return (self.values[begin:end] for begin, end in pairwise(self.bounds.tolist()))
 
+    def hashed_into(self, cells: int) -> "Ragged":
+        """Hashes as the numbers of that many cells."""
+        return Ragged(((self.values >> 32) * cells >> 32).astype(np.int32), self.bounds)
+
     def distinct(self) -> "Ragged":
         """Each text's values in order and without repeats."""
         values = self.values.copy()
@@ -76,6 +80,16 @@ def ranges(starts: np.ndarray, sizes: np.ndarray, step: int = 1) -> np.ndarray:
     return np.repeat(starts - step * bounds[:-1], sizes) + np.arange(0, step * bounds[-1], step)
 
 
+def side_by_side(parts: Sequence[Ragged]) -> Ragged:
+    """For each text, its values from all `parts`."""
+    bounds = sum(part.bounds for part in parts)
+    values, free = np.empty(bounds[-1], parts[0].values.dtype), bounds[:-1]
+    for part in parts:
+        values[ranges(free, part.sizes)] = part.values
+        free = free + part.sizes
+    return Ragged(values, bounds)
+
+
 def mix(values: np.ndarray, seed: int = 0) -> np.ndarray:
     """A permutation of the unsigned 64-bit integers that looks random; each seed gives another."""
     values = values + np.uint64((seed + 1) * int(_GOLDEN) % 2**64)
@@ -97,6 +111,12 @@ def chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return (batch[part] for batch in batches for part in chunk_slices(batch["text"]))
 
 
+def in_batches(rows: Iterator[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """Any number of rows as batches of bounded size."""
+    while some := list(islice(rows, 10_000)):
+        yield pa.RecordBatch.from_struct_array(pa.array(some, pa.struct(schema)))
+
+
 def split_words(texts: pa.Array) -> Words:
     """Find and hash the words of strings or of UTF-8 bytes."""
     parts = texts.cast(pa.large_binary()).fill_null(b"").to_pylist()

@@ -54,9 +54,10 @@ def find_contamination(
     """One row for each document and each item of `benchmark` (`item_id`, `text`) that it gives away.
 
     Matching windows at one offset form an alignment. Its consistency is 1 if the item's slot values are
-    replaced one for one, and falls when one value has two replacements or two have the same. Alignments
-    under `min_consistency` are discarded. An item has leaked if the rest cover `min_words` of its words,
-    or the share `min_coverage` of them.
+    replaced one for one, and falls when one value has two replacements or two have the same. Numbers may
+    agree by chance but names do not, so names are also judged on their own. Alignments under
+    `min_consistency` are discarded. An item has leaked if the rest cover `min_words` of its words, or the
+    share `min_coverage` of them.
 
     A row has `doc_id`, `item_id`, `matched_words`, `coverage`, the `first_word` of the match in the
     document, and `reparameterised`: whether any slot holds another value than in the item.
@@ -157,12 +158,19 @@ def _check_slots(aligned: DataFrame) -> DataFrame:
     )
     slots = F.transform(
         F.filter(pairs, lambda pair: _is_slot(pair.now)),
-        lambda pair: F.struct(F.lower(pair.was).alias("was"), F.lower(pair.now).alias("now")),
+        lambda pair: F.struct(
+            canonical(pair.now).alias("kind"), F.lower(pair.was).alias("was"), F.lower(pair.now).alias("now")
+        ),
     )
-    values = F.least(*(F.size(F.array_distinct(f"bindings.{side}")) for side in ("was", "now")))
+    names = F.filter("bindings", lambda binding: binding.kind == "<name>")
     return with_value(aligned, "bindings", F.array_distinct(slots)).withColumns(
         {
-            "consistency": F.coalesce(F.try_divide(values, F.size("bindings")), F.lit(1.0)),
+            "consistency": F.least(_one_for_one(F.col("bindings")), _one_for_one(names)),
             "reparameterised": F.exists("bindings", lambda binding: binding.was != binding.now),
         }
     )
+
+
+def _one_for_one(bindings: Column) -> Column:
+    values = F.least(*(F.size(F.array_distinct(bindings[side])) for side in ("was", "now")))
+    return F.coalesce(F.try_divide(values, F.size(bindings)), F.lit(1.0))

@@ -53,7 +53,7 @@ def nearest_neighbours(
 
     def cells(rows: DataFrame, own: str, own_count: int, other: str, other_count: int):
         return rows.select(
-            "*",
+            *(F.col(name).alias(name) for name in rows.columns),
             F.size("embedding").alias("dimensions"),
             F.pmod(F.hash("vec_id"), F.lit(own_count)).alias(own),
             F.explode(F.sequence(F.lit(0), F.lit(other_count - 1))).alias(other),

@@ -2,11 +2,12 @@
 
 import random
 import re
+from collections.abc import Callable
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-from tests.helpers import frame
+from tests.helpers import frame, plan
 
 _LOWER = str.maketrans(ascii_uppercase, ascii_lowercase)
 
@@ -48,3 +49,12 @@ def with_clashing_columns(rows: DataFrame) -> DataFrame:
 def documents(spark: SparkSession, *texts: str | None, also: tuple = ()) -> DataFrame:
     """Texts numbered from 0, further rows with ids of their own, and columns that no operator may trip over."""
     return with_clashing_columns(frame(spark, "doc_id long, text string", *enumerate(texts), *also))
+
+
+def plans_written(monkeypatch, query: Callable[[], DataFrame]) -> tuple[DataFrame, str]:
+    """The result of a query, and the plans of that and of every table that it wrote on the way."""
+    plans, write = [], DataFrameWriter.parquet
+    with monkeypatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", lambda self, path: plans.append(plan(self._df)) or write(self, path))
+        result = query()
+    return result, "\n".join([*plans, plan(result)])

@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from fiscalake.llm.corpus import literal_table, lookup, texts_of
 from fiscalake.llm.rolling import ascii_lower, run_hashes, widths_of, with_value, word_runs
 
-# A word is a run of ASCII letters and digits and of any characters beyond ASCII.
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# A word is a run of ASCII letters and digits and of any characters beyond ASCII. The separators are listed
+# one by one because Java looks single characters up in a table, but tests ranges one after another.
+_SEPARATORS = "".join(f"\\x{code:02x}" for code in range(128) if not chr(code).isalnum())
+_WORD = f"[^{_SEPARATORS}]+"
 
 # Short phrases that signal terms of use, with their labels.
 KEY_PHRASES = (

@@ -13,7 +13,7 @@ from fiscalake.operators.totals import stack
 from fiscalake.paths import SharedPath
 from fiscalake.sinks.table import Table
 
-# After this many micro-batches a table is rewritten as one load, so that reading it stays cheap.
+# When a table has more loads than this, its small recent ones are merged, so that reading it stays cheap.
 COMPACT_EVERY = 32
 
 # The file that names a table's keys, so that readers need not know them.
@@ -24,7 +24,7 @@ class KeyedTable:
     """Each upsert appends its rows and a note of the keys that it clears.
 
     Reading hides the rows of a key that a later batch has cleared. Only the keys touched since
-    the last compaction take part in that join. A key may have any number of rows, and may be null.
+    the oldest load take part in that join. A key may have any number of rows, and may be null.
     """
 
     def __init__(
@@ -50,16 +50,7 @@ class KeyedTable:
     def read(self) -> DataFrame:
         """The current rows."""
         entries = self._entries.read()
-        rows = entries.where(F.col("_entry") == "row")
-        if "clear" in self._entries.partitions():
-            cleared = (
-                entries.where(F.col("_entry") == "clear")
-                .groupBy(*self._keys)
-                .agg(F.max("_batch"))
-                .toDF(*(f"_cleared_{key}" for key in self._keys), "_cleared_by")
-            )
-            same_key = [F.col(key).eqNullSafe(F.col(f"_cleared_{key}")) for key in self._keys]
-            rows = rows.join(cleared, [*same_key, F.col("_batch") < F.col("_cleared_by")], "left_anti")
+        rows = self._live(entries) if "clear" in self._entries.partitions() else entries
         return rows.drop("_entry", "_batch")
 
     def upsert(self, rows: DataFrame, batch_id: int, touched: DataFrame | None = None) -> None:
@@ -72,7 +63,21 @@ class KeyedTable:
             keys_file.create_text(json.dumps(self._keys))
         self._entries.append(stack(entries), batch_id)
         if loads >= self._compact_every:
-            self._entries.replace(_tagged(self.read(), "row", batch_id))
+            self._entries.merge_recent_loads(self._compacted)
+
+    def _compacted(self, entries: DataFrame, whole: bool) -> DataFrame:
+        """The entries that still matter. Cleared keys do as long as there are older loads."""
+        return self._live(entries) if whole else stack([self._live(entries), self._cleared(entries)])
+
+    def _cleared(self, entries: DataFrame) -> DataFrame:
+        notes = entries.where(F.col("_entry") == "clear")
+        return notes.groupBy(*self._keys, "_entry").agg(F.max("_batch").alias("_batch"))
+
+    def _live(self, entries: DataFrame) -> DataFrame:
+        cleared = self._cleared(entries).drop("_entry").toDF(*(f"_cleared_{key}" for key in self._keys), "_cleared_by")
+        same_key = [F.col(key).eqNullSafe(F.col(f"_cleared_{key}")) for key in self._keys]
+        rows = entries.where(F.col("_entry") == "row")
+        return rows.join(cleared, [*same_key, F.col("_batch") < F.col("_cleared_by")], "left_anti")
 
 
 def _tagged(rows: DataFrame, entry: str, batch_id: int) -> DataFrame:

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import json
 import time
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field
 from os import PathLike
 from typing import Literal
@@ -46,7 +46,8 @@ class _Version:
     """The state of a table after a load. Number 0 is a table that was never loaded.
 
     Its rows lie in the folders `kept` from earlier loads and those that this one `added`: a folder per
-    load or, in a partitioned table, per load and partition. `batch_id` is the last batch appended.
+    load or, in a partitioned table, per load and partition. `batch_id` is the last batch appended, and
+    `sizes` has the number of rows that each load wrote.
     """
 
     number: int = 0
@@ -55,14 +56,20 @@ class _Version:
     kept: list[str] = field(default_factory=list)
     added: list[str] = field(default_factory=list)
     batch_id: int = -1
+    sizes: dict[str, int] = field(default_factory=dict)
 
     @property
     def folders(self) -> list[str]:
         return self.kept + self.added
 
     @property
-    def loads(self) -> set[str]:
-        return {folder.partition("/")[0] for folder in self.folders}
+    def loads(self) -> list[str]:
+        """The loads that hold its rows, oldest first."""
+        return list(dict.fromkeys(map(_load_of, self.folders)))
+
+
+def _load_of(folder: str) -> str:
+    return folder.partition("/")[0]
 
 
 def _partition_value(folder: str) -> str:
@@ -136,6 +143,21 @@ class Table:
         kept = [folder for folder in previous.folders if _partition_value(folder) not in values]
         return self._load(require_listed(self._fit(rows, previous), layout[0], values), previous, kept, layout)
 
+    def merge_recent_loads(self, merge: Callable[[DataFrame, bool], DataFrame]) -> None:
+        """Rewrite the latest loads as one: `merge` of their rows, and of whether they are the whole table.
+
+        A load is left alone until those after it hold as many rows as it does. So a row is rewritten only
+        a logarithmic number of times, and a large old load hardly ever.
+        """
+        version = self._current()
+        sizes = [version.sizes.get(load, 0) for load in version.loads]
+        first = next((at for at in range(len(sizes) - 1) if sizes[at] <= sum(sizes[at + 1 :])), None)
+        if first is not None:
+            old = set(version.loads[:first])
+            kept = [folder for folder in version.folders if _load_of(folder) in old]
+            recent = self._scan(version, version.folders[len(kept) :])
+            self._load(merge(recent, not kept), version, kept, version.partition_by)
+
     def unused_folders(self) -> list[str]:
         """Folders of superseded and stopped loads, to be dropped while no load or old reader runs."""
         used = self._current().loads
@@ -178,6 +200,7 @@ class Table:
             kept=kept,
             added=[f"{load}/{name}" for name in folder.children() if "=" in name] if layout else [load],
             batch_id=previous.batch_id if batch_id is None else batch_id,
+            sizes={old: previous.sizes.get(old, 0) for old in map(_load_of, kept)} | {load: written},
         )
         (self.path / "_versions" / f"{version.number:010d}.json").create_text(json.dumps(asdict(version)))
         return report_load(self.path.name, written, started)

@@ -19,14 +19,20 @@ def _home(spark: SparkSession, location: str | None, years: YearWindow) -> str:
     """A stream's folder, tied to one year window: files that were read are not read again for further years."""
     if location is None:
         return scratch_dir(spark, "stream")
-    note, window = SharedPath(spark, location) / "years", f"{years.first} to {years.last}"
-    if not note.exists():
-        note.create_text(window)
-    elif note.read_text() != window:
-        raise ValueError(f"the stream at {location} covers {note.read_text()}; start {window} in a new location")
+    window = f"{years.first} to {years.last}"
+    if (covered := _noted(spark, location, "years", window)) != window:
+        raise ValueError(f"the stream at {location} covers {covered}; start {window} in a new location")
     return location
 
 
+def _noted(spark: SparkSession, location: str, name: str, first_value: str) -> str:
+    """A setting as it was when the stream first started."""
+    note = SharedPath(spark, location) / name
+    if not note.exists():
+        note.create_text(first_value)
+    return note.read_text()
+
+
 def stream_dbf_ingest(
     spark: SparkSession,
     data_dir: str,
@@ -47,10 +53,18 @@ def stream_movement_line_match(
     years: YearWindow = DEFAULT_YEARS,
     location: str | None = None,
     every: str | None = None,
+    shards: int | None = None,
 ) -> DataFrame:
-    """Pair accrued movements with their lines as the two arrive."""
+    """Pair accrued movements with their lines as the two arrive.
+
+    The lines of one movement are spread over `shards` tasks. A location remembers that number.
+    """
+    home = _home(spark, location, years)
+    kept = int(_noted(spark, home, "shards", str(shards or staging.SHARDS)))
+    if shards not in (None, kept):
+        raise ValueError(f"the stream at {home} has {kept} shards; start one with {shards} in a new location")
     streams = map(DataFolder(spark, data_dir, years).stream, ["expediente_secuencia", "expediente_meta"])
-    return staging.match_movements_and_lines(*streams, _home(spark, location, years), every).finish()
+    return staging.match_movements_and_lines(*streams, home, every, kept).finish()
 
 
 def stream_monthly_accruals(

@@ -2,6 +2,8 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +25,9 @@ _STATE_SETTINGS = {
 }
 _STARTING = Lock()
 
+# The keys of a micro-batch are summed up as about this many ranges, which the scan of the history is given.
+_KEY_RANGES = 16
+
 
 @dataclass(frozen=True)
 class LiveTable:
@@ -114,28 +119,37 @@ def recompute_stream(
     This serves results in which a new row can replace or withdraw earlier ones. `compute` must
     treat each key on its own, and keys must not be null. Arrivals are kept in a table partitioned
     by the first key and then by `history_layout`, so the work is ordinary batch joins and groupings,
-    which spread a hot key over many tasks where a state store would keep it in one.
+    which spread a hot key over many tasks where a state store would keep it in one. Its files are
+    sorted by the last key, so that a batch reads little more than the rows of its own keys.
     """
     spark = arrivals.sparkSession
     history = Table(spark, f"{location}/history", partition_by=[keys[0], *history_layout])
     table = KeyedTable(spark, f"{location}/table", keys)
 
+    def in_key_order(rows: DataFrame) -> DataFrame:
+        return rows.sortWithinPartitions(keys[0], *history_layout, keys[-1])
+
     def store(batch: DataFrame, batch_id: int) -> None:
         if table.has_batch(batch_id):
             return
-        history.append(batch, batch_id)
-        touched, loads = history.read_last_load().select(*keys).distinct(), history.load_count()
-        table.upsert(compute(history.read() if loads <= 1 else _rows_of(history, touched)), batch_id, touched)
-        if loads > COMPACT_EVERY:
-            history.replace(history.read())
+        history.append(in_key_order(batch), batch_id)
+        touched = history.read_last_load().select(*keys)
+        table.upsert(compute(rows_of_keys(history.read(), touched)), batch_id, touched)
+        if history.load_count() > COMPACT_EVERY:
+            history.merge_recent_loads(lambda rows, _: in_key_order(rows))
 
     query = _start(spark, arrivals.writeStream.foreachBatch(store), location, every)
     return LiveTable(query, lambda: table.read() if table.exists() else compute(_no_rows(arrivals)))
 
 
-def _rows_of(history: Table, touched: DataFrame) -> DataFrame:
-    """All stored rows of the touched keys, read from the touched partitions alone."""
-    partition = touched.columns[0]
-    values = [value for (value,) in touched.select(partition).distinct().collect()]
+def rows_of_keys(history: DataFrame, touched: DataFrame) -> DataFrame:
+    """All rows of the `touched` keys. Partitions and Parquet pages outside their ranges are not read."""
+    partition, number = touched.columns[0], touched.columns[-1]
     wanted = group_for_lookup(touched, touched.columns)
-    return history.read().where(F.col(partition).isin(values)).join(wanted, touched.columns, "left_semi")
+    ranges = (
+        wanted.repartitionByRange(_KEY_RANGES, partition, number)
+        .groupBy(F.spark_partition_id(), partition)
+        .agg(F.min(number), F.max(number))
+    )
+    within = [(F.col(partition) == value) & F.col(number).between(*ends) for _, value, *ends in ranges.collect()]
+    return history.where(reduce(or_, within, F.lit(False))).join(wanted, touched.columns, "left_semi")

@@ -14,6 +14,9 @@ from fiscalake.sources.dbf.scan import scan_table
 from fiscalake.staging.spec import TableSpec
 from fiscalake.streaming.running import LiveTable, append_stream
 
+# Over how many state partitions the lines of one movement are divided, unless the caller says otherwise.
+SHARDS = 4
+
 
 def ingest_arriving_files(
     arrivals: DbfArchive,
@@ -36,7 +39,7 @@ def match_movements_and_lines(
     expediente_meta: DataFrame,
     location: str,
     every: str | None = None,
-    shards: int = 4,
+    shards: int = SHARDS,
 ) -> LiveTable:
     """Pair accrued movements with their lines, whichever of the two streams delivers first.
 

@@ -86,6 +86,21 @@ def plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
+def measured(rows: DataFrame, operator: str, metric: str) -> list[int]:
+    """After an action on `rows`, a metric of each operator of its plan whose name starts as given."""
+
+    def walk(node) -> Iterator[int]:
+        name, children = node.nodeName(), node.children()
+        if name.startswith(operator):
+            yield node.metrics().apply(metric).value()
+        if name == "AdaptiveSparkPlan" or name.endswith("QueryStage"):
+            yield from walk(node.plan() if name.endswith("QueryStage") else node.executedPlan())
+        for at in range(children.size()):
+            yield from walk(children.apply(at))
+
+    return list(walk(rows._jdf.queryExecution().executedPlan()))
+
+
 @contextmanager
 def settings(spark: SparkSession, changed: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""

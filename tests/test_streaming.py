@@ -7,18 +7,21 @@ from datetime import timedelta
 from pathlib import Path
 from random import Random
 
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
+from fiscalake import folder
 from fiscalake.folder import DEFAULT_YEARS, DataFolder
 from fiscalake.operators.filters import YearWindow
 from fiscalake.sinks.keyed import KeyedTable
+from fiscalake.sinks.table import Table
 from fiscalake.sources.dbf import DbfArchive
 from fiscalake.staging.tables import DBASE_SPECS, source_schema
 from fiscalake.streaming import queries, running, totals
 from fiscalake.streaming.staging import ingest_arriving_files
 from tests.dbase import Field, archived_records, dbf_bytes
-from tests.helpers import assert_same, bag, duck, settings
+from tests.helpers import assert_same, bag, duck, measured, settings
 
 SPENDING = ["expediente", "expediente_fase", "expediente_secuencia", "expediente_meta"]
 
@@ -143,3 +146,47 @@ def test_stream_that_keeps_running_can_be_read_between_batches(spark, messy_dir,
     finally:
         live.query.stop()
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
+@pytest.mark.parametrize("restarts", [True, False])
+@pytest.mark.parametrize("stream, streamed, statement", APPENDING + UPDATING)
+def test_batch_without_usable_rows_changes_nothing_first_second_or_after_a_compaction(
+    spark, messy_dir, tmp_path, monkeypatch, stream, streamed, statement, restarts
+):
+    inbox, location, reader = tmp_path / "inbox", str(tmp_path / "stream"), folder.arriving_files
+    monkeypatch.setattr(running, "COMPACT_EVERY", 1)
+    monkeypatch.setattr(folder, "arriving_files", lambda *given: reader(*given).option("maxBytesPerTrigger", 1))
+    list(arrivals(messy_dir, inbox, streamed, parts=0))
+    for step, years in enumerate([["none"], ["2022"], ["2025"], ["2023", "2024"], ["2021"]]):
+        for name in streamed:
+            file = inbox / f"{name}.parquet" / f"{step}.parquet"
+            pq.write_table(pq.read_table(f"{messy_dir}/{name}.parquet").filter(pc.field("ano_eje").isin(years)), file)
+            os.utime(file, (time.time() + step,) * 2)
+        if restarts or step == 4:
+            assert_same(stream(spark, str(inbox), location=location), duck(inbox, f"FROM {statement}"))
+
+
+def test_delivery_without_usable_records_changes_nothing(spark, messy_dir, empty_dir, tmp_path):
+    inbox, results = tmp_path / "inbox" / "archivo_dbf.parquet", []
+    inbox.mkdir(parents=True)
+    for step, source in enumerate([empty_dir, messy_dir, empty_dir]):
+        shutil.copy(f"{source}/archivo_dbf.parquet", inbox / f"{step}.parquet")
+        results.append(bag(queries.stream_dbf_ingest(spark, str(inbox.parent), location=str(tmp_path / "stream"))))
+    assert not results[0] and results[1] and results[1] == results[2]
+
+
+def test_batch_of_one_certificate_reads_a_small_part_of_the_history(spark, large_dir, tmp_path):
+    with settings(spark, {"parquet.page.row.count.limit": "100"}):
+        stored = queries.stream_certified_totals(spark, large_dir, location=str(tmp_path))
+    history, one = Table(spark, tmp_path / "history").read(), stored.orderBy("certificado").offset(500).limit(1)
+    found = running.rows_of_keys(history, spark.createDataFrame(one.select(*stored.columns[:3]).toArrow()))
+    assert 0 < len(found.collect()) <= sum(measured(found, "Scan parquet", "numOutputRows")) < 0.05 * history.count()
+
+
+def test_a_location_remembers_its_shards(spark, messy_dir, tmp_path):
+    inbox, location = tmp_path / "inbox", str(tmp_path / "stream")
+    for _, shards in zip(arrivals(messy_dir, inbox, SPENDING[2:], parts=2), [7, None]):
+        pairs = queries.stream_movement_line_match(spark, str(inbox), location=location, shards=shards)
+    assert_same(pairs, duck(messy_dir, "FROM movement_line_pairs"))
+    with pytest.raises(ValueError, match="has 7 shards"):
+        queries.stream_movement_line_match(spark, str(inbox), location=location, shards=4)

@@ -117,3 +117,14 @@ def test_keyed_table_replaces_withdraws_and_ignores_replays(spark, tmp_path, row
     table.upsert(rows(("d", 3)), 2, touched=rows(("b", 0), ("d", 0)))
     table.upsert(rows(("a", 9)), 1)
     assert bag(table.read()) == bag([("a", 2), ("c", 1), ("d", 3), (None, 2), (None, 2)])
+
+
+def test_compaction_leaves_a_large_old_load_alone(spark, tmp_path, rows):
+    table = KeyedTable(spark, tmp_path / "t", ["ano_eje"], compact_every=2)
+    table.upsert(rows(*((str(key), 0) for key in range(100))), 0)
+    old_files = set(table.read().inputFiles())
+    for batch in range(1, 6):
+        table.upsert(rows((str(batch % 3), batch)), batch)
+    files = set(table.read().inputFiles())
+    assert old_files < files and len({file.partition("_load=")[2].partition("/")[0] for file in files}) <= 4
+    assert bag(table.read()) == bag([("0", 3), ("1", 4), ("2", 5), *((str(key), 0) for key in range(3, 100))])

@@ -1,5 +1,7 @@
 """One folder as the source of every relation that a query can name."""
 
+from collections.abc import Sequence
+from dataclasses import replace
 from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fiscalake.operators.filters import YearWindow
-from fiscalake.plans.star import MARTS, Relations
+from fiscalake.plans.star import MARTS, Codes, Relations
 from fiscalake.sinks.table import Warehouse
 from fiscalake.sources.arrivals import arriving_files
 from fiscalake.sources.dbf.deliveries import ARCHIVE_SCHEMA, DbfArchive
@@ -17,7 +19,15 @@ from fiscalake.staging.tables import EXTRACT_SPECS, source_schema
 # The fiscal years that the ready-made queries cover unless they are given others.
 DEFAULT_YEARS = YearWindow(2022, 2024)
 
-_ARCHIVE = "archivo_dbf"
+# The tables of delivered dBase files: those that have been accepted, and those that no one has checked.
+ARCHIVE, INBOX = "archivo_dbf", "buzon_dbf"
+
+# The built-in relations also go by these names in SQL, as in `core.area`.
+QUALIFIED_NAMES = {
+    f"{schema}.{name}": name
+    for schema, names in {"staging": EXTRACT_SPECS, "core": MASTERS, "marts": MARTS}.items()
+    for name in names
+}
 
 # The stored tables that a year window applies to, with the column that holds their fiscal year.
 _YEAR_COLUMNS = {
@@ -50,6 +60,14 @@ class DataFolder(Relations):
             return read_master(self.spark, self.path, name)
         return super().resolve(name)
 
+    def narrowed(self, name: str, codes: Codes) -> DataFrame:
+        """Test the codes of an extract before it is cleaned, since only then does the test reach Parquet."""
+        if not codes or name in self or Warehouse(self.spark, self.path).table(name).exists():
+            return self[name]
+        spec = EXTRACT_SPECS[name]
+        filters = {**spec.filters, **{spec.field_map[column]: values for column, values in codes.items()}}
+        return replace(spec, filters=filters).stage(self.records(name), self.years)
+
     def names(self) -> set[str]:
         """The built-in relations, and any further stored table."""
         return {*super().names(), *EXTRACT_SPECS, *MASTERS, *Warehouse(self.spark, self.path).names()}
@@ -62,9 +80,10 @@ class DataFolder(Relations):
         """The raw records of one of the eight record tables, with the fields that staging reads."""
         return self.spark.read.schema(source_schema(EXTRACT_SPECS[table])).parquet(f"{self.path}/{table}.parquet")
 
-    def deliveries(self) -> DbfArchive:
-        """The delivered dBase files."""
-        return DbfArchive.of(self.spark.read.schema(ARCHIVE_SCHEMA).parquet(f"{self.path}/{_ARCHIVE}.parquet"))
+    def deliveries(self, archives: Sequence[str] = (ARCHIVE,)) -> DbfArchive:
+        """The dBase files of one or more tables of files."""
+        paths = (f"{self.path}/{name}.parquet" for name in archives)
+        return DbfArchive.of(self.spark.read.schema(ARCHIVE_SCHEMA).parquet(*paths))
 
     def stream(self, table: str) -> DataFrame:
         """A record table as a staged stream of the extract's files, present and future."""
@@ -73,7 +92,7 @@ class DataFolder(Relations):
 
     def delivery_stream(self) -> DbfArchive:
         """The delivered dBase files as a stream."""
-        return DbfArchive.of(self._arrivals(_ARCHIVE, ARCHIVE_SCHEMA))
+        return DbfArchive.of(self._arrivals(ARCHIVE, ARCHIVE_SCHEMA))
 
     def _arrivals(self, name: str, schema: StructType | str) -> DataFrame:
         # A file stream takes a folder or a pattern. The braces make a pattern that matches either

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from fiscalake.functions.codes import area_or_default, expense_class, is_certifying
 from fiscalake.functions.money import total
+from fiscalake.operators.fanout import join_phases_and_lines
 from fiscalake.operators.projection import normalize_nulls
+from fiscalake.operators.totals import group_for_lookup
 from fiscalake.plans.dimensions import active_classifiers, reported_sources
 from fiscalake.staging.tables import CERTIFICATE_KEY
 
@@ -89,6 +91,11 @@ def certifying_movements(certificado_secuencia: DataFrame) -> DataFrame:
     return certificado_secuencia.where(is_certifying()).select(*SAME_MOVEMENT, *MOVEMENT_DETAILS).distinct()
 
 
+def movements_with_areas(certificado_secuencia: DataFrame, bridge: DataFrame) -> DataFrame:
+    """The certifying movements by requesting area. The bridge is regrouped so that a hot certificate splits."""
+    return with_requesting_areas(certifying_movements(certificado_secuencia), group_for_lookup(bridge, bridge.columns))
+
+
 def phases_with_source(certificado_fase: DataFrame, fuente: DataFrame, how: str = "inner") -> DataFrame:
     """Join phases to the reported funding source that they name, padded or not."""
     sources = reported_sources(fuente).select("siaf_codigo")
@@ -111,10 +118,10 @@ def dm_certificado(
     known goal. The lines, which are the largest input, are shuffled once and widened afterwards.
     """
     lines = certificado_meta.select(*SAME_MOVEMENT, "id_clasificador", "sec_func", "monto_nacional")
+    movements = movements_with_areas(certificado_secuencia, bridge)
+    phases, certifying = phases_with_source(certificado_fase, fuente), certificado_secuencia.where(is_certifying())
     details = (
-        with_requesting_areas(certifying_movements(certificado_secuencia), bridge)
-        .join(phases_with_source(certificado_fase, fuente), SAME_PHASE)
-        .join(lines, SAME_MOVEMENT)
+        join_phases_and_lines(movements, phases, lines, SAME_MOVEMENT, counted=certifying)
         .join(active_classifiers(clasificador), "id_clasificador")
         .join(goals, ["ano_eje", "sec_func"])
         .withColumn("generica", expense_class("cod_clasif"))

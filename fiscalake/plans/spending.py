@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fiscalake.functions.codes import ENTRUSTED_FUNDS, area_or_default, expense_class, is_accrual, year_number
+from fiscalake.operators.fanout import join_phases_and_lines
 from fiscalake.operators.projection import normalize_nulls
 from fiscalake.plans.dimensions import classifier_codes
 
@@ -63,9 +64,7 @@ def assemble(
 ) -> DataFrame:
     """Join the four selections above into mart rows. Rows of different files never meet."""
     details = (
-        movements_by_area(movements, areas)
-        .join(phases, SAME_PHASE)
-        .join(lines, SAME_MOVEMENT)
+        join_phases_and_lines(movements_by_area(movements, areas), phases, lines, SAME_MOVEMENT, counted=movements)
         .join(classifier_codes(clasificador), "id_clasificador", "left")
         .withColumns({"area_siaf": area_or_default("sec_area"), "generica": expense_class("cod_clasif")})
         .selectExpr(

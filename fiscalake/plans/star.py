@@ -2,15 +2,22 @@
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from contextlib import suppress
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import partial
 
 from pyspark.sql import DataFrame
 
+from fiscalake.functions.codes import ACCRUAL, CERTIFYING_DOCUMENTS, SPENDING
 from fiscalake.plans import budget, certificates, dimensions, spending
 
 BRIDGE = "certificate_area_bridge"
 
+# Per column, the codes of the only rows of a staging table that a plan uses.
+Codes = Mapping[str, Sequence[str]]
+
+_CERTIFYING = {"certificado_secuencia": {"cod_doc": CERTIFYING_DOCUMENTS}}
+_ACCRUED = dict.fromkeys(["expediente_secuencia", "expediente_meta"], {"ciclo": [SPENDING], "fase": [ACCRUAL]})
+
 
 @dataclass(frozen=True)
 class Plan:
@@ -21,16 +28,19 @@ class Plan:
         inputs: The names of the relations that it takes.
         amount: The main amount column of its result, if any.
         year: The column that holds a staged fiscal year, if any. A mart is stored divided by it.
+        codes: Per input, the codes outside which `build` uses no row. This only saves reading.
     """
 
     build: Callable[..., DataFrame]
     inputs: Sequence[str]
     amount: str | None = None
     year: str | None = None
+    codes: Mapping[str, Codes] = field(default_factory=dict)
 
     def over(self, relations: Mapping[str, DataFrame]) -> DataFrame:
-        """Plan the relation from its inputs in `relations`; nothing is computed yet."""
-        return self.build(*(relations[name] for name in self.inputs))
+        """Plan the relation from its inputs in `relations`. At most their keys are counted yet."""
+        given = Relations(relations)
+        return self.build(*(given.narrowed(name, self.codes.get(name, {})) for name in self.inputs))
 
 
 def star_schema(institution: str = dimensions.INSTITUTION) -> dict[str, Plan]:
@@ -44,6 +54,7 @@ def star_schema(institution: str = dimensions.INSTITUTION) -> dict[str, Plan]:
             ["certificado_secuencia", BRIDGE],
             amount="monto",
             year="anio",
+            codes=_CERTIFYING,
         ),
         "dm_certificado": Plan(
             certificates.dm_certificado,
@@ -58,12 +69,14 @@ def star_schema(institution: str = dimensions.INSTITUTION) -> dict[str, Plan]:
             ],
             amount="monto_clasificador",
             year="ano_eje",
+            codes=_CERTIFYING,
         ),
         "dm_expediente": Plan(
             spending.dm_expediente,
             ["expediente", "expediente_fase", "expediente_secuencia", "expediente_meta", "clasificador"],
             amount="monto_nacional",
             year="ano_eje",
+            codes=_ACCRUED,
         ),
         "hechos_pim": Plan(budget.hechos_pim, ["vw_pim", "area", "clasificador", "fuente"], amount="monto_pim"),
     }
@@ -86,10 +99,12 @@ class Relations(dict[str, DataFrame]):
     def __init__(self, given: Mapping[str, DataFrame] | None = None):
         super().__init__()
         self._given = {} if given is None else given
+        self._resolved: dict[str, DataFrame] = {}
 
     def __missing__(self, name: str) -> DataFrame:
-        self[name] = self.resolve(name)
-        return self[name]
+        if name not in self._resolved:
+            self._resolved[name] = self.resolve(name)
+        return self._resolved[name]
 
     def resolve(self, name: str) -> DataFrame:
         """Find or plan a relation, the first time that it is asked for."""
@@ -97,6 +112,12 @@ class Relations(dict[str, DataFrame]):
             return self._given[name]
         return {**INTERMEDIATES, **MARTS}[name].over(self)
 
+    def narrowed(self, name: str, codes: Codes) -> DataFrame:
+        """A relation that may lack the rows outside `codes`, where its source can skip them."""
+        if codes and name not in self and isinstance(self._given, Relations):
+            return self._given.narrowed(name, codes)
+        return self[name]
+
     def pick(self, names: Iterable[str]) -> dict[str, DataFrame]:
         """Several relations by name."""
         return {name: self[name] for name in names}

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from fiscalake.audits import coverage
 from fiscalake.folder import DataFolder
+from fiscalake.operators import fanout
 from fiscalake.operators.ranking import top_per_group
 from fiscalake.plans import certificates, spending
 from fiscalake.plans.star import MARTS
 from fiscalake.scratch import materialize
-from tests.helpers import plan, settings
+from tests.helpers import bag, plan, settings
 
 # Spark's size thresholds, scaled down until the test tables are planned as very large ones would be.
 AS_IF_HUGE = {
@@ -64,9 +65,9 @@ def test_hot_key_is_split_where_lines_look_up_a_grouped_table(spark, data_dir):
     movement = dict.fromkeys(spending.SAME_MOVEMENT, "2023") | {"ciclo": "G", "fase": "D"}
     inputs["expediente_meta"] = with_hot_key(inputs["expediente_meta"], movement)
     with settings(spark, AS_IF_HUGE):
-        fanout = coverage.spending_line_fanout(**inputs)
-        fanout.collect()
-    assert re.search(r"Join\(skew=true\) \[[^]]*\bcorrelativo#", plan(fanout))
+        measured = coverage.spending_line_fanout(**inputs)
+        measured.collect()
+    assert re.search(r"Join\(skew=true\) \[[^]]*\bcorrelativo#", plan(measured))
 
 
 @pytest.mark.parametrize("name", [name for name, mart in MARTS.items() if mart.year])
@@ -81,3 +82,49 @@ def test_filter_on_a_marts_year_reaches_all_records_but_the_certificate_headers(
 def test_top_rows_of_a_group_are_cut_before_the_shuffle(spark):
     rows = spark.range(0, 100, numPartitions=4).selectExpr("id % 3 AS bucket", "id")
     assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan(top_per_group(rows, ["bucket"], ["id"], 10)))
+
+
+def largest_share(rows: DataFrame) -> float:
+    per_task = Counter(row.task for row in rows.withColumn("task", F.spark_partition_id()).collect())
+    return max(per_task.values()) / per_task.total()
+
+
+def test_movements_of_a_hot_certificate_look_up_their_areas_in_many_tasks(spark, data_dir):
+    data = DataFolder(spark, data_dir)
+    movements = with_hot_key(data["certificado_secuencia"], {"ano_eje": "2023", "certificado": "0000000001"})
+    with settings(spark, AS_IF_HUGE):
+        assert largest_share(certificates.movements_with_areas(movements, data["certificate_area_bridge"])) < 0.25
+
+
+@pytest.mark.parametrize("mart, kind", [("dm_certificado", "certificado"), ("dm_expediente", "expediente")])
+def test_many_movements_meet_many_phases_and_lines_in_many_tasks(spark, test_data, monkeypatch, mart, kind):
+    data, joins, spread_join = DataFolder(spark, test_data / "sf0.001"), [], fanout.spread_join
+    key = ["ano_eje", kind, "secuencia", "correlativo"]
+    hot = data[mart].withColumnRenamed("num_certificado", kind).select(*key).orderBy(*key).first().asDict()
+    for table in (f"{kind}_fase", f"{kind}_secuencia", f"{kind}_meta"):
+        rows = data[table]
+        own = rows.where(" AND ".join(f"{name} = '{value}'" for name, value in hot.items() if name in rows.columns))
+        copies = own.withColumn("copy", F.explode(F.lit(list("abcdefghijklmnop"))))
+        copies = copies.withColumn("num_doc", F.col("copy")).select(*rows.columns)
+        data[table] = materialize(rows.union(copies), "copies")
+    expected = bag(MARTS[mart].over(data))
+
+    monkeypatch.setattr(fanout, "spread_join", lambda *sides: joins.append(spread_join(*sides)) or joins[-1])
+    with settings(spark, AS_IF_HUGE):
+        assert bag(MARTS[mart].over(data)) == expected
+        assert [largest_share(joined) < 0.25 for joined in joins] == [True, True]
+
+
+@pytest.mark.parametrize(
+    "mart, table, pushed",
+    [
+        ("dm_expediente", "expediente_secuencia", ["EqualTo(ciclo,G)", "EqualTo(fase,D)"]),
+        ("dm_expediente", "expediente_meta", ["EqualTo(ciclo,G)", "EqualTo(fase,D)"]),
+        ("dm_certificado", "certificado_secuencia", ["In(cod_doc, [000,086])"]),
+        ("hechos_institucional_consolidados", "certificado_secuencia", ["In(cod_doc, [000,086])"]),
+    ],
+)
+def test_filters_on_codes_reach_the_extracts(spark, data_dir, mart, table, pushed):
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        (scan,) = (line for line in plan(DataFolder(spark, data_dir)[mart]).splitlines() if f"/{table}.parquet" in line)
+    assert all(condition in scan.partition("PushedFilters")[2] for condition in pushed)

@@ -5,7 +5,17 @@ import time
 from pyspark.sql import DataFrame
 
 from fiscalake.sinks.report import LoadReport, counted_write, report_load
-from fiscalake.sources.csv import DIALECT
+
+# The dialect that a database's COPY ... (FORMAT csv, HEADER, NULL '\N') reads.
+DIALECT = {
+    "header": True,
+    "encoding": "UTF-8",
+    "lineSep": "\n",
+    "escape": '"',
+    "nullValue": "\\N",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 
 # Readers cannot split a file whose records span lines, so files are kept small.
 RECORDS_PER_FILE = 100_000

@@ -1,51 +1,76 @@
-"""Reading bulk-load CSV: UTF-8, a header, commas, doubled quotes and a bare \\N for null."""
+"""Reading bulk-load CSV: UTF-8, a header, commas, doubled quotes and a bare \\N for null.
 
-from pyspark.sql import DataFrame, SparkSession
+Spark's own CSV reader is too forgiving for a load: it skips blank lines, lets an unclosed quote swallow
+the rest of a file, and cannot tell an empty value or a quoted \\N from null. So files are read as text.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from fiscalake.operators.projection import conform
 
-# The dialect that a database's COPY ... (FORMAT csv, HEADER, NULL '\N') reads and writes.
-DIALECT = {
-    "header": True,
-    "encoding": "UTF-8",
-    "lineSep": "\n",
-    "escape": '"',
-    "nullValue": "\\N",
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
-
-_STRICT_READING = {
-    "mode": "FAILFAST",
-    "enforceSchema": False,
-    "multiLine": True,
-    "unescapedQuoteHandling": "RAISE_ERROR",
-    # Left at its default, this is NUL, and a NUL before a quote would vanish from the text.
-    "charToEscapeQuoteEscaping": '"',
-}
-
-# A record: plain text and quoted stretches, up to a line feed outside quotes.
-_RECORD = r'((?:[^"\n]++|"[^"]*+")*+)\n'
+# A file up to this size is cut into records in memory. A larger one is read a line at a time.
+WHOLE_FILE_BYTES = 32 << 20
+
+# A record: plain text and quoted stretches, up to a line feed outside quotes or the end of the file.
+_RECORD = r'(?!\z)((?:[^"\n]++|"[^"]*+"?)*+)\n?'
+
+# A value, quoted or bare, and the comma after it.
+_VALUE = r'\G((?:"[^"]*+")++|[^",\r\n]*+),'
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read CSV files as typed rows. A wrong header, a malformed record or a bad value fails the job.
 
-    Values are read as text and converted by `conform`, because Spark's own CSV parser lets
-    through amounts such as '1,5' and partial dates. Records may span lines, so files are not
-    split: parallelism comes from their number.
+    An empty value is empty text, and so no number or date. Records may span lines, so parallelism
+    comes from the number of files.
     """
-    text = StructType([StructField(name, StringType()) for name in schema.names])
-    return conform(spark.read.options(**DIALECT, **_STRICT_READING).schema(text).csv(path), schema)
+    record, written = F.col("record"), F.col("written")
+    well_formed = (F.size(written) == len(schema)) & (F.array_join(written, ",") == record)
+    values = F.when(well_formed, F.transform(written, _value)).otherwise(_complaint("record"))
+    is_named = F.transform(values, lambda name: F.lower(name)) == F.lit([name.lower() for name in schema.names])
+    rows = (
+        _records(spark, path)
+        .withColumn("written", F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_VALUE), 1))
+        .where(F.when(F.col("number") > 0, True).when(is_named, False).otherwise(_complaint("header")))
+        .select(values.alias("values"))
+    )
+    return conform(rows.select(*(F.get("values", at).alias(name) for at, name in enumerate(schema.names))), schema)
 
 
 def read_csv_records(spark: SparkSession, path: str) -> DataFrame:
-    """The exact text of every data record, as a database will receive it, in the column `record`.
+    """The exact text of every data record, as a database will receive it, in the column `record`."""
+    return _records(spark, path).where("number > 0").select("record")
 
-    A file is matched as a whole, so this suits the bounded files that `write_csv` writes.
-    """
-    files = spark.read.text(path, wholetext=True)
-    records = F.posexplode(F.regexp_extract_all("value", F.lit(_RECORD), 1)).alias("position", "record")
-    return files.select(records).where(F.col("position") > 0).select("record")
+
+def _records(spark: SparkSession, path: str) -> DataFrame:
+    """Each `record` with its `file` and its `number` there; the header is number 0."""
+    is_small, text = F.col("_metadata.file_size") <= WHOLE_FILE_BYTES, F.validate_utf8("value")
+    file = F.col("_metadata.file_path").alias("file")
+    cut = F.posexplode(F.regexp_extract_all(F.regexp_replace(text, r"\A﻿", ""), F.lit(_RECORD), 1))
+    small = spark.read.text(path, wholetext=True).where(is_small).select(file, cut.alias("number", "record"))
+
+    # A line starts a record if the lines before it hold an even number of quotes.
+    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place")
+    so_far = Window.partitionBy("file").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
+    quotes = F.regexp_count("line", F.lit('"'))
+    large = (
+        spark.read.text(path, lineSep="\n")
+        .where(~is_small)
+        .select(file, place, text.alias("line"))
+        .withColumn("starts", (F.sum(quotes).over(so_far) - quotes) % 2 == 0)
+        .withColumn("number", F.count_if("starts").over(so_far) - 1)
+        .groupBy("file", "number")
+        .agg(F.array_join(F.sort_array(F.collect_list(F.struct("place", "line")))["line"], "\n").alias("record"))
+    )
+    return small.union(large)
+
+
+def _value(written: Column) -> Column:
+    unquoted = F.replace(F.substring(written, 2, F.length(written) - 2), F.lit('""'), F.lit('"'))
+    return F.when(written.startswith('"'), unquoted).when(written != "\\N", written)
+
+
+def _complaint(what: str) -> Column:
+    return F.raise_error(F.format_string(f"%s, record %d: not a valid {what}: %.200s", "file", "number", "record"))

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from fiscalake.functions.money import AMOUNT
 from fiscalake.sinks.csv import write_csv
 from fiscalake.sources.csv import read_csv, read_csv_records
-from tests.helpers import bag, frame
+from tests.helpers import bag, frame, settings
 
 SCHEMA = StructType().add("text", "string").add("amount", AMOUNT)
 
@@ -28,6 +28,13 @@ TEXTS = {
 }
 
 
+@pytest.fixture(autouse=True, params=[1 << 20, 0], ids=["whole files", "line by line"])
+def either_way_of_reading(request, spark, monkeypatch):
+    monkeypatch.setattr("fiscalake.sources.csv.WHOLE_FILE_BYTES", request.param)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "16k"}):
+        yield
+
+
 def test_values_are_quoted_only_where_needed_and_survive_a_round_trip(spark, tmp_path):
     rows, folder = [(text, Decimal("-0.50")) for text in TEXTS], tmp_path / "out"
     assert write_csv(frame(spark, SCHEMA, *rows).coalesce(1), str(folder), records_per_file=4).rows == len(rows)
@@ -60,9 +67,27 @@ def test_export_never_overwrites(spark, tmp_path):
         "text,amount\na,1,2\n",
         'text,amount\n"a"b,1\n',
         "amount,text\n1,2\n",
+        "text,amount\na,1\n\nb,2\n",
+        "text,amount\na,\n",
+        'text,amount\na,"\\N"\n',
+        'text,amount\na"b",1\n',
     ],
 )
 def test_one_malformed_record_fails_the_load(spark, tmp_path, content):
     (tmp_path / "part.csv").write_text(content)
     with pytest.raises(Exception, match="not a valid|FAILED_READ_FILE"):
         read_csv(spark, str(tmp_path), SCHEMA).collect()
+
+
+def test_unclosed_quote_fails_the_load_and_keeps_the_old_rows(spark, tmp_path, warehouse):
+    schema = StructType().add("code", "string").add("text", "string")
+    (tmp_path / "part.csv").write_text('code,text\n1,"open\n2,b\n3,c\n')
+    warehouse.table("t").replace(frame(spark, schema, ("0", "old")))
+    with pytest.raises(Exception, match="part.csv, record 1: not a valid record"):
+        warehouse.table("t").replace(read_csv(spark, str(tmp_path / "part.csv"), schema))
+    assert bag(warehouse.read("t")) == bag([("0", "old")])
+
+
+def test_only_a_bare_null_mark_is_null_and_the_last_line_needs_no_line_feed(spark, tmp_path):
+    (tmp_path / "part.csv").write_text('﻿"TEXT",amount\n,1\n"",2\n"\\N",3\n\\N,\\N', "utf-8")
+    assert bag(read_csv(spark, str(tmp_path), SCHEMA)) == bag([("", 1), ("", 2), ("\\N", 3), (None, None)])

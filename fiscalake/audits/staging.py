@@ -1,12 +1,13 @@
 """Checks of the staging tables: their columns, their keys and the links between them."""
 
 from collections.abc import Mapping, Sequence
+from itertools import starmap
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fiscalake.functions.money import total, total_or_zero
-from fiscalake.functions.sketches import DISTINCT_SKETCH_BITS, SKETCHING_TASKS
+from fiscalake.functions.sketches import DISTINCT_SKETCH_BITS, in_lanes
 from fiscalake.operators.projection import literal, quoted
 from fiscalake.operators.totals import stack
 from fiscalake.staging.tables import KEYS, PARENTS
@@ -21,14 +22,20 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     Each column is read once, and a task passes on only one small sketch of it.
     """
 
-    def figures(column: str) -> str:
-        value = quoted(column)
-        sketch = f"hll_sketch_agg(IF({value} IS NULL, NULL, xxhash64({value})), {DISTINCT_SKETCH_BITS})"
-        return f"struct({literal(column)}, count(*), count(*) - count({value}), hll_sketch_estimate({sketch}))"
+    def sketch(value: str) -> str:
+        return f"hll_sketch_agg(IF({value} IS NULL, NULL, xxhash64({value})), {DISTINCT_SKETCH_BITS})"
+
+    def figures(at: int, column: str) -> str:
+        counts = f"zeroifnull(sum(n)), zeroifnull(sum(n - filled[{at}]))"
+        return f"struct({literal(column)}, {counts}, hll_sketch_estimate(hll_union_agg(sketches[{at}])))"
 
     def profile(name: str, columns: Sequence[str]) -> DataFrame:
-        rows = tables[name].coalesce(SKETCHING_TASKS)
-        return rows.selectExpr(f"array({', '.join(map(figures, columns))}) AS figures").selectExpr(
+        lanes = in_lanes(tables[name]).agg(
+            F.expr("count(*) AS n"),
+            F.expr(f"array({', '.join(f'count({quoted(column)})' for column in columns)}) AS filled"),
+            F.expr(f"array({', '.join(sketch(quoted(column)) for column in columns)}) AS sketches"),
+        )
+        return lanes.selectExpr(f"array({', '.join(starmap(figures, enumerate(columns)))}) AS figures").selectExpr(
             f"{literal(name)} AS table_name",
             "inline(figures) AS (column_name, row_count, null_count, distinct_estimate)",
         )

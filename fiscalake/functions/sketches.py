@@ -1,11 +1,22 @@
 """Estimates that take one pass and a fixed amount of memory, however many rows there are."""
 
+from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import functions as F
+
 # A HyperLogLog sketch of 2^14 registers has a standard error of 0.8%.
 DISTINCT_SKETCH_BITS = 14
 
-# An approximate quantile is off by at most one in this many ranks.
-QUANTILE_ACCURACY = 2_000
+# A KLL sketch of this size puts a quantile off by less than one in a thousand ranks.
+QUANTILE_SKETCH_SIZE = 4_096
+
+# How many tasks' sketches one task merges.
+_SKETCHES_PER_MERGE = 1_024
+
+
+def in_lanes(rows: DataFrame, *keys: str) -> GroupedData:
+    """Group rows by `keys` and by a lane of the tasks that read them; the caller then merges the lanes.
 
-# One task merges a group's sketches, one from each task that read its rows. Larger inputs are read in
-# this many longer tasks, which bounds that merge without a shuffle and leaves no row out.
-SKETCHING_TASKS = 4_096
+    Every reading task makes a sketch of each group. With a single merge, one task would receive all
+    of a group's sketches, whose number grows with the input.
+    """
+    return rows.withColumn("_lane", F.floor(F.spark_partition_id() / _SKETCHES_PER_MERGE)).groupBy(*keys, "_lane")

@@ -1,13 +1,14 @@
 """Suggesting a certificate phase's expense class from its free-text description, `glosa`."""
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF, IndexToString, StringIndexerModel
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fiscalake.functions.codes import expense_class, year_number
-from fiscalake.functions.sketches import SKETCHING_TASKS
+from fiscalake.functions.sketches import in_lanes
 from fiscalake.operators.totals import group_for_lookup
 from fiscalake.plans.dimensions import active_classifiers
 from fiscalake.scratch import materialize_measured
@@ -43,12 +44,14 @@ def with_terms(descriptions: DataFrame) -> DataFrame:
 def fit_classifier(examples: DataFrame, classes: list[str]) -> PipelineModel:
     """Fit naive Bayes, in one pass, to rows with `terms` and `actual_class`. It adds `predicted_class`."""
     labels = StringIndexerModel.from_labels(classes, inputCol="actual_class", outputCol="label")
-    stages = [
-        HashingTF(inputCol="terms", outputCol="features", numFeatures=FEATURES, binary=True),
-        NaiveBayes(smoothing=0.1, probabilityCol="", rawPredictionCol=""),
-        IndexToString(inputCol="prediction", outputCol="predicted_class", labels=classes),
-    ]
-    return Pipeline(stages=stages).fit(labels.transform(examples.coalesce(SKETCHING_TASKS)))
+    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=FEATURES, binary=True)
+    # Naive Bayes only sums the vectors of a class, so a weighted mean can stand for many examples.
+    means = in_lanes(hashing.transform(labels.transform(examples)), "label").agg(
+        Summarizer.mean(F.col("features")).alias("features"), F.count("*").alias("examples")
+    )
+    bayes = NaiveBayes(smoothing=0.1, weightCol="examples", probabilityCol="", rawPredictionCol="").fit(means)
+    naming = IndexToString(inputCol="prediction", outputCol="predicted_class", labels=classes)
+    return PipelineModel([hashing, bayes, naming])
 
 
 def expense_class_from_text(

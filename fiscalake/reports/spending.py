@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from fiscalake.functions.codes import is_accrual, year_number
 from fiscalake.functions.money import AMOUNT, TOTAL, ratio, total, total_or_zero
-from fiscalake.functions.sketches import QUANTILE_ACCURACY, SKETCHING_TASKS
+from fiscalake.functions.sketches import QUANTILE_SKETCH_SIZE, in_lanes
 
 MONTHS = range(1, 13)
 
@@ -93,11 +93,14 @@ def approx_amount_quantiles(expediente_meta: DataFrame, percents: Sequence[int]
     """
     lines = expediente_meta.where(is_accrual()).dropna(subset=["id_clasificador", "monto_nacional"])
     amount = F.col("monto_nacional")
-    quantiles = F.percentile_approx(amount.cast("double"), [percent / 100 for percent in percents], QUANTILE_ACCURACY)
+    sketch = F.kll_sketch_agg_double(amount.cast("double"), QUANTILE_SKETCH_SIZE)
+    merged = F.expr(f"kll_merge_agg_double(sketch, {QUANTILE_SKETCH_SIZE})")
+    quantiles = F.kll_sketch_get_quantile_double(merged, F.lit([percent / 100 for percent in percents]))
     estimates = (
-        lines.coalesce(SKETCHING_TASKS)
+        in_lanes(lines, "id_clasificador")
+        .agg(F.count("*").alias("rows"), sketch.alias("sketch"))
         .groupBy("id_clasificador")
-        .agg(F.count("*").alias("line_count"), quantiles.alias("quantiles"))
+        .agg(F.sum("rows").alias("line_count"), quantiles.alias("quantiles"))
         .select("id_clasificador", "line_count", F.posexplode("quantiles").alias("index", "estimate"))
     )
     long_amounts = (

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fiscalake.functions.codes import is_accrual, is_spending
 from fiscalake.functions.money import ratio, total, total_or_zero
-from fiscalake.functions.sketches import DISTINCT_SKETCH_BITS, SKETCHING_TASKS
+from fiscalake.functions.sketches import DISTINCT_SKETCH_BITS, in_lanes
 from fiscalake.operators.ranking import top_per_group
 
 _UNIT = ["ano_eje", "sec_ejec"]
@@ -38,12 +38,8 @@ def approx_distinct_suppliers(expediente_fase: DataFrame) -> DataFrame:
 
     Rows are sketched once per unit, and the totals merge those sketches.
     """
-    units = (
-        expediente_fase.where(is_spending())
-        .dropna(subset=[*_UNIT, "ruc"])
-        .coalesce(SKETCHING_TASKS)
-        .groupBy(*_UNIT)
-        .agg(F.count("*").alias("rows"), F.hll_sketch_agg("ruc", DISTINCT_SKETCH_BITS).alias("sketch"))
+    units = in_lanes(expediente_fase.where(is_spending()).dropna(subset=[*_UNIT, "ruc"]), *_UNIT).agg(
+        F.count("*").alias("rows"), F.hll_sketch_agg("ruc", DISTINCT_SKETCH_BITS).alias("sketch")
     )
     return units.rollup(*_UNIT).agg(
         F.sum("rows").alias("row_count"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("supplier_estimate")
@@ -57,9 +53,12 @@ def approx_frequent_suppliers(expediente_fase: DataFrame, share: float = 0.005)
     which is well within the margin on either side of the cut.
     """
     candidates, tracked = math.ceil(2 / share), math.ceil(40 / share)
-    accruals = supplier_accruals(expediente_fase).coalesce(SKETCHING_TASKS)
-    sketched = accruals.agg(
-        F.expr(f"approx_top_k(ruc, {candidates}, {tracked})").alias("frequent"), F.count("*").alias("total_rows")
+    lanes = in_lanes(supplier_accruals(expediente_fase)).agg(
+        F.expr(f"approx_top_k_accumulate(ruc, {tracked}) AS sketch"), F.count("*").alias("rows")
+    )
+    sketched = lanes.groupBy(F.lit("all")).agg(
+        F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {candidates}) AS frequent"),
+        F.sum("rows").alias("total_rows"),
     )
     return sketched.select(F.inline("frequent").alias("ruc", "count_estimate"), "total_rows").where(
         F.col("count_estimate") >= 0.75 * share * F.col("total_rows")

@@ -7,9 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from fiscalake.audits.queries import staging_column_profile
+from fiscalake.audits.staging import column_profile
+from fiscalake.folder import DataFolder
 from fiscalake.reports import queries, spending, suppliers
 from fiscalake.staging.tables import KEYS
-from tests.helpers import bag, duck, relation
+from tests.helpers import bag, duck, plan, relation
 
 
 @pytest.fixture(params=["large_dir", "messy_dir", "empty_dir"])
@@ -84,3 +86,16 @@ def test_frequent_suppliers_among_far_more_than_the_sketch_holds(spark):
     found = suppliers.approx_frequent_suppliers(phases).collect()
     assert len(found) == 100
     assert_frequent(found, dict(list(bag(phases.groupBy("ruc").count()))))
+
+
+def test_sketches_keep_the_parallelism_of_the_scan_and_survive_the_second_merge(spark, data_dir, monkeypatch):
+    monkeypatch.setattr("fiscalake.functions.sketches._SKETCHES_PER_MERGE", 2)
+    data = DataFolder(spark, data_dir)
+    for estimate, table in [
+        (suppliers.approx_distinct_suppliers, "expediente_fase"),
+        (suppliers.approx_frequent_suppliers, "expediente_fase"),
+        (spending.approx_amount_quantiles, "expediente_meta"),
+        (lambda rows: column_profile({"t": rows}), "certificado"),
+    ]:
+        assert "Coalesce" not in plan(estimate(data[table]))
+        assert bag(estimate(data[table].repartition(7))) == bag(estimate(data[table]))

@@ -5,11 +5,14 @@ from pyspark.sql import functions as F
 
 from fiscalake.functions.codes import is_accrual, year_number
 from fiscalake.functions.money import total_or_zero
-from fiscalake.scratch import materialize
+from fiscalake.scratch import materialize_measured
 
 # What is known of a unit in June: what it has accrued, in how many movements, and its other second halves.
 PREDICTORS = ["first_half", "first_half_count", "usual_second_half"]
 
+# A few large amounts dominate a short history. One of this many movements is trusted by half.
+HALF_TRUSTED_MOVEMENTS = 2_000
+
 
 def half_years(expediente_secuencia: DataFrame, year: int) -> DataFrame:
     """Per fiscal year up to `year` and unit: the `PREDICTORS`, and the `second_half` that they predict."""
@@ -21,6 +24,7 @@ def half_years(expediente_secuencia: DataFrame, year: int) -> DataFrame:
         .agg(
             total_or_zero("monto_nacional", early).alias("first_half"),
             F.count_if(early).alias("first_half_count"),
+            F.count("*").alias("movements"),
             total_or_zero("monto_nacional").alias("actual_total"),
             total_or_zero("monto_nacional", ~early).alias("second_half"),
         )
@@ -53,15 +57,18 @@ def year_end_forecast(expediente_secuencia: DataFrame, year: int) -> DataFrame:
     """Forecast each unit's total for `year` as its first half plus a predicted second half.
 
     Each predictor is scaled as past years suggest, and the predictions are averaged by their past
-    accuracy. Unlike a joint regression, this stays stable on a handful of units.
+    accuracy. Unlike a joint regression, this stays stable on a handful of units. The thinner the
+    history, the more the forecast shrinks towards the first half alone.
     """
-    halves = materialize(half_years(expediente_secuencia, year), "half-years")
+    history = F.zeroifnull(F.sum(F.when(year_number() < year, F.col("movements"))))
+    halves, seen = materialize_measured(half_years(expediente_secuencia, year), "half-years", history=history)
+    trust = seen["history"] ** 2 / (seen["history"] ** 2 + HALF_TRUSTED_MOVEMENTS**2)
     fitted = fit_ratios(halves.where(year_number() < year))
     weighted, weights = F.lit(0.0), F.lit(0.0)
     for name, (ratio, weight) in fitted.items():
         weighted += F.coalesce(F.col(name).cast("double") * (ratio * weight), F.lit(0.0))
         weights += F.when(F.col(name).isNotNull(), weight).otherwise(0.0)
-    forecast = F.round(F.col("first_half").cast("double") + F.try_divide(weighted, weights), 2)
+    forecast = F.round(F.col("first_half").cast("double") + trust * F.try_divide(weighted, weights), 2)
     return halves.where((year_number() == year) & F.lit(bool(fitted))).select(
         "sec_ejec", "first_half", "actual_total", forecast.alias("forecast_total")
     )

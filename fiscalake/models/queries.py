@@ -29,6 +29,8 @@ def supplier_segments(spark: SparkSession, data_dir: str, years: YearWindow = DE
     return segments.supplier_segments(DataFolder(spark, data_dir, years)["expediente_fase"])
 
 
-def unusual_spending_lines(spark: SparkSession, data_dir: str, years: YearWindow = DEFAULT_YEARS) -> DataFrame:
-    """Each year's hundred accrued lines that are most unusually large for their area, source and classifier."""
-    return unusual_lines.unusual_spending_lines(DataFolder(spark, data_dir, years)["dm_expediente"])
+def unusual_spending_lines(
+    spark: SparkSession, data_dir: str, years: YearWindow = DEFAULT_YEARS, count: int | None = None
+) -> DataFrame:
+    """Each year's accrued lines, ranked by how unusually large they are for their area, source and classifier."""
+    return unusual_lines.unusual_spending_lines(DataFolder(spark, data_dir, years)["dm_expediente"], count)

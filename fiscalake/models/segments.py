@@ -9,32 +9,24 @@ from pyspark.sql import functions as F
 
 from fiscalake.functions.money import total_or_zero
 from fiscalake.reports.suppliers import supplier_accruals
-from fiscalake.scratch import materialize, materialize_measured
+from fiscalake.scratch import materialize
 
 MEASURES = ["accrual_count", "accrued", "unit_count"]
 
-# Training merges the suppliers whose measures all agree to within about 5%.
-_CELLS_PER_UNIT = 20
-
 
 def _point() -> list[Column]:
     return [F.log1p(F.greatest(F.col(name).cast("double"), F.lit(0.0))) for name in MEASURES]
 
 
 def fit_centres(suppliers: DataFrame, segments: int, seed: int = 1) -> list[list[float]]:
-    """At most `segments` k-means centres of the suppliers' points, by ascending amount.
-
-    The iterations run over weighted grid cells, whose number does not grow with that of the suppliers.
-    """
-    cell = F.array(*(F.round(coordinate * _CELLS_PER_UNIT) / _CELLS_PER_UNIT for coordinate in _point()))
-    counted = suppliers.groupBy(cell.alias("cell")).count().sortWithinPartitions("cell")
-    cells, seen = materialize_measured(counted, "cells", cells=F.count("*"))
-    if seen["cells"] <= segments:
-        centres = [row.cell for row in cells.collect()]
-    else:
-        kmeans = KMeans(k=segments, seed=seed, maxIter=50, tol=0.005, weightCol="count")
-        model = kmeans.fit(cells.withColumn("features", array_to_vector("cell")))
-        centres = [centre.tolist() for centre in model.clusterCenters()]
+    """At most `segments` k-means centres of all suppliers' points, by ascending amount."""
+    points = suppliers.select(F.array(*_point()).alias("point"))
+    # Spark's k-means fails unless there are two different points.
+    if len(some := points.distinct().take(2)) < 2:
+        return [row.point for row in some]
+    kmeans = KMeans(k=segments, seed=seed, maxIter=50, tol=0.005)
+    model = kmeans.fit(points.select(array_to_vector("point").alias("features")))
+    centres = [centre.tolist() for centre in model.clusterCenters()]
     return sorted(centres, key=itemgetter(MEASURES.index("accrued")))
 
 
@@ -58,5 +50,5 @@ def supplier_segments(expediente_fase: DataFrame, segments: int = 5) -> DataFram
             F.count_distinct("sec_ejec").alias("unit_count"),
         )
     )
-    suppliers = materialize(measured, "suppliers")
+    suppliers = materialize(measured.sortWithinPartitions("ruc"), "suppliers")
     return suppliers.withColumn("segment", nearest(fit_centres(suppliers, segments)))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fiscalake.functions.money import AMOUNT
 from fiscalake.models.effects import EffectsModel
-from fiscalake.operators.ranking import top_per_group
+from fiscalake.operators.totals import running_total
 from fiscalake.scratch import materialize
 
 LINE = ["ano_eje", "sec_ejec", "expediente", "secuencia", "correlativo"]
@@ -28,25 +28,21 @@ _DEVIATION_TO_SIGMA = math.sqrt(math.pi / 2)
 
 
 def score_lines(dm_expediente: DataFrame) -> DataFrame:
-    """Give every distinct line with an amount its `expected_amount` and a `score`.
+    """Give every distinct line its `expected_amount` and a `score`.
 
     Sizes are compared as logarithms, and reductions by their absolute value. The score is the number
     of standard deviations by which a line exceeds what is expected for its area, source and
     classifier. The deviation is the classifier's, estimated from absolute residuals, which outliers
-    inflate less than squared ones.
+    inflate less than squared ones. A line whose amount is zero or null has no size, and a null score.
     """
-    lines = materialize(
-        dm_expediente.withColumn("fuente_siaf", F.trim("fuente_siaf"))
-        .where(F.col("monto_nacional") != 0)
-        .select(*LINE, *PEERS, "monto_nacional")
-        .distinct(),
-        "lines",
-    ).withColumn("size", F.log(F.abs("monto_nacional")))
+    trimmed = dm_expediente.withColumn("fuente_siaf", F.trim("fuente_siaf")).select(*LINE, *PEERS, "monto_nacional")
+    lines = materialize(trimmed.distinct(), "lines").withColumn("size", F.log(F.abs("monto_nacional")))
     model = EffectsModel.fit(lines, "size", FACTORS, SHRINKAGE) or EffectsModel(0.0, {})
     residuals = model.predict(lines, "expected").withColumns(
         {"residual": F.col("size") - F.col("expected"), "classifier": F.struct("siaf_id_clasificador")}
     )
-    spread = (F.sum(F.abs("residual")) * _DEVIATION_TO_SIGMA + SHRINKAGE * _PRIOR_SPREAD) / (F.count("*") + SHRINKAGE)
+    deviations = F.zeroifnull(F.sum(F.abs("residual"))) * _DEVIATION_TO_SIGMA
+    spread = (deviations + SHRINKAGE * _PRIOR_SPREAD) / (F.count("residual") + SHRINKAGE)
     spreads = materialize(residuals.groupBy("classifier").agg(spread.alias("spread")), "spreads")
     return residuals.join(spreads, "classifier").select(
         *LINE,
@@ -57,8 +53,13 @@ def score_lines(dm_expediente: DataFrame) -> DataFrame:
     )
 
 
-def unusual_spending_lines(dm_expediente: DataFrame, count: int = 100) -> DataFrame:
-    """Each year's `count` lines that are most unusually large for their area, source and classifier."""
-    scored = score_lines(dm_expediente)
-    ranked = top_per_group(scored, ["ano_eje"], [F.desc("score"), *LINE, *PEERS, "monto_nacional"], count)
-    return ranked.select("ano_eje", "place", *scored.columns[1:])
+def unusual_spending_lines(dm_expediente: DataFrame, count: int | None = None) -> DataFrame:
+    """Every line with its `place` in its year, the most unusually large first and those without a score last.
+
+    A year is ranked in slices, by many tasks. With a `count`, only that many places are returned.
+    """
+    scored = materialize(score_lines(dm_expediente), "scored")
+    keyed = scored.withColumns({"_usual": F.coalesce(-F.col("score"), F.lit(math.inf)), "_one": F.lit(1)})
+    ranked = running_total(keyed, ["ano_eje"], ["_usual", *LINE[1:], *PEERS, "monto_nacional"], "_one", "place")
+    ranked = ranked.select("ano_eje", F.col("place").cast("long"), *scored.columns[1:])
+    return ranked if count is None else ranked.where(F.col("place") <= count)

@@ -159,9 +159,20 @@ def test_a_line_is_unusual_for_its_classifier_not_for_being_large(spark):
     assert bag(top) == bag([(1, "costly pens"), (2, "refund")])
 
 
-@pytest.mark.parametrize("folder, lines", [("data_dir", 300), ("empty_dir", 0)])
-def test_unusual_lines_are_ranked_per_year(spark, request, folder, lines):
-    rows = queries.unusual_spending_lines(spark, request.getfixturevalue(folder)).collect()
-    ranked = sorted(rows, key=lambda row: (row.ano_eje, row.place))
-    assert len(ranked) == lines
-    assert ranked == sorted(ranked, key=lambda row: (row.ano_eje, -row.score))
+@pytest.mark.parametrize("folder", ["data_dir", "messy_dir", "empty_dir"])
+def test_every_line_is_ranked_within_its_year(spark, request, folder):
+    folder, columns = request.getfixturevalue(folder), [*unusual_lines.LINE, *unusual_lines.PEERS, "monto_nacional"]
+    ranked = queries.unusual_spending_lines(spark, folder).sort("ano_eje", "place").collect()
+    lines = f"SELECT DISTINCT {', '.join(columns).replace('fuente_siaf', 'trim(fuente_siaf)')} FROM dm_expediente"
+    assert bag([tuple(row[name] for name in columns) for row in ranked]) == bag(duck(folder, lines))
+    assert ranked == sorted(ranked, key=lambda row: (row.ano_eje, np.inf if row.score is None else -row.score))
+    assert all((row.score is None) == (not row.monto_nacional) for row in ranked)
+    per_year = Counter(row.ano_eje for row in ranked)
+    assert [row.place for row in ranked] == [place + 1 for count in per_year.values() for place in range(count)]
+
+
+def test_centres_are_the_means_of_the_exact_points(spark):
+    amounts = [100, 101, 103, 10**6]
+    suppliers = frame(spark, "accrual_count long, accrued long, unit_count long", *((1, n, 1) for n in amounts))
+    centres = np.array(segments.fit_centres(suppliers, 2))
+    assert centres[:, 1] == pytest.approx([np.log1p(amounts[:3]).mean(), np.log1p(amounts[3])], rel=1e-12)

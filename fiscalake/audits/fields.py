@@ -6,8 +6,12 @@ from pyspark.sql import functions as F
 from fiscalake.folder import DEFAULT_YEARS, DataFolder
 from fiscalake.functions.codes import area_or_default, expense_class, is_accrual
 from fiscalake.operators.filters import YearWindow
-from fiscalake.operators.totals import totals_by
-from fiscalake.plans.dimensions import active_classifiers, branch_of_area
+from fiscalake.operators.graph import ancestors
+from fiscalake.operators.totals import group_for_lookup, totals_by
+from fiscalake.plans.dimensions import CENTRAL_ID, FACULTIES_ID, active_classifiers
+
+# The class of lines whose code stands for active classifiers of several classes.
+AMBIGUOUS = "ambiguous"
 
 
 def _tally(rows: DataFrame, **values: Column) -> DataFrame:
@@ -21,7 +25,7 @@ def supplier_id_lengths(spark: SparkSession, data_dir: str, years: YearWindow =
 
 def repeated_descriptions(spark: SparkSession, data_dir: str, years: YearWindow = DEFAULT_YEARS) -> DataFrame:
     """The descriptions that several certificate phases of a year share, whatever their case."""
-    phases = DataFolder(spark, data_dir, years)["certificado_fase"]
+    phases = DataFolder(spark, data_dir, years)["certificado_fase"].dropna(subset="glosa")
     return _tally(phases, description=F.upper("glosa")).where(F.col("row_count") > 1)
 
 
@@ -32,10 +36,11 @@ def source_code_padding(spark: SparkSession, data_dir: str, years: YearWindow =
 
 
 def lines_by_expense_class(spark: SparkSession, data_dir: str, years: YearWindow = DEFAULT_YEARS) -> DataFrame:
-    """Certificate lines by expense class; the null class holds those without an active classifier."""
-    data = DataFolder(spark, data_dir, years)
-    lines = data["certificado_meta"].join(active_classifiers(data["clasificador"]), "id_clasificador", "left")
-    return _tally(lines, generica=expense_class("cod_clasif"))
+    """Certificate lines by expense class, each once; the null class holds those without an active classifier."""
+    data, generica = DataFolder(spark, data_dir, years), expense_class("cod_clasif")
+    agreed = F.when(F.min(generica) != F.max(generica), AMBIGUOUS).otherwise(F.min(generica))
+    classes = group_for_lookup(active_classifiers(data["clasificador"]), ["id_clasificador"], agreed.alias("generica"))
+    return totals_by(data["certificado_meta"].join(classes, "id_clasificador", "left"), "ano_eje", "generica")
 
 
 def phases_by_area(spark: SparkSession, data_dir: str, years: YearWindow = DEFAULT_YEARS) -> DataFrame:
@@ -56,10 +61,16 @@ def document_year_gaps(spark: SparkSession, data_dir: str, years: YearWindow = D
 
 
 def requests_by_branch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Requests for funds by the branch of the organisation that their area falls under."""
+    """Requests for funds by the branch of the organisation that their area falls under.
+
+    That is the faculties for an area at any depth below them, and the centre for every other known area.
+    """
     data = DataFolder(spark, data_dir)
-    requests = data["memo_requerimiento"].join(data["area"], "id_area")
-    return requests.groupBy("id_anio", branch_of_area().alias("idsuperior")).agg(F.count("*").alias("row_count"))
+    branch = F.when(F.bool_or(F.col("ancestor") == FACULTIES_ID), FACULTIES_ID).otherwise(CENTRAL_ID).cast("long")
+    tree = ancestors(data["area"].dropna(subset="id_area"), "id_area", "id_parent_area")
+    branches = group_for_lookup(tree, ["id_area"], branch.alias("idsuperior"))
+    requests = data["memo_requerimiento"].join(branches, "id_area")
+    return requests.groupBy("id_anio", "idsuperior").agg(F.count("*").alias("row_count"))
 
 
 def certifications_by_state(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,6 +29,9 @@ DIMENSION_LOOKUPS = {
 }
 _DIMENSION_KEYS = {"dm_area": "cod_siaf_area", "dm_fuente": "fuente_siaf", "dm_generica": "cod_generica"}
 
+# The budget names a class by its id rather than its code.
+_BUDGET_KEYS = {**_DIMENSION_KEYS, "dm_generica": "string(id_generica)"}
+
 
 def _added_up() -> list[Column]:
     return [F.sum("row_count").alias("row_count"), total("amount").alias("amount")]
@@ -37,7 +40,7 @@ def _added_up() -> list[Column]:
 def _codes_in_use(name: str, rows: DataFrame, lookups: Mapping[str, str], year: str, amount: str) -> DataFrame:
     codes = [F.expr(code).alias(lookup) for lookup, code in lookups.items()]
     return (
-        totals_by(rows, F.col(year).alias("ano_eje"), *codes, amount=amount)
+        totals_by(rows, F.col(year).cast("string").alias("ano_eje"), *codes, amount=amount)
         .unpivot(["ano_eje", "row_count", "amount"], list(lookups), "lookup", "code")
         .groupBy(F.lit(name).alias("table_name"), "lookup", "ano_eje", "code")
         .agg(*_added_up())
@@ -45,7 +48,7 @@ def _codes_in_use(name: str, rows: DataFrame, lookups: Mapping[str, str], year:
 
 
 def _known(lookup: str, rows: DataFrame, code: str, *more: Column) -> DataFrame:
-    return rows.select(F.lit(lookup).alias("known_in"), F.col(code).alias("known_code"), *more)
+    return rows.select(F.lit(lookup).alias("known_in"), F.expr(code).alias("known_code"), *more)
 
 
 def _unmatched(in_use: Iterable[DataFrame], known: Iterable[DataFrame], *conditions: Column) -> DataFrame:
@@ -72,12 +75,17 @@ def unknown_code_audit(relations: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def dimension_coverage(relations: Mapping[str, DataFrame]) -> DataFrame:
-    """The certified and accrued amounts that a dashboard loses when it joins a mart to a dimension, by code."""
+    """The budgeted, certified and accrued amounts that are lost when a mart is joined to a dimension, by code."""
+
+    def known_by(keys: Mapping[str, str]) -> list[DataFrame]:
+        return [_known(name, relations[name], key) for name, key in keys.items()]
+
     in_use = (
         _codes_in_use(name, relations[name], lookups, MARTS[name].year, MARTS[name].amount)
         for name, lookups in DIMENSION_LOOKUPS.items()
     )
-    return _unmatched(in_use, (_known(name, relations[name], key) for name, key in _DIMENSION_KEYS.items()))
+    budget = _codes_in_use("hechos_pim", relations["hechos_pim"], _BUDGET_KEYS, "id_periodo_pla", "monto_pim")
+    return _unmatched(in_use, known_by(_DIMENSION_KEYS)).union(_unmatched([budget], known_by(_BUDGET_KEYS)))
 
 
 def shared_document_numbers(certificado_secuencia: DataFrame, expediente_secuencia: DataFrame) -> DataFrame:

@@ -4,6 +4,9 @@ WITH details AS (
     FROM dm_certificado
     UNION ALL
     SELECT 'dm_expediente', ano_eje, area_siaf, fuente_siaf, generica, monto_nacional FROM dm_expediente
+    UNION ALL
+    SELECT 'hechos_pim', id_periodo_pla::VARCHAR, cod_siaf_area, fuente_siaf, id_generica::VARCHAR, monto_pim
+    FROM hechos_pim
 ), with_area AS (
     SELECT table_name, ano_eje, area_code, monto FROM details
     UNION ALL
@@ -19,7 +22,9 @@ WITH details AS (
     UNION ALL
     SELECT table_name, 'dm_generica', ano_eje, generica, monto
     FROM details
-    WHERE NOT EXISTS (SELECT 1 FROM dm_generica WHERE cod_generica = generica)
+    WHERE NOT EXISTS (
+        SELECT 1 FROM dm_generica WHERE generica = if(table_name = 'hechos_pim', id_generica::VARCHAR, cod_generica)
+    )
 )
 SELECT table_name, lookup, ano_eje, code, count(*) AS row_count, sum(monto)::DECIMAL(29, 2) AS amount
 FROM unmatched

@@ -1,4 +1,10 @@
-SELECT id_anio, (CASE id_parent_area WHEN 10468 THEN 10468 ELSE 11327 END)::BIGINT AS idsuperior, count(*) AS row_count
+WITH RECURSIVE faculties AS (
+    SELECT id_area FROM area WHERE id_area = 10468
+    UNION
+    SELECT a.id_area FROM area a JOIN faculties f ON a.id_parent_area = f.id_area
+)
+SELECT id_anio, if(id_area IN (SELECT id_area FROM faculties), 10468, 11327)::BIGINT AS idsuperior,
+       count(*) AS row_count
 FROM memo_requerimiento
-JOIN area USING (id_area)
-GROUP BY ALL
+WHERE id_area IN (SELECT id_area FROM area)
+GROUP BY 1, 2

@@ -69,10 +69,7 @@ def dbf_schema_drift(deliveries: Deliveries, specs: Iterable[TableSpec]) -> Data
 
 
 def delivery_completeness(deliveries: Deliveries, specs: Iterable[TableSpec]) -> DataFrame:
-    """Per delivery, how many of the files that the specs read are there, damaged or missing.
-
-    A load reads whatever files there are, so a delivery that lacks one loses rows without an error.
-    """
+    """Per delivery, how many of the files that the specs read are there, damaged or missing."""
     wanted = sorted({spec.source for spec in specs})
     is_wanted, sound = F.col("nombre").isin(wanted), F.col("status") == header.OK
     present = F.collect_set(F.when(is_wanted, F.col("nombre")))

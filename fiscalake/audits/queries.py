@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fiscalake.audits import amounts, coverage, files, lookups, sampling, staging, timing
-from fiscalake.folder import DEFAULT_YEARS, DataFolder
+from fiscalake.folder import DEFAULT_YEARS, INBOX, DataFolder
 from fiscalake.operators.filters import YearWindow
 from fiscalake.plans.star import MARTS
+from fiscalake.sources.dbf.completeness import delivery_status
 from fiscalake.staging.tables import DBASE_SPECS, KEYS
 
 
@@ -24,6 +25,12 @@ def delivery_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     return files.delivery_completeness(DataFolder(spark, data_dir).deliveries(), DBASE_SPECS.values())
 
 
+def inbox_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each unchecked delivery and table file: ok, missing, damaged, or without its memo file."""
+    inbox = DataFolder(spark, data_dir).deliveries([INBOX])
+    return delivery_status(inbox, [spec.source for spec in DBASE_SPECS.values()])
+
+
 def staging_column_profile(spark: SparkSession, data_dir: str, years: YearWindow = DEFAULT_YEARS) -> DataFrame:
     """Rows, nulls and estimated distinct values of every staging column."""
     return staging.column_profile(DataFolder(spark, data_dir, years).pick(KEYS))

@@ -5,16 +5,17 @@ import logging
 import os
 from collections.abc import Callable, Sequence
 from datetime import date
+from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fiscalake.catalog import QUERIES, STREAMS, purpose, takes_years
-from fiscalake.folder import DataFolder
+from fiscalake.folder import QUALIFIED_NAMES, DataFolder
 from fiscalake.jobs.database import publish, read_masters
 from fiscalake.jobs.ingest import ingest_all
 from fiscalake.jobs.maintenance import refresh_marts_of_year
 from fiscalake.jobs.marts import build_marts, materialize_queries
-from fiscalake.jobs.nightly import run_nightly, store_masters
+from fiscalake.jobs.nightly import store_masters
 from fiscalake.jobs.summary import control_totals
 from fiscalake.operators.filters import YearWindow
 from fiscalake.plans.dimensions import INSTITUTION
@@ -23,6 +24,7 @@ from fiscalake.session import build_session
 from fiscalake.sinks.csv import write_csv
 from fiscalake.sinks.table import Table, Warehouse
 from fiscalake.sources.dbf import DbfArchive, DbfFolder, Deliveries
+from fiscalake.sources.dbf.completeness import IfIncomplete
 from fiscalake.sources.jdbc import Database
 from fiscalake.sources.masters import MASTERS
 from fiscalake.sources.queries import sql_source
@@ -79,16 +81,15 @@ def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
 
 def _nightly(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load the staging tables from dBase files, then rebuild the marts."""
-    config, years, warehouse = _config(args), _years(args), Warehouse(spark, args.warehouse)
-    deliveries, masters, marts = _deliveries(spark, args), _masters(spark, args), star_schema(args.institution)
-    run_nightly(deliveries, masters, years, warehouse, config.specs, marts, config.mode, args.run_number)
-    materialize_queries(config.queries, warehouse)
+    _ingest(spark, args)
+    _marts(spark, args)
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load the staging tables from dBase files."""
     config, years, warehouse = _config(args), _years(args), Warehouse(spark, args.warehouse)
-    ingest_all(_deliveries(spark, args), warehouse, years, config.specs, config.mode, args.run_number)
+    deliveries = _deliveries(spark, args)
+    ingest_all(deliveries, warehouse, years, config.specs, config.mode, args.run_number, args.if_incomplete)
 
 
 def _marts(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -96,7 +97,10 @@ def _marts(spark: SparkSession, args: argparse.Namespace) -> None:
     config, warehouse = _config(args), Warehouse(spark, args.warehouse)
     staged = {spec.name: warehouse.read(spec.name) for spec in config.specs}
     build_marts(staged | _masters(spark, args), warehouse, star_schema(args.institution))
-    materialize_queries(config.queries, warehouse)
+    # The caller's queries may name a table as its spec does, and a master relation as its database does.
+    given = {spec.name: spec.target for spec in config.specs} | _renamings(args.master_tables)
+    other_names = QUALIFIED_NAMES | {other.lower(): name for name, other in given.items()}
+    materialize_queries(config.queries, warehouse, other_names=other_names)
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -129,7 +133,8 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Start or resume a streaming job."""
-    _deliver(STREAMS[args.name](spark, args.data, _years(args), args.location, args.every), args)
+    shards = {"shards": args.shards} if args.shards else {}
+    _deliver(STREAMS[args.name](spark, args.data, _years(args), args.location, args.every, **shards), args)
 
 
 def _snapshot(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -153,6 +158,12 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument("--files", help="a folder of dBase files, with a subfolder per delivery if there are several")
     source.add_argument("--archive", help="a Parquet table with a dBase file per row")
     files.add_argument("--run-number", type=int, help="a rising number that makes an appending run safe to repeat")
+    files.add_argument(
+        "--if-incomplete",
+        choices=get_args(IfIncomplete),
+        default="stop",
+        help="when a delivery lacks a sound file: stop the run (default), skip that delivery, or load what it has",
+    )
     config.add_argument("--config", help="table specs and queries as YAML or JSON; default: the eight record tables")
     masters.add_argument("--masters", required=True, help="a folder of extracts, or a JDBC URL")
     masters.add_argument("--master-tables", nargs="*", default=[], metavar="NAME=TABLE", help="names in the database")
@@ -187,6 +198,7 @@ def _parser() -> argparse.ArgumentParser:
     streaming.add_argument("name", choices=STREAMS, metavar="NAME")
     streaming.add_argument("--location", required=True, help="the folder of the stream's table and checkpoint")
     streaming.add_argument("--every", help="keep running at this interval, such as '5 minutes'; default: catch up")
+    streaming.add_argument("--shards", type=int, help="stream_movement_line_match only: tasks per movement")
     command(_snapshot, result).add_argument("location")
     command(_sql, data, result, years).add_argument("text")
     commands.add_parser("list", help="Name the ready-made queries.")

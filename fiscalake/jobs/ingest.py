@@ -7,15 +7,14 @@ from functools import partial
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from fiscalake.operators.filters import YearWindow
 from fiscalake.session import run_together
 from fiscalake.sinks.report import LoadReport
 from fiscalake.sinks.table import Warehouse, WriteMode, check_mode
 from fiscalake.sources.dbf import Deliveries
+from fiscalake.sources.dbf.completeness import DeliveryCounts, IfIncomplete, admit
 from fiscalake.sources.dbf.decode import ORIGIN
-from fiscalake.sources.dbf.memo import memo_name
 from fiscalake.sources.dbf.scan import DbfTable, inspect_tables, scan_table
 from fiscalake.staging.spec import TableSpec, check_specs
 from fiscalake.staging.tables import DBASE_SPECS
@@ -25,10 +24,11 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class IngestReport(LoadReport):
-    """A load from dBase files: also how many files, and how many undeleted records, it read."""
+    """A load from dBase files: also how many files, undeleted records and deliveries it read."""
 
     files: int
     records_read: int
+    deliveries: DeliveryCounts
 
 
 def ingest_table(
@@ -39,7 +39,7 @@ def ingest_table(
     mode: WriteMode = "replace",
 ) -> LoadReport:
     """Filter, rename, clean and type raw records into the spec's table, in one pass without a shuffle."""
-    return warehouse.table(spec.name).write(spec.stage(raw, years), mode)
+    return warehouse.table(spec.name, spec.layout).write(spec.stage(raw, years), mode)
 
 
 def ingest_all(
@@ -49,12 +49,16 @@ def ingest_all(
     specs: Iterable[TableSpec] = DBASE_SPECS.values(),
     mode: WriteMode = "replace",
     run_number: int | None = None,
+    if_incomplete: IfIncomplete = "stop",
 ) -> list[IngestReport]:
     """Load one table per spec from the dBase files of all deliveries, side by side.
 
-    The specs, and the presence and length of every file, are checked before any table changes.
-    After that each table changes on its own: a load that fails keeps its table's old rows, and
-    its error is raised once the other loads have ended.
+    The specs, the files of every delivery and the types of the wanted fields are checked before any
+    table changes. After that each table changes on its own: a load that fails keeps its table's old
+    rows, and its error is raised once the other loads have ended.
+
+    A delivery that lacks a sound file for some spec is always logged. By `if_incomplete` it then stops
+    the run, is skipped as a whole, or is loaded as far as it goes, a damaged file still being an error.
 
     Give appending runs a rising `run_number`, such as their date. Repeating one after a failure then
     loads only the tables that it had not finished.
@@ -63,36 +67,27 @@ def ingest_all(
     check_mode(mode)
     check_specs(specs, years)
     sources = {spec.source for spec in specs}
-    deliveries = deliveries.prepared_for(sources | set(map(memo_name, sources)))
+    deliveries, counts = admit(deliveries, sources, if_incomplete)
     tables = inspect_tables(deliveries, sources)
-    load = partial(_ingest_files, deliveries, warehouse, years, mode, run_number)
-    return run_together(warehouse.spark, [partial(load, spec, tables[spec.source]) for spec in specs])
+    scans = run_together(warehouse.spark, [partial(_scan, deliveries, spec, tables[spec.source]) for spec in specs])
 
+    def load(spec: TableSpec, raw: DataFrame) -> IngestReport:
+        table = warehouse.table(spec.name, spec.layout)
+        if mode == "append" and run_number is not None and table.has_batch(run_number):
+            log.warning("%s: skipped, since it already holds run %d or a later one", spec.name, run_number)
+            return IngestReport(spec.name, rows=0, seconds=0.0, files=0, records_read=0, deliveries=counts)
+        # Testing before counting and filtering after keeps the count even if the test can never hold.
+        seen = Observation()
+        judged = raw.withColumn("_accepted", spec.accepts(raw, years)).observe(seen, F.count("*").alias("records"))
+        done = table.write(spec.shape(judged.where("_accepted")), mode, run_number)
+        return IngestReport(done.table, done.rows, done.seconds, tables[spec.source].files, seen.get["records"], counts)
 
-def _ingest_files(
-    deliveries: Deliveries,
-    warehouse: Warehouse,
-    years: YearWindow | None,
-    mode: WriteMode,
-    run_number: int | None,
-    spec: TableSpec,
-    source: DbfTable,
-) -> IngestReport:
-    table = warehouse.table(spec.name)
-    if mode == "append" and run_number is not None and table.has_batch(run_number):
-        log.warning("%s: skipped, since it already holds run %d or a later one", spec.name, run_number)
-        return IngestReport(spec.name, rows=0, seconds=0.0, files=0, records_read=0)
-    if absent := [field for field in spec.fields if field not in source.schema.names]:
-        log.info("%s: no file has %s, so these load as null", spec.name, ", ".join(absent))
+    return run_together(warehouse.spark, [partial(load, spec, raw) for spec, raw in zip(specs, scans)])
 
+
+def _scan(deliveries: Deliveries, spec: TableSpec, source: DbfTable) -> DataFrame:
     # A row test sees the whole record. Without one, only the fields that the spec names are decoded.
-    named = {*spec.fields, *spec.filters}
-    schema = StructType([field for field in source.schema if spec.where is not None or field.name in named])
-    memo_fields = [field for field in source.memo_fields if field in schema.names]
-    raw = scan_table(deliveries, spec.source, schema, memo_fields).drop(*ORIGIN)
-
-    # Testing before counting and filtering after keeps the count even if the test can never hold.
-    seen = Observation()
-    judged = raw.withColumn("_accepted", spec.accepts(raw, years)).observe(seen, F.count("*").alias("records"))
-    loaded = table.write(spec.shape(judged.where("_accepted")), mode, run_number)
-    return IngestReport(loaded.table, loaded.rows, loaded.seconds, source.files, seen.get["records"])
+    schema, memo_fields = source.narrowed({*spec.fields, *spec.filters} if spec.where is None else None)
+    if absent := [field for field in spec.fields if field not in schema.names]:
+        log.info("%s: no file has %s, so these load as null", spec.name, ", ".join(absent))
+    return scan_table(deliveries, spec.source, schema, memo_fields).drop(*ORIGIN)

@@ -5,6 +5,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from fiscalake.folder import QUALIFIED_NAMES
 from fiscalake.operators.filters import RowTest, row_condition
 from fiscalake.operators.projection import normalize_nulls, project
 from fiscalake.plans.star import BRIDGE, MARTS, Plan, Relations
@@ -13,6 +14,7 @@ from fiscalake.session import run_together
 from fiscalake.sinks.report import LoadReport
 from fiscalake.sinks.table import Table, Warehouse, WriteMode
 from fiscalake.sources.query import mentioned, run_sql
+from fiscalake.staging.spec import check_targets
 
 
 def build_mart(name: str, plan: Plan, relations: Mapping[str, DataFrame], warehouse: Warehouse) -> LoadReport:
@@ -46,13 +48,30 @@ def build_marts(
     return [reports[name] for name in marts]
 
 
-def materialize_queries(queries: Mapping[str, str], warehouse: Warehouse) -> list[LoadReport]:
-    """Replace each named table by the result of its SQL over the warehouse, in order, so one may read another."""
+def materialize_queries(
+    queries: Mapping[str, str],
+    warehouse: Warehouse,
+    sources: Mapping[str, DataFrame] | None = None,
+    other_names: Mapping[str, str] = QUALIFIED_NAMES,
+) -> list[LoadReport]:
+    """Replace each named table by the result of its SQL, in order, so that one may read another.
+
+    Names are `table` or `schema.table` and ignore case; targets that differ only in their schema are
+    stored apart. A query reads `sources` and the warehouse's tables, these also by their `other_names`.
+    Any other name is an error. A query that fails keeps its target's old rows and ends the run.
+    """
+    sources = {name.lower(): rows for name, rows in (sources or {}).items()}
+    targets = [other_names.get(name.lower(), name.lower()) for name in queries]
+    check_targets([*targets, *sources])
 
     def inputs_of(sql: str) -> dict[str, DataFrame]:
-        return {name: warehouse.read(name) for name in mentioned(warehouse.names(), sql)}
+        stored = {name: name for name in warehouse.names()}
+        stored |= {other: name for other, name in other_names.items() if name in stored}
+        read = {name: warehouse.read(stored[name]) for name in mentioned(stored, sql)}
+        return read | {name: sources[name] for name in mentioned(sources, sql)}
 
-    return [materialize_query(sql, inputs_of(sql), warehouse.table(name)) for name, sql in queries.items()]
+    loads = zip(targets, queries.values())
+    return [materialize_query(sql, inputs_of(sql), warehouse.table(target)) for target, sql in loads]
 
 
 def materialize_query(

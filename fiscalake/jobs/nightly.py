@@ -13,6 +13,7 @@ from fiscalake.session import run_together
 from fiscalake.sinks.report import LoadReport
 from fiscalake.sinks.table import Warehouse, WriteMode
 from fiscalake.sources.dbf import Deliveries
+from fiscalake.sources.dbf.completeness import IfIncomplete
 from fiscalake.staging.spec import TableSpec
 from fiscalake.staging.tables import DBASE_SPECS
 
@@ -26,14 +27,16 @@ def run_nightly(
     marts: Mapping[str, Plan] = MARTS,
     mode: WriteMode = "replace",
     run_number: int | None = None,
+    if_incomplete: IfIncomplete = "stop",
 ) -> list[LoadReport]:
     """Load the staging tables from dBase files, then rebuild the marts from the stored tables.
 
     No mart changes unless every staging load succeeded. A run that fails or is stopped leaves each
     table whole, with either its old rows or its new ones, and is repaired by running it again;
-    if it appends, with the same `run_number`.
+    if it appends, with the same `run_number`. Unless `if_incomplete` says otherwise, a delivery that
+    lacks a sound file stops the run before any table changes.
     """
-    staged = ingest_all(deliveries, warehouse, years, specs, mode, run_number)
+    staged = ingest_all(deliveries, warehouse, years, specs, mode, run_number, if_incomplete)
     stored = {report.table: warehouse.read(report.table) for report in staged}
     return [*staged, *build_marts({**masters, **stored}, warehouse, marts)]
 

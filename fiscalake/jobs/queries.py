@@ -1,20 +1,25 @@
 """The multi-table jobs, run on a data folder. Each returns figures measured on what it stored.
 
-Without a `warehouse_dir`, the tables lie in a scratch folder that lasts for the session.
+Without a `warehouse_dir`, the tables lie in a scratch folder that lasts for the session. The archive holds
+deliveries that were accepted, so its loads report one that lacks a file and load what it has.
 """
 
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fiscalake.folder import DEFAULT_YEARS, DataFolder
+from fiscalake.folder import ARCHIVE, DEFAULT_YEARS, INBOX, DataFolder
 from fiscalake.jobs import ingest, marts, quarantine
 from fiscalake.jobs.nightly import run_nightly
 from fiscalake.jobs.summary import control_totals, per_table
 from fiscalake.operators.filters import YearWindow
+from fiscalake.operators.totals import stack
+from fiscalake.plans.star import MARTS
 from fiscalake.session import run_together
 from fiscalake.sinks.table import Warehouse, WriteMode
+from fiscalake.sources.dbf.completeness import IfIncomplete, IncompleteDeliveryError
 from fiscalake.sources.masters import MASTERS
 from fiscalake.staging.tables import DBASE_SPECS, EXTRACT_SPECS
 
@@ -23,16 +28,64 @@ CERTIFICATE_PHASES = """
     FROM certificado_fase
 """
 
+_CLASSIFIED_TOTALS = """
+    SELECT ano_eje, id_clasificador, count(*) AS line_count, CAST(sum(monto_nacional) AS DECIMAL(29, 2)) AS amount
+    FROM {lines}
+    WHERE {condition} AND id_clasificador IN (SELECT codigo_siaf FROM core.clasificador)
+    GROUP BY ano_eje, id_clasificador
+"""
+TOTALS_BY_CLASSIFIER = {
+    "certified.totals": _CLASSIFIED_TOTALS.format(lines="funds.detail", condition="TRUE"),
+    "accrued.totals": _CLASSIFIED_TOTALS.format(lines="spending.detail", condition="ciclo = 'G' AND fase = 'D'"),
+}
+
+# A run that may set incomplete deliveries aside, and then one for other years that may not.
+LENIENT_THEN_STRICT = ((DEFAULT_YEARS, "skip"), (YearWindow(2021, 2023), "stop"))
+
 
 def etl_end_to_end(
     spark: SparkSession, data_dir: str, years: YearWindow = DEFAULT_YEARS, warehouse_dir: str | None = None
 ) -> DataFrame:
     """The nightly run: from the delivered dBase files to eight staging tables to seven marts."""
     data, warehouse = DataFolder(spark, data_dir), Warehouse(spark, warehouse_dir)
-    reports = run_nightly(data.deliveries(), data.pick(MASTERS), years, warehouse)
+    reports = run_nightly(data.deliveries(), data.pick(MASTERS), years, warehouse, if_incomplete="load")
     return control_totals(warehouse, [report.table for report in reports]).drop("null_cells")
 
 
+def etl_delivery_gate(
+    spark: SparkSession,
+    data_dir: str,
+    runs: Sequence[tuple[YearWindow, IfIncomplete]] = LENIENT_THEN_STRICT,
+    warehouse_dir: str | None = None,
+) -> DataFrame:
+    """Nightly runs over accepted and unchecked deliveries, with each one's outcome and the tables after it.
+
+    A run that stops for an incomplete delivery is an outcome, unless it leaves no tables to report on.
+    """
+    data, warehouse, results = DataFolder(spark, data_dir), Warehouse(spark, warehouse_dir), []
+    deliveries, masters = data.deliveries([ARCHIVE, INBOX]), data.pick(MASTERS)
+    for run_no, (years, if_incomplete) in enumerate(runs, 1):
+        try:
+            first_load, *_ = run_nightly(deliveries, masters, years, warehouse, if_incomplete=if_incomplete)
+            outcome, counts = "loaded", first_load.deliveries
+        except IncompleteDeliveryError as stop:
+            if not warehouse.names():
+                raise
+            outcome, counts = "stopped", stop.counts
+        totals = control_totals(warehouse, [*DBASE_SPECS, *MARTS]).selectExpr(
+            f"{run_no} AS run_no",
+            "table_name",
+            f"'{outcome}' AS outcome",
+            f"{counts.loaded}L AS deliveries_loaded",
+            f"{counts.incomplete}L AS deliveries_incomplete",
+            "row_count",
+            "null_cells",
+            "amount",
+        )
+        results.append(totals)
+    return stack(results)
+
+
 def ingest_all(
     spark: SparkSession,
     data_dir: str,
@@ -41,8 +94,8 @@ def ingest_all(
     mode: WriteMode = "replace",
 ) -> DataFrame:
     """Load the eight staging tables from the delivered dBase files."""
-    warehouse = Warehouse(spark, warehouse_dir)
-    reports = ingest.ingest_all(DataFolder(spark, data_dir).deliveries(), warehouse, years, mode=mode)
+    warehouse, deliveries = Warehouse(spark, warehouse_dir), DataFolder(spark, data_dir).deliveries()
+    reports = ingest.ingest_all(deliveries, warehouse, years, mode=mode, if_incomplete="load")
     return control_totals(warehouse, [report.table for report in reports]).select(
         "table_name",
         per_table({report.table: report.files for report in reports}).alias("files"),
@@ -61,8 +114,8 @@ def ingest_table_from_dbf(
     warehouse_dir: str | None = None,
 ) -> DataFrame:
     """Load one staging table from its dBase files, and return its rows."""
-    warehouse = Warehouse(spark, warehouse_dir)
-    ingest.ingest_all(DataFolder(spark, data_dir).deliveries(), warehouse, years, [DBASE_SPECS[table]])
+    warehouse, deliveries = Warehouse(spark, warehouse_dir), DataFolder(spark, data_dir).deliveries()
+    ingest.ingest_all(deliveries, warehouse, years, [DBASE_SPECS[table]], if_incomplete="load")
     return warehouse.read(table)
 
 
@@ -101,6 +154,24 @@ def materialize_query(spark: SparkSession, data_dir: str, warehouse_dir: str | N
     return target.read()
 
 
+def materialize_across_schemas(
+    spark: SparkSession,
+    data_dir: str,
+    queries: Mapping[str, str] = TOTALS_BY_CLASSIFIER,
+    years: YearWindow = DEFAULT_YEARS,
+    warehouse_dir: str | None = None,
+) -> DataFrame:
+    """Store certified and accrued totals in like-named tables of two schemas, from SQL that names `schema.table`."""
+    data, warehouse = DataFolder(spark, data_dir, years), Warehouse(spark, warehouse_dir)
+    sources = {
+        "funds.detail": data["certificado_meta"],
+        "spending.detail": data["expediente_meta"],
+        "core.clasificador": data["clasificador"],
+    }
+    reports = marts.materialize_queries(queries, warehouse, sources)
+    return stack(warehouse.read(report.table).select(F.lit(report.table).alias("target"), "*") for report in reports)
+
+
 def ingest_with_quarantine(
     spark: SparkSession, data_dir: str, years: YearWindow = DEFAULT_YEARS, warehouse_dir: str | None = None
 ) -> DataFrame:

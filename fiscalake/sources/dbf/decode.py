@@ -8,6 +8,7 @@ import json
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +18,10 @@ import pyarrow.compute as pc
 ORIGIN = ["_file", "_delivery", "_record_no"]
 
 DELETED_FLAG = b"*"
+
+# The kind of Visual FoxPro's hidden field of flag bits: one per varchar field that is not full, one per null.
+FLAGS_KIND = "0"
+
 _PADDING = " \0"
 _JULIAN_DAY_OF_1970 = 2_440_588
 _MILLISECONDS_PER_DAY = 86_400_000
@@ -83,6 +88,20 @@ def _timestamps(cells: np.ndarray) -> pa.Array:
     return pa.array(since_1970, pa.timestamp("ms"), mask=(day == 0) | _among(cells, b" ").all(axis=1))
 
 
+def _padded(cells: np.ndarray, is_short: np.ndarray) -> np.ndarray:
+    """Varchar cells as ordinary text cells. One that is not full has its length in its last byte."""
+    width = cells.shape[1]
+    lengths = np.where(is_short, cells[:, -1], width)
+    if (lengths[is_short] >= width).any():
+        raise ValueError("a varchar text is longer than its field")
+    return np.where(np.arange(width) < lengths[:, None], cells, np.uint8(ord(" ")))
+
+
+def block_column(memo_field: str) -> str:
+    """The column that holds a memo field's block numbers until its texts have been looked up."""
+    return f"_block_of_{memo_field}"
+
+
 def _memo_blocks(cells: np.ndarray) -> pa.Array:
     if cells.shape[1] == 4:
         return pa.array(cells.view("<u4")[:, 0], mask=_among(cells, b" ").all(axis=1))
@@ -95,7 +114,7 @@ def decode_field(cells: np.ndarray, field: dict, wanted: pa.DataType, code_page:
     A memo field gives its block number.
     """
     match field["kind"]:
-        case "C":
+        case "C" | "V":
             values = _to_utf8(pc.ascii_rtrim(_strings(cells), _PADDING), code_page)
             values = values if wanted == pa.string() else _unless_blank(values)
         case "N" | "F":
@@ -122,7 +141,11 @@ def decode_field(cells: np.ndarray, field: dict, wanted: pa.DataType, code_page:
 
 @dataclass(frozen=True)
 class Decoder:
-    """Turns batches of blocks into batches of undeleted records: their `ORIGIN`, then `wanted`."""
+    """Turns batches of blocks into batches of undeleted records: their `ORIGIN`, then `wanted`.
+
+    A field may be a memo in some files only. Where it is, it is null and its `block_column`, which
+    follows for each of `memo_fields`, is filled instead.
+    """
 
     wanted: pa.Schema
     memo_fields: Sequence[str]
@@ -152,10 +175,11 @@ class Decoder:
 
     def _decode_alike(self, blocks: pa.RecordBatch) -> pa.RecordBatch:
         layout = json.loads(blocks["layout"][0].as_py())
-        fields, offset = {}, len(DELETED_FLAG)
+        fields, offset, bit = {}, len(DELETED_FLAG), 0
         for field in layout["fields"]:
-            fields[field["name"]] = {**field, "offset": offset}
+            fields[field["name"]] = {**field, "offset": offset, "bit": bit}
             offset += field["width"]
+            bit += (field["kind"] in "VQ") + field["nullable"]
         if offset > layout["record_length"]:
             raise ValueError("its fields are wider than its records")
 
@@ -167,15 +191,30 @@ class Decoder:
         record_no = live + (blocks["first_record"].to_numpy() - (counts.cumsum() - counts))[block] + 1
 
         origin = [blocks["ruta"].take(block), blocks["entrega"].take(block), pa.array(record_no)]
-        columns = [self._column(records, live, fields.get(wanted.name), wanted.type) for wanted in self.wanted]
-        return pa.record_batch(origin + columns, names=ORIGIN + self.wanted.names)
-
-    def _column(self, records: np.ndarray, live: np.ndarray, field: dict | None, wanted: pa.DataType) -> pa.Array:
+        hidden = next((field for field in fields.values() if field["kind"] == FLAGS_KIND), {"offset": 0, "width": 0})
+        flags = np.unpackbits(_strip(records, live, hidden["offset"], hidden["width"]), axis=1, bitorder="little") > 0
+        memos = {name: fields.pop(name) for name in self.memo_fields if fields.get(name, {}).get("kind") == "M"}
+        read = partial(self._column, records, live, flags)
+        columns = [read(fields.get(wanted.name), wanted.type) for wanted in self.wanted]
+        pointers = {block_column(name): read(memos.get(name), pa.int64()) for name in self.memo_fields}
+        return pa.record_batch([*origin, *columns, *pointers.values()], names=[*ORIGIN, *self.wanted.names, *pointers])
+
+    def _column(
+        self, records: np.ndarray, live: np.ndarray, flags: np.ndarray, field: dict | None, wanted: pa.DataType
+    ) -> pa.Array:
         if field is None:
             return pa.nulls(len(live), wanted)
         try:
-            if (field["kind"] == "M") != (field["name"] in self.memo_fields):
-                raise ValueError("it must be listed in memo_fields exactly if it is a memo field")
-            return decode_field(_strip(records, live, field["offset"], field["width"]), field, wanted, self.code_page)
+            cells, is_varchar = _strip(records, live, field["offset"], field["width"]), field["kind"] == "V"
+            if field["kind"] == "M" and field["name"] not in self.memo_fields:
+                raise ValueError("it is a memo field, and must be listed in memo_fields")
+            if is_varchar:
+                if field["bit"] >= flags.shape[1]:
+                    raise ValueError("it is a varchar field without a flag bit")
+                cells = _padded(cells, flags[:, field["bit"]])
+            values = decode_field(cells, field, wanted, self.code_page)
+            if field["nullable"] and field["bit"] + is_varchar < flags.shape[1]:
+                return pc.if_else(flags[:, field["bit"] + is_varchar], None, values)
+            return values
         except (ValueError, NotImplementedError) as error:
             raise ValueError(f"field {field['name']}: {error}") from None

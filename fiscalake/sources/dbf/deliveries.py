@@ -4,17 +4,18 @@ from __future__ import annotations
 
 import os
 from abc import ABC, abstractmethod
-from collections.abc import Collection, Iterator
+from collections.abc import Iterator
+from copy import copy
 from functools import cached_property, partial
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
 from fiscalake.functions.binary import byte_range
-from fiscalake.scratch import materialize, scratch_dir
+from fiscalake.scratch import materialize, materialize_measured
 from fiscalake.sources.arrivals import arriving_files
 from fiscalake.sources.dbf.header import PREAMBLE_BYTES, describe
 
@@ -24,14 +25,6 @@ ARCHIVE_SCHEMA = "ruta string, entrega bigint, nombre string, contenido binary"
 TASK_BYTES = 32 << 20
 FOLDER_TASK_BYTES = 256 << 20
 
-# Spark reads up to a row group of files into memory at once, and dBase files compress tenfold.
-_SMALL_ROW_GROUPS = {
-    "parquet.block.size": 4 << 20,
-    "parquet.page.size.row.check.min": 1,
-    "parquet.page.size.row.check.max": 16,
-    "parquet.enable.dictionary": False,
-}
-
 
 class Deliveries(ABC):
     """Delivered files, of which any byte range can be fetched.
@@ -42,6 +35,11 @@ class Deliveries(ABC):
 
     files: DataFrame
 
+    @property
+    def listing(self) -> DataFrame:
+        """The rows of `files`, stored, for looking at headers again and again. Nothing can be fetched by them."""
+        return self.files
+
     def named(self, *names: str) -> DataFrame:
         """The rows of `files` that have exactly one of these names."""
         return self.files.where(F.col("nombre").isin(*names))
@@ -54,17 +52,19 @@ class Deliveries(ABC):
         """Distribute fetched ranges evenly, ahead of work that costs more than moving them."""
         return fetched
 
-    def prepared_for(self, names: Collection[str]) -> Deliveries:
-        """These deliveries, arranged so that each of `names` can be read on its own, repeatedly."""
-        return self
+    def without(self, unwanted: DataFrame) -> Deliveries:
+        """These deliveries, less those whose `entrega` is among the `unwanted`."""
+        kept = copy(self)
+        kept.files = self.files.join(unwanted, "entrega", "left_anti")
+        return kept
 
 
 class DbfArchive(Deliveries):
     """Files kept whole in the binary column of a table or stream; see `ARCHIVE_SCHEMA`."""
 
-    def __init__(self, files: DataFrame, largest_file: int | None = None):
+    def __init__(self, files: DataFrame):
         self.files = files
-        self._largest_file = largest_file
+        self._all_small = False
 
     @classmethod
     def of(cls, archive: DataFrame) -> DbfArchive:
@@ -76,7 +76,8 @@ class DbfArchive(Deliveries):
     def arriving_in(cls, spark: SparkSession, path: str | os.PathLike, name: str) -> DbfArchive:
         """The files of one `name` below a folder as a stream, present and future; `entrega` is their subfolder.
 
-        A file is read once, so it must be moved into place whole. Spark passes over files of no bytes.
+        A file is read once, so it must be moved into place whole. Spark passes over files of no bytes;
+        `delivery_status` of the same folder finds them.
         """
         reader = arriving_files(spark, "path string, modificationTime timestamp, length bigint, content binary")
         files = reader.load(str(path), "binaryFile", recursiveFileLookup=True, pathGlobFilter=name)
@@ -86,27 +87,25 @@ class DbfArchive(Deliveries):
     def fetch(self, ranges: DataFrame) -> DataFrame:
         return ranges.withColumn("bytes", byte_range("contenido", F.col("start"), F.col("length"))).drop("contenido")
 
+    @cached_property
+    def listing(self) -> DataFrame:
+        """Only the headers are stored. Contents are always read from the archive itself."""
+        headers, seen = materialize_measured(self.files.drop("contenido"), "listing", largest=F.max("size_bytes"))
+        self._all_small = (seen["largest"] or 0) <= TASK_BYTES
+        return headers
+
     def spread(self, fetched: DataFrame) -> DataFrame:
-        """A file is one cell, so one task reads it; shuffle the ranges of files not known to be small."""
-        if self._largest_file is None:
-            return fetched.hint("rebalance", "ruta", "start")
-        if self._largest_file <= TASK_BYTES:
+        """A file is one cell, so one task reads it. The ranges of large files move on; all others stay."""
+        if self._all_small:
             return fetched
-        # Prepared files are stored with their size, so the second scan skips all but the large ones.
         large = F.col("size_bytes") > TASK_BYTES
         return fetched.where(~large).union(fetched.where(large).hint("rebalance", "ruta", "start"))
 
-    def prepared_for(self, names: Collection[str]) -> DbfArchive:
-        """Set the files of each name apart, in one pass.
-
-        Files of all names share the archive's pages, so every table and every look at the headers
-        would otherwise read the whole archive again.
-        """
-        spark, seen = self.files.sparkSession, Observation()
-        folder = f"{scratch_dir(spark, 'deliveries')}/files"
-        wanted = self.named(*names).observe(seen, F.max("size_bytes").alias("largest"))
-        wanted.write.options(**_SMALL_ROW_GROUPS).partitionBy("nombre").parquet(folder)
-        return DbfArchive(spark.read.schema(self.files.schema).parquet(folder), seen.get["largest"])
+    def without(self, unwanted: DataFrame) -> DbfArchive:
+        listing = self.listing.join(unwanted, "entrega", "left_anti")
+        kept = super().without(unwanted)
+        kept.listing = listing
+        return kept
 
 
 class DbfFolder(Deliveries):

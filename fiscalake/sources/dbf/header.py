@@ -19,7 +19,8 @@ _FIELDS = r"""
             'name', substring_index(left(d, 11), char(0), 1),
             'kind', substring(d, 12, 1),
             'width', ascii(substring(d, 17)) + IF(substring(d, 12, 1) = 'C', 256 * ascii(substring(d, 18)), 0),
-            'decimals', IF(substring(d, 12, 1) = 'C', 0, ascii(substring(d, 18)))
+            'decimals', IF(substring(d, 12, 1) = 'C', 0, ascii(substring(d, 18))),
+            'nullable', ascii(substring(d, 19)) & 2 > 0
         )
     )
 """
@@ -54,7 +55,7 @@ def describe(files: DataFrame, opening: str) -> DataFrame:
 
 
 def fields() -> Column:
-    """The fields that `descriptors` lists, in record order, each with its `name`, `kind`, `width` and `decimals`."""
+    """The `name`, `kind`, `width`, `decimals` and `nullable` of the fields in `descriptors`, in record order."""
     return F.expr(_FIELDS)
 
 

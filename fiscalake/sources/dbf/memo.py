@@ -1,98 +1,116 @@
-"""Long text, which a dBase table keeps in a FoxPro memo file beside it.
+"""Long text, which a dBase table keeps in a memo file beside it.
 
-A record holds only a block number. At that block of the memo file lie a type and a length, of
-four big-endian bytes each, and then the text. Memo files are cut into small pages and records
-are joined to the pages that they need, so no memo file is sent whole to each of its readers.
+A record holds only a block number. At that block of a FoxPro memo file (.fpt) lie a type and a length,
+of four big-endian bytes each, and then the text. In one of dBase III (.dbt) the text starts at once and
+runs up to an end mark. Memo files are cut into small pages and records are joined to the pages that
+they need, so no memo file is sent whole to each of its readers.
 """
 
-from collections.abc import Callable
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fiscalake.functions.binary import big_endian, byte_range, decode_code_page, every_step
 from fiscalake.operators.projection import quoted
+from fiscalake.scratch import materialize_measured
+from fiscalake.sources.dbf import header
+from fiscalake.sources.dbf.decode import block_column
 from fiscalake.sources.dbf.deliveries import Deliveries
 
 _BLOCKS_PER_PAGE = 16
 _RANGE_BYTES = 4 << 20
 _LEAD_BYTES = 8
 
-# From the columns of a file's delivery and path, the value that a table file shares with its memo file.
-Pairing = Callable[[str, str], Column]
-
-
-def memo_name(table_name: str) -> str:
-    """The name of the memo file that belongs to a table file."""
-    stem, _, extension = table_name.rpartition(".")
-    return f"{stem}.FPT" if extension.isupper() else f"{stem}.fpt"
+# The first byte of a dBase III table with memos, and the block size and end mark of its memo file.
+_DBASE3_VERSION, _DBASE3_BLOCK_BYTES, _DBASE3_END = b"\x83", 512, "\x1a"
 
 
-def _by_delivery(delivery: str, path: str) -> Column:
-    return F.col(delivery)
+def needed_memo_name() -> Column:
+    """The name of the memo file that a table file needs; null if it has no memo field."""
+    stem, extension = (F.regexp_extract("nombre", r"(?s)(.*?)([^.]*)\z", part) for part in (1, 2))
+    wanted = F.when(F.substring("preamble", 1, 1) == F.lit(_DBASE3_VERSION), "dbt").otherwise("fpt")
+    name = F.concat(stem, F.when(extension == F.upper(extension), F.upper(wanted)).otherwise(wanted))
+    return F.when(F.array_contains(header.fields()["kind"], "M"), name)
 
 
-def _by_path(delivery: str, path: str) -> Column:
-    return F.regexp_replace(path, r"(?i)\.(dbf|fpt)$", "")
+def with_memo_file(tables: DataFrame, listing: DataFrame) -> DataFrame:
+    """Add to table files the `memo_name` that they need and the `memo_path` of that file, or null.
 
+    It is the one in their delivery or, of several, the one beside them and else the first by path.
+    """
+    candidates = listing.selectExpr("entrega", "nombre AS memo_name", "ruta AS candidate")
+    folder, memo_folder = (F.regexp_replace(path, r"[^/]*\z", "") for path in ("ruta", "candidate"))
+    return (
+        tables.select("ruta", "entrega", "nombre", "status", needed_memo_name().alias("memo_name"))
+        .join(candidates, ["entrega", "memo_name"], "left")
+        .groupBy("entrega", "memo_name", "ruta", "nombre", "status")
+        .agg(F.min(F.struct(folder != memo_folder, "candidate"))["candidate"].alias("memo_path"))
+    )
 
-def find_pairing(deliveries: Deliveries, table_name: str) -> Pairing:
-    """How every table file finds exactly one memo file; raises if one has none.
 
-    That is the memo file of its delivery or, where deliveries hold several, the one beside it.
-    """
-    memo = memo_name(table_name)
-    for pairing in (_by_delivery, _by_path):
-        unpaired = (
-            deliveries.named(table_name, memo)
-            .groupBy(pairing("entrega", "ruta").alias("place"))
-            .agg(F.count_if(F.col("nombre") == memo).alias("memos"), F.count("*").alias("files"))
-            .where("memos <> 1 AND files > memos")
-            .first()
-        )
-        if not unpaired:
-            return pairing
-        if not unpaired.memos:
-            raise FileNotFoundError(f"delivery {unpaired.place!r} lacks the memo file {memo}")
-    raise ValueError(f"delivery {unpaired.place!r} holds {memo} more than once")
+def memo_files(deliveries: Deliveries, table_name: str) -> DataFrame:
+    """The `_memo` file of each table `_file` that needs one; raises if one has none."""
+    listing = deliveries.listing
+    paired = with_memo_file(listing.where(F.col("nombre") == table_name), listing).dropna(subset="memo_name")
+    lack = F.when(F.isnull("memo_path"), F.format_string("delivery %s lacks the memo file %s", "entrega", "memo_name"))
+    paired, seen = materialize_measured(paired, "memo-files", lack=F.min(lack))
+    if seen["lack"]:
+        raise FileNotFoundError(seen["lack"])
+    return paired.selectExpr("ruta AS _file", "memo_path AS _memo")
 
 
-def _pages(deliveries: Deliveries, memo: str, pairing: Pairing) -> DataFrame:
+def _pages(deliveries: Deliveries, table_name: str) -> DataFrame:
     """The memo files in numbered pages. A page runs a little into the next, to hold any memo's lead."""
+    stem = table_name.rpartition(".")[0]
+    is_marked = F.lower("nombre").endswith(".dbt")
     page_size = F.col("block_size") * _BLOCKS_PER_PAGE
     range_size = page_size * F.ceil(_RANGE_BYTES / page_size)
     ranges = (
-        deliveries.named(memo)
-        .withColumn("block_size", big_endian("preamble", 6, 2))
-        .where(F.col("block_size") > 0)
+        deliveries.named(*(f"{stem}.{extension}" for extension in ("fpt", "FPT", "dbt", "DBT")))
+        .withColumn("block_size", F.when(is_marked, _DBASE3_BLOCK_BYTES).otherwise(big_endian("preamble", 6, 2)))
+        .where("block_size > 0 AND size_bytes > 0")
         .withColumn("start", F.explode(F.sequence(F.lit(0), F.col("size_bytes") - 1, range_size)))
         .withColumn("length", F.least(range_size + _LEAD_BYTES, F.col("size_bytes") - F.col("start")))
     )
     cut = every_step("bytes", page_size, lambda data, offset: byte_range(data, offset, page_size + _LEAD_BYTES))
     return (
         deliveries.fetch(ranges)
-        .withColumn("_pair", pairing("entrega", "ruta"))
-        .select("_pair", "size_bytes", "block_size", "start", F.posexplode(cut).alias("index", "page"))
+        .withColumn("_marked", is_marked)
+        .select("ruta", "_marked", "size_bytes", "block_size", "start", F.posexplode(cut).alias("index", "page"))
         .where(F.col("index") * page_size < range_size)
         .selectExpr(
-            "_pair",
+            "ruta AS _memo",
             f"start div (block_size * {_BLOCKS_PER_PAGE}) + index AS _page_no",
             "size_bytes AS _file_size",
             "block_size AS _block_size",
+            "_marked",
             "page AS _page",
         )
     )
 
 
-def _with_extent(records: DataFrame, field: str, pages: DataFrame) -> DataFrame:
-    """Add `_begin` and `_end`, the offsets of each record's text, from the lead at its block."""
-    block, block_size = F.nullif(F.col(quoted(field)), F.lit(0)), F.col("_block_size")
-    begin = block * block_size + _LEAD_BYTES
-    end = begin + big_endian("_page", block % _BLOCKS_PER_PAGE * block_size + 4, 4)
+def _end_mark(offset: Column) -> Column:
+    """The file offset of the first end mark in `_page` from a file offset on, or null."""
+    page_size = F.col("_block_size") * _BLOCKS_PER_PAGE
+    found = F.instr(F.decode(byte_range("_page", offset % page_size, page_size), "ISO-8859-1"), _DBASE3_END)
+    return offset + F.nullif(found, F.lit(0)) - 1
+
+
+def _with_extent(records: DataFrame, block: Column, pages: DataFrame) -> DataFrame:
+    """Add `_begin` and `_end`, the offsets of each record's text, from its lead or from the next end mark."""
+    block_size, marked = F.col("_block_size"), F.col("_marked")
+    later = Window.partitionBy("_memo").orderBy(F.desc("_page_no")).rowsBetween(Window.unboundedPreceding, -1)
+    marks = (
+        pages.where(marked)
+        .select("_memo", "_page_no", _end_mark(F.col("_page_no") * _BLOCKS_PER_PAGE * block_size).alias("mark"))
+        .select("_memo", "_page_no", F.min("mark").over(later).alias("_later_mark"))
+    )
+    begin = block * block_size + F.when(marked, 0).otherwise(_LEAD_BYTES)
+    by_lead = begin + big_endian("_page", block % _BLOCKS_PER_PAGE * block_size + 4, 4)
+    end = F.when(marked, F.coalesce(_end_mark(begin), "_later_mark")).otherwise(by_lead)
     outside = F.format_string("%s: the memo of record %d lies outside its memo file", "_file", "_record_no")
     return (
         records.withColumn("_page_no", F.floor(block / _BLOCKS_PER_PAGE))
-        .join(pages, ["_pair", "_page_no"], "left")
+        .join(pages.join(marks, ["_memo", "_page_no"], "left"), ["_memo", "_page_no"], "left")
         .withColumn("_begin", begin)
         .withColumn("_end", F.when(end <= F.col("_file_size"), end).when(block.isNotNull(), F.raise_error(outside)))
         .drop("_page_no", "_file_size", "_page")
@@ -100,23 +118,28 @@ def _with_extent(records: DataFrame, field: str, pages: DataFrame) -> DataFrame:
 
 
 def with_memo_text(
-    records: DataFrame, field: str, deliveries: Deliveries, table_name: str, pairing: Pairing, code_page: str
+    records: DataFrame, field: str, deliveries: Deliveries, table_name: str, memos: DataFrame, code_page: str
 ) -> DataFrame:
-    """Replace the block numbers in `field` by their text, untrimmed. Block 0 gives null."""
-    pages = _pages(deliveries, memo_name(table_name), pairing)
+    """Fill `field` with the text at each of its block numbers, untrimmed. Block 0 gives null."""
+    pages, pointer = _pages(deliveries, table_name), block_column(field)
+    block = F.nullif(F.col(quoted(pointer)), F.lit(0))
+    # A record without a memo gets a key of its own, lest all of them meet in one task.
+    own_key = F.concat_ws("\0", "_file", "_record_no")
+    located = records.join(memos, "_file", "left").withColumn("_memo", F.nvl2(block, F.col("_memo"), own_key))
+
     begin, end, page_size = F.col("_begin"), F.col("_end"), F.col("_block_size") * _BLOCKS_PER_PAGE
     spanned = F.sequence(F.floor(begin / page_size), F.floor(F.greatest(begin, end - 1) / page_size))
     page_start = F.col("_page_no") * page_size
     offset = F.greatest(begin - page_start, F.lit(0))
     piece = decode_code_page(byte_range("_page", offset, F.least(end - page_start, page_size) - offset), code_page)
     pieces = (
-        _with_extent(records.withColumn("_pair", pairing("_delivery", "_file")), field, pages)
+        _with_extent(located, block, pages)
         .withColumn("_page_no", F.explode_outer(spanned))
-        .join(pages.select("_pair", "_page_no", "_page"), ["_pair", "_page_no"], "left")
+        .join(pages.select("_memo", "_page_no", "_page"), ["_memo", "_page_no"], "left")
     )
     # A group is the pieces of one text, so it is no larger than the value that it becomes.
     in_order = F.sort_array(F.collect_list(F.struct("_page_no", piece.alias("text"))))
-    text = F.when(F.count("_page_no") > 0, F.array_join(in_order["text"], ""))
-    record = ["_file", "_record_no"]
-    others = [F.first(quoted(name)).alias(name) for name in records.columns if name not in (*record, field)]
-    return pieces.groupBy(*record).agg(text.alias(field), *others).select(*map(quoted, records.columns))
+    text = F.when(F.count("_page_no") > 0, F.array_join(in_order["text"], "")).otherwise(F.first(quoted(field)))
+    record, kept = ["_file", "_record_no"], [name for name in records.columns if name != pointer]
+    others = [F.first(quoted(name)).alias(name) for name in kept if name not in (*record, field)]
+    return pieces.groupBy(*record).agg(text.alias(field), *others).select(*map(quoted, kept))

@@ -1,7 +1,7 @@
 """Reading every file of one name as one table, each file by the layout in its own header."""
 
 from collections import defaultdict
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row
@@ -10,9 +10,9 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from fiscalake.sources.dbf import header
-from fiscalake.sources.dbf.decode import ORIGIN, Decoder
+from fiscalake.sources.dbf.decode import FLAGS_KIND, ORIGIN, Decoder, block_column
 from fiscalake.sources.dbf.deliveries import Deliveries
-from fiscalake.sources.dbf.memo import find_pairing, memo_name, with_memo_text
+from fiscalake.sources.dbf.memo import memo_files, with_memo_text
 
 CODE_PAGE = "cp1252"
 
@@ -22,6 +22,7 @@ BLOCK_BYTES = 4 << 20
 # The Spark type of each kind of field, except numbers written as text, whose type depends on their width.
 _TYPES = {
     "C": T.StringType(),
+    "V": T.StringType(),
     "M": T.StringType(),
     "D": T.DateType(),
     "L": T.BooleanType(),
@@ -35,11 +36,21 @@ _NUMBERS = {"N", "F"}
 
 @dataclass(frozen=True)
 class DbfTable:
-    """What the headers of all files of one name say, taken together."""
+    """What the headers of all files of one name say, taken together. `unreadable` has the kinds of such fields."""
 
+    name: str
     files: int
     schema: T.StructType
     memo_fields: Sequence[str]
+    unreadable: Mapping[str, str]
+
+    def narrowed(self, wanted: Collection[str] | None = None) -> tuple[T.StructType, list[str]]:
+        """The schema and memo fields of the `wanted` fields, or of all; raises if one cannot be read."""
+        for field, kind in self.unreadable.items():
+            if wanted is None or field in wanted:
+                raise ValueError(f"{self.name}: field {field}: fields of type {kind!r} are not supported")
+        schema = T.StructType([field for field in self.schema if wanted is None or field.name in wanted])
+        return schema, [field for field in self.memo_fields if field in schema.names]
 
 
 def _spark_type(field: Row) -> T.DataType:
@@ -57,11 +68,11 @@ def inspect_tables(deliveries: Deliveries, names: Collection[str]) -> dict[str,
     damage = F.when(F.col("status") != header.OK, F.concat_ws(": ", "ruta", "status"))
     # Each layout also contributes one row without a field, which counts its files and carries their damage.
     summary = (
-        deliveries.named(*names)
+        deliveries.listing.where(F.col("nombre").isin(*names))
         .groupBy("nombre", "descriptors")
         .agg(F.count("*").alias("files"), F.min(damage).alias("damage"))
         .select("*", F.posexplode(F.array_prepend(header.fields(), None)).alias("position", "field"))
-        .where(F.col("field").isNull() | F.col("field.kind").isin(*_TYPES, *_NUMBERS))
+        .where(F.col("field").isNull() | (F.col("field.kind") != FLAGS_KIND))
         .groupBy("nombre", "field.name")
         .agg(
             F.sum("files").alias("files"),
@@ -82,11 +93,19 @@ def inspect_tables(deliveries: Deliveries, names: Collection[str]) -> dict[str,
     for name, (whole, *fields) in found.items():
         if whole.damage:
             raise ValueError(f"damaged dBase file {whole.damage}")
-        schema = T.StructType([T.StructField(field.name, _spark_type(field)) for field in fields])
-        tables[name] = DbfTable(whole.files, schema, [field.name for field in fields if "M" in field.kinds])
+        unreadable = {f.name: kind for f in fields for kind in f.kinds if kind not in (*_TYPES, *_NUMBERS)}
+        schema = T.StructType([T.StructField(f.name, _spark_type(f)) for f in fields if f.name not in unreadable])
+        tables[name] = DbfTable(name, whole.files, schema, [f.name for f in fields if "M" in f.kinds], unreadable)
     return tables
 
 
+def memo_fields_among(deliveries: Deliveries, name: str, wanted: Collection[str]) -> list[str]:
+    """Those of the `wanted` fields that are a memo in any file called `name`."""
+    fields = deliveries.listing.where(F.col("nombre") == name).select(F.inline(header.fields()))
+    memos = fields.where((F.col("kind") == "M") & F.col("name").isin(*wanted)).select("name").distinct()
+    return sorted(field for (field,) in memos.collect())
+
+
 def scan_table(
     deliveries: Deliveries,
     name: str,
@@ -103,14 +122,14 @@ def scan_table(
     )
 
     origin = [T.StructField(column, field.dataType) for column, field in zip(ORIGIN, blocks.schema)]
-    stored = [T.StructField(f.name, T.LongType() if f.name in memo_fields else f.dataType) for f in schema]
-    decoder = Decoder(to_arrow_schema(T.StructType(stored)), memo_fields, code_page)
-    records = blocks.mapInArrow(decoder.decode, T.StructType(origin + stored))
+    pointers = [T.StructField(block_column(field), T.LongType()) for field in memo_fields]
+    decoder = Decoder(to_arrow_schema(schema), memo_fields, code_page)
+    records = blocks.mapInArrow(decoder.decode, T.StructType([*origin, *schema, *pointers]))
 
     if memo_fields:
-        pairing = find_pairing(deliveries, name)
+        memos = memo_files(deliveries, name)
         for field in memo_fields:
-            records = with_memo_text(records, field, deliveries, name, pairing, code_page)
+            records = with_memo_text(records, field, deliveries, name, memos, code_page)
     return records
 
 
@@ -126,18 +145,15 @@ def read_dbf(
 
     Rows start with `_file`, `_delivery` and `_record_no`. Without a `schema` they go on with every
     field that any file has, which takes a look at all headers first. With one, only its fields
-    are decoded, and those whose text lies in a memo file must be listed in `memo_fields`. Names
+    are decoded, and those whose text may lie in a memo file must be listed in `memo_fields`. Names
     compare exactly, and a field that a file lacks is null in its records.
 
     Text is read in a single-byte `code_page` and loses its trailing padding. Numbers are exact,
-    and blank numbers and dates are null. A missing or damaged file, a missing memo file and a
-    value that does not parse are errors.
+    and blank numbers and dates are null. A missing or damaged file, a missing memo file, a wanted
+    field of an unknown type and a value that does not parse are errors.
     """
-    if schema is None or memo_fields:
-        deliveries = deliveries.prepared_for([name, memo_name(name)])
     if schema is None:
-        table = inspect_tables(deliveries, [name])[name]
-        schema, memo_fields = table.schema, table.memo_fields
+        schema, memo_fields = inspect_tables(deliveries, [name])[name].narrowed()
     elif deliveries.named(name).isEmpty():
         raise FileNotFoundError(f"no delivery holds {name}")
     elif isinstance(schema, str):

@@ -1,10 +1,15 @@
 """Scans of the dBase files of a data folder, and SQL over its relations."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from fiscalake.folder import DEFAULT_YEARS, DataFolder
+from fiscalake.folder import DEFAULT_YEARS, INBOX, QUALIFIED_NAMES, DataFolder
 from fiscalake.operators.filters import YearWindow
-from fiscalake.sources.dbf import read_dbf
+from fiscalake.scratch import materialize
+from fiscalake.sources.dbf import header, read_dbf
+from fiscalake.sources.dbf.completeness import delivery_status
+from fiscalake.sources.dbf.scan import memo_fields_among, scan_table
 from fiscalake.sources.query import mentioned, run_sql
 from fiscalake.staging.tables import DBASE_SPECS, source_schema
 
@@ -16,6 +21,11 @@ _NOTE_FIGURES = (
     "REGISTRADO timestamp_ntz"
 )
 
+_PHASE_FIELDS = (
+    "ANO_EJE string, SEC_EJEC string, CERTIFICAD string, SECUENCIA string, RUC string, MONTO_NACI decimal(19,2), "
+    "GLOSA string"
+)
+
 COMMITMENTS_BY_SOURCE = """
     SELECT p.ano_eje, f.desc_fuente, count(*) AS phases, sum(p.monto_nacional) AS committed
     FROM expediente_fase p JOIN dm_fuente f ON trim(p.fuente_financ) = f.fuente_siaf
@@ -60,12 +70,21 @@ def dbf_scan_memo(spark: SparkSession, data_dir: str) -> DataFrame:
     return _by_position(read_dbf(deliveries, NOTES, f"{_NOTE_KEY}, TEXTO string", memo_fields=["TEXTO"]))
 
 
+def dbf_scan_dialects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The certificate phases of the sound unchecked files, whether their text is padded, varchar or a memo."""
+    inbox, name = DataFolder(spark, data_dir).deliveries([INBOX]), DBASE_SPECS["certificado_fase"].source
+    faulty = materialize(delivery_status(inbox, [name]).where(F.col("status") != header.OK), "faulty")
+    sound, schema = inbox.without(faulty), StructType.fromDDL(_PHASE_FIELDS)
+    return _by_position(scan_table(sound, name, schema, memo_fields_among(sound, name, schema.names)))
+
+
 def sql_source(
     spark: SparkSession, data_dir: str, sql: str = COMMITMENTS_BY_SOURCE, years: YearWindow = DEFAULT_YEARS
 ) -> DataFrame:
     """Run SQL over the staging tables, master relations and marts, by default for commitments by source."""
     data = DataFolder(spark, data_dir, years)
-    return run_sql(spark, sql, data.pick(mentioned(data.names(), sql)))
+    names = mentioned([*data.names(), *QUALIFIED_NAMES], sql)
+    return run_sql(spark, sql, {name: data[QUALIFIED_NAMES.get(name, name)] for name in names})
 
 
 def uncommitted_funds(spark: SparkSession, data_dir: str, years: YearWindow = DEFAULT_YEARS) -> DataFrame:

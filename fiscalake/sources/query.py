@@ -1,28 +1,60 @@
 """A caller's SQL text as a source of rows."""
 
 import re
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fiscalake.operators.projection import quoted
 
+# Text in which nothing is a name, and else a name of two parts that is not the tail of a longer one.
+_TEXT_OR_QUALIFIED = re.compile(
+    r"""'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|--[^\n]*|/\*.*?\*/"""
+    r"|(?<![\w.`])(?P<schema>\w+|`\w+`)\s*\.\s*(?P<table>\w+|`\w+`)|`[^`]*`",
+    re.DOTALL,
+)
+_NEXT_TOKEN = re.compile(r"(?:\s|--[^\n]*|/\*.*?\*/)*+(\w+|.?)", re.DOTALL)
+
+# The words that can follow a table's name without being its alias.
+_CLAUSES = """
+    join inner left right full cross natural semi anti lateral on using
+    where group having window order sort cluster distribute limit offset union intersect except minus
+""".split()
+
 
 def mentioned(names: Iterable[str], sql: str) -> list[str]:
-    """Those of the lower-case `names` that occur as words in a query. No other table needs to be opened."""
-    return sorted(set(names) & set(re.findall(r"\w+", sql.lower())))
+    """Those of the lower-case `names` whose parts occur as words in a query. No other table needs to be opened."""
+    words = set(re.findall(r"\w+", sql.lower()))
+    return sorted(name for name in set(names) if words.issuperset(name.split(".")))
 
 
 def run_sql(spark: SparkSession, sql: str, tables: Mapping[str, DataFrame]) -> DataFrame:
     """Plan a Spark SQL query over named tables. The result's columns are named by the query.
 
+    A name is `table` or `schema.table`, and names that differ only in their schema are different tables.
     The names hold for this query alone, so concurrent queries and the session's own views do not
     disturb each other. Only queries are accepted, not statements that change something.
     """
     aliases = {f"table{index}": name for index, name in enumerate(tables)}
     bindings = ", ".join(f"{quoted(name)} AS (SELECT * FROM {{{alias}}})" for alias, name in aliases.items())
-    query = f"SELECT * FROM (\n{sql.strip().rstrip(';')}\n)"
+    query = f"SELECT * FROM (\n{_as_one_name(sql, {name.lower() for name in tables}).strip().rstrip(';')}\n)"
     if not tables:
         return spark.sql(query)
     escaped = query.replace("{", "{{").replace("}", "}}")
     return spark.sql(f"WITH {bindings} {escaped}", **{alias: tables[name] for alias, name in aliases.items()})
+
+
+def _as_one_name(sql: str, names: Collection[str]) -> str:
+    """Quote each known `schema.table` as a whole, since a name that holds for one query can have no schema."""
+
+    def rewritten(found: re.Match) -> str:
+        name = f"{found['schema']}.{found['table']}".replace("`", "").lower()
+        if not found["table"] or name not in names:
+            return found[0]
+        following = _NEXT_TOKEN.match(sql, found.end())[1].lower()
+        if following == ".":
+            return found["table"]
+        has_alias = following == "`" or (following.isidentifier() and following not in _CLAUSES)
+        return quoted(name) if has_alias else f"{quoted(name)} AS {found['table']}"
+
+    return _TEXT_OR_QUALIFIED.sub(rewritten, sql)

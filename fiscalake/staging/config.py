@@ -11,7 +11,7 @@
         field_map: {NUMERO: NUM_NOTA}
         types: {IMPORTE: "decimal(19,2)"}
     queries:                      # optional, stored after the marts
-      - table: notas_por_anio
+      - table: informes.notas_por_anio
         query: SELECT ano_eje, count(*) AS notas FROM notas GROUP BY ano_eje
 """
 
@@ -25,7 +25,7 @@ from typing import Any
 from pyspark.sql.types import DataType
 
 from fiscalake.sinks.table import WriteMode
-from fiscalake.staging.spec import TableSpec, bare_name
+from fiscalake.staging.spec import TableSpec, check_targets
 from fiscalake.staging.tables import DBASE_SPECS
 
 
@@ -68,11 +68,11 @@ def parse_config(document: Any) -> LoadConfig:
     if not isinstance(truncate, bool):
         raise ValueError(f"truncate must be true or false, not {truncate!r}")
     queries = [_section(entry, {"table", "query"}, set()) for entry in given.get("queries", [])]
-    return LoadConfig(
-        specs=[_spec(entry) for entry in given["tables"]] if "tables" in given else LoadConfig.specs,
-        mode="replace" if truncate else "append",
-        queries={bare_name(entry["table"]): entry["query"] for entry in queries},
-    )
+    specs = [_spec(entry) for entry in given["tables"]] if "tables" in given else LoadConfig.specs
+    staged = {name for spec in specs for name in (spec.name, spec.target.lower())}
+    check_targets([*staged, *(entry["table"] for entry in queries)])
+    by_target = {entry["table"].lower(): entry["query"] for entry in queries}
+    return LoadConfig(specs, "replace" if truncate else "append", by_target)
 
 
 def load_config(path: str | PathLike) -> LoadConfig:

@@ -30,6 +30,14 @@ def bare_name(target: str) -> str:
     return target.rpartition(".")[2].lower()
 
 
+def check_targets(targets: Sequence[str]) -> None:
+    """Raise unless all `targets` are table names, and all different. A schema is part of the name."""
+    for target in targets:
+        bare_name(target)
+    if repeated := _repeated(targets):
+        raise ValueError(f"more than one query or spec loads {', '.join(repeated)}")
+
+
 @dataclass(frozen=True)
 class TableSpec:
     """How one source becomes one table. A spec that makes no sense raises when it is created.
@@ -81,6 +89,16 @@ class TableSpec:
         """The source field of each column, in column order."""
         return [self.field_map.get(column, column) for column in self.columns]
 
+    @property
+    def year_columns(self) -> list[str]:
+        """The columns that hold a year of the load's window."""
+        return [column.lower() for column, name in zip(self.columns, self.fields) if self.filters.get(name) == YEARS]
+
+    @property
+    def layout(self) -> list[str]:
+        """What the table is partitioned by: its year, so that one year can be read alone."""
+        return self.year_columns[:1] if len(self.columns) > 1 else []
+
     def allowed_values(self, years: YearWindow | None) -> dict[str, Collection | None]:
         """The filters with the year window filled in."""
         if years is None and YEARS in self.filters.values():
@@ -94,8 +112,7 @@ class TableSpec:
     def shape(self, raw: DataFrame) -> DataFrame:
         """Rename, clean and type accepted records, in that order."""
         # An accepted year is never blank. Leaving it as it is lets later filters on it reach the scan.
-        years = [column.lower() for column, name in zip(self.columns, self.fields) if self.filters.get(name) == YEARS]
-        cleaned = normalize_nulls(project(raw, self.columns, self.field_map), skip=years)
+        cleaned = normalize_nulls(project(raw, self.columns, self.field_map), skip=self.year_columns)
         typed = zip(self.columns, cleaned.schema)
         return conform(cleaned, StructType([StructField(f.name, self.types.get(c, f.dataType)) for c, f in typed]))
 

@@ -56,7 +56,7 @@ def memo_bytes(texts: Sequence[bytes], block_size: int) -> tuple[bytes, list[int
 
 def _decoded(kind: str, raw: bytes, memo: bytes):
     match kind:
-        case "C":
+        case "C" | "V" | "0":
             return raw.rstrip(b" \0").decode("cp1252", "replace")
         case "N" | "F":
             return Decimal(raw.decode()) if raw.strip() else None
@@ -73,6 +73,9 @@ def _decoded(kind: str, raw: bytes, memo: bytes):
         case "T":
             day, milliseconds = struct.unpack("<II", raw)
             return datetime(1970, 1, 1) + timedelta(days=day - 2440588, milliseconds=milliseconds) if day else None
+    if len(raw) == 10:
+        start = 512 * int(raw.strip() or 0)
+        return memo[start : memo.index(b"\x1a", start)].decode("cp1252", "replace") if start else None
     start = struct.unpack("<I", raw)[0] * struct.unpack_from(">H", memo, 6)[0]
     if not start:
         return None
@@ -95,18 +98,38 @@ def read_records(content: bytes, memo: bytes = b"") -> Iterator[dict]:
     for position in range(count):
         flag, *cells = struct.unpack_from(layout, content, start + position * length)
         if flag != b"*":
+            for bit, at in enumerate(at for at, field in enumerate(fields) if field.kind == "V"):
+                cells[at] = cells[at][: cells[at][-1]] if cells[-1][0] >> bit & 1 else cells[at]
             values = {field.name.lower(): _decoded(field.kind, cell, memo) for field, cell in zip(fields, cells)}
             yield {"record_no": position + 1, **values}
 
 
-def archived_files(folder: str) -> list[dict]:
-    return pq.read_table(f"{folder}/archivo_dbf.parquet").to_pylist()
+def archived_files(folder: str, archive: str = "archivo_dbf") -> list[dict]:
+    return pq.read_table(f"{folder}/{archive}.parquet").to_pylist()
 
 
-def archived_records(folder: str, name: str) -> list[dict]:
-    """The records of all archived files of one name, each with its `ruta` and `entrega`."""
-    files = archived_files(folder)
-    memos = {file["entrega"]: file["contenido"] for file in files if file["nombre"] == name.replace(".dbf", ".fpt")}
+def file_statuses(files: list[dict]) -> dict[tuple, str]:
+    """The status of each delivery's file of each record table."""
+    contents = {(file["entrega"], file["nombre"]): file["contenido"] for file in files}
+
+    def status(delivery: int, name: str) -> str:
+        if (content := contents.get((delivery, name))) is None:
+            return "missing"
+        count, start, length = struct.unpack_from("<IHH", content.ljust(12), 4)
+        if len(content) < max(32, start + count * length):
+            return "no_header" if len(content) < max(32, start) else "cut_short"
+        has_memos = any(field.kind == "M" for field in read_fields(content))
+        return "no_memo" if has_memos and (delivery, name.replace(".dbf", ".dbt")) not in contents else "ok"
+
+    wanted = {(delivery, f"{table}.dbf") for delivery, _ in contents for table in EXTRACT_SPECS}
+    return {file: status(*file) for file in wanted}
+
+
+def archived_records(folder: str | list[dict], name: str) -> list[dict]:
+    """The records of all archived or listed files of one name, each with its `ruta` and `entrega`."""
+    files = folder if isinstance(folder, list) else archived_files(folder)
+    memo_names = [name.replace(".dbf", extension) for extension in (".fpt", ".dbt")]
+    memos = {file["entrega"]: file["contenido"] for file in files if file["nombre"] in memo_names}
     return [
         {"ruta": file["ruta"], "entrega": file["entrega"], **record}
         for file in files
@@ -115,8 +138,8 @@ def archived_records(folder: str, name: str) -> list[dict]:
     ]
 
 
-def archive_as_extracts(folder: str) -> dict[str, pa.Table]:
-    """The eight record tables as the archived files hold them."""
+def archive_as_extracts(folder: str | list[dict]) -> dict[str, pa.Table]:
+    """The eight record tables as the archived or listed files hold them."""
     return {
         name: pa.Table.from_pylist(archived_records(folder, f"{name}.dbf"), to_arrow_schema(source_schema(spec)))
         for name, spec in EXTRACT_SPECS.items()

@@ -15,14 +15,14 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from fiscalake.audits import files as file_audits
-from fiscalake.audits.queries import dbf_schema_drift
+from fiscalake.audits.queries import dbf_schema_drift, inbox_status
 from fiscalake.sources import queries
 from fiscalake.sources.dbf import DbfArchive, DbfFolder, read_dbf
 from fiscalake.sources.dbf.decode import ORIGIN, decode_field
 from fiscalake.sources.dbf.deliveries import ARCHIVE_SCHEMA
 from fiscalake.staging.tables import DBASE_SPECS
 from tests import helpers
-from tests.dbase import Field, archived_files, archived_records, dbf_bytes, memo_bytes, read_fields
+from tests.dbase import Field, archived_files, archived_records, dbf_bytes, file_statuses, memo_bytes, read_fields
 from tests.helpers import bag, frame
 
 CODE = Field("CODE", "C", 4)
@@ -141,7 +141,8 @@ def test_result_does_not_depend_on_how_files_are_divided(deliver, block_bytes):
     assert file_audits.dbf_file_audit(deliveries, block_bytes).first()[2:] == ("ok", 100, 97, 3)
 
 
-def test_one_large_file_is_decoded_by_several_tasks(spark, deliver):
+def test_one_large_file_is_decoded_by_several_tasks(spark, deliver, monkeypatch):
+    monkeypatch.setattr("fiscalake.sources.dbf.deliveries.TASK_BYTES", 1000)
     deliveries = deliver({"1/t.dbf": dbf_bytes([CODE], [("abcd",)] * 2000)})
     with helpers.settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         records = read_dbf(deliveries, "t.dbf", "CODE string", block_bytes=100)
@@ -150,13 +151,16 @@ def test_one_large_file_is_decoded_by_several_tasks(spark, deliver):
     assert len(per_task) >= min(4, spark.sparkContext.defaultParallelism)
 
 
-def test_only_the_large_files_of_a_prepared_archive_are_shuffled(spark, monkeypatch):
+@pytest.mark.parametrize("schema", [None, "CODE string"])
+def test_only_the_large_files_of_an_archive_are_shuffled(spark, monkeypatch, schema):
     monkeypatch.setattr("fiscalake.sources.dbf.deliveries.TASK_BYTES", 1000)
     sizes = {"small": 100, "large": 2000}
     files = [(path, 1, "t.dbf", dbf_bytes([CODE], [("abcd",)] * size)) for path, size in sizes.items()]
     with helpers.settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        records = read_dbf(DbfArchive.of(frame(spark, ARCHIVE_SCHEMA, *files)), "t.dbf", block_bytes=100)
-        per_task = bag(records.select("_file", F.spark_partition_id()))
+        records = read_dbf(DbfArchive.of(frame(spark, ARCHIVE_SCHEMA, *files)), "t.dbf", schema, block_bytes=100)
+        placed = records.select("_file", F.spark_partition_id())
+        per_task = bag(placed)
+    assert sum(helpers.measured(placed, "Exchange", "shuffleRecordsWritten")) == 2000 // 20
     assert Counter(path for path, _ in per_task.elements()) == sizes
     tasks = Counter(path for path, _ in per_task)
     assert tasks["small"] == 1 < tasks["large"]
@@ -288,3 +292,57 @@ def test_schema_drift_equals_comparing_file_by_file(spark, request, folder):
             totals[spec.name] += 1
     expected = [(*finding, count, totals[finding[0]]) for finding, count in findings.items()]
     assert bag(dbf_schema_drift(spark, folder)) == bag(expected)
+
+
+def test_an_archive_of_small_files_is_neither_copied_nor_shuffled(spark, data_dir):
+    deliveries = DbfArchive.of(spark.read.parquet(f"{data_dir}/archivo_dbf.parquet"))
+    records = read_dbf(deliveries, "certificado.dbf")
+    assert "Exchange" not in helpers.plan(records) and "contenido" not in deliveries.listing.columns
+    assert [file.rpartition("/")[2] for file in records.inputFiles()] == ["archivo_dbf.parquet"]
+
+
+def test_one_field_may_be_padded_varchar_or_either_kind_of_memo(deliver):
+    long = bytes(range(32, 256)) * 90
+    marked = bytes(512) + b" short\r\n\x1a\x1a".ljust(512) + b"\x1a".ljust(512) + long + b"\x1a"
+    foxpro, (block,) = memo_bytes([b"fox\x1apro"], 64)
+    varchars = [CODE._replace(kind="V"), Field("NOTE", "V", 4), Field("_NullFlags", "0", 1)]
+    pointers = [(b"%10s" % number,) for number in (b"1", b"2", b"3", b"0", b"")]
+    files = {
+        "1/t.dbf": dbf_bytes([Field("NOTE", "C", 6)], [("plain",)]),
+        "2/t.dbf": dbf_bytes(varchars, [(b"abc\1", b"full", b"\1"), ("x", b"\xd1 z\2", b"\2"), ("x", b"old\0", b"\2")]),
+        "3/t.dbf": b"\x83" + dbf_bytes([NOTE._replace(width=10)], pointers)[1:],
+        "3/t.dbt": marked,
+        "4/t.dbf": dbf_bytes([NOTE], [(struct.pack("<I", block),)], foxpro=True),
+        "4/t.fpt": foxpro,
+    }
+    notes = read_dbf(deliver(files), "t.dbf").sort("_file", "_record_no").collect()
+    assert "_NullFlags" not in notes[0]
+    memos = [" short\r\n", "", long.decode("cp1252", "replace"), None, None, "fox\x1apro"]
+    assert [row.NOTE for row in notes] == ["plain", "full", "Ñ", "", *memos]
+
+
+def test_a_nullable_field_is_null_by_its_flag_bit(deliver):
+    fields = [CODE, Field("NOTE", "V", 3), Field("_NullFlags", "0", 1)]
+    content = bytearray(dbf_bytes(fields, [("gone", b"abc", b"\1"), ("here", b"ab\1", b"\2")]))
+    content[32 + 18] = 2
+    records = read_dbf(deliver({"1/t.dbf": bytes(content)}), "t.dbf").drop(*ORIGIN)
+    assert bag(records) == bag([(None, "abc"), ("here", "a")])
+
+
+def test_a_field_of_an_unknown_type_is_an_error_only_if_it_is_wanted(deliver):
+    deliveries = deliver({"1/t.dbf": dbf_bytes([CODE, Field("PHOTO", "G", 4)], [("a", "b")])})
+    assert read_dbf(deliveries, "t.dbf", "CODE string").first().CODE == "a"
+    with pytest.raises(ValueError, match="PHOTO: fields of type 'G'"):
+        read_dbf(deliveries, "t.dbf")
+
+
+def test_unchecked_deliveries_are_judged_and_read_as_file_by_file(spark, large_dir):
+    files = archived_files(large_dir, "buzon_dbf")
+    statuses = file_statuses(files)
+    assert len(set(statuses.values())) == 5
+    assert bag(inbox_status(spark, large_dir)) == bag([(*file, status) for file, status in statuses.items()])
+
+    sound = [file for file in files if statuses[file["entrega"], "certificado_fase.dbf"] == "ok"]
+    scanned = queries.dbf_scan_dialects(spark, large_dir)
+    records, columns = archived_records(sound, "certificado_fase.dbf"), scanned.columns
+    assert bag(scanned) == bag([tuple(map(record.get, columns)) for record in records])

@@ -9,25 +9,29 @@ from pyspark.sql import functions as F
 from fiscalake.folder import DEFAULT_YEARS, DataFolder
 from fiscalake.jobs import maintenance, queries
 from fiscalake.jobs.ingest import ingest_all
-from fiscalake.jobs.marts import build_marts, materialize_query
+from fiscalake.jobs.marts import build_marts, materialize_queries, materialize_query
 from fiscalake.jobs.nightly import run_nightly
 from fiscalake.jobs.quarantine import QUARANTINE
 from fiscalake.jobs.summary import control_totals
 from fiscalake.operators.filters import YearWindow
 from fiscalake.plans.star import MARTS, Plan
 from fiscalake.sources.dbf import DbfArchive
+from fiscalake.sources.dbf.completeness import IncompleteDeliveryError
+from fiscalake.sources.dbf.deliveries import ARCHIVE_SCHEMA
 from fiscalake.sources.masters import MASTERS
+from fiscalake.sources.queries import sql_source
+from fiscalake.staging.config import parse_config
 from fiscalake.staging.spec import TableSpec
 from fiscalake.staging.tables import DBASE_SPECS, KEYS
-from tests.dbase import archive_as_extracts, archived_files, archived_records
-from tests.helpers import assert_same, bag, duck, failing, frame, relation
+from tests.dbase import Field, archive_as_extracts, archived_files, archived_records, dbf_bytes, file_statuses
+from tests.helpers import assert_same, bag, duck, failing, frame, plan, relation, settings
 
 TABLES = [*KEYS, *MARTS]
 
 
-def expected_tables(folder):
+def expected_tables(folder, files=None):
     """Every table of the nightly run, from records read one by one and plain SQL."""
-    records = archive_as_extracts(folder)
+    records = archive_as_extracts(files or folder)
     return {name: duck(folder, f"FROM {'' if name in MARTS else 'staged_'}{name}", records) for name in TABLES}
 
 
@@ -193,3 +197,80 @@ def test_change_set_treats_null_as_equal_to_null(spark):
     assert bag(maintenance.change_set(old, new, ["key"], "n")) == bag(
         [(None, "update", 1, 2), ("gone", "delete", None, None), ("new", "insert", None, 1), ("set", "update", None, 0)]
     )
+
+
+def test_one_delivery_without_a_file_is_reported_and_stops_the_run_unless_allowed(spark, data_dir, warehouse, caplog):
+    archive = DataFolder(spark, data_dir).extract("archivo_dbf").where("entrega <> 2 OR nombre <> 'expediente.dbf'")
+    specs = [TableSpec(f"{name}.dbf", name, ["ANO_EJE"]) for name in ("certificado", "expediente")]
+    deliveries = [record["entrega"] for record in archived_records(data_dir, "certificado.dbf")]
+
+    def run(files, **allowed):
+        return ingest_all(DbfArchive.of(files), warehouse, None, specs, **allowed)[0]
+
+    for files, allowed in ((archive, {}), (archive.where("entrega = 2"), {"if_incomplete": "skip"})):
+        with pytest.raises(IncompleteDeliveryError, match="delivery 2: expediente.dbf missing"):
+            run(files, **allowed)
+    assert warehouse.names() == []
+    assert run(archive, if_incomplete="skip").rows == len(deliveries) - deliveries.count(2) < len(deliveries)
+    assert run(archive, if_incomplete="load").rows == len(deliveries)
+    assert caplog.messages.count("incomplete delivery 2: expediente.dbf missing") == 4
+
+
+def test_gated_runs_load_only_complete_deliveries_and_a_stopped_one_changes_nothing(spark, data_dir, warehouse):
+    files = archived_files(data_dir) + archived_files(data_dir, "buzon_dbf")
+    faulty = {delivery for (delivery, _), status in file_statuses(files).items() if status != "ok"}
+    complete = [file for file in files if file["entrega"] not in faulty]
+    found, expected = queries.etl_delivery_gate(spark, data_dir, warehouse_dir=str(warehouse.path)), []
+    for name, table in expected_tables(data_dir, complete).items():
+        assert_same(warehouse.read(name), table)
+        totals = (len(faulty), len(table), sum(column.null_count for column in table.columns), main_amount(name, table))
+        expected += [(1, name, "loaded", len({f["entrega"] for f in complete}), *totals), (2, name, "stopped", 0, *totals)]
+    assert bag(found) == bag(expected)
+
+
+@pytest.mark.parametrize("wanted", [{"columns": ["PHOTO"]}, {"filters": {"PHOTO": None}}, {"where": lambda row: True}])
+def test_wanted_field_of_an_unknown_type_stops_the_run_before_any_write(spark, warehouse, wanted):
+    content = dbf_bytes([Field("CODE", "C", 1), Field("PHOTO", "G", 4)], [("a", "b")])
+    deliveries, plain = DbfArchive.of(frame(spark, ARCHIVE_SCHEMA, ("t.dbf", 1, "t.dbf", content))), ["CODE"]
+    specs = [TableSpec("t.dbf", "sound", plain), replace(TableSpec("t.dbf", "photos", plain), **wanted)]
+    with pytest.raises(ValueError, match="PHOTO: fields of type 'G'"):
+        ingest_all(deliveries, warehouse, None, specs)
+    assert warehouse.names() == []
+
+
+def test_one_year_of_a_staging_table_is_read_from_its_partition_alone(spark, data_dir, warehouse):
+    queries.ingest_table_from_dbf(spark, data_dir, "expediente", warehouse_dir=str(warehouse.path))
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        planned = plan(DataFolder(spark, str(warehouse.path), YearWindow(2023, 2023))["expediente"])
+    assert "= 2023)]" in planned.partition("PartitionFilters")[2].partition("PushedFilters")[0]
+
+
+def test_tables_of_different_schemas_are_read_and_stored_apart(spark, warehouse):
+    sources = {"a.t": frame(spark, "n int", (1,)), "B.t": frame(spark, "n int", (1,), (2,))}
+    sql = {
+        "one.out": "SELECT t.n, 'a.t' AS text FROM A . `t` -- not b.t\n WHERE a.t.n > 0",
+        "Two.out": "SELECT x.n + out.n AS n FROM b.t x, one.out UNION ALL SELECT max(n) FROM (SELECT * FROM b.t)",
+    }
+    reports = materialize_queries(sql, warehouse, sources)
+    assert [(report.table, report.rows) for report in reports] == [("one.out", 1), ("two.out", 3)]
+    for unknown in ("c.t", "a.other", "t", "out"):
+        with pytest.raises(Exception, match="TABLE_OR_VIEW_NOT_FOUND"):
+            materialize_queries({"one.out": f"SELECT * FROM {unknown}"}, warehouse, sources)
+    assert bag(warehouse.read("one.out")) == bag([(1, "a.t")])
+    assert bag(warehouse.read("two.out")) == bag([(2,), (3,), (2,)])
+
+
+def test_built_in_relations_go_by_their_schema_too(spark, data_dir):
+    counts = "SELECT (SELECT count(*) FROM core.area) AS qualified, count(*) AS bare FROM area"
+    qualified, bare = sql_source(spark, data_dir, counts).first()
+    assert qualified == bare > 0
+
+
+@pytest.mark.parametrize("targets", [["a.t", "A.T"], ["certificado"]])
+def test_colliding_targets_are_refused(targets):
+    def config(*names):
+        return parse_config({"queries": [{"table": name, "query": "SELECT 1"} for name in names]})
+
+    assert list(config("a.t", "b.t").queries) == ["a.t", "b.t"]
+    with pytest.raises(ValueError, match="more than one"):
+        config(*targets)

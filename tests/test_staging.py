@@ -165,7 +165,7 @@ def test_configuration_from_yaml_and_json(spark, tmp_path):
     config = load_config(tmp_path / "load.yaml")
     lines, notes = config.specs
     assert config == load_config(tmp_path / "load.json")
-    assert (config.mode, list(config.queries)) == ("append", ["note_count"])
+    assert (config.mode, list(config.queries)) == ("append", ["marts.note_count"])
     assert (lines.name, notes.filters) == ("expediente_meta", {})
     assert lines.types == {"MONTO_NACIONAL": DecimalType(19, 2), "RATE": DecimalType(9, 3)}
     assert lines.allowed_values(YearWindow(2023, 2024)) == {"ANO_EJE": ["2023", "2024"], "SEC_FUNC": None}

@@ -33,7 +33,7 @@ def nearest_neighbours(
     projections: int = 12,
     confidence: float = 0.97,
     shard_rows: int = 16_384,
-    block_rows: int = 4_096,
+    block_rows: int = 16_384,
     seed: int = 0,
 ) -> DataFrame:
     """Each query's `k` vectors of largest inner product: `query_id`, `rank` from 1, `vec_id` and `score`.

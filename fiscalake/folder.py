@@ -60,9 +60,13 @@ class DataFolder(Relations):
             return read_master(self.spark, self.path, name)
         return super().resolve(name)
 
+    def is_stored(self, name: str) -> bool:
+        """Whether the folder is a warehouse that holds this table."""
+        return Warehouse(self.spark, self.path).table(name).exists()
+
     def narrowed(self, name: str, codes: Codes) -> DataFrame:
         """Test the codes of an extract before it is cleaned, since only then does the test reach Parquet."""
-        if not codes or name in self or Warehouse(self.spark, self.path).table(name).exists():
+        if not codes or name in self or self.is_stored(name):
             return self[name]
         spec = EXTRACT_SPECS[name]
         filters = {**spec.filters, **{spec.field_map[column]: values for column, values in codes.items()}}

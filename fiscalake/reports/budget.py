@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fiscalake.functions.codes import is_accrual, is_certifying, year_number
+from fiscalake.functions.codes import area_or_default, is_accrual, is_certifying, year_number
 from fiscalake.functions.money import difference, or_zero, ratio, total, total_or_zero
 from fiscalake.operators.filters import YearWindow
 from fiscalake.operators.graph import ancestors
+from fiscalake.operators.projection import normalize_nulls
 from fiscalake.operators.ranking import top_per_group
 from fiscalake.operators.totals import totals_side_by_side
+from fiscalake.plans import certificates, dimensions, spending
 from fiscalake.plans.certificates import SAME_CERTIFICATE
 
 
@@ -20,22 +22,75 @@ def _budget_of(hechos_pim: DataFrame, years: YearWindow) -> DataFrame:
     return hechos_pim.withColumnRenamed("id_periodo_pla", "anio").where(F.col("anio").between(years.first, years.last))
 
 
+def _mart_totals(movements: DataFrame, phases: DataFrame, lines: DataFrame, same_movement: list[str]) -> DataFrame:
+    """The `amount` of a detail mart per year, `area` and `source`, without making the mart's rows.
+
+    Lines are summed, and movements and phases counted, per key before they meet, so nothing multiplies.
+    """
+    same_phase = same_movement[:-1]
+    joined = (
+        lines.groupBy(*same_movement)
+        .agg(total("monto_nacional").alias("amount"))
+        .join(movements.groupBy(*same_movement, "area").agg(F.count("*").alias("movements")), same_movement)
+        .join(phases.groupBy(*same_phase, "source").agg(F.count("*").alias("phases")), same_phase)
+    )
+    return normalize_nulls(
+        joined.select(
+            year_number().alias("anio"),
+            area_or_default("area").alias("area"),
+            "source",
+            (F.col("amount") * (F.col("movements") * F.col("phases"))).alias("amount"),
+        )
+    )
+
+
+def certified_by_area(
+    certificado_fase: DataFrame,
+    certificado_secuencia: DataFrame,
+    certificado_meta: DataFrame,
+    bridge: DataFrame,
+    fuente: DataFrame,
+    clasificador: DataFrame,
+    goals: DataFrame,
+) -> DataFrame:
+    """Amounts that add up as those of `dm_certificado` do, from the same inputs."""
+    classified = certificado_meta.join(dimensions.active_classifiers(clasificador), "id_clasificador")
+    return _mart_totals(
+        certificates.movements_with_areas(certificado_secuencia, bridge).withColumnRenamed("cod_siaf_area", "area"),
+        certificates.phases_with_source(certificado_fase, fuente).withColumnRenamed("siaf_codigo", "source"),
+        classified.join(goals, ["ano_eje", "sec_func"]),
+        certificates.SAME_MOVEMENT,
+    )
+
+
+def accrued_by_area(
+    expediente: DataFrame,
+    expediente_fase: DataFrame,
+    expediente_secuencia: DataFrame,
+    expediente_meta: DataFrame,
+    clasificador: DataFrame,
+) -> DataFrame:
+    """Amounts that add up as those of `dm_expediente` do, from the same inputs."""
+    movements = spending.accrued_movements(expediente_secuencia)
+    codes = dimensions.classifier_codes(clasificador)
+    return _mart_totals(
+        spending.movements_by_area(movements, spending.file_areas(expediente)).withColumnRenamed("sec_area", "area"),
+        spending.certified_phases(expediente_fase).withColumnRenamed("fuente_financ", "source"),
+        spending.accrued_lines(expediente_meta).join(codes, "id_clasificador", "left"),
+        spending.SAME_MOVEMENT,
+    )
+
+
 def budget_execution_by_area(
-    hechos_pim: DataFrame, dm_certificado: DataFrame, dm_expediente: DataFrame, years: YearWindow
+    hechos_pim: DataFrame, certified: DataFrame, accrued: DataFrame, years: YearWindow
 ) -> DataFrame:
     """Opening budget, modified budget, certified and accrued amounts per year, area and funding source."""
-    year = year_number().alias("anio")
+    keys = ["anio", "cod_siaf_area", "fuente_siaf"]
     totals = totals_side_by_side(
-        ["anio", "cod_siaf_area", "fuente_siaf"],
-        _budget_of(hechos_pim, years).selectExpr(
-            "anio", "cod_siaf_area", "fuente_siaf", "monto_pia AS pia", "monto_pim AS pim"
-        ),
-        dm_certificado.select(year, "*").selectExpr(
-            "anio", "cod_siaf_area", "siaf_id_fuente AS fuente_siaf", "monto_clasificador AS certified"
-        ),
-        dm_expediente.select(year, "*").selectExpr(
-            "anio", "area_siaf AS cod_siaf_area", "trim(fuente_siaf) AS fuente_siaf", "monto_nacional AS accrued"
-        ),
+        keys,
+        _budget_of(hechos_pim, years).selectExpr(*keys, "monto_pia AS pia", "monto_pim AS pim"),
+        certified.toDF(*keys, "certified"),
+        accrued.withColumn("source", F.trim("source")).toDF(*keys, "accrued"),
     )
     filled = _zero_filled(totals, "pia", "pim", "certified", "accrued")
     return filled.withColumn("execution_rate", ratio("accrued", "pim"))

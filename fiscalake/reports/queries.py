@@ -1,18 +1,31 @@
 """The reports, run on a data folder: a warehouse, or Parquet extracts from which the marts are derived."""
 
+from collections.abc import Callable
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fiscalake.folder import DEFAULT_YEARS, DataFolder
+from fiscalake.functions.codes import year_number
 from fiscalake.operators.filters import YearWindow
+from fiscalake.plans.star import MARTS
 from fiscalake.reports import budget, lineage, payments, spending, suppliers
 
 
 def budget_execution_by_area(spark: SparkSession, data_dir: str, years: YearWindow = DEFAULT_YEARS) -> DataFrame:
     """Budget, certified and accrued amounts per year, area and funding source."""
     data = DataFolder(spark, data_dir, years)
-    return budget.budget_execution_by_area(data["hechos_pim"], data["dm_certificado"], data["dm_expediente"], years)
+
+    def amounts(mart: str, summed: Callable[..., DataFrame], *columns: str) -> DataFrame:
+        if data.is_stored(mart):
+            stored = data[mart].select(year_number(), *columns, MARTS[mart].amount)
+            return stored.toDF("anio", "area", "source", "amount")
+        return replace(MARTS[mart], build=summed).over(data)
+
+    certified = amounts("dm_certificado", budget.certified_by_area, "cod_siaf_area", "siaf_id_fuente")
+    accrued = amounts("dm_expediente", budget.accrued_by_area, "area_siaf", "fuente_siaf")
+    return budget.budget_execution_by_area(data["hechos_pim"], certified, accrued, years)
 
 
 def budget_execution_by_class(spark: SparkSession, data_dir: str, years: YearWindow = DEFAULT_YEARS) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import json
 import re
+import shutil
 from pathlib import Path
 
 import pytest
@@ -72,7 +73,20 @@ def test_ingest_and_marts_run_apart_and_a_further_table_needs_no_code(spark, dat
     notes = len(archived_records(data_dir, "expediente_nota.dbf"))
     assert (warehouse.read("notas").count(), warehouse.read("doubled").first().n) == (notes, 2 * notes)
     assert warehouse.read("dm_area").where("area_display_name = 'COLLEGE'").count() == 1
-    assert_same(warehouse.read("dm_certificado"), duck(data_dir, "FROM dm_certificado", archive_as_extracts(data_dir)))
+    records, report = archive_as_extracts(data_dir), "budget_execution_by_area"
+    assert_same(warehouse.read("dm_certificado"), duck(data_dir, "FROM dm_certificado", records))
+    assert_same(QUERIES[report](spark, str(warehouse.path)), duck(data_dir, f"FROM {report}", records))
+
+
+def test_incomplete_delivery_stops_the_nightly_run_unless_it_may_be_skipped(spark, data_dir, files, warehouse, tmp_path):
+    shutil.copytree(files, tmp_path / "files")
+    shutil.copytree(min(files.iterdir()), tmp_path / "files" / "tonight", ignore=lambda *_: ["expediente_meta.dbf"])
+    options = ["--files", tmp_path / "files", "--warehouse", warehouse.path, "--years", 2022, 2024]
+    with pytest.raises(FileNotFoundError, match="delivery tonight: expediente_meta.dbf missing"):
+        fiscalake("nightly", "--masters", data_dir, *options)
+    assert warehouse.names() == []
+    fiscalake("ingest", "--if-incomplete", "skip", *options)
+    assert_same(warehouse.read("expediente"), duck(data_dir, "FROM staged_expediente", archive_as_extracts(data_dir)))
 
 
 def test_one_year_of_the_marts_is_refreshed_from_the_stored_tables(spark, messy_dir, warehouse, capsys):

@@ -5,8 +5,9 @@ prefixes. Pairs that do are pruned by length, position and suffix, and then veri
 "Efficient Similarity Joins for Near Duplicate Detection" (WWW 2008).
 
 Joining prefixes outright would pair every member of a group with every other. So exact copies take no
-part, and each remaining document is first tried against one typical partner. The full join then only
-pairs documents which that left in different groups, since no other pair can change the result.
+part, and each remaining document is first tried against one typical partner; where that leaves a
+crowd of groups, against further single partners. The full join then only pairs documents that are
+still in different groups, since no other pair can change the result.
 """
 
 import hashlib
@@ -21,13 +22,20 @@ from pyspark.sql import functions as F
 from fiscalake.llm.corpus import lookup, texts_of
 from fiscalake.llm.ngram_counts import NgramCounts, count_ngrams, ngram_sets
 from fiscalake.llm.words import Ragged, chunks
-from fiscalake.operators.graph import connected_components, trace_to_root
-from fiscalake.operators.totals import group_for_lookup
+from fiscalake.operators.fanout import spread_join
+from fiscalake.operators.graph import connected_components
+from fiscalake.operators.totals import group_for_lookup, stack
 from fiscalake.scratch import materialize, materialize_measured
 
 # How often the suffix filter halves two suffixes.
 _SUFFIX_DEPTH = 2
 
+# A token is crowded if the full join would make more pairs than this per holder of it.
+_CROWDED_PAIRS = 32
+
+# The pairs of this many of the most crowded tokens are spread over many tasks.
+_SPREAD_TOKENS = 500
+
 
 def near_duplicate_groups(documents: DataFrame, n: int = 5, threshold: float = 0.75) -> DataFrame:
     """Each document's `n_shingles` and its `component_id`: the least id that links lead to.
@@ -105,71 +113,102 @@ def _may_be_similar(one: Column, other: Column, similarity: Fraction) -> Column:
 
 
 def _link(sets: DataFrame, similarity: Fraction) -> DataFrame:
-    """The `doc_id` of each of the `sets`, and the least id of its group."""
+    """The `doc_id` of each of the `sets`, and the least id of its group as `root`."""
+    prefixes, tried = materialize(_prefixes(sets, similarity), "prefixes"), []
+
+    def merged(roots: DataFrame, pairs: DataFrame) -> DataFrame:
+        """Verify those of the `pairs` that are new, and join the groups that they link."""
+        pairs = pairs.withColumn("pair", F.sort_array(F.array("doc_id", "partner")))
+        untried = pairs.join(stack(tried).where("NOT similar"), "pair", "left_anti") if tried else pairs
+        tried.append(materialize(_verify(untried, sets, similarity), "pairs"))
+        joined = connected_components(tried[-1].where("similar"), [], "root", "other_root").toDF("root", "least")
+        relabelled = roots.join(joined, "root", "left").selectExpr("doc_id", "coalesce(least, root) AS root")
+        return lookup(relabelled, "roots")
+
+    alone = prefixes.withColumn("root", F.col("doc_id"))
+    roots = merged(alone.select("doc_id", "root"), _single_partners(_postings(alone), similarity))
+    postings, before = _postings(prefixes.join(roots, "doc_id")), float("inf")
+    while True:
+        holders, crowds = _contested(postings, similarity)
+        # Single partners are tried for as long as each round spares the full join a quarter of its crowds.
+        if not 0 < crowds < 0.75 * before:
+            return merged(roots, _pairs_across(holders, similarity, spread=crowds > 0))
+        drawn = holders.where("crowded").withColumn("oddness", F.xxhash64("doc_id", F.lit(len(tried))))
+        roots = merged(roots, _single_partners(drawn, similarity))
+        postings, before = holders.drop("root").join(roots, "doc_id"), crowds
+
+
+def _prefixes(sets: DataFrame, similarity: Fraction) -> DataFrame:
+    """The shared tokens of each set's prefix. The commoner its n-grams are, the less its `oddness`."""
     in_prefix = F.greatest(_prefix_length(similarity) - F.col("size") + F.size("tokens"), F.lit(0))
     commonness = F.aggregate("tokens", F.lit(0).cast("long"), lambda total, token: total + F.shiftright(token, 54))
-    prefixes = sets.select(
+    return sets.select(
         "doc_id",
         "size",
         (-commonness / F.col("size")).alias("oddness"),
         F.size("tokens").alias("n_shared"),
         F.slice("tokens", 1, in_prefix.cast("int")).alias("prefix"),
     )
-    postings = (
-        materialize(prefixes, "prefixes")
-        .select("*", F.posexplode("prefix").alias("place", "token"))
-        .selectExpr("token", "oddness", "doc_id", "size", "bigint(n_shared - place) AS left")
-    )
 
-    tried = materialize(_verify(_typical_partners(postings, similarity), sets, similarity), "first-pairs")
-    parents = sets.select("doc_id").join(tried.where("similar"), "doc_id", "left")
-    stars = trace_to_root(parents, [], "doc_id", "partner").select("doc_id", "root")
 
-    known = tried.select(F.greatest("doc_id", "partner").alias("doc_id"), F.least("doc_id", "partner").alias("partner"))
-    untried = _pairs_across(postings.join(stars, "doc_id"), similarity).join(known, known.columns, "left_anti")
-    bridges = _verify(untried, sets, similarity).where("similar")
-    merged = connected_components(bridges, [], "root", "other_root").toDF("root", "component")
-
-    groups = stars.join(merged, "root", "left").select("doc_id", F.coalesce("component", "root").alias("group"))
-    groups = materialize(groups, "groups")
-    return groups.join(group_for_lookup(groups, ["group"], F.min("doc_id").alias("least")), "group").drop("group")
+def _postings(prefixes: DataFrame) -> DataFrame:
+    """A row per prefix token, with how many tokens of its set are `left` from it on."""
+    return prefixes.select("*", F.posexplode("prefix").alias("place", "token")).selectExpr(
+        "token", "oddness", "doc_id", "root", "size", "bigint(n_shared - place) AS left"
+    )
 
 
-def _typical_partners(postings: DataFrame, similarity: Fraction) -> DataFrame:
-    """At most one `partner` per document: the one with the commonest n-grams that shares a prefix token."""
-    posting = F.struct("oddness", "doc_id", "size", "left")
+def _single_partners(postings: DataFrame, similarity: Fraction) -> DataFrame:
+    """At most one `partner` per document, of another group: the least odd that shares a prefix token."""
+    posting, pivot = F.struct("oddness", "doc_id", "root", "size", "left"), F.col("pivot")
     pivots = group_for_lookup(postings, ["token"], F.min(posting).alias("pivot"), F.count("*").alias("holders"))
     return (
         postings.join(pivots.where("holders > 1"), "token")
-        .where((F.col("doc_id") != F.col("pivot.doc_id")) & _may_be_similar(posting, F.col("pivot"), similarity))
-        .groupBy("doc_id")
-        .agg(F.min(F.struct("pivot.oddness", F.col("pivot.doc_id").alias("partner"), "token")).alias("best"))
-        .select("doc_id", "best.partner", "best.token")
+        .where((F.col("root") != pivot.root) & _may_be_similar(posting, pivot, similarity))
+        .groupBy("doc_id", "root")
+        .agg(F.min(F.struct("pivot.oddness", "pivot.doc_id", "pivot.root", "token")).alias("best"))
+        .selectExpr("doc_id", "best.doc_id AS partner", "root", "best.root AS other_root", "best.token")
+    )
+
+
+def _contested(postings: DataFrame, similarity: Fraction) -> tuple[DataFrame, float]:
+    """The holders of tokens that could link two groups, and how many pairs the `crowded` tokens would make.
+
+    A holder may be `outside` its token's largest group. It is `early` if the token comes early enough in
+    its set for that to be the smaller one of a similar pair.
+    """
+    is_early = _reaches(F.col("left"), F.col("size"), F.col("size"), similarity)
+    postings = postings.select("token", "doc_id", "root", "size", "left", is_early.alias("early"))
+    groups = postings.groupBy("token", "root").agg(F.expr("double(count(*)) AS n"), F.count_if("early").alias("n_early"))
+    totals = map(F.expr, ["sum(n) AS n", "sum(n_early) AS n_early", "max(struct(n, n_early, root)) AS largest"])
+    tokens = group_for_lookup(groups, ["token"], *totals).selectExpr(
+        "token", "largest.root AS largest", "(n * n_early - largest.n * largest.n_early) / n AS pairs"
+    )
+    holders = postings.join(tokens.where("pairs > 0"), "token").withColumns(
+        {"outside": F.col("root") != F.col("largest"), "crowded": F.col("pairs") > _CROWDED_PAIRS}
     )
+    holders, seen = materialize_measured(holders, "holders", crowds=F.expr("sum(IF(crowded, pairs, 0))"))
+    return holders, seen["crowds"] or 0
 
 
-def _pairs_across(postings: DataFrame, similarity: Fraction) -> DataFrame:
+def _pairs_across(holders: DataFrame, similarity: Fraction, spread: bool) -> DataFrame:
     """Every pair with different `root`s that shares a prefix token and passes the filters, once.
 
-    Of the holders of a token, those outside its largest group meet all others. The members of that
-    group, which may be a large share of the corpus, never meet each other.
+    Early holders outside a token's largest group meet all its holders, and those inside only the ones
+    outside. The members of that group, which may be a large share of the corpus, never meet each other.
     """
-    largest = F.max(F.struct("count", "root"))["root"].alias("largest")
-    contested = group_for_lookup(postings.groupBy("token", "root").count(), ["token"], largest, F.count("*").alias("n"))
-    holder = F.struct("doc_id", "root", "size", "left", (F.col("root") != F.col("largest")).alias("outside"))
-    holders = postings.join(contested.where("n > 1"), "token").select("token", holder.alias("one"))
-    holders = materialize(holders, "holders")
+    holder, lanes = F.struct("size", "doc_id", "root", "left"), F.array_distinct(F.array(F.lit(True), ~F.col("outside")))
+    smaller = holders.where("early").select(F.xxhash64("token", "outside").alias("lane"), holder.alias("one"))
+    larger = holders.withColumn("lane", F.explode(lanes))
+    larger = larger.select(F.xxhash64("token", "lane").alias("lane"), "token", holder.alias("other"))
+
+    sizes = stack([smaller, larger]).groupBy("lane").agg(F.count("one").alias("a"), F.count("other").alias("b"))
+    heavy = sizes.orderBy(F.expr("-double(a) * b")).take(_SPREAD_TOKENS) if spread else []
     one, other = F.col("one"), F.col("other")
     return (
-        holders.where(one.outside)
-        .join(holders.toDF("token", "other"), "token")
-        .where((~other.outside | (one.root < other.root)) & _may_be_similar(one, other, similarity))
-        .groupBy(
-            F.greatest(one.doc_id, other.doc_id).alias("doc_id"),
-            F.least(one.doc_id, other.doc_id).alias("partner"),
-            F.greatest(one.root, other.root).alias("root"),
-            F.least(one.root, other.root).alias("other_root"),
-        )
+        spread_join(smaller, larger, ["lane"], F.col("lane"), {lane: (a, b) for lane, a, b in heavy})
+        .where((one < other) & (one.root != other.root) & _may_be_similar(one, other, similarity))
+        .groupBy("one.doc_id", other.doc_id.alias("partner"), "one.root", other.root.alias("other_root"))
         .agg(F.min("token").alias("token"))
     )
 

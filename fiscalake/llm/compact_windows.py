@@ -13,7 +13,7 @@ from fiscalake.llm.words import Ragged, mix, ranges
 
 
 class Windows(NamedTuple):
-    """Passages that start from token `first` to token `last` have their least hash at token `centre`."""
+    """Passages that start from token `first` to token `last` have the token at `centre` as their least."""
 
     centre: np.ndarray
     first: np.ndarray
@@ -21,7 +21,11 @@ class Windows(NamedTuple):
 
 
 def compact_windows(tokens: Ragged, length: int, seed: int) -> Windows:
-    """The windows of all passages of `length` tokens under one hash function; ties go to the left."""
+    """The windows of all passages of `length` tokens under one hash function.
+
+    Neighbouring windows of the same token are joined. Otherwise a word that is repeated over and over
+    would make a window each time.
+    """
     starts = ranges(tokens.bounds[:-1], np.maximum(tokens.sizes - length + 1, 0))
     keys = mix(tokens.values, seed) << np.uint64(32) | np.arange(len(tokens.values), dtype=np.uint64)
 
@@ -34,7 +38,11 @@ def compact_windows(tokens: Ragged, length: int, seed: int) -> Windows:
     text = tokens.bounds.searchsorted(centres, "right") - 1
     left = np.maximum(np.append(centres, -1)[before] + 1, tokens.bounds[text])
     right = np.minimum(np.append(centres, len(keys))[after], tokens.bounds[text + 1])
-    return Windows(centres, np.maximum(left, centres - length + 1), np.minimum(centres, right - length))
+    first, last = np.maximum(left, centres - length + 1), np.minimum(centres, right - length)
+
+    apart = np.ones(len(centres) + 1, bool)
+    apart[1:-1] = (np.diff(tokens.values[centres]) != 0) | (np.diff(text) != 0)
+    return Windows(centres[apart[:-1]], first[apart[:-1]], last[apart[1:]])
 
 
 def _sliding_minima(keys: np.ndarray, length: int) -> np.ndarray:

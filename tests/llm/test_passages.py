@@ -32,8 +32,13 @@ def test_every_passage_lies_in_the_one_window_of_its_least_hash(texts, length):
     keys = mix(tokens.values, 3).astype(np.uint32)
     starts = [at for begin, end in zip(tokens.bounds, tokens.bounds[1:]) for at in range(begin, end - length + 1)]
     windows = zip(*compact_windows(tokens, length, 3))
-    found = [(at, centre) for centre, first, last in windows for at in range(first, last + 1)]
-    assert found == [(at, at + keys[at : at + length].argmin()) for at in starts]
+    found = [(at, keys[centre]) for centre, first, last in windows for at in range(first, last + 1)]
+    assert found == [(at, keys[at : at + length].min()) for at in starts]
+
+
+def test_one_word_over_and_over_makes_one_window():
+    windows = compact_windows(Ragged(np.ones(1_000, np.uint64), np.array([0, 1_000])), 46, 0)
+    assert list(zip(*windows)) == [(0, 0, 954)]
 
 
 @given(st.lists(st.tuples(st.integers(0, 40), st.integers(0, 6)), max_size=12), st.integers(1, 3))

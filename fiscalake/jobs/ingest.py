@@ -1,7 +1,7 @@
 """Loading staging tables from raw records or straight from dBase files."""
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from functools import partial
 
@@ -69,25 +69,26 @@ def ingest_all(
     sources = {spec.source for spec in specs}
     deliveries, counts = admit(deliveries, sources, if_incomplete)
     tables = inspect_tables(deliveries, sources)
-    scans = run_together(warehouse.spark, [partial(_scan, deliveries, spec, tables[spec.source]) for spec in specs])
+    scans = [_checked_scan(deliveries, spec, tables[spec.source]) for spec in specs]
 
-    def load(spec: TableSpec, raw: DataFrame) -> IngestReport:
+    def load(spec: TableSpec, scan: Callable[[], DataFrame]) -> IngestReport:
         table = warehouse.table(spec.name, spec.layout)
         if mode == "append" and run_number is not None and table.has_batch(run_number):
             log.warning("%s: skipped, since it already holds run %d or a later one", spec.name, run_number)
             return IngestReport(spec.name, rows=0, seconds=0.0, files=0, records_read=0, deliveries=counts)
         # Testing before counting and filtering after keeps the count even if the test can never hold.
-        seen = Observation()
+        raw, seen = scan().drop(*ORIGIN), Observation()
         judged = raw.withColumn("_accepted", spec.accepts(raw, years)).observe(seen, F.count("*").alias("records"))
         done = table.write(spec.shape(judged.where("_accepted")), mode, run_number)
         return IngestReport(done.table, done.rows, done.seconds, tables[spec.source].files, seen.get["records"], counts)
 
-    return run_together(warehouse.spark, [partial(load, spec, raw) for spec, raw in zip(specs, scans)])
+    return run_together(warehouse.spark, [partial(load, spec, scan) for spec, scan in zip(specs, scans)])
 
 
-def _scan(deliveries: Deliveries, spec: TableSpec, source: DbfTable) -> DataFrame:
+def _checked_scan(deliveries: Deliveries, spec: TableSpec, source: DbfTable) -> Callable[[], DataFrame]:
+    """How to read a spec's records; raises if a field that it needs cannot be read."""
     # A row test sees the whole record. Without one, only the fields that the spec names are decoded.
     schema, memo_fields = source.narrowed({*spec.fields, *spec.filters} if spec.where is None else None)
     if absent := [field for field in spec.fields if field not in schema.names]:
         log.info("%s: no file has %s, so these load as null", spec.name, ", ".join(absent))
-    return scan_table(deliveries, spec.source, schema, memo_fields).drop(*ORIGIN)
+    return partial(scan_table, deliveries, spec.source, schema, memo_fields)

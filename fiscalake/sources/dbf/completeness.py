@@ -7,7 +7,7 @@ from typing import Literal, NamedTuple, get_args
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fiscalake.scratch import materialize, materialize_measured
+from fiscalake.scratch import materialize
 from fiscalake.sources.dbf.deliveries import Deliveries
 from fiscalake.sources.dbf.header import OK
 from fiscalake.sources.dbf.memo import needed_memo_name
@@ -56,14 +56,8 @@ def admit(
     faulty_files = F.filter("files", lambda file: file.status != OK)
     faults = F.array_join(F.transform(faulty_files, lambda file: F.concat_ws(" ", file.nombre, file.status)), ", ")
     report = F.when(faults != "", F.format_string("delivery %s: %s", "entrega", faults))
-    reports, seen = materialize_measured(
-        _statuses(deliveries, names).select("entrega", report.alias("report")),
-        "deliveries",
-        found=F.count("*"),
-        incomplete=F.count("report"),
-        example=F.min("report"),
-    )
-    found, incomplete = seen["found"], seen["incomplete"]
+    reports = _statuses(deliveries, names).select("entrega", report.alias("report"))
+    ((found, incomplete, example),) = reports.selectExpr("count(*)", "count(report)", "min(report)").collect()
     if incomplete:
         faulty = materialize(reports.dropna(subset="report"), "incomplete")
         for row in faulty.toLocalIterator():
@@ -71,7 +65,7 @@ def admit(
         if if_incomplete == "skip" and incomplete < found:
             return deliveries.without(faulty), DeliveryCounts(found - incomplete, incomplete)
         if if_incomplete != "load":
-            raise IncompleteDeliveryError(incomplete, seen["example"])
+            raise IncompleteDeliveryError(incomplete, example)
     return deliveries, DeliveryCounts(found, incomplete)
 
 

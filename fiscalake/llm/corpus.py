@@ -37,7 +37,10 @@ def one_row_per_id(rows: DataFrame, key: str = "doc_id", value: str = "text") ->
 
 
 def texts_of(documents: DataFrame) -> DataFrame:
-    """The `doc_id` and `text` of each document, once, and neither of them null."""
+    """Only the `doc_id` and `text` of each document.
+
+    A null text becomes empty and a row without an id is dropped. Of rows that share one, the greatest text stays.
+    """
     texts = documents.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     return one_row_per_id(texts)
 

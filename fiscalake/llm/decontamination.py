@@ -65,6 +65,7 @@ def find_contamination(
     Punctuation and spacing do not matter, nor does writing an item all in lower or upper case. An item
     shorter than `window` must be quoted whole and unchanged. One with fewer than three fixed words, as a
     null or empty one, matches nothing. Repeated items count once, and a null `item_id` is reported as such.
+    Null texts, null and repeated ids and further columns of documents are treated as by `texts_of`.
     """
     texts = texts_of(documents)
     items = with_value(benchmark.select("item_id", "text").distinct(), "original", _words(F.col("text"))).select(

@@ -43,6 +43,7 @@ def near_duplicate_groups(documents: DataFrame, n: int = 5, threshold: float = 0
     A document is the set of its distinct n-grams; if it has fewer than `n` words, they make one together.
     Two documents are linked if the Jaccard similarity of their sets is `threshold` or more, by exact
     arithmetic. One without words has an empty set and no links. N-grams are compared by their hashes.
+    Null texts, null and repeated ids and further columns are treated as by `texts_of`.
     """
     if not 0 < threshold <= 1:
         raise ValueError(f"the threshold must be above 0 and at most 1, not {threshold}")
@@ -179,7 +180,7 @@ def _contested(postings: DataFrame, similarity: Fraction) -> tuple[DataFrame, fl
     """
     is_early = _reaches(F.col("left"), F.col("size"), F.col("size"), similarity)
     postings = postings.select("token", "doc_id", "root", "size", "left", is_early.alias("early"))
-    groups = postings.groupBy("token", "root").agg(F.expr("double(count(*)) AS n"), F.count_if("early").alias("n_early"))
+    groups = postings.groupBy("token", "root").agg(*map(F.expr, ["sum(1D) AS n", "count_if(early) AS n_early"]))
     totals = map(F.expr, ["sum(n) AS n", "sum(n_early) AS n_early", "max(struct(n, n_early, root)) AS largest"])
     tokens = group_for_lookup(groups, ["token"], *totals).selectExpr(
         "token", "largest.root AS largest", "(n * n_early - largest.n * largest.n_early) / n AS pairs"
@@ -197,9 +198,9 @@ def _pairs_across(holders: DataFrame, similarity: Fraction, spread: bool) -> Dat
     Early holders outside a token's largest group meet all its holders, and those inside only the ones
     outside. The members of that group, which may be a large share of the corpus, never meet each other.
     """
-    holder, lanes = F.struct("size", "doc_id", "root", "left"), F.array_distinct(F.array(F.lit(True), ~F.col("outside")))
+    holder = F.struct("size", "doc_id", "root", "left")
     smaller = holders.where("early").select(F.xxhash64("token", "outside").alias("lane"), holder.alias("one"))
-    larger = holders.withColumn("lane", F.explode(lanes))
+    larger = holders.withColumn("lane", F.expr("explode(IF(outside, array(true, false), array(true)))"))
     larger = larger.select(F.xxhash64("token", "lane").alias("lane"), "token", holder.alias("other"))
 
     sizes = stack([smaller, larger]).groupBy("lane").agg(F.count("one").alias("a"), F.count("other").alias("b"))

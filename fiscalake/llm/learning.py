@@ -20,20 +20,22 @@ Example = tuple[np.ndarray | slice, np.ndarray]
 def labelled_texts(documents: DataFrame, labels: DataFrame, column: str) -> DataFrame:
     """The `doc_id`, `text` and `label` of each document for which `column` of `labels` is 0 or 1.
 
-    Null and other values are no labels. Of contradicting ones, 1 counts.
+    Null and other values are no labels. Of contradicting ones, 1 counts. Null texts, null and repeated
+    ids and further columns are treated as by `texts_of`.
     """
     known = labels.where(F.col(column).isin(0, 1)).groupBy("doc_id").agg(F.max(column).cast("int").alias("label"))
     return texts_of(documents).join(lookup(known, "labels"), "doc_id")
 
 
 def count_by_class(examples: DataFrame, features: Callable[[pa.Array], Ragged], dimensions: int) -> np.ndarray:
-    """How many of all `examples` of each label have each feature. Every task sends on only its totals."""
+    """How often all `examples` of each label have each feature. Every task sends on only its totals."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(2 * dimensions, np.int32)
         for chunk in chunks(batches):
             found = features(chunk["text"])
-            np.add.at(counts, found.values + np.repeat(chunk["label"].to_numpy() * dimensions, found.sizes), np.int32(1))
+            labels = np.repeat(chunk["label"].to_numpy(), found.sizes)
+            np.add.at(counts, labels * dimensions + found.values, np.int32(1))
         cells = np.flatnonzero(counts).astype(np.int32)
         yield pa.record_batch({"cell": cells, "n": counts[cells]})
 

@@ -80,7 +80,8 @@ def find_licenses(
     Diagonals are merged if they are at most `drift` times the template's length apart. A template of
     up to `k` words must be quoted exactly. Case of A to Z and ASCII punctuation do not matter.
 
-    Documents and templates without words match nothing, and a repeated template counts once.
+    Documents and templates without words match nothing, and a repeated template counts once. Null texts,
+    null and repeated ids and further columns of documents are treated as by `texts_of`.
     """
     texts = texts_of(documents)
     patterns = (

@@ -99,8 +99,8 @@ def indicators(texts: pa.Array, dimensions: int) -> Ragged:
     """The distinct hashed n-grams of each text's words and of their shapes."""
     words = split_words(texts)
     shapes = Ragged(mix(_shapes(texts, words)), words.hashes.bounds)
-    grams = side_by_side([*(ngrams(words.hashes, n) for n in _WORD_NGRAMS), *(ngrams(shapes, n) for n in _SHAPE_NGRAMS)])
-    return grams.hashed_into(dimensions).distinct()
+    grams = [ngrams(words.hashes, n) for n in _WORD_NGRAMS] + [ngrams(shapes, n) for n in _SHAPE_NGRAMS]
+    return side_by_side(grams).hashed_into(dimensions).distinct()
 
 
 def _shapes(texts: pa.Array, words: Words) -> np.ndarray:

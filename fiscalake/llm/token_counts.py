@@ -69,7 +69,8 @@ def count_tokens(
     so a text with any number of copies is no burden.
 
     Texts are normalised before they are digested and counted. By default that only makes null empty,
-    since any further change, which `normalise` may make, can change a count.
+    since any further change, which `normalise` may make, can change a count. Null and repeated ids and
+    further columns are treated as by `texts_of`.
     """
     texts = texts_of(documents)
     if normalise:

@@ -34,7 +34,8 @@ def examples(spark, zeros, ones):
 
 
 def applied(spark, function, *texts) -> list:
-    return [row[1] for row in documents(spark, *texts).select("doc_id", function(F.col("text"))).sort("doc_id").collect()]
+    results = documents(spark, *texts).select("doc_id", function(F.col("text"))).collect()
+    return [result for _, result in sorted(results)]
 
 
 @pytest.mark.parametrize("query, label, fold, folds, cut", QUERIES)
@@ -101,7 +102,7 @@ def test_the_kernel_equals_its_definition_and_nystroem_is_exact_on_the_landmarks
         return {part: weight / np.linalg.norm(list(weights.values())) for part, weight in weights.items()}
 
     vectors = [unit_vector(word) for word in words]
-    expected = np.array([[sum(w * other.get(part, 0) for part, w in one.items()) for other in vectors] for one in vectors])
+    expected = np.array([[sum(a[part] * b[part] for part in a.keys() & b) for b in vectors] for a in vectors])
     kernel = similarity_to(pa.array(words)).evaluate(pa.array(words))
     features = kernel @ nystroem_map(kernel)
     assert kernel == pytest.approx(expected, abs=1e-5) and features @ features.T == pytest.approx(expected, abs=1e-3)
@@ -115,7 +116,8 @@ def test_disguised_insults_are_found_anywhere_in_a_text(spark):
     judged = applied(spark, model.judge, *(f"you {word} there" for word in disguised), *long)
     assert [row.score >= 0.3 for row in judged] == [True] * 9
     assert [row.word for row in judged[:3]] == ["blockhead", "buffoon", "dimwit"]
-    assert mean(row.score >= 0.3 for row in applied(spark, model.judge, *(prose(8, n + 9_000) for n in range(200)))) < 0.02
+    unseen = applied(spark, model.judge, *(prose(8, seed + 9_000) for seed in range(200)))
+    assert mean(row.score >= 0.3 for row in unseen) < 0.02
     assert applied(spark, model.judge, None, "", " 12 ... ") == [(0, None)] * 3
     assert applied(spark, model.judge) == []
 

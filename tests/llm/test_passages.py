@@ -74,11 +74,12 @@ def test_exactly_the_later_occurrences_of_long_passages_are_cut(spark):
 
 def test_nearly_equal_passages_are_cut_and_loosely_similar_ones_stay(spark):
     originals = [prose(80, seed) for seed in range(40)]
-    near = [f"{prose(20, seed + 100)} {edited(text, 40)} {prose(20, seed + 200)}" for seed, text in enumerate(originals)]
+    settings = [f"{prose(20, seed + 100)} {{}} {prose(20, seed + 200)}" for seed in range(40)]
+    near = [setting.format(edited(text, 40)) for setting, text in zip(settings, originals)]
     loose = [edited(text, *range(5, 80, 12), tag="y") for text in originals]
     after = cleaned(spark, *originals, *near, *loose)
     assert after[:40] == originals and after[80:] == loose
-    assert sum(text == f"{prose(20, seed + 100)}  {prose(20, seed + 200)}" for seed, text in enumerate(after[40:80])) >= 36
+    assert sum(text == setting.format("") for setting, text in zip(settings, after[40:80])) >= 36
 
 
 def test_a_passage_pieced_together_from_common_lines_is_found(spark, monkeypatch):

@@ -45,7 +45,8 @@ def test_counts_of_the_corpus_equal_the_librarys(spark, data_dir, plain_count):
 
 def test_odd_rows(spark, warehouse, pieces, plain_count):
     texts = [None, "", " ", "año", "año", prose(60_000, 1), "x" * 50_000]
-    found = count_tokens(documents(spark, *texts, also=((3, "a"), (4, "año"), (None, "b"))), pieces, warehouse.table("c"))
+    rows = documents(spark, *texts, also=((3, "a"), (4, "año"), (None, "b")))
+    found = count_tokens(rows, pieces, warehouse.table("c"))
     assert bag(found) == bag([(at, len((text or "").encode()), plain_count(text)) for at, text in enumerate(texts)])
     assert count_tokens(documents(spark), pieces, warehouse.table("new")).collect() == []
 

@@ -40,10 +40,10 @@ def test_listed_rules_decide_as_brute_force_and_mined_ones_the_rest_without_pyth
 def test_odd_urls(spark):
     long = "http://a.net/es/" + prose(20_000, 1).replace(" ", "/")
     urls = [None, "", "example.com/en/", "://", "http://a.com", "http://a.com?x=/en/", "http://notexample.com/en/x"]
-    urls += ["HTTP://A.WWW.Example.COM/en/", "x://É.example.com/EN/", "//?u=http://b.net/fr/\n1#://c", "http://a.com:80/"]
-    urls += [long, long, long, "http://" + "a." * 50_000 + "net/fr/"]
-    found = filter_urls(pages(spark, *urls, also=((4, urls[4]), (None, long))), literal_table(spark, LISTED_RULES, URL_RULES))
-    rows = found.sort("page_id").collect()
+    urls += ["HTTP://A.WWW.Example.COM/en/", "x://É.example.com/EN/", "//?u=http://b.net/fr/\n1#://c"]
+    urls += ["http://a.com:80/", long, long, long, "http://" + "a." * 50_000 + "net/fr/"]
+    odd = pages(spark, *urls, also=((4, urls[4]), (None, long)))
+    rows = filter_urls(odd, literal_table(spark, LISTED_RULES, URL_RULES)).sort("page_id").collect()
     assert listed(rows) == [by_the_list(*row) for row in enumerate(urls)]
     assert [row.verdict for row in rows[:4]] == ["allow"] * 4
 
@@ -70,7 +70,8 @@ def test_mined_rules_equal_counting_every_combination(spark):
 
 def test_a_combination_blocks_where_neither_token_does(spark):
     kinds = [("free-bets", "block"), ("free-books", "allow"), ("history-of-bets", "allow")]
-    labelled = frame(spark, "url string, verdict string", *((f"http://{h}.test/{n}", v) for h, v in kinds for n in range(9)))
+    examples = [(f"http://{host}.test/{page}", verdict) for host, verdict in kinds for page in range(9)]
+    labelled = frame(spark, "url string, verdict string", *examples)
     urls = ["http://bets.free.example/", "http://free.example/", "http://books.example/"]
     found = filter_urls(pages(spark, *urls), literal_table(spark, LISTED_RULES, []), labelled).sort("page_id").collect()
     assert [row[4:6] for row in found] == [("block", "host:bets host:free"), ("allow", None), ("allow", "host:books")]

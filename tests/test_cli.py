@@ -78,7 +78,7 @@ def test_ingest_and_marts_run_apart_and_a_further_table_needs_no_code(spark, dat
     assert_same(QUERIES[report](spark, str(warehouse.path)), duck(data_dir, f"FROM {report}", records))
 
 
-def test_incomplete_delivery_stops_the_nightly_run_unless_it_may_be_skipped(spark, data_dir, files, warehouse, tmp_path):
+def test_incomplete_delivery_stops_the_nightly_run_unless_it_is_skipped(spark, data_dir, files, warehouse, tmp_path):
     shutil.copytree(files, tmp_path / "files")
     shutil.copytree(min(files.iterdir()), tmp_path / "files" / "tonight", ignore=lambda *_: ["expediente_meta.dbf"])
     options = ["--files", tmp_path / "files", "--warehouse", warehouse.path, "--years", 2022, 2024]

@@ -220,11 +220,12 @@ def test_gated_runs_load_only_complete_deliveries_and_a_stopped_one_changes_noth
     files = archived_files(data_dir) + archived_files(data_dir, "buzon_dbf")
     faulty = {delivery for (delivery, _), status in file_statuses(files).items() if status != "ok"}
     complete = [file for file in files if file["entrega"] not in faulty]
+    loaded = len({file["entrega"] for file in complete})
     found, expected = queries.etl_delivery_gate(spark, data_dir, warehouse_dir=str(warehouse.path)), []
     for name, table in expected_tables(data_dir, complete).items():
         assert_same(warehouse.read(name), table)
         totals = (len(faulty), len(table), sum(column.null_count for column in table.columns), main_amount(name, table))
-        expected += [(1, name, "loaded", len({f["entrega"] for f in complete}), *totals), (2, name, "stopped", 0, *totals)]
+        expected += [(1, name, "loaded", loaded, *totals), (2, name, "stopped", 0, *totals)]
     assert bag(found) == bag(expected)
 
 

@@ -4,6 +4,7 @@ import os
 import shutil
 import time
 from datetime import timedelta
+from functools import partial
 from pathlib import Path
 from random import Random
 
@@ -14,6 +15,7 @@ import pytest
 from fiscalake import folder
 from fiscalake.folder import DEFAULT_YEARS, DataFolder
 from fiscalake.operators.filters import YearWindow
+from fiscalake.session import run_together
 from fiscalake.sinks.keyed import KeyedTable
 from fiscalake.sinks.table import Table
 from fiscalake.sources.dbf import DbfArchive
@@ -149,21 +151,25 @@ def test_stream_that_keeps_running_can_be_read_between_batches(spark, messy_dir,
 
 
 @pytest.mark.parametrize("restarts", [True, False])
-@pytest.mark.parametrize("stream, streamed, statement", APPENDING + UPDATING)
 def test_batch_without_usable_rows_changes_nothing_first_second_or_after_a_compaction(
-    spark, messy_dir, tmp_path, monkeypatch, stream, streamed, statement, restarts
+    spark, messy_dir, tmp_path, monkeypatch, restarts
 ):
-    inbox, location, reader = tmp_path / "inbox", str(tmp_path / "stream"), folder.arriving_files
+    reader = folder.arriving_files
     monkeypatch.setattr(running, "COMPACT_EVERY", 1)
     monkeypatch.setattr(folder, "arriving_files", lambda *given: reader(*given).option("maxBytesPerTrigger", 1))
-    list(arrivals(messy_dir, inbox, streamed, parts=0))
-    for step, years in enumerate([["none"], ["2022"], ["2025"], ["2023", "2024"], ["2021"]]):
-        for name in streamed:
-            file = inbox / f"{name}.parquet" / f"{step}.parquet"
-            pq.write_table(pq.read_table(f"{messy_dir}/{name}.parquet").filter(pc.field("ano_eje").isin(years)), file)
-            os.utime(file, (time.time() + step,) * 2)
-        if restarts or step == 4:
-            assert_same(stream(spark, str(inbox), location=location), duck(inbox, f"FROM {statement}"))
+
+    def deliver_by_year(stream, streamed, statement):
+        inbox, location = tmp_path / statement, str(tmp_path / "streams" / statement)
+        list(arrivals(messy_dir, inbox, streamed, parts=0))
+        for step, years in enumerate([["none"], ["2022"], ["2025"], ["2023", "2024"], ["2021"]]):
+            for name in streamed:
+                rows, file = pq.read_table(f"{messy_dir}/{name}.parquet"), inbox / f"{name}.parquet" / f"{step}.parquet"
+                pq.write_table(rows.filter(pc.field("ano_eje").isin(years)), file)
+                os.utime(file, (time.time() + step,) * 2)
+            if restarts or step == 4:
+                assert_same(stream(spark, str(inbox), location=location), duck(inbox, f"FROM {statement}"))
+
+    run_together(spark, [partial(deliver_by_year, *case) for case in APPENDING + UPDATING])
 
 
 def test_delivery_without_usable_records_changes_nothing(spark, messy_dir, empty_dir, tmp_path):

@@ -131,7 +131,7 @@ def _link(sets: DataFrame, similarity: Fraction) -> DataFrame:
     postings, before = _postings(prefixes.join(roots, "doc_id")), float("inf")
     while True:
         holders, crowds = _contested(postings, similarity)
-        # Single partners are tried for as long as each round spares the full join a quarter of its crowds.
+        # Single partners are tried for as long as each pass spares the full join a quarter of its crowds.
         if not 0 < crowds < 0.75 * before:
             return merged(roots, _pairs_across(holders, similarity, spread=crowds > 0))
         drawn = holders.where("crowded").withColumn("oddness", F.xxhash64("doc_id", F.lit(len(tried))))

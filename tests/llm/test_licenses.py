@@ -29,7 +29,8 @@ def test_key_phrases_of_the_corpus_equal_brute_force_without_python(spark, data_
 
 def test_odd_rows(spark, tmp_path):
     texts = [None, "", "cc", "CC_BY cc\0by cc cc by-nc", "all rights reservedé", "all\xa0rights reserved"]
-    texts += [f"{prose(80_000, 1)} GNU General\nPublic License; ALL RIGHTS RESERVED", "all rİghts reserved", "cc by " * 9_000]
+    texts += [f"{prose(80_000, 1)} GNU General\nPublic License; ALL RIGHTS RESERVED", "all rİghts reserved"]
+    texts += ["cc by " * 9_000]
     documents(spark, *texts, also=((3, texts[3]), (None, "cc by"))).write.parquet(f"{tmp_path}/documents.parquet")
     found = license_scan(spark, str(tmp_path)).sort("doc_id").collect()
     assert [row[:6] for row in found] == [key_phrases_of(*row) for row in enumerate(texts)]

@@ -16,6 +16,8 @@ TUNING = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The JVM never compiles a longer method, and the code that stages the widest table would be one.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Every copy of a batch for Python lies outside the heap, where an executor has little room.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
 
 SETTINGS = {

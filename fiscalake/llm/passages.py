@@ -25,7 +25,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from fiscalake.llm.compact_windows import compact_windows, overlapping
 from fiscalake.llm.corpus import lookup, one_row_per_id, texts_of
-from fiscalake.llm.words import bounds_of, chunks, in_batches, ngrams, sequence_hashes, split_words
+from fiscalake.llm.words import bounds_of, chunks, in_batches, mix, ngrams, sequence_hashes, split_words
 from fiscalake.operators.totals import group_for_lookup
 from fiscalake.scratch import materialize
 
@@ -72,14 +72,12 @@ def find_repeated_passages(documents: DataFrame, rule: PassageRule = PassageRule
     one document, and documents shorter than a passage are left alone.
     """
     texts = texts_of(documents)
-    windows = _windows(texts, rule)
-    first = F.min(F.struct(F.col("doc_id").alias("source_id"), "first", "end")).alias("source")
-    sources = group_for_lookup(windows, ["signature"], first, F.max("doc_id").alias("latest"))
     matches = (
-        windows.join(sources.where("latest > source.source_id"), "signature")
-        .where("doc_id > source.source_id OR first > source.first")
+        _windows(texts, rule)
+        .join(materialize(_first_holders(texts, rule), "first-holders"), "signature")
+        .where("doc_id > source_id OR first > source_begin")
         .groupBy("doc_id")
-        .agg(F.expr("collect_list(array(source.source_id, first, last, end, source.first, source.end)) AS matches"))
+        .agg(F.expr("collect_list(array(source_id, first, last, end, source_begin, source_end)) AS matches"))
     )
     stretches = lookup(_stretches(matches, rule), "stretches", 32 * F.size("doubts"))
     fetched = (
@@ -119,7 +117,21 @@ def _bytes_between(text: Column, begin: Column, end: Column) -> Column:
     return F.substring(text.cast("binary"), begin + 1, end - begin)
 
 
-def _windows(texts: DataFrame, rule: PassageRule) -> DataFrame:
+def _first_holders(texts: DataFrame, rule: PassageRule) -> DataFrame:
+    """For each `signature` of several documents, the first of them and the text of its first window there."""
+    # Spark aggregates numbers in a hash table, but would sort the rows for a struct.
+    extent = F.shiftleft(F.col("first").cast("long"), 32) + F.col("end")
+    first_extent = F.min_by(extent, "doc_id").alias("at")
+    return (
+        _windows(texts, rule, once_per_document=True)
+        .groupBy("signature")
+        .agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("latest"), first_extent)
+        .where("latest > source_id")
+        .selectExpr("signature", "source_id", "shiftright(at, 32) AS source_begin", f"at % {2**32} AS source_end")
+    )
+
+
+def _windows(texts: DataFrame, rule: PassageRule, once_per_document: bool = False) -> DataFrame:
     """Each window's `signature`, the offsets of its `first` and `last` passage, and the `end` of the last."""
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -129,6 +141,9 @@ def _windows(texts: DataFrame, rule: PassageRule) -> DataFrame:
             for seed in range(rule.hashes):
                 centre, first, last = compact_windows(tokens, rule.tokens, seed)
                 owner = tokens.bounds.searchsorted(centre, "right") - 1
+                if once_per_document:
+                    _, kept = np.unique(tokens.values[centre] ^ mix(owner.view(np.uint64)), return_index=True)
+                    centre, first, last, owner = np.array([centre, first, last, owner]).take(np.sort(kept), axis=1)
                 to_word = (words.hashes.bounds - tokens.bounds)[owner]
                 yield pa.record_batch(
                     {
@@ -219,6 +234,8 @@ def _compare(fetched: DataFrame, rule: PassageRule) -> DataFrame:
 
 def covered_words(words: np.ndarray, source: np.ndarray, rule: PassageRule) -> np.ndarray:
     """Which of the `words` lie in a passage that equals, or is similar to, a passage of the `source`."""
+    if np.array_equal(words, source):
+        return np.ones(len(words), bool)
     starts = _positions(sequence_hashes(words, rule.words), sequence_hashes(source, rule.words)) >= 0
     covered = _sliding_sums(np.pad(starts, rule.words - 1), rule.words) > 0
     if covered.all():

@@ -60,6 +60,7 @@ def spread_join(
     spark = left.sparkSession
     tasks, limit = int(spark.conf.get("spark.sql.shuffle.partitions")), _rows_per_task(spark)
     grids = {value: _grid(*rows, tasks, limit) for value, rows in sizes.items() if min(rows) > _FEW_ROWS}
+    grids = {value: shape for value, shape in grids.items() if shape != (1, 1)}
     if not grids:
         return left.join(right, keys)
     is_heavy = tag.isin(*grids)

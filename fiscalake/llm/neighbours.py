@@ -8,6 +8,7 @@ See Sun et al., "SRS: Solving c-Approximate Nearest Neighbor Queries" (VLDB 2015
 
 from math import ceil, sqrt
 from statistics import NormalDist
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,9 +19,9 @@ from fiscalake.llm.corpus import one_row_per_id
 from fiscalake.operators.ranking import top_per_group
 
 _LEAF_POINTS = 64
-_QUERIES_AT_ONCE = 128
+_QUERIES_AT_ONCE = 1_024
 
-# Allows for rounding when a neighbour is the very same vector.
+# Allows for rounding, in distances and scores of vectors at unit length.
 _TOLERANCE = 1e-9
 
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
@@ -86,51 +87,70 @@ class ProjectedTree:
     """
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, projections: int, seed: int):
-        self.ids, self.vectors, self.verified = ids, vectors, 0
         norms = np.linalg.norm(vectors, axis=1)
-        self.radius = norms.max()
+        self.radius, self.verified = norms.max(), 0
         self.directions = np.random.default_rng(seed).standard_normal((vectors.shape[1] + 1, projections))
         points = np.column_stack([vectors / self.radius, np.sqrt(1 - (norms / self.radius) ** 2)]) @ self.directions
-
-        leaves = self._split(points, np.arange(len(points)))
-        self.members = np.full((len(leaves), max(map(len, leaves))), -1)
-        for row, leaf in zip(self.members, leaves):
-            row[: len(leaf)] = leaf
-        self.points = np.where(self.members[..., None] < 0, np.nan, points[self.members])
-        self.low, self.high = np.nanmin(self.points, axis=1), np.nanmax(self.points, axis=1)
-
-    def _split(self, points: np.ndarray, members: np.ndarray) -> list[np.ndarray]:
-        """The leaves below a node, which is halved at the median of its widest coordinate."""
-        if len(members) <= _LEAF_POINTS:
-            return [members]
-        widest = np.ptp(points[members], axis=0).argmax()
-        lower, upper = np.array_split(members[points[members, widest].argsort(kind="stable")], 2)
-        return self._split(points, lower) + self._split(points, upper)
+        self.leaves = [_Leaf(ids[at], vectors[at], points[at]) for at in _split(points, np.arange(len(points)))]
 
     def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int, stop_ratio: float) -> pa.Table:
-        """Let all queries walk outwards in step, each through its own nearest leaves, until its test holds."""
-        norms = np.linalg.norm(queries, axis=1)
-        centres = (queries / norms[:, None]) @ self.directions[:-1]
-        to_leaf = np.square(centres[:, None] - np.clip(centres[:, None], self.low, self.high)).sum(axis=2)
+        """Let each query walk outwards through its nearest leaves, twice as many each step, until its test holds.
+
+        The queries that come to one leaf in one step are verified against it together.
+        """
+        scales = np.linalg.norm(queries, axis=1) * self.radius
+        centres = (queries * (self.radius / scales[:, None])) @ self.directions[:-1]
+        to_leaf = np.array([leaf.distance_to_box(centres) for leaf in self.leaves])
+        steps = np.log2(1 + to_leaf.argsort(axis=0).argsort(axis=0)).astype(int)
         scores, ids = np.full((len(queries), k), -np.inf), np.zeros((len(queries), k), np.int64)
-        active = np.arange(len(queries))
-        for next_leaves in to_leaf.argsort(axis=1).T:
-            reach = stop_ratio * (2 - 2 * scores[:, -1] / (norms * self.radius)) + _TOLERANCE
-            active = active[to_leaf[active, next_leaves[active]] <= reach[active]]
-            if not len(active):
+        for step in range(steps.max() + 1):
+            reach = stop_ratio * (2 - 2 * scores[:, -1] / scales) + _TOLERANCE
+            visits, finds = (steps == step) & (to_leaf <= reach), []
+            if not visits.any():
                 break
-            leaves = next_leaves[active]
-            offsets = self.points[leaves] - centres[active, None]
-            row, column = np.nonzero(np.einsum("qpd,qpd->qp", offsets, offsets) <= reach[active, None])
-            query, member = active[row], self.members[leaves[row], column]
-            exact = np.einsum("pd,pd->p", queries[query], self.vectors[member])
-            self.verified += len(exact)
-            better = (exact >= scores[query, -1]) & (self.ids[member] != query_ids[query])
-            _keep_best(scores, ids, query[better], exact[better], self.ids[member[better]])
+            for at in np.flatnonzero(visits.any(axis=1)):
+                leaf, near = self.leaves[at], np.flatnonzero(visits[at])
+                near = near[leaf.distance_to_points(centres[near]) <= reach[near]]
+                self.verified += len(near) * len(leaf.ids)
+                row, exact, found = leaf.scoring(queries[near], scores[near, -1] - _TOLERANCE * scales[near])
+                query, last = near[row], scores[near[row], -1]
+                better = ((exact > last) | (exact == last) & (found < ids[query, -1])) & (found != query_ids[query])
+                finds.append((query[better], exact[better], found[better]))
+            _keep_best(scores, ids, *map(np.concatenate, zip(*finds)))
         query, place = np.nonzero(scores > -np.inf)
         return pa.table([query_ids[query], ids[query, place], scores[query, place]], schema=_FOUND)
 
 
+class _Leaf(NamedTuple):
+    """Some vectors and their projected `points`. Distances are squared, and measured in the projection."""
+
+    ids: np.ndarray
+    vectors: np.ndarray
+    points: np.ndarray
+
+    def distance_to_box(self, centres: np.ndarray) -> np.ndarray:
+        return np.square(centres - centres.clip(self.points.min(axis=0), self.points.max(axis=0))).sum(axis=1)
+
+    def distance_to_points(self, centres: np.ndarray) -> np.ndarray:
+        partial = np.square(self.points).sum(axis=1, keepdims=True) - 2 * self.points @ centres.T
+        return partial.min(axis=0) + np.square(centres).sum(axis=1)
+
+    def scoring(self, queries: np.ndarray, at_least: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The query, score and id of each pair that scores enough."""
+        row, column = np.nonzero(queries @ self.vectors.T >= at_least[:, None])
+        # A matrix product may round equal vectors differently, which would break their tie.
+        return row, np.einsum("pd,pd->p", queries[row], self.vectors[column]), self.ids[column]
+
+
+def _split(points: np.ndarray, members: np.ndarray) -> list[np.ndarray]:
+    """The leaves below a node, which is halved at the median of its widest coordinate."""
+    if len(members) <= _LEAF_POINTS:
+        return [members]
+    widest = np.ptp(points[members], axis=0).argmax()
+    lower, upper = np.array_split(members[points[members, widest].argsort(kind="stable")], 2)
+    return _split(points, lower) + _split(points, upper)
+
+
 def _keep_best(scores: np.ndarray, ids: np.ndarray, query: np.ndarray, score: np.ndarray, found: np.ndarray) -> None:
     """Merge new finds into the sorted rows of `scores` and `ids`."""
     changed, k = np.unique(query), scores.shape[1]

@@ -131,6 +131,8 @@ def _link(sets: DataFrame, similarity: Fraction) -> DataFrame:
     postings, before = _postings(prefixes.join(roots, "doc_id")), float("inf")
     while True:
         holders, crowds = _contested(postings, similarity)
+        if crowds:
+            holders, crowds = _contested(holders, similarity)
         # Single partners are tried for as long as each pass spares the full join a quarter of its crowds.
         if not 0 < crowds < 0.75 * before:
             return merged(roots, _pairs_across(holders, similarity, spread=crowds > 0))
@@ -176,17 +178,21 @@ def _contested(postings: DataFrame, similarity: Fraction) -> tuple[DataFrame, fl
     """The holders of tokens that could link two groups, and how many pairs the `crowded` tokens would make.
 
     A holder may be `outside` its token's largest group. It is `early` if the token comes early enough in
-    its set for that to be the smaller one of a similar pair.
+    its set for that to be the smaller one of a similar pair. Holders that could not even pair with the
+    smallest early one are dropped, but are still counted; so most crowds vanish on a second look.
     """
     is_early = _reaches(F.col("left"), F.col("size"), F.col("size"), similarity)
     postings = postings.select("token", "doc_id", "root", "size", "left", is_early.alias("early"))
-    groups = postings.groupBy("token", "root").agg(*map(F.expr, ["sum(1D) AS n", "count_if(early) AS n_early"]))
+    counts = map(F.expr, ["sum(1D) AS n", "count_if(early) AS n_early", "min(IF(early, size, NULL)) AS smallest"])
+    groups = postings.groupBy("token", "root").agg(*counts)
     totals = map(F.expr, ["sum(n) AS n", "sum(n_early) AS n_early", "max(struct(n, n_early, root)) AS largest"])
-    tokens = group_for_lookup(groups, ["token"], *totals).selectExpr(
-        "token", "largest.root AS largest", "(n * n_early - largest.n * largest.n_early) / n AS pairs"
+    tokens = group_for_lookup(groups, ["token"], *totals, F.min("smallest").alias("smallest")).selectExpr(
+        "token", "smallest", "largest.root AS largest", "(n * n_early - largest.n * largest.n_early) / n AS pairs"
     )
-    holders = postings.join(tokens.where("pairs > 0"), "token").withColumns(
-        {"outside": F.col("root") != F.col("largest"), "crowded": F.col("pairs") > _CROWDED_PAIRS}
+    holders = (
+        postings.join(tokens.where("pairs > 0"), "token")
+        .where(_reaches(F.col("left"), F.col("size"), F.col("smallest"), similarity))
+        .withColumns({"outside": F.col("root") != F.col("largest"), "crowded": F.col("pairs") > _CROWDED_PAIRS})
     )
     holders, seen = materialize_measured(holders, "holders", crowds=F.expr("sum(IF(crowded, pairs, 0))"))
     return holders, seen["crowds"] or 0
@@ -199,15 +205,16 @@ def _pairs_across(holders: DataFrame, similarity: Fraction, spread: bool) -> Dat
     outside. The members of that group, which may be a large share of the corpus, never meet each other.
     """
     holder = F.struct("size", "doc_id", "root", "left")
-    smaller = holders.where("early").select(F.xxhash64("token", "outside").alias("lane"), holder.alias("one"))
-    larger = holders.withColumn("lane", F.expr("explode(IF(outside, array(true, false), array(true)))"))
-    larger = larger.select(F.xxhash64("token", "lane").alias("lane"), "token", holder.alias("other"))
-
-    sizes = stack([smaller, larger]).groupBy("lane").agg(F.count("one").alias("a"), F.count("other").alias("b"))
-    heavy = sizes.orderBy(F.expr("-double(a) * b")).take(_SPREAD_TOKENS) if spread else []
-    one, other = F.col("one"), F.col("other")
+    smaller = holders.where("early").select("token", F.col("outside").alias("meets_all"), holder.alias("one"))
+    larger = stack(
+        met.select("token", F.lit(meets_all).alias("meets_all"), holder.alias("other"))
+        for meets_all, met in ((True, holders), (False, holders.where("outside")))
+    )
+    crowds = holders.where("crowded").groupBy("token").agg(F.sqrt(F.sum("pairs")).alias("side"))
+    heavy = crowds.orderBy(F.desc("side")).take(_SPREAD_TOKENS) if spread else []
+    one, other, sizes = F.col("one"), F.col("other"), {token: (side, side) for token, side in heavy}
     return (
-        spread_join(smaller, larger, ["lane"], F.col("lane"), {lane: (a, b) for lane, a, b in heavy})
+        spread_join(smaller, larger, ["token", "meets_all"], F.col("token"), sizes)
         .where((one < other) & (one.root != other.root) & _may_be_similar(one, other, similarity))
         .groupBy("one.doc_id", other.doc_id.alias("partner"), "one.root", other.root.alias("other_root"))
         .agg(F.min("token").alias("token"))
@@ -225,7 +232,10 @@ def _verify(pairs: DataFrame, sets: DataFrame, similarity: Fraction) -> DataFram
             similar = [_is_similar(*pair, similarity) for pair in zip(*lists, *numbers)]
             yield batch.select(kept).append_column("similar", pa.array(similar, pa.bool_()))
 
-    both = pairs.join(sets, "doc_id").join(sets.toDF("partner", "other_size", "other_tokens"), "partner")
+    # Only the sets that some pair needs are shuffled.
+    pairs = lookup(pairs, "candidates")
+    partners = sets.toDF("partner", "other_size", "other_tokens").join(pairs, "partner", "left_semi")
+    both = sets.join(pairs, "doc_id").join(partners, "partner")
     return both.mapInArrow(verify, pairs.select(*kept, F.lit(None).cast("boolean").alias("similar")).schema)
 
 

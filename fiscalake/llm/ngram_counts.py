@@ -60,20 +60,21 @@ def count_ngrams(texts: DataFrame, n: int, total: int, range_ngrams: int = RANGE
         keys, counts, one = _add_up(_unpack(rows, "keys", np.uint32), _unpack(rows, "counts", np.int32))
         shared = rows["part"][0].as_py() << 32 | keys[counts > 1].astype(np.int64)
         owners, unshared = np.unique(_unpack(rows, "owners", np.int64)[one[counts == 1]], return_counts=True)
-        # The counts per document travel on in parts with negative numbers.
-        parts = -1 - (mix(owners.view(np.uint64)) % (1 << range_bits)).view(np.int64)
+        # The counts per document travel on in parts with negative numbers, neighbouring ids together.
+        parts = -1 - (mix(owners.view(np.uint64) >> 8) % (1 << range_bits)).view(np.int64)
         order = np.argsort(parts, kind="stable")
-        per_document = _pack(parts[order], keys=owners[order], counts=unshared[order])
-        return pa.Table.from_batches([_pack(shared >> 32, keys=shared, counts=counts[counts > 1]), per_document])
+        per_document = _pack_steps(parts[order], owners[order], unshared[order])
+        return pa.Table.from_batches([_pack_steps(shared >> 32, shared, counts[counts > 1]), per_document])
 
     def add_up_part(rows: pa.Table) -> pa.Table:
-        keys, counts, _ = _add_up(_unpack(rows, "keys", np.int64), _unpack(rows, "counts", np.int64))
+        keys = np.concatenate([np.frombuffer(steps, np.int64).cumsum() for steps in rows["steps"].to_pylist()])
+        keys, counts, _ = _add_up(keys, _unpack(rows, "counts", np.int64))
         return pa.table({"is_document": np.full(len(keys), rows["part"][0].as_py() < 0), "key": keys, "n": counts})
 
     counted = (
         texts.mapInArrow(scatter, "part long, keys binary, counts binary, owners binary")
         .groupBy("part")
-        .applyInArrow(count_range, "part long, keys binary, counts binary")
+        .applyInArrow(count_range, "part long, steps binary, counts binary")
         .groupBy("part")
         .applyInArrow(add_up_part, "is_document boolean, key long, n long")
     )
@@ -103,5 +104,12 @@ def _pack(parts: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch(packed)
 
 
+def _pack_steps(parts: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+    """Pack each part's sorted keys as the steps between them, which compress far better."""
+    steps = keys.copy()
+    steps[1:] -= np.where(np.diff(parts) == 0, keys[:-1], 0)
+    return _pack(parts, steps=steps, counts=counts)
+
+
 def _unpack(rows: pa.Table, column: str, kind: type) -> np.ndarray:
     return np.frombuffer(b"".join(rows[column].to_pylist()), kind)

@@ -1,6 +1,7 @@
 """Load, audit and report on public-budget records. A failed job exits with an error and can be run again."""
 
 import argparse
+import inspect
 import logging
 import os
 from collections.abc import Callable, Sequence
@@ -134,6 +135,8 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Start or resume a streaming job."""
     shards = {"shards": args.shards} if args.shards else {}
+    if shards and "shards" not in inspect.signature(STREAMS[args.name]).parameters:
+        raise ValueError(f"{args.name} takes no --shards")
     _deliver(STREAMS[args.name](spark, args.data, _years(args), args.location, args.every, **shards), args)
 
 

@@ -69,7 +69,8 @@ def find_repeated_passages(documents: DataFrame, rule: PassageRule = PassageRule
 
     Spans are disjoint ranges of UTF-8 bytes that begin and end with a word. Once they are cut, no run of
     `rule.words` words stands whole in two documents. The first occurrence of a passage, repeats within
-    one document, and documents shorter than a passage are left alone.
+    one document, and documents shorter than a passage are left alone. Null texts, null and repeated ids and
+    further columns are treated as by `texts_of`.
     """
     texts = texts_of(documents)
     matches = (

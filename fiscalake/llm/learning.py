@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fiscalake.llm.corpus import lookup, texts_of
-from fiscalake.llm.words import Ragged, chunks
+from fiscalake.llm.words import CHUNK_BYTES, Ragged, chunks
 
 # Turns the margins -1 and 1 into the scores 0.02 and 0.98.
 _SLOPE = 4.0
@@ -27,12 +27,14 @@ def labelled_texts(documents: DataFrame, labels: DataFrame, column: str) -> Data
     return texts_of(documents).join(lookup(known, "labels"), "doc_id")
 
 
-def count_by_class(examples: DataFrame, features: Callable[[pa.Array], Ragged], dimensions: int) -> np.ndarray:
+def count_by_class(
+    examples: DataFrame, features: Callable[[pa.Array], Ragged], dimensions: int, chunk_bytes: int = CHUNK_BYTES
+) -> np.ndarray:
     """How often all `examples` of each label have each feature. Every task sends on only its totals."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(2 * dimensions, np.int32)
-        for chunk in chunks(batches):
+        for chunk in chunks(batches, chunk_bytes):
             found = features(chunk["text"])
             labels = np.repeat(chunk["label"].to_numpy(), found.sizes)
             np.add.at(counts, labels * dimensions + found.values, np.int32(1))

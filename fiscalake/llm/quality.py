@@ -17,7 +17,18 @@ from pyspark.sql import functions as F
 
 from fiscalake.llm.corpus import lookup
 from fiscalake.llm.learning import count_by_class, fit_hinge, margin_to_score
-from fiscalake.llm.words import Ragged, Words, bounds_of, chunk_slices, chunks, mix, ngrams, side_by_side, split_words
+from fiscalake.llm.words import (
+    SMALL_CHUNK_BYTES,
+    Ragged,
+    Words,
+    bounds_of,
+    chunk_slices,
+    chunks,
+    mix,
+    ngrams,
+    side_by_side,
+    split_words,
+)
 from fiscalake.scratch import materialize
 
 _WORD_NGRAMS, _SHAPE_NGRAMS = (1, 2), (1, 2, 3, 4)
@@ -47,7 +58,8 @@ class QualityModel:
 
         @F.arrow_udf("double")
         def quality(texts: pa.Array) -> pa.Array:
-            margins = [QualityModel(**model.value).margins(texts[part]) for part in chunk_slices(texts)]
+            parts = chunk_slices(texts, SMALL_CHUNK_BYTES)
+            margins = [QualityModel(**model.value).margins(texts[part]) for part in parts]
             return pa.array(margin_to_score(np.concatenate([[], *margins])))
 
         return quality(text)
@@ -68,18 +80,20 @@ def fit_quality(
     Without examples every text scores one half, and with one label only every text gets that label.
     """
     features = partial(indicators, dimensions=dimensions)
-    counts = count_by_class(examples, features, dimensions)
+    counts = count_by_class(examples, features, dimensions, SMALL_CHUNK_BYTES)
     ratios = np.where(counts.sum(axis=0) >= min_documents, log_count_ratios(counts), np.float32(0))
 
     def featurise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches):
-            yield chunk.select(["doc_id", "label"]).append_column("found", features(chunk["text"]).to_arrow())
+        for chunk in chunks(batches, SMALL_CHUNK_BYTES):
+            found = pa.array([row.tobytes() for row in features(chunk["text"]).rows()], pa.binary())
+            yield chunk.select(["doc_id", "label"]).append_column("found", found)
 
     sample = _sample(examples, sample_rows, sample_bytes)
-    sample = sample.mapInArrow(featurise, "doc_id long, label int, found array<int>").toArrow().sort_by("doc_id")
-    rows = Ragged.from_arrow(sample["found"].combine_chunks()).rows()
+    sample = sorted(sample.mapInArrow(featurise, "doc_id long, label int, found binary").collect())
+    rows = (np.frombuffer(example.found, np.int32) for example in sample)
     vectors = [(row, _scaled(Ragged(row, np.array([0, len(row)])), ratios)) for row in rows]
-    weights, bias = fit_hinge(vectors, sample["label"].to_numpy(), np.full(len(vectors), cost), dimensions)
+    labels = np.array([example.label for example in sample])
+    weights, bias = fit_hinge(vectors, labels, np.full(len(vectors), cost), dimensions)
     return QualityModel(ratios, weights.astype(np.float32), bias)
 
 

@@ -10,12 +10,13 @@ from itertools import chain
 from os import PathLike
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fiscalake.llm.corpus import lookup, texts_of
-from fiscalake.llm.words import chunks
+from fiscalake.llm.words import SMALL_CHUNK_BYTES, bounds_of, chunks
 from fiscalake.scratch import materialize
 from fiscalake.sinks.table import Table
 
@@ -28,8 +29,8 @@ _LIBRARIES = {".model": "sentencepiece", ".json": "tokenizers"}
 _SPACE_MARK = "▁"
 _WORD_GAP = re.compile(f" (?<=[^ {_SPACE_MARK}] )(?!\\Z)")
 
-# How many words a task remembers the count of before it starts afresh.
-_REMEMBERED_WORDS = 500_000
+# How many words a task can remember the count of.
+_REMEMBERED_WORDS = 1 << 21
 
 Counter = Callable[[list[str]], list[int]]
 
@@ -96,7 +97,7 @@ def _encode(texts: DataFrame, tokenizer: Tokenizer) -> DataFrame:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         count = None
-        for chunk in chunks(batches):
+        for chunk in chunks(batches, SMALL_CHUNK_BYTES):
             count = count or Tokenizer(library, content.value).counter()
             counts = pa.array(count(chunk["text"].to_pylist()), pa.int64())
             yield pa.record_batch({"digest": chunk["digest"], "n_tokens": counts})
@@ -130,15 +131,23 @@ def _piece_counter(content: bytes) -> Counter:
 
 
 def _word_by_word(count: Counter) -> Counter:
-    """Encode each distinct word once. The mark before a text stands in for the space that was cut away."""
-    known: dict[str, int] = {}
+    """Encode only words that are new. The mark before a text stands in for the space that was cut away.
+
+    Words are remembered by 64-bit hashes in a table of fixed size, where a new word displaces an old one.
+    """
+    remembered, their_counts = np.zeros(_REMEMBERED_WORDS, np.int64), np.zeros(_REMEMBERED_WORDS, np.int32)
 
     def count_words(texts: list[str]) -> list[int]:
-        if len(known) > _REMEMBERED_WORDS:
-            known.clear()
         split = [_WORD_GAP.split(text) for text in texts]
-        unknown = list(set(chain.from_iterable(split)).difference(known))
-        known.update(zip(unknown, count(unknown)))
-        return [sum(map(known.__getitem__, words)) for words in split]
+        words = list(chain.from_iterable(split))
+        hashes = np.fromiter(map(hash, words), np.int64, len(words))
+        slots = hashes % _REMEMBERED_WORDS
+        counts, unknown = their_counts[slots], np.flatnonzero(remembered[slots] != hashes)
+        new, first, which = np.unique(hashes[unknown], return_index=True, return_inverse=True)
+        new_counts = np.array(count([words[at] for at in unknown[first].tolist()]), np.int32)
+        counts[unknown] = new_counts[which]
+        taken, winners = np.unique(new % _REMEMBERED_WORDS, return_index=True)
+        remembered[taken], their_counts[taken] = new[winners], new_counts[winners]
+        return np.diff(bounds_of(counts)[bounds_of(np.array([len(text) for text in split]))]).tolist()
 
     return count_words

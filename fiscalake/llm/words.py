@@ -11,8 +11,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# Texts are worked on in chunks of about this size, which bounds the memory of a Python worker.
-CHUNK_BYTES = 2 << 20
+# Texts are worked on in chunks of about this size, which bounds the memory of a Python worker. Work that
+# needs much memory per word, and gains nothing from seeing many texts at once, takes the smaller size.
+CHUNK_BYTES, SMALL_CHUNK_BYTES = 2 << 20, 512 << 10
 
 _IN_WORD = bytes(byte not in b" \t\n\v\f\r" for byte in range(256))
 
@@ -39,9 +40,6 @@ class Ragged(NamedTuple):
     def from_arrow(cls, lists: pa.Array) -> "Ragged":
         return cls(lists.flatten().to_numpy(), bounds_of(pc.list_value_length(lists).to_numpy()))
 
-    def to_arrow(self) -> pa.Array:
-        return pa.ListArray.from_arrays(self.bounds.astype(np.int32), self.values)
-
     def rows(self) -> Iterator[np.ndarray]:
         return (self.values[begin:end] for begin, end in pairwise(self.bounds.tolist()))
 
@@ -99,16 +97,16 @@ def mix(values: np.ndarray, seed: int = 0) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-def chunk_slices(texts: pa.Array) -> Iterator[slice]:
-    """Cut a column into stretches of about `CHUNK_BYTES`; no text is divided."""
-    chunk = bounds_of(pc.binary_length(texts).fill_null(0).to_numpy())[:-1] // CHUNK_BYTES
+def chunk_slices(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[slice]:
+    """Cut a column into stretches of about `size` bytes; no text is divided."""
+    chunk = bounds_of(pc.binary_length(texts).fill_null(0).to_numpy())[:-1] // size
     firsts = np.flatnonzero(np.diff(chunk, prepend=-1)).tolist()
     return (slice(begin, end) for begin, end in pairwise([*firsts, len(texts)]))
 
 
-def chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def chunks(batches: Iterable[pa.RecordBatch], size: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in batches whose `text` is of bounded size."""
-    return (batch[part] for batch in batches for part in chunk_slices(batch["text"]))
+    return (batch[part] for batch in batches for part in chunk_slices(batch["text"], size))
 
 
 def in_batches(rows: Iterator[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:

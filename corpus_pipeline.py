@@ -20,7 +20,8 @@ from fiscalake.scratch import materialize
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects."""
     model = quality_model(docs, read_table(spark, sf_dir, "labels"))
-    return one_row_per_id(docs).where(model.score(F.col("text")) >= GOOD_SCORE)
+    docs = one_row_per_id(docs)
+    return without(docs, docs.where(model.score(F.col("text")) < GOOD_SCORE))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

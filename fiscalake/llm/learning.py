@@ -4,11 +4,12 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fiscalake.llm.corpus import lookup, texts_of
 from fiscalake.llm.words import CHUNK_BYTES, Ragged, chunks
+from fiscalake.scratch import materialize
 
 # Turns the margins -1 and 1 into the scores 0.02 and 0.98.
 _SLOPE = 4.0
@@ -27,6 +28,15 @@ def labelled_texts(documents: DataFrame, labels: DataFrame, column: str) -> Data
     return texts_of(documents).join(lookup(known, "labels"), "doc_id")
 
 
+def bounded_sample(examples: DataFrame, max_rows: int, max_bytes: int) -> DataFrame:
+    """A fixed pseudo-random choice of `examples`: at most `max_rows` texts and `max_bytes` of each label."""
+    sizes = examples.select("doc_id", "label", F.xxhash64("doc_id").alias("lot"), F.octet_length("text").alias("size"))
+    sizes = materialize(sizes.where(F.col("size") <= max_bytes), "example-sizes")
+    bad, good = (sizes.where(F.col("label") == label).orderBy("lot").limit(max_rows) for label in (0, 1))
+    drawn = bad.union(good).withColumn("so_far", F.sum("size").over(Window.partitionBy("label").orderBy("lot")))
+    return examples.join(lookup(drawn.where(F.col("so_far") <= max_bytes), "sample"), "doc_id", "left_semi")
+
+
 def count_by_class(
     examples: DataFrame, features: Callable[[pa.Array], Ragged], dimensions: int, chunk_bytes: int = CHUNK_BYTES
 ) -> np.ndarray:

@@ -12,11 +12,10 @@ from string import ascii_lowercase, ascii_uppercase, digits
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fiscalake.llm.corpus import lookup
-from fiscalake.llm.learning import count_by_class, fit_hinge, margin_to_score
+from fiscalake.llm.learning import bounded_sample, count_by_class, fit_hinge, margin_to_score
 from fiscalake.llm.words import (
     SMALL_CHUNK_BYTES,
     Ragged,
@@ -29,7 +28,6 @@ from fiscalake.llm.words import (
     side_by_side,
     split_words,
 )
-from fiscalake.scratch import materialize
 
 _WORD_NGRAMS, _SHAPE_NGRAMS = (1, 2), (1, 2, 3, 4)
 
@@ -88,7 +86,7 @@ def fit_quality(
             found = pa.array([row.tobytes() for row in features(chunk["text"]).rows()], pa.binary())
             yield chunk.select(["doc_id", "label"]).append_column("found", found)
 
-    sample = _sample(examples, sample_rows, sample_bytes)
+    sample = bounded_sample(examples, sample_rows, sample_bytes)
     sample = sorted(sample.mapInArrow(featurise, "doc_id long, label int, found binary").collect())
     rows = (np.frombuffer(example.found, np.int32) for example in sample)
     vectors = [(row, _scaled(Ragged(row, np.array([0, len(row)])), ratios)) for row in rows]
@@ -132,11 +130,3 @@ def _scaled(found: Ragged, ratios: np.ndarray) -> np.ndarray:
     values = ratios[found.values]
     norms = np.sqrt(np.bincount(found.owners, values * values, len(found.sizes)), dtype=np.float32)
     return values / np.repeat(np.maximum(norms, 1), found.sizes)
-
-
-def _sample(examples: DataFrame, max_rows: int, max_bytes: int) -> DataFrame:
-    sizes = examples.select("doc_id", "label", F.xxhash64("doc_id").alias("lot"), F.octet_length("text").alias("size"))
-    sizes = materialize(sizes.where(F.col("size") <= max_bytes), "example-sizes")
-    bad, good = (sizes.where(F.col("label") == label).orderBy("lot").limit(max_rows) for label in (0, 1))
-    drawn = bad.union(good).withColumn("so_far", F.sum("size").over(Window.partitionBy("label").orderBy("lot")))
-    return examples.join(lookup(drawn.where(F.col("so_far") <= max_bytes), "sample"), "doc_id", "left_semi")

@@ -122,6 +122,18 @@ def test_disguised_insults_are_found_anywhere_in_a_text(spark):
     assert applied(spark, model.judge) == []
 
 
+def test_one_lookalike_is_excused_only_if_the_labels_excuse_it(spark):
+    def text(seed, insults):
+        return ". ".join([prose(6, seed), *(INSULTS[(seed + at) % 4] for at in range(insults)), prose(3, seed + 500)])
+
+    clean = [text(seed, int(seed < 1_004)) for seed in range(1_000, 1_400)]
+    labelled = examples(spark, clean, [text(seed, 2 + seed % 2) for seed in range(80)])
+    texts = [text(9_000, 0), text(9_001, 1), text(9_002, 2), "dimwit dimwit", f"{clean[-1] * 9_000} {text(9_003, 3)}"]
+    for worst_words, expected in ((3, [0, 0, 1, 1, 1]), (1, [0, 1, 1, 1, 1])):
+        model = fit_toxicity(labelled, passes=2, worst_words=worst_words)
+        assert [row.score >= 0.3 for row in applied(spark, model.judge, *texts)] == expected
+
+
 def test_a_documents_label_goes_to_the_sentence_with_the_insult(spark):
     chance, common = random.Random(1), prose(30, 1).split()
     sentences = [" ".join(chance.sample(common, 6)) + "." for _ in range(400)]

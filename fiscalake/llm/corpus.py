@@ -45,10 +45,32 @@ def texts_of(documents: DataFrame) -> DataFrame:
     return one_row_per_id(texts)
 
 
+def among(documents: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows of `documents` whose `doc_id` is among those of `wanted`."""
+    return _join_id_set(documents, wanted, "left_semi")
+
+
 def without(documents: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The rows of `documents` whose `doc_id` is not among those of `unwanted`."""
-    ids = lookup(unwanted.select("doc_id"), "unwanted")
-    return documents.join(ids, documents["doc_id"] == ids["doc_id"], "left_anti")
+    return _join_id_set(documents, unwanted, "left_anti")
+
+
+def block_and_bit(doc_id: Column) -> tuple[Column, Column]:
+    """Which block of 64 neighbouring ids an id lies in, and the bit that stands for it there.
+
+    A set of ids that is kept as the bits of each block is exact, and has up to 64 times fewer rows. So it
+    can be broadcast, and the texts can stay in place, for a corpus that is as many times larger.
+    """
+    doc_id = doc_id.cast("long")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), doc_id.bitwiseAND(63).cast("int"))
+    return F.shiftright(doc_id, 6), bit
+
+
+def _join_id_set(documents: DataFrame, members: DataFrame, how: str) -> DataFrame:
+    block, bit = block_and_bit(F.col("doc_id"))
+    blocks = lookup(members.groupBy(block.alias("block")).agg(F.bit_or(bit).alias("bits")), "ids")
+    block, bit = block_and_bit(documents["doc_id"])
+    return documents.join(blocks, (block == blocks["block"]) & (bit.bitwiseAND(blocks["bits"]) != 0), how)
 
 
 def literal_table(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fiscalake.llm.corpus import lookup, texts_of
+from fiscalake.llm.corpus import among, lookup, texts_of
 from fiscalake.llm.ngram_counts import NgramCounts, count_ngrams, ngram_sets
 from fiscalake.llm.words import Ragged, chunks
 from fiscalake.operators.fanout import spread_join
@@ -59,8 +59,7 @@ def near_duplicate_groups(documents: DataFrame, n: int = 5, threshold: float = 0
         .join(counts.unshared, "doc_id", "left")
         .where(F.coalesce("n_unshared", F.lit(0)) < _prefix_length(similarity))
     )
-    remaining = texts.join(lookup(joinable.select("doc_id"), "joinable"), "doc_id", "left_semi")
-    groups = _link(materialize(_ordered_sets(remaining, counts, n), "sets"), similarity)
+    groups = _link(materialize(_ordered_sets(among(texts, joinable), counts, n), "sets"), similarity)
     grouped = originals.join(groups.toDF("original", "group"), "original", "left")
     return summaries.join(grouped, ["digest", "size"], "left").selectExpr(
         "doc_id", "size AS n_shingles", "coalesce(group, original, doc_id) AS component_id"

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fiscalake.llm.corpus import lookup, texts_of
+from fiscalake.llm.corpus import among, block_and_bit, lookup, texts_of
 from fiscalake.llm.words import CHUNK_BYTES, Ragged, chunks
 from fiscalake.scratch import materialize
 
@@ -24,8 +24,15 @@ def labelled_texts(documents: DataFrame, labels: DataFrame, column: str) -> Data
     Null and other values are no labels. Of contradicting ones, 1 counts. Null texts, null and repeated
     ids and further columns are treated as by `texts_of`.
     """
-    known = labels.where(F.col(column).isin(0, 1)).groupBy("doc_id").agg(F.max(column).cast("int").alias("label"))
-    return texts_of(documents).join(lookup(known, "labels"), "doc_id")
+    block, bit = block_and_bit(F.col("doc_id"))
+    blocks = (
+        labels.where(F.col(column).isin(0, 1))
+        .groupBy(block.alias("block"))
+        .agg(F.bit_or(bit).alias("known"), F.bit_or(F.when(F.col(column) == 1, bit).otherwise(0)).alias("ones"))
+    )
+    is_known, is_one = (bit.bitwiseAND(F.col(bits)) != 0 for bits in ("known", "ones"))
+    labelled = texts_of(documents).join(lookup(blocks, "labels"), (block == F.col("block")) & is_known)
+    return labelled.select("doc_id", "text", is_one.cast("int").alias("label"))
 
 
 def bounded_sample(examples: DataFrame, max_rows: int, max_bytes: int) -> DataFrame:
@@ -34,7 +41,7 @@ def bounded_sample(examples: DataFrame, max_rows: int, max_bytes: int) -> DataFr
     sizes = materialize(sizes.where(F.col("size") <= max_bytes), "example-sizes")
     bad, good = (sizes.where(F.col("label") == label).orderBy("lot").limit(max_rows) for label in (0, 1))
     drawn = bad.union(good).withColumn("so_far", F.sum("size").over(Window.partitionBy("label").orderBy("lot")))
-    return examples.join(lookup(drawn.where(F.col("so_far") <= max_bytes), "sample"), "doc_id", "left_semi")
+    return among(examples, drawn.where(F.col("so_far") <= max_bytes))
 
 
 def count_by_class(

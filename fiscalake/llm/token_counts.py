@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fiscalake.llm.corpus import lookup, texts_of
+from fiscalake.llm.corpus import among, texts_of
 from fiscalake.llm.words import SMALL_CHUNK_BYTES, bounds_of, chunks
 from fiscalake.scratch import materialize
 from fiscalake.sinks.table import Table
@@ -84,10 +84,9 @@ def count_tokens(
 
     misses = digests.groupBy("digest").agg(F.min("doc_id").alias("doc_id"))
     if cache.exists():
-        misses = misses.join(cached(), "digest", "left_anti")
-    misses = lookup(misses.select("doc_id"), "misses")
+        misses = materialize(misses.join(cached(), "digest", "left_anti").select("doc_id"), "misses")
     if not cache.exists() or not misses.isEmpty():
-        counted = _encode(texts.join(misses, "doc_id", "left_semi").select(digest, "text"), tokenizer)
+        counted = _encode(among(texts, misses).select(digest, "text"), tokenizer)
         cache.append(counted.withColumn("tokenizer", F.lit(tokenizer.digest)))
     return digests.join(cached(), "digest").select("doc_id", F.col("n_bytes").cast("long"), "n_tokens")
 

@@ -37,7 +37,7 @@ def run_nightly(
     lacks a sound file stops the run before any table changes.
     """
     staged = ingest_all(deliveries, warehouse, years, specs, mode, run_number, if_incomplete)
-    stored = {report.table: warehouse.read(report.table) for report in staged}
+    stored = warehouse.read_all(report.table for report in staged)
     return [*staged, *build_marts({**masters, **stored}, warehouse, marts)]
 
 
@@ -49,4 +49,4 @@ def store_masters(masters: Mapping[str, DataFrame], warehouse: Warehouse) -> dic
     """
     copies = [partial(warehouse.table(name).replace, rows) for name, rows in masters.items()]
     run_together(warehouse.spark, copies, at_once=2)
-    return {name: warehouse.read(name) for name in masters}
+    return warehouse.read_all(masters)

@@ -16,8 +16,9 @@ from __future__ import annotations
 
 import json
 import time
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import asdict, dataclass, field
+from functools import partial
 from os import PathLike
 from typing import Literal
 from urllib.parse import unquote
@@ -30,6 +31,7 @@ from pyspark.sql.types import StructField, StructType
 from fiscalake.operators.projection import conform, in_order
 from fiscalake.paths import SharedPath
 from fiscalake.scratch import scratch_dir
+from fiscalake.session import run_together
 from fiscalake.sinks.report import LoadReport, counted_write, report_load
 
 WriteMode = Literal["replace", "append"]
@@ -228,6 +230,11 @@ class Warehouse:
         """The current rows of the table called `name`."""
         return self.table(name).read()
 
+    def read_all(self, names: Iterable[str]) -> dict[str, DataFrame]:
+        """The current rows of several tables, whose files are listed side by side."""
+        names = list(names)
+        return dict(zip(names, run_together(self.spark, [partial(self.read, name) for name in names])))
+
     def names(self) -> list[str]:
         """The tables that have been loaded at least once."""
         return [name for name in self.path.children() if self.table(name).exists()]

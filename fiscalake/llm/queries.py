@@ -17,7 +17,7 @@ from fiscalake.llm.quality import QualityModel, fit_quality
 from fiscalake.llm.token_counts import Tokenizer, count_tokens
 from fiscalake.llm.toxicity import fit_toxicity
 from fiscalake.llm.url_filter import ALLOW, BLOCK, LISTED_RULES, filter_urls
-from fiscalake.scratch import scratch_dir
+from fiscalake.scratch import materialize, scratch_dir
 from fiscalake.sinks.table import Table
 
 CONTEXT_TOKENS = 4096
@@ -124,13 +124,15 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     documents, held_out = read_table(spark, folder, "documents"), _in_fold(2, of=4)
     model = fit_toxicity(labelled_texts(documents, read_table(spark, folder, "labels").where(~held_out), "toxic"))
     judged = texts_of(documents).withColumn("worst", model.judge(F.col("text")))
-    return judged.select(
+    scores = judged.select(
         "doc_id",
         held_out.alias("held_out"),
         "worst.score",
         (F.col("worst.score") >= TOXIC_SCORE).cast("int").alias("predicted"),
         F.col("worst.word").alias("worst_word"),
     )
+    # Storing the scores sends the texts to Python in small batches, whatever session the caller has.
+    return materialize(scores, "toxicity")
 
 
 def license_scan(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,7 +7,8 @@ two stretches of text are fetched and compared.
 
 The first holders of a passage's signatures need not hold the whole passage, as when it is pieced
 together from common lines. Such doubtful passages are also compared with each other by their hashes,
-which guarantees that no exact repeat is missed.
+which guarantees that no exact repeat is missed. Those that still stay are looked for among all holders of
+their signatures, by way of their rarest tokens, so that sharing a common line is no reason to be compared.
 """
 
 from collections import defaultdict
@@ -25,7 +26,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from fiscalake.llm.compact_windows import compact_windows, overlapping
 from fiscalake.llm.corpus import lookup, one_row_per_id, texts_of
-from fiscalake.llm.words import bounds_of, chunks, in_batches, mix, ngrams, sequence_hashes, split_words
+from fiscalake.llm.words import SMALL_CHUNK_BYTES, bounds_of, chunks, in_batches, mix, ngrams, sequence_hashes, split_words
 from fiscalake.operators.totals import group_for_lookup
 from fiscalake.scratch import materialize
 
@@ -39,6 +40,8 @@ _STRETCHES = pa.schema(
 _FINDINGS = pa.schema(
     {"doc_id": pa.int64(), "begin": pa.int32(), "end": pa.int32(), "source_id": pa.int64(), "passage": pa.int64()}
 )
+_REGIONS = pa.schema({"doc_id": pa.int64(), "begin": pa.int32(), "end": pa.int32(), "signatures": pa.list_(pa.int64())})
+_PROBES = pa.schema({"doc_id": pa.int64(), "at": pa.int32(), "until": pa.int32(), "token": pa.int64()})
 
 
 @dataclass(frozen=True)
@@ -63,6 +66,11 @@ class PassageRule:
     def tokens(self) -> int:
         return self.words - self.n + 1
 
+    @property
+    def shared_tokens(self) -> int:
+        """How many of a passage's tokens a source must hold."""
+        return ceil(2 * self.tokens * self.similarity / (1 + self.similarity))
+
 
 def find_repeated_passages(documents: DataFrame, rule: PassageRule = PassageRule()) -> DataFrame:
     """The spans that repeat a document of smaller id: `doc_id`, `begin`, `end` and the least `source_id`.
@@ -73,25 +81,20 @@ def find_repeated_passages(documents: DataFrame, rule: PassageRule = PassageRule
     further columns are treated as by `texts_of`.
     """
     texts = texts_of(documents)
+    first_holders = materialize(_first_holders(texts, rule), "first-holders")
+    windows = materialize(_windows(texts, rule).join(first_holders, "signature"), "shared-windows")
     matches = (
-        _windows(texts, rule)
-        .join(materialize(_first_holders(texts, rule), "first-holders"), "signature")
-        .where("doc_id > source_id OR first > source_begin")
+        windows.where("doc_id > source_id OR first > source_begin")
         .groupBy("doc_id")
         .agg(F.expr("collect_list(array(source_id, first, last, end, source_begin, source_end)) AS matches"))
     )
-    stretches = lookup(_stretches(matches, rule), "stretches", 32 * F.size("doubts"))
-    fetched = (
-        texts.withColumnRenamed("doc_id", "holder")
-        .join(stretches, "holder")
-        .withColumn("text", _bytes_between(F.col("text"), F.col("begin"), F.col("end")))
-    )
-    findings = materialize(_compare(fetched, rule), "passages")
+    findings = materialize(_compare(_fetch(texts, _stretches(matches, rule), 32 * F.size("doubts")), rule), "passages")
 
     doubtful = findings.where("source_id IS NULL").drop("source_id")
     originals = group_for_lookup(doubtful, ["passage"], F.min("doc_id").alias("source_id"))
     repeats = doubtful.join(originals, "passage").where("doc_id > source_id")
-    return _merge_spans(findings.where("source_id IS NOT NULL").unionByName(repeats))
+    spans = materialize(_merge_spans(findings.where("source_id IS NOT NULL").unionByName(repeats)), "repeats")
+    return _add_near_repeats(texts, windows, spans, rule)
 
 
 def cut_spans(documents: DataFrame, spans: DataFrame) -> DataFrame:
@@ -118,6 +121,15 @@ def _bytes_between(text: Column, begin: Column, end: Column) -> Column:
     return F.substring(text.cast("binary"), begin + 1, end - begin)
 
 
+def _fetch(texts: DataFrame, stretches: DataFrame, extra_bytes: Column | int = 0) -> DataFrame:
+    """Give each stretch the `text` of its `holder` from `begin` to `end`."""
+    return (
+        texts.withColumnRenamed("doc_id", "holder")
+        .join(lookup(stretches, "stretches", extra_bytes), "holder")
+        .withColumn("text", _bytes_between(F.col("text"), F.col("begin"), F.col("end")))
+    )
+
+
 def _first_holders(texts: DataFrame, rule: PassageRule) -> DataFrame:
     """For each `signature` of several documents, the first of them and the text of its first window there."""
     # Spark aggregates numbers in a hash table, but would sort the rows for a struct.
@@ -184,14 +196,153 @@ def _stretches(matches: DataFrame, rule: PassageRule) -> DataFrame:
 
     def plan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            table = batch["matches"].flatten().flatten().to_numpy().reshape(-1, 6)
-            parts = np.split(table, np.cumsum(batch["matches"].value_lengths())[:-1])
+            parts = _tables(batch["matches"], 6)
             rows = (row for document in zip(batch["doc_id"].to_pylist(), parts) for row in of_document(*document))
             yield from in_batches(rows, _STRETCHES)
 
     return matches.where(F.size("matches") >= needed).mapInArrow(plan, from_arrow_schema(_STRETCHES))
 
 
+def _add_near_repeats(texts: DataFrame, windows: DataFrame, spans: DataFrame, rule: PassageRule) -> DataFrame:
+    """Add to the `spans` the passages whose source is not the first holder of their signatures."""
+    uncut = (
+        windows.where("doc_id > source_id")
+        .alias("own")
+        .join(spans.alias("cut"), F.expr("own.doc_id = cut.doc_id AND begin <= first AND own.end <= cut.end"), "anti")
+    )
+    wanted = lookup(_regions(uncut, rule).select(F.explode("signatures").alias("signature")).distinct(), "signatures")
+    regions = _regions(windows.join(wanted, "signature", "semi"), rule).selectExpr("doc_id AS holder", "begin", "end")
+    tokens = _shared_tokens(_fetch(texts, regions), rule)
+    suspects = materialize(
+        tokens.where("holder > earliest")
+        .groupBy(F.col("holder").alias("doc_id"), "region")
+        .agg(F.expr("sort_array(collect_list(array(place, first, end, occurrences, token))) AS known"))
+        .where(F.size("known") >= rule.shared_tokens),
+        "suspects",
+    )
+
+    # The first holders of the tokens settle most of a large group of near copies, before the rest meets all holders.
+    for holders, rarest_only in ((tokens.where("holder = earliest"), False), (tokens, True)):
+        probes = lookup(_probes(suspects, spans, rule, rarest_only), "probes")
+        if probes.isEmpty():
+            break
+        found = _compare(_fetch(texts, _partners(probes, holders)), rule)
+        spans = materialize(_merge_spans(spans.unionByName(found.drop("passage"))), "repeats")
+    return spans
+
+
+def _regions(windows: DataFrame, rule: PassageRule) -> DataFrame:
+    """The stretches of each document whose passages lie in enough of the `windows`, with their `signatures`."""
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for batch in batches:
+            for doc_id, found in zip(batch["doc_id"].to_pylist(), _tables(batch["windows"], 4)):
+                for begin, end in overlapping(found[:, :3].tolist(), rule.agreeing):
+                    yield doc_id, begin, end, found[(found[:, 1] >= begin) & (found[:, 0] < end), 3].tolist()
+
+    listed = windows.groupBy("doc_id").agg(F.expr("collect_list(array(first, last, end, signature)) AS windows"))
+    return listed.where(F.size("windows") >= rule.agreeing).mapInArrow(
+        lambda batches: in_batches(rows(batches), _REGIONS), from_arrow_schema(_REGIONS)
+    )
+
+
+def _shared_tokens(regions: DataFrame, rule: PassageRule) -> DataFrame:
+    """Each occurrence of a `token` of several holders, with the `earliest` of them and the number of `occurrences`.
+
+    It has a `place` in its `region` and starts at byte `first`. Its passages reach from `begin` to `end`.
+    """
+
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks(batches, SMALL_CHUNK_BYTES):
+            words = split_words(chunk["text"])
+            tokens = ngrams(words.hashes, rule.n)
+            owner, bounds = tokens.owners, words.hashes.bounds
+            place = np.arange(len(owner)) - tokens.bounds[owner]
+            word, region = bounds[owner] + place, chunk["region"].to_numpy()[owner]
+            offsets = {
+                "region": region,
+                "place": place,
+                "first": region + words.begins[word],
+                "begin": region + words.begins[np.maximum(word - rule.tokens + 1, bounds[owner])],
+                "end": region + words.ends[np.minimum(word + rule.words, bounds[owner + 1]) - 1],
+            }
+            keys = {"token": tokens.values.view(np.int64), "holder": chunk["holder"].take(owner)}
+            yield pa.record_batch(keys | {name: values.astype(np.int32) for name, values in offsets.items()})
+
+    # Later documents' exact copies of a region are cut already, and add nothing as sources.
+    originals = (
+        regions.groupBy("holder", "text")
+        .agg(F.collect_list("begin").alias("begins"))
+        .groupBy("text")
+        .agg(F.min(F.struct("holder", "begins")).alias("original"))
+        .select("text", "original.holder", F.explode("original.begins").alias("region"))
+    )
+    tokens = materialize(originals, "regions").mapInArrow(
+        build, "token long, holder long, region int, place int, first int, begin int, end int"
+    )
+    shared = (
+        tokens.groupBy("token")
+        .agg(F.min("holder").alias("earliest"), F.max("holder").alias("latest"), F.count("*").alias("occurrences"))
+        .where("latest > earliest")
+        .drop("latest")
+    )
+    return materialize(tokens.join(lookup(shared, "token-counts"), "token"), "shared-tokens")
+
+
+def _probes(suspects: DataFrame, spans: DataFrame, rule: PassageRule, rarest_only: bool) -> DataFrame:
+    """The tokens by which to find sources for the stretch from `at` to `until`, whose passages are not yet cut.
+
+    A source holds a passage's first token, its last, and all but a few of the others. So the rarest few, or
+    either end, lead to every source, and a passage with more than a few new tokens has none.
+    """
+    spare = rule.tokens - rule.shared_tokens
+
+    def of_region(doc_id: int, known: np.ndarray, cut: np.ndarray) -> Iterator[tuple]:
+        place, first, end, occurrences, token = known.T
+        last = _positions(place + rule.tokens - 1, place)
+        new = rule.tokens - (last - np.arange(len(place)) + 1)
+        cut_until = np.append(cut[:, 1], -1)[cut[:, 0].searchsorted(first, "right") - 1]
+        starts = np.flatnonzero((last >= 0) & (new <= spare) & (cut_until < end))
+        for _, neighbours in groupby(starts.tolist(), lambda start: place[start] // rule.words):
+            neighbours, chosen = list(neighbours), set()
+            for start in neighbours:
+                own = np.arange(start, last[start] + 1)
+                if rarest_only:
+                    rarest = own[occurrences[own].argsort(kind="stable")[: spare - new[start] + 1]]
+                    own = min(own[:1], own[-1:], rarest, key=lambda some: occurrences[some].sum())
+                chosen.update(token[own].tolist())
+            yield from ((doc_id, first[neighbours[0]], end[neighbours[-1]], value) for value in chosen)
+
+    def plan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            regions = zip(batch["doc_id"].to_pylist(), _tables(batch["known"], 5), _tables(batch["cut"], 2))
+            yield from in_batches((row for region in regions for row in of_region(*region)), _PROBES)
+
+    listed = spans.groupBy("doc_id").agg(F.expr("sort_array(collect_list(array(begin, end))) AS cut"))
+    with_cuts = suspects.join(listed, "doc_id", "left").withColumn("cut", F.coalesce("cut", F.array()))
+    return with_cuts.mapInArrow(plan, from_arrow_schema(_PROBES))
+
+
+def _partners(probes: DataFrame, holders: DataFrame) -> DataFrame:
+    """The stretches to fetch: those of the `probes`, and those around their tokens in earlier `holders`."""
+    sources = materialize(
+        holders.join(probes, "token")
+        .where("holder < doc_id")
+        .groupBy("doc_id", "at", "until", "holder", "region")
+        .agg(F.min("begin").alias("begin"), F.max("end").alias("end"))
+        .drop("region"),
+        "partners",
+    )
+    own = sources.selectExpr("doc_id", "at", "until", "doc_id AS holder", "at AS begin", "until AS end").distinct()
+    return sources.unionByName(own).withColumns({"region": F.col("at"), "doubts": F.array().cast("array<array<int>>")})
+
+
+def _tables(lists: pa.Array, width: int) -> list[np.ndarray]:
+    """Each list of rows of `width` numbers as a matrix."""
+    table = lists.flatten().flatten().to_numpy().reshape(-1, width)
+    return np.split(table, np.cumsum(lists.value_lengths())[:-1])
+
+
 class _Stretch(NamedTuple):
     row: dict
     hashes: np.ndarray
@@ -237,23 +388,24 @@ def covered_words(words: np.ndarray, source: np.ndarray, rule: PassageRule) -> n
     """Which of the `words` lie in a passage that equals, or is similar to, a passage of the `source`."""
     if np.array_equal(words, source):
         return np.ones(len(words), bool)
-    starts = _positions(sequence_hashes(words, rule.words), sequence_hashes(source, rule.words)) >= 0
+    passages = sequence_hashes(source, rule.words)
+    starts = _positions(sequence_hashes(words, rule.words), passages) >= 0
     covered = _sliding_sums(np.pad(starts, rule.words - 1), rule.words) > 0
     if covered.all():
         return covered
 
     # A similar passage must begin and end with a token of the source, so that no fringe of new text is cut.
     tokens, source_tokens = sequence_hashes(words, rule.n), sequence_hashes(source, rule.n)
-    in_source = _positions(tokens, source_tokens)
-    shared = in_source >= 0
-    enough = _sliding_sums(shared, rule.tokens) >= ceil(2 * rule.tokens * rule.similarity / (1 + rule.similarity))
+    shared = _positions(tokens, source_tokens) >= 0
+    enough = _sliding_sums(shared, rule.tokens) >= rule.shared_tokens
     marks = bytearray(covered)
     for start in np.flatnonzero(enough & ~starts & shared[: len(enough)] & shared[rule.tokens - 1 :]).tolist():
         if marks.find(0, start, start + rule.words) >= 0:
-            opposite = min(in_source[start], len(source_tokens) - rule.tokens)
+            places = np.minimum(np.flatnonzero(source_tokens == tokens[start]), len(passages) - 1)
+            opposite = dict(zip(passages[places].tolist(), places.tolist())).values()
             one = set(tokens[start : start + rule.tokens].tolist())
-            other = set(source_tokens[opposite : opposite + rule.tokens].tolist())
-            if len(one & other) >= rule.similarity * len(one | other):
+            others = (set(source_tokens[at : at + rule.tokens].tolist()) for at in opposite)
+            if any(len(one & other) >= rule.similarity * len(one | other) for other in others):
                 marks[start : start + rule.words] = b"\1" * rule.words
     return np.frombuffer(marks, bool)
 

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from fiscalake.llm import corpus
 from fiscalake.llm.compact_windows import compact_windows, overlapping
-from fiscalake.llm.passages import PassageRule, cut_spans, find_repeated_passages
+from fiscalake.llm.passages import PassageRule, covered_words, cut_spans, find_repeated_passages
 from fiscalake.llm.queries import repeated_passages
 from fiscalake.llm.words import Ragged, bounds_of, mix
 from tests.llm.texts import documents, edited, prose, runs_of, words_of
@@ -90,6 +90,41 @@ def test_a_passage_pieced_together_from_common_lines_is_found(spark, monkeypatch
     assert cleaned(spark, *pairs, *pieced, *pieced) == [*pairs, *pieced, *[""] * 12]
 
 
+def nearly_repeating(texts) -> set[int]:
+    """The texts with a passage that is similar to one of an earlier text, and begins and ends with tokens of it."""
+    passages = [runs_of(runs_of(words_of(text), 5), 46) for text in texts]
+    earlier, found = [], set()
+    for doc_id, own in enumerate(passages):
+        for tokens in own:
+            others = (other for other in earlier if tokens[0] in other and tokens[-1] in other)
+            if any(len(other.intersection(tokens)) >= 0.75 * len(other.union(tokens)) for other in others):
+                found.add(doc_id)
+        earlier += map(set, own)
+    return found
+
+
+@pytest.mark.parametrize("broadcast_bytes", [1 << 20, 0])
+def test_near_repeats_are_found_when_earlier_documents_hold_their_lines(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(corpus, "BROADCAST_BYTES", broadcast_bytes)
+    sources = [prose(50, seed) for seed in range(40)]
+    lines = [" ".join(text.split()[at : at + 20]) for text in sources[:20] for at in (0, 15, 30)]
+    padded = [f"{prose(16, f'before{at}')} {line} {prose(16, f'after{at}')}" for at, line in enumerate(lines * 3)]
+    versions = [edited(text, 10, 38, tag="y") for text in sources[20:]]
+    texts = [*padded, *versions, *sources, *(edited(text, 24) for text in sources)]
+    expected, after = nearly_repeating(texts), cleaned(spark, *texts)
+    changed = {doc_id for doc_id, text in enumerate(texts) if after[doc_id] != text}
+    assert len(expected) == 40 and changed <= expected
+    assert len(changed) >= 0.95 * len(expected)
+    assert {after[doc_id] for doc_id in changed} == {""}
+
+
+def test_a_passage_is_compared_wherever_its_opening_stands_in_the_source():
+    passage = mix(np.arange(50, dtype=np.uint64))
+    source, near = np.concatenate([passage[:8], mix(passage), passage]), passage.copy()
+    near[24] = 0
+    assert covered_words(near, source, PassageRule()).all()
+
+
 def test_no_exact_repeat_survives_in_a_tiny_vocabulary(spark):
     chance = random.Random(1)
     texts = [" ".join(chance.choices("ab", k=chance.randrange(60))) for _ in range(80)]

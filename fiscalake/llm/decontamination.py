@@ -39,7 +39,8 @@ OPENERS = """
     these they this to we what when where which who why with you
 """.split()
 
-# A window with fewer fixed words than this would match any table of numbers or list of names.
+# The template of a window with fewer fixed words than this would match any table of numbers or list of
+# names, so such a window is looked for by its literal words.
 _MIN_FIXED_WORDS = 3
 
 
@@ -59,12 +60,16 @@ def find_contamination(
     `min_consistency` are discarded. An item has leaked if the rest cover `min_words` of its words, or the
     share `min_coverage` of them.
 
+    A window that is nearly all slots matches where it is quoted literally. With other values it matches
+    only in line with a window that has enough fixed words to tell the item from a table.
+
     A row has `doc_id`, `item_id`, `matched_words`, `coverage`, the `first_word` of the match in the
     document, and `reparameterised`: whether any slot holds another value than in the item.
 
     Punctuation and spacing do not matter, nor does writing an item all in lower or upper case. An item
-    shorter than `window` must be quoted whole and unchanged. One with fewer than three fixed words, as a
-    null or empty one, matches nothing. Repeated items count once, and a null `item_id` is reported as such.
+    shorter than `window` must be quoted whole and unchanged. One with fewer than three words besides
+    numbers and units, as a null or empty one, matches nothing.
+    Repeated items count once, and a null `item_id` is reported as such.
     Null texts, null and repeated ids and further columns of documents are treated as by `texts_of`.
     """
     texts = texts_of(documents)
@@ -75,9 +80,9 @@ def find_contamination(
         F.least(F.size("original"), F.lit(window)).alias("width"),
     )
     size = 16 * F.size("original") + F.octet_length(F.array_join("original", ""))
-    items = lookup(items.where(F.size("original") >= _MIN_FIXED_WORDS), "items", size)
+    items = lookup(items.where(_is_telling(_lowered(F.col("original")))), "items", size)
 
-    aligned = _check_slots(_with_words(texts, _align(texts, items)).join(items, "item"))
+    aligned = _check_slots(_extend(_with_words(texts, _align(texts, items)).join(items, "item")))
     may_differ = (F.col("width") == window) & (F.col("consistency") >= min_consistency)
     return (
         aligned.where(may_differ | ~F.col("reparameterised"))
@@ -113,49 +118,89 @@ def _is_slot(word: Column) -> Column:
     return canonical(word).startswith("<")
 
 
+def _is_telling(words: Column) -> Column:
+    return F.size(F.filter(words, lambda word: ~_is_slot(word))) >= _MIN_FIXED_WORDS
+
+
+def _lowered(words: Column) -> Column:
+    return F.transform(words, lambda word: F.lower(word))
+
+
+def _literal_hashes(words: Column) -> Column:
+    return F.transform(words, lambda word: F.xxhash64(F.lower(word), F.lit(True)))
+
+
 def _template_hashes(words: Column) -> Column:
     return F.transform(words, lambda word: F.xxhash64(canonical(word)))
 
 
 def _align(texts: DataFrame, items: DataFrame) -> DataFrame:
-    """The places of each `item` that are `covered` by windows found at one `offset` in a document."""
+    """The places of each `item` that are `covered` by windows found at one `offset` in a document.
+
+    The alignment is `telling` if the template of one of its windows is; the item has `length` words.
+    """
     # A copy in one case shows no names, so each item is also indexed in lower case.
-    spellings = F.array("original", F.transform("original", lambda word: F.lower(word)))
+    spellings = F.array("original", _lowered(F.col("original")))
     spelled = items.select("item", "width", F.explode(spellings).alias("words"))
-    fixed_words = F.filter(F.slice("words", F.col("place") + 1, F.col("width")), lambda word: ~_is_slot(word))
+    in_window = F.slice("words", F.col("place") + 1, F.col("width"))
     windows = (
         with_value(spelled, "hashes", _template_hashes(F.col("words")))
         .select("*", F.posexplode(run_hashes(F.col("hashes"), F.col("width"))).alias("place", "run"))
-        .where(F.size(fixed_words) >= _MIN_FIXED_WORDS)
-        .select("run", "item", "place", "width")
+        .withColumn("telling", _is_telling(in_window))
+        .withColumn("run", F.when(F.col("telling"), F.col("run")).otherwise(F.xxhash64(_literal_hashes(in_window))))
+        .select("run", "item", "place", "width", "telling", F.size("words").alias("length"))
         .distinct()
     )
-    places = F.transform("starts", lambda start: F.sequence(start, start + F.col("width") - 1))
+    both_ways = F.explode_outer(F.array(_template_hashes(F.col("words")), _literal_hashes(F.col("words"))))
+    readings = with_value(texts, "words", _words(F.col("text"))).select("doc_id", both_ways.alias("reading"))
     return (
-        word_runs(texts, _template_hashes(_words(F.col("text"))), widths_of(items))
+        word_runs(readings, F.col("reading"), widths_of(items))
         .join(lookup(windows, "windows"), "run")
-        .groupBy("doc_id", "item", "width", (F.col("position") - F.col("place")).alias("offset"))
-        .agg(F.collect_set("place").alias("starts"))
-        .select("doc_id", "item", "offset", F.array_distinct(F.flatten(places)).alias("covered"))
+        .groupBy("doc_id", "item", "width", "length", (F.col("position") - F.col("place")).alias("offset"))
+        .agg(F.collect_set("place").alias("starts"), F.bool_or("telling").alias("telling"))
+        .select("doc_id", "item", "offset", "length", "telling", _places(F.col("starts")).alias("covered"))
     )
 
 
+def _places(starts: Column) -> Column:
+    windows = F.transform(starts, lambda start: F.sequence(start, start + F.col("width") - 1))
+    return F.sort_array(F.array_distinct(F.flatten(windows)))
+
+
 def _with_words(texts: DataFrame, alignments: DataFrame) -> DataFrame:
-    """Add the words `found` in the document at the covered places. Each such document is split once more."""
-    listed = alignments.groupBy("doc_id").agg(F.collect_list(F.struct("item", "offset", "covered")).alias("hits"))
+    """Add the words `found` in the document at the item's places. Each such document is split once more."""
+    hits = F.collect_list(F.struct("item", "offset", "length", "telling", "covered"))
+    listed = alignments.groupBy("doc_id").agg(hits.alias("hits"))
     size = 64 * F.size("hits") + 4 * F.size(F.flatten("hits.covered"))
     suspects = with_value(texts.join(lookup(listed, "alignments", size), "doc_id"), "words", _words(F.col("text")))
 
     def with_found(hit: Column) -> Column:
-        return hit.withField("found", F.transform(hit.covered, lambda place: F.get("words", hit.offset + place)))
+        places = F.sequence(F.lit(0), hit.length - 1)
+        return hit.withField("found", F.transform(places, lambda place: F.get("words", hit.offset + place)))
 
     return suspects.select("doc_id", F.inline(F.transform("hits", with_found)))
 
 
+def _extend(aligned: DataFrame) -> DataFrame:
+    """Beside each telling alignment, add the longer one that covers every window whose template fits there.
+
+    Both are judged, so a list that is restated inconsistently does not hide a quotation next to it.
+    """
+
+    def agrees(was: Column, now: Column) -> Column:
+        return now.isNotNull() & ((F.lower(was) == F.lower(now)) | (canonical(was) == canonical(now)))
+
+    starts = F.sequence(F.lit(0), F.col("length") - F.col("width"))
+    fitting = F.filter(starts, lambda start: F.array_min(F.slice("agreeing", start + 1, F.col("width"))))
+    extended = F.when(F.col("telling"), _places(fitting)).otherwise(F.col("covered"))
+    compared = with_value(aligned, "agreeing", F.zip_with("original", "found", agrees))
+    return compared.withColumn("covered", F.explode_outer(F.array_distinct(F.array("covered", extended))))
+
+
 def _check_slots(aligned: DataFrame) -> DataFrame:
     """Add the `consistency` of each alignment's slots, and whether it is `reparameterised`."""
-    pairs = F.zip_with(
-        "covered", "found", lambda place, word: F.struct(F.get("original", place).alias("was"), word.alias("now"))
+    pairs = F.transform(
+        "covered", lambda place: F.struct(F.get("original", place).alias("was"), F.get("found", place).alias("now"))
     )
     slots = F.transform(
         F.filter(pairs, lambda pair: _is_slot(pair.now)),

@@ -37,6 +37,17 @@ def test_restated_questions_are_caught_and_lookalikes_are_not(spark, monkeypatch
     )
 
 
+def test_questions_dense_in_numbers_are_caught_and_tables_are_not(spark):
+    numbers, others = "12, 15, 18, 22, 25, 31, 34, 40, 41, 47, 52, 58", " ".join(map(str, range(60, 72)))
+    mean, sparse = f"Find the mean of {numbers}", "add 1 2 3 4 5 6 7 to 8 9 10 11 12 13 14 and 15 16 17 18 19 20 21"
+    leaks = [mean, mean.upper(), f"Find the mean of {others}", sparse, numbers]
+    harmless = [numbers[:-12], f"{others} {others}", "Find the mean of" + " 5" * 12]
+    texts = [f"{prose(9, at)} {text} {prose(9, at + 50)}" for at, text in enumerate([*leaks, *harmless])]
+    found = find_contamination(documents(spark, *texts), benchmark(spark, (1, mean), (2, sparse)))
+    whole = [(doc_id, 1, 16, 1.0, 9, doc_id == 2) for doc_id in range(3)]
+    assert bag(found) == bag([*whole, (3, 2, 24, 1.0, 9, False), (4, 1, 12, 0.75, 9, False)])
+
+
 def test_the_corpus_is_flagged_exactly_where_it_holds_an_item_without_python(spark, data_dir, monkeypatch):
     items = pq.read_table(f"{data_dir}/benchmark.parquet").to_pylist()
     expected = [

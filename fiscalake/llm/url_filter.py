@@ -51,7 +51,6 @@ def mine_rules(
     min_support: float = 0.01,
     min_confidence: float = 0.9,
     min_count: int = 3,
-    max_tokens: int = 12,
 ) -> DataFrame:
     """Learn which combinations of URL tokens imply which verdict, from rows with `url` and `verdict`.
 
@@ -59,8 +58,9 @@ def mine_rules(
     and be right in the share `min_confidence` of the rows that it fits. It is dropped if it does as well
     without one of its tokens. Rows without a verdict are ignored; repeated rows count each time.
 
-    FP-growth lists every subset of a frequent set, so a URL with more than `max_tokens` frequent tokens
-    is learned from by those that best predict a verdict on their own. Matching uses all tokens.
+    FP-growth lists every subset of a frequent set, so it is spared what cannot change the rules: tokens
+    that always occur together count as one, and a token that is always right needs no company. Its work
+    still doubles with each further token that varies freely within the same frequent set.
     """
     examples = labelled.where(F.col("verdict").isNotNull()).select(
         F.monotonically_increasing_id().alias("example"), "verdict", _tokens().alias("tokens")
@@ -71,20 +71,25 @@ def mine_rules(
         return literal_table(labelled.sparkSession, MINED_RULES, [])
 
     occurrences = examples.select("example", "verdict", F.explode_outer("tokens").alias("token"))
+    # Two sums of hashes, of 128 bits together, tell which examples hold a token.
+    marks = {f"mark{seed}": F.xxhash64(F.lit(seed), "example") for seed in range(2)}
     frequent = (
         occurrences.groupBy("token", "verdict")
-        .count()
+        .agg(F.count("*").alias("count"), *(F.bit_xor(mark).alias(name) for name, mark in marks.items()))
         .groupBy("token")
-        .agg(F.sum("count").alias("urls"), (F.max("count") / F.sum("count")).alias("purity"))
+        .agg(
+            F.sum("count").alias("urls"),
+            F.when(F.count("*") == 1, F.min("verdict")).alias("certain"),
+            F.concat_ws(":", F.sum("count"), *map(F.bit_xor, marks)).alias("item"),
+        )
         .where(F.col("urls") >= needed)
     )
-    frequent = lookup(frequent, "frequent-tokens", F.octet_length("token"))
-    ranked = F.collect_list(F.when(F.col("urls").isNotNull(), F.struct("purity", "urls", "token")))
-    telling = F.slice(F.sort_array(ranked, asc=False), 1, max_tokens).getField("token")
+    frequent = lookup(frequent, "frequent-tokens", F.octet_length(F.concat("token", "item")))
+    items = F.collect_set(F.when(F.col("certain").isNull(), F.col("item")))
     baskets = (
         occurrences.join(frequent, "token", "left")
         .groupBy("example", "verdict")
-        .agg(F.array_append(telling, F.concat(F.lit(_VERDICT_ITEM), "verdict")).alias("items"))
+        .agg(F.array_append(items, F.concat(F.lit(_VERDICT_ITEM), "verdict")).alias("items"))
     )
     growth = FPGrowth(minSupport=(needed - 1e-6) / seen["rows"], minConfidence=min_confidence)
     implied = F.col("consequent")[0]
@@ -98,8 +103,12 @@ def mine_rules(
             "support",
         )
     )
+    certain = frequent.where("certain IS NOT NULL").select(
+        F.array("token"), F.col("certain").cast("string"), F.lit(1.0), F.col("urls") / seen["rows"]
+    )
     return (
-        _most_general(materialize(rules, "rules"))
+        _spelled_out(_most_general(materialize(rules, "rules")), frequent)
+        .union(certain)
         .withColumn("token", F.explode("antecedent"))
         .join(frequent, "token")
         .groupBy(*rules.columns)
@@ -162,6 +171,19 @@ def _tokens() -> Column:
     return F.array_distinct(F.concat(marked("host", 1), marked("path", 2), marked("query", 3)))
 
 
+def _spelled_out(rules: DataFrame, frequent: DataFrame) -> DataFrame:
+    """Each rule over items once for every choice of one token per item."""
+    spelled, seen = materialize_measured(rules, "general-rules", longest=F.max(F.size("antecedent")))
+    spelled = spelled.withColumn("tokens", F.array().cast("array<string>"))
+    for at in range(seen["longest"] or 0):
+        spelled = (
+            spelled.withColumn("item", F.get("antecedent", at))
+            .join(frequent.select("item", "token"), "item", "left")
+            .select(*rules.columns, F.array_append("tokens", F.col("token")).alias("tokens"))
+        )
+    return spelled.withColumn("antecedent", F.sort_array(F.array_compact("tokens"))).drop("tokens")
+
+
 def _most_general(rules: DataFrame) -> DataFrame:
     """The rules that are more confident than each rule with one token less."""
     shorter = F.transform("antecedent", lambda token: F.array_remove("antecedent", token))

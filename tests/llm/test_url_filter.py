@@ -77,5 +77,16 @@ def test_a_combination_blocks_where_neither_token_does(spark):
     assert [row[4:6] for row in found] == [("block", "host:bets host:free"), ("allow", None), ("allow", "host:books")]
 
 
+def test_long_templated_urls_are_learned_from_by_all_their_tokens(spark):
+    shared, own = ("&".join(f"{name}{at}" for at in range(40)) for name in ("shared", "own"))
+    kinds = [(f"free/bets/now?{own}&{shared}", "block"), ("free", "allow"), ("bets/now", "allow")]
+    examples = [(f":///{rest}", verdict) for rest, verdict in [*kinds * 6, *[(f"?{shared}", "allow")] * 2]]
+    rules = mine_rules(frame(spark, "url string, verdict string", *examples))
+    expected = ["path:bets path:free", "path:free path:now", *(f"query:own{at}" for at in range(40))]
+    expected += [f"path:{word} query:shared{at}" for word in ("free", "bets", "now") for at in range(40)]
+    found = rules.selectExpr("array_join(antecedent, ' ')", "verdict", "confidence", "support")
+    assert bag(found) == bag([(tokens, "block", 1.0, 0.3) for tokens in expected])
+
+
 def test_no_pages(spark):
     assert filter_urls(pages(spark), literal_table(spark, LISTED_RULES, URL_RULES)).collect() == []

@@ -23,8 +23,8 @@ _VALUE = r'\G((?:"[^"]*+")++|[^",\r\n]*+),'
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read CSV files as typed rows. A wrong header, a malformed record or a bad value fails the job.
 
-    An empty value is empty text, and so no number or date. Records may span lines, so parallelism
-    comes from the number of files.
+    An empty value is empty text, and so no number or date. Records may span lines, and the blocks
+    in which a large file is read.
     """
     record, written = F.col("record"), F.col("written")
     well_formed = (F.size(written) == len(schema)) & (F.array_join(written, ",") == record)
@@ -51,22 +51,40 @@ def _records(spark: SparkSession, path: str) -> DataFrame:
     cut = F.posexplode(F.regexp_extract_all(F.regexp_replace(text, r"\A﻿", ""), F.lit(_RECORD), 1))
     small = spark.read.text(path, wholetext=True).where(is_small).select(file, cut.alias("number", "record"))
 
-    # A line starts a record if the lines before it hold an even number of quotes.
-    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place")
-    so_far = Window.partitionBy("file").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
-    quotes = F.regexp_count("line", F.lit('"'))
+    block = F.col("_metadata.file_block_start").alias("block")
+    place = F.struct(block, F.monotonically_increasing_id()).alias("place")
+    lines = spark.read.text(path, lineSep="\n").where(~is_small).select(file, block, place, text.alias("line"))
     large = (
-        spark.read.text(path, lineSep="\n")
-        .where(~is_small)
-        .select(file, place, text.alias("line"))
-        .withColumn("starts", (F.sum(quotes).over(so_far) - quotes) % 2 == 0)
-        .withColumn("number", F.count_if("starts").over(so_far) - 1)
+        _numbered(lines)
         .groupBy("file", "number")
         .agg(F.array_join(F.sort_array(F.collect_list(F.struct("place", "line")))["line"], "\n").alias("record"))
     )
     return small.union(large)
 
 
+def _numbered(lines: DataFrame) -> DataFrame:
+    """Give each line the `number` of its record. It starts one if the lines before it hold an even number of quotes.
+
+    Each block counts its records both for an even and for an odd number of quotes before it. So only one
+    row per block has to be put in order across a file.
+    """
+    in_block = Window.partitionBy("file", "block").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
+    earlier_blocks = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    starts = F.when(F.col("in_quotes"), F.col("if_odd")).otherwise(F.col("if_even"))
+    counted = (
+        lines.withColumn("quotes", F.regexp_count("line", F.lit('"')))
+        .withColumn("odd", (F.sum("quotes").over(in_block) - F.col("quotes")) % 2 == 1)
+        .withColumns({"if_odd": F.count_if("odd").over(in_block), "if_even": F.count_if(~F.col("odd")).over(in_block)})
+    )
+    carried = (
+        counted.groupBy("file", "block")
+        .agg(F.sum("quotes").alias("quotes"), F.max("if_odd").alias("if_odd"), F.max("if_even").alias("if_even"))
+        .withColumn("in_quotes", F.coalesce(F.sum("quotes").over(earlier_blocks), F.lit(0)) % 2 == 1)
+        .select("file", "block", "in_quotes", F.coalesce(F.sum(starts).over(earlier_blocks), F.lit(0)).alias("before"))
+    )
+    return counted.join(carried, ["file", "block"]).withColumn("number", F.col("before") + starts - 1)
+
+
 def _value(written: Column) -> Column:
     unquoted = F.replace(F.substring(written, 2, F.length(written) - 2), F.lit('""'), F.lit('"'))
     return F.when(written.startswith('"'), unquoted).when(written != "\\N", written)

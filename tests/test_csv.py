@@ -1,5 +1,6 @@
 """Bulk-load CSV, written and read. The awkward texts and malformed files are made up for the tests."""
 
+import re
 from decimal import Decimal
 from itertools import product
 
@@ -9,7 +10,7 @@ from pyspark.sql.types import StructType
 from fiscalake.functions.money import AMOUNT
 from fiscalake.sinks.csv import write_csv
 from fiscalake.sources.csv import read_csv, read_csv_records
-from tests.helpers import bag, frame, settings
+from tests.helpers import bag, frame, plan, settings
 
 SCHEMA = StructType().add("text", "string").add("amount", AMOUNT)
 
@@ -53,6 +54,19 @@ def test_every_short_text_of_awkward_characters_survives(spark, tmp_path):
     assert bag(read_csv(spark, str(tmp_path / "out"), schema)) == bag(rows)
 
 
+def test_lines_are_sorted_by_block_and_records_run_across_blocks(spark, tmp_path):
+    rows = [('a "line"\n' * (5_000 if at == 700 else at % 7) + "end", at) for at in range(2_000)]
+    content = "text,amount\n" + "".join('"{}",{}\n'.format(text.replace('"', '""'), at) for text, at in rows)
+    (tmp_path / "good.csv").write_text(content)
+    (tmp_path / "bad.csv").write_text(content + "alone\n")
+    loaded = read_csv(spark, str(tmp_path / "good.csv"), SCHEMA)
+    sorted_within = re.findall(r"windowspecdefinition\(([^()]*?)place#", plan(loaded))
+    assert sorted_within and all("block#" in keys for keys in sorted_within)
+    assert bag(loaded) == bag(rows)
+    with pytest.raises(Exception, match="record 2001: not a valid record"):
+        read_csv(spark, str(tmp_path / "bad.csv"), SCHEMA).collect()
+
+
 def test_export_never_overwrites(spark, tmp_path):
     with pytest.raises(Exception, match="already exists"):
         write_csv(frame(spark, SCHEMA), str(tmp_path))

@@ -24,14 +24,14 @@ def lookup(rows: DataFrame, label: str, extra_bytes: Column | int = 0) -> DataFr
 def one_row_per_id(rows: DataFrame, key: str = "doc_id", value: str = "text") -> DataFrame:
     """Drop the rows without a `key`, and keep the one with the greatest `value` of those that share one.
 
-    Only the keys, and the rows that really repeat one, are shuffled.
+    The other columns, written as JSON, break a tie. Only the keys, and the rows that really repeat one, are shuffled.
     """
     rows = rows.where(F.col(key).isNotNull())
     repeated = rows.groupBy(key).count().where("count > 1").select(key)
     if repeated.isEmpty():
         return rows
     repeated = lookup(repeated, "repeated-ids")
-    greatest = F.max_by(F.struct("*"), F.struct(value)).alias("row")
+    greatest = F.max_by(F.struct("*"), F.struct(value, F.to_json(F.struct("*")))).alias("row")
     chosen = rows.join(repeated, key, "left_semi").groupBy(key).agg(greatest).select("row.*")
     return rows.limit(0).unionByName(rows.join(repeated, key, "left_anti")).unionByName(chosen)
 

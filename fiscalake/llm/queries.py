@@ -2,11 +2,12 @@
 
 from os import PathLike
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fiscalake.llm.corpus import literal_table, texts_of
 from fiscalake.llm.decontamination import find_contamination
+from fiscalake.llm.divergence import profile_sources
 from fiscalake.llm.jaccard import near_duplicate_groups
 from fiscalake.llm.learning import labelled_texts
 from fiscalake.llm.licenses import KEY_PHRASES, count_words, find_licenses, known_licenses
@@ -17,6 +18,7 @@ from fiscalake.llm.quality import QualityModel, fit_quality
 from fiscalake.llm.token_counts import Tokenizer, count_tokens
 from fiscalake.llm.toxicity import fit_toxicity
 from fiscalake.llm.url_filter import ALLOW, BLOCK, LISTED_RULES, filter_urls
+from fiscalake.llm.wrappers import extract_main_text, induce_wrappers
 from fiscalake.scratch import materialize, scratch_dir
 from fiscalake.sinks.table import Table
 
@@ -156,6 +158,22 @@ def license_scan(spark: SparkSession, folder: str) -> DataFrame:
     return sizes.join(found, "doc_id", "left").fillna({"n_base": 0, "base_labels": "", "labels": "", "score": 0.0})
 
 
+def source_divergence(spark: SparkSession, folder: str, min_documents: int = 30, top_terms: int = 50) -> DataFrame:
+    """For each language and source, all other sources ranked by distance, and the terms that set it apart most."""
+    profiles = profile_sources(read_table(spark, folder, "documents"), min_documents)
+    farthest_first = Window.partitionBy("lang", "source").orderBy(F.desc("distance"), "other")
+    pairs = profiles.source_distances().withColumn("place", F.row_number().over(farthest_first))
+    terms = profiles.distinctive_terms(top_terms)
+    report = pairs.withColumn("part", F.lit("pair")).union(terms.withColumn("part", F.lit("term")))
+    return report.selectExpr("lang", "source", "part", "other AS item", "distance AS value", "place AS rank")
+
+
+def main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of every page, by the wrapper that is induced from all pages of its host."""
+    pages = read_table(spark, folder, "pages")
+    return extract_main_text(pages, induce_wrappers(pages)).withColumn("n_chars", F.length("text").cast("long"))
+
+
 def _in_fold(fold: int, of: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % of == fold
 

@@ -7,7 +7,7 @@ little and writes millions, so it has to be found by counting, and spread over a
 from collections.abc import Mapping, Sequence
 from math import ceil, sqrt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from fiscalake.operators.totals import stack
@@ -21,6 +21,26 @@ _FEW_ROWS = 8
 # What a joined row is taken to weigh when Spark's advised partition size is turned into a number of rows.
 _ROW_BYTES = 64
 
+# Cells are hashed to tasks, which evens out only if there are many. So a task's rows are cut into this many.
+_CELLS_PER_TASK = 32
+
+
+def join_many_to_many(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], counted: DataFrame | None = None
+) -> DataFrame:
+    """An inner join of any two tables on like-named `keys`, in which no key's rows all come from one task.
+
+    The keys of both sides are counted at once, in one pass over those columns; `counted` may stand in for
+    `left` there, as a cheaper plan with about the same rows per key. Without a heavy key the plan is a plain
+    join. Either way the rows are those of one: repeats multiply, and a null key matches nothing.
+    """
+    key, sides = F.xxhash64(*keys), {"l": left if counted is None else counted, "r": right}
+    if (types := left.select(*keys).dtypes) != right.select(*keys).dtypes:
+        raise ValueError(f"both sides must have the keys {types}, since equal values of other types hash apart")
+    counts = _count_sides({side: rows.select(*keys) for side, rows in sides.items()}, key.alias("key"))
+    heavy = _heaviest(counts.where(F.least("l", "r") > _FEW_ROWS), F.col("l") * F.col("r"))
+    return spread_join(left, right, list(keys), key, {row.key: (row.l, row.r) for row in heavy})
+
 
 def join_phases_and_lines(
     movements: DataFrame, phases: DataFrame, lines: DataFrame, same_movement: Sequence[str], counted: DataFrame
@@ -30,20 +50,15 @@ def join_phases_and_lines(
     A phase's key is a movement's without its last column. The keys are counted at once, in one pass;
     `counted` stands in for `movements` there, and may be a cheaper plan with about the same rows per key.
     """
-    same_phase, limit = list(same_movement[:-1]), _rows_per_task(movements.sparkSession)
+    same_phase = list(same_movement[:-1])
     sides = {"m": counted.select(*same_movement), "p": phases.select(*same_phase), "l": lines.select(*same_movement)}
     phase = F.xxhash64(*same_phase)
-    heavy = (
-        stack(rows.dropna().withColumn(side, F.lit(1)) for side, rows in sides.items())
-        .groupBy(phase.alias("phase"), same_movement[-1])
-        .agg(*(F.count(side).cast("double").alias(side) for side in sides))
+    counts = (
+        _count_sides(sides, phase.alias("phase"), same_movement[-1])
         .groupBy("phase")
         .agg(F.sum("p").alias("p"), F.sum("m").alias("m"), F.expr("max_by(struct(m, l), m * l) AS worst"))
-        .withColumn("pairs", F.expr("p * greatest(m, worst.m * worst.l)"))
-        .where(F.col("pairs") > limit)
-        .orderBy(F.desc("pairs"))
-        .take(_HEAVY_KEYS)
     )
+    heavy = _heaviest(counts, F.expr("p * greatest(m, worst.m * worst.l)"))
     with_phase = spread_join(movements, phases, same_phase, phase, {key.phase: (key.m, key.p) for key in heavy})
     sizes = {key.phase: (key.p * key.worst.m, key.worst.l) for key in heavy}
     return spread_join(with_phase, lines, list(same_movement), phase, sizes)
@@ -79,9 +94,20 @@ def spread_join(
     return left.where(~is_heavy).join(right.where(~is_heavy), keys).unionByName(spread)
 
 
+def _count_sides(sides: Mapping[str, DataFrame], *groups: Column | str) -> DataFrame:
+    """Per group, each side's number of rows with a whole key. They are doubles, as their products may be huge."""
+    rows = stack(keys.dropna().withColumn("_side", F.lit(at)) for at, keys in enumerate(sides.values()))
+    return rows.groupBy(*groups).agg(*(F.expr(f"double(count_if(_side = {at})) AS {s}") for at, s in enumerate(sides)))
+
+
+def _heaviest(counts: DataFrame, pairs: Column) -> list[Row]:
+    """The keys whose `pairs` are more than one task should write, the heaviest first."""
+    return counts.where(pairs > _rows_per_task(counts.sparkSession)).orderBy(pairs.desc()).take(_HEAVY_KEYS)
+
+
 def _grid(left_rows: float, right_rows: float, tasks: int, rows_per_task: int) -> tuple[int, int]:
-    """The shape that copies the fewest rows. Cells are hashed to tasks, so each task gets up to several."""
-    cells = min(ceil(left_rows * right_rows / rows_per_task), 16 * tasks)
+    """The shape that copies the fewest rows."""
+    cells = ceil(_CELLS_PER_TASK * min(left_rows * right_rows / rows_per_task, tasks))
     down = min(ceil(sqrt(cells * left_rows / right_rows)), cells)
     return down, ceil(cells / down)
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from fiscalake.folder import DEFAULT_YEARS, DataFolder
 from fiscalake.functions.codes import is_certifying
 from fiscalake.functions.money import total
+from fiscalake.operators.fanout import join_many_to_many
 from fiscalake.operators.filters import YearWindow
 from fiscalake.plans import certificates, dimensions, spending
 from fiscalake.staging.tables import KEYS
@@ -52,7 +53,8 @@ def certifying_lines(spark: SparkSession, data_dir: str, years: YearWindow = DEF
     data, movement = DataFolder(spark, data_dir, years), certificates.SAME_MOVEMENT
     lines = data["certificado_meta"].select(*movement, "id_clasificador", "sec_func", "monto_nacional")
     movements = certificates.certifying_movements(data["certificado_secuencia"])
-    return movements.select(*movement, "sec_ejec").join(lines, movement)
+    counted = data["certificado_secuencia"].where(is_certifying())
+    return join_many_to_many(movements.select(*movement, "sec_ejec"), lines, movement, counted)
 
 
 def phases_with_source(spark: SparkSession, data_dir: str, years: YearWindow = DEFAULT_YEARS) -> DataFrame:
@@ -91,7 +93,7 @@ def movements_by_area(spark: SparkSession, data_dir: str, years: YearWindow = DE
 def movements_with_phase(spark: SparkSession, data_dir: str, years: YearWindow = DEFAULT_YEARS) -> DataFrame:
     """Spending mart: the accruals, each once per certified phase of the same number."""
     phases = certified_phases(spark, data_dir, years)
-    return accrued_movements(spark, data_dir, years).join(phases, spending.SAME_PHASE)
+    return join_many_to_many(accrued_movements(spark, data_dir, years), phases, spending.SAME_PHASE)
 
 
 def certificates_in_use(spark: SparkSession, data_dir: str, years: YearWindow = DEFAULT_YEARS) -> DataFrame:

@@ -11,10 +11,10 @@ from fiscalake.audits import coverage
 from fiscalake.folder import DataFolder
 from fiscalake.operators import fanout
 from fiscalake.operators.ranking import top_per_group
-from fiscalake.plans import certificates, spending
+from fiscalake.plans import certificates, spending, steps
 from fiscalake.plans.star import MARTS
 from fiscalake.scratch import materialize
-from tests.helpers import bag, plan, settings
+from tests.helpers import bag, frame, plan, relation, settings
 
 # Spark's size thresholds, scaled down until the test tables are planned as very large ones would be.
 AS_IF_HUGE = {
@@ -89,6 +89,39 @@ def largest_share(rows: DataFrame) -> float:
     return max(per_task.values()) / per_task.total()
 
 
+@pytest.mark.parametrize("broadcast_bytes", ["10m", "-1"])
+@pytest.mark.parametrize(
+    "step, movements, partners",
+    [
+        (steps.movements_with_phase, "expediente_secuencia", "expediente_fase"),
+        (steps.certifying_lines, "certificado_secuencia", "certificado_meta"),
+    ],
+)
+def test_no_task_writes_a_quarter_of_the_pairs_of_one_key(spark, warehouse, step, movements, partners, broadcast_bytes):
+    others = [{"secuencia": f"other {at}"} for at in range(50)] + [{"secuencia": None}] * 2_000
+    hot = [{"num_doc": str(at)} for at in range(2_000)]
+    for name in (movements, partners):
+        warehouse.table(name).replace(relation(spark, name, *hot, *others).coalesce(1))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes}):
+        warehouse.table("pairs").replace(step(spark, str(warehouse.path)))
+    per_task = [row["count"] for row in warehouse.read("pairs").groupBy(F.input_file_name()).count().collect()]
+    assert sum(per_task) == 2_000 * 2_000 + 50 and max(per_task) < 0.25 * sum(per_task)
+
+
+def test_spreading_heavy_keys_changes_no_row_and_a_join_without_any_stays_plain(spark):
+    sizes = {("a", 1): (40, 30), ("a", 2): (9, 200), ("b", 1): (300, 2), ("c", 1): (20, 0), ("a", None): (50, 50)}
+    left, right = (
+        frame(spark, f"k string, n int, {name} int", *((*k, at % 3) for k in sizes for at in range(sizes[k][side])))
+        for side, name in enumerate(["l", "r"])
+    )
+    assert "Union" not in plan(fanout.join_many_to_many(left, right, ["k", "n"]))
+    with settings(spark, AS_IF_HUGE):
+        spread = fanout.join_many_to_many(left, right, ["k", "n"])
+        assert "_axis0" in plan(spread) and bag(spread) == bag(left.join(right, ["k", "n"]))
+    with pytest.raises(ValueError, match="both sides"):
+        fanout.join_many_to_many(left, right.withColumn("n", F.col("n").cast("long")), ["k", "n"])
+
+
 def test_movements_of_a_hot_certificate_look_up_their_areas_in_many_tasks(spark, data_dir):
     data = DataFolder(spark, data_dir)
     movements = with_hot_key(data["certificado_secuencia"], {"ano_eje": "2023", "certificado": "0000000001"})

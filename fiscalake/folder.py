@@ -22,12 +22,9 @@ DEFAULT_YEARS = YearWindow(2022, 2024)
 # The tables of delivered dBase files: those that have been accepted, and those that no one has checked.
 ARCHIVE, INBOX = "archivo_dbf", "buzon_dbf"
 
-# The built-in relations also go by these names in SQL, as in `core.area`.
-QUALIFIED_NAMES = {
-    f"{schema}.{name}": name
-    for schema, names in {"staging": EXTRACT_SPECS, "core": MASTERS, "marts": MARTS}.items()
-    for name in names
-}
+# In SQL the built-in relations lie in these schemas, as in `core.area`, and can also be named without them.
+SCHEMAS = {"staging": EXTRACT_SPECS, "core": MASTERS, "marts": MARTS}
+QUALIFIED_NAMES = {f"{schema}.{name}": name for schema, names in SCHEMAS.items() for name in names}
 
 # The stored tables that a year window applies to, with the column that holds their fiscal year.
 _YEAR_COLUMNS = {

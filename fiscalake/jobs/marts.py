@@ -1,6 +1,7 @@
 """Storing marts and the results of a caller's own SQL."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from contextlib import ExitStack
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -9,11 +10,10 @@ from fiscalake.folder import QUALIFIED_NAMES
 from fiscalake.operators.filters import RowTest, row_condition
 from fiscalake.operators.projection import normalize_nulls, project
 from fiscalake.plans.star import BRIDGE, MARTS, Plan, Relations
-from fiscalake.scratch import materialize
 from fiscalake.session import run_together
 from fiscalake.sinks.report import LoadReport
 from fiscalake.sinks.table import Table, Warehouse, WriteMode
-from fiscalake.sources.query import mentioned, run_sql
+from fiscalake.sources.query import SqlQuery
 from fiscalake.staging.spec import check_targets
 
 
@@ -30,48 +30,47 @@ def build_marts(
     A load that fails keeps its mart's old rows, and its error is raised once the others have ended.
     """
     relations = Relations(inputs)
-
-    def refresh(names: list[str]) -> list[LoadReport]:
-        loads = [partial(build_mart, name, marts[name], relations, warehouse) for name in names]
+    with ExitStack() as cleanup:
+        # Separate writes share no work, so a bridge that several marts need is kept by the first to compute it.
+        if sum(BRIDGE in plan.inputs for plan in marts.values()) > 1:
+            cleanup.callback(relations[BRIDGE].persist().unpersist)
+        loads = [partial(build_mart, name, plan, relations, warehouse) for name, plan in marts.items()]
         return run_together(warehouse.spark, loads)
 
-    def refresh_bridged(names: list[str]) -> list[LoadReport]:
-        # Separate writes share no work, so a bridge that several marts need is computed ahead of them.
-        if len(names) > 1:
-            relations[BRIDGE] = materialize(relations[BRIDGE], "bridge")
-        return refresh(names)
-
-    bridged = [name for name, plan in marts.items() if BRIDGE in plan.inputs]
-    others = [name for name in marts if name not in bridged]
-    groups = run_together(warehouse.spark, [partial(refresh_bridged, bridged), partial(refresh, others)])
-    reports = {report.table: report for group in groups for report in group}
-    return [reports[name] for name in marts]
-
 
 def materialize_queries(
     queries: Mapping[str, str],
     warehouse: Warehouse,
     sources: Mapping[str, DataFrame] | None = None,
     other_names: Mapping[str, str] = QUALIFIED_NAMES,
+    search_path: Sequence[str] = (),
 ) -> list[LoadReport]:
     """Replace each named table by the result of its SQL, in order, so that one may read another.
 
     Names are `table` or `schema.table` and ignore case; targets that differ only in their schema are
-    stored apart. A query reads `sources` and the warehouse's tables, these also by their `other_names`.
-    Any other name is an error. A query that fails keeps its target's old rows and ends the run.
+    stored apart. A query reads `sources` and the warehouse's tables, these also by their `other_names`, and
+    looks for a name without a schema in those of the `search_path` too.
+
+    Malformed SQL or any other table name, in any of the queries, raises before a table changes. A query that
+    fails later keeps its target's old rows and ends the run.
     """
     sources = {name.lower(): rows for name, rows in (sources or {}).items()}
     targets = [other_names.get(name.lower(), name.lower()) for name in queries]
     check_targets([*targets, *sources])
 
-    def inputs_of(sql: str) -> dict[str, DataFrame]:
-        stored = {name: name for name in warehouse.names()}
-        stored |= {other: name for other, name in other_names.items() if name in stored}
-        read = {name: warehouse.read(stored[name]) for name in mentioned(stored, sql)}
-        return read | {name: sources[name] for name in mentioned(sources, sql)}
+    stored, loads = set(warehouse.names()), []
+    for target, sql in zip(targets, queries.values()):
+        query, others = SqlQuery(warehouse.spark, sql, search_path), (o for o, n in other_names.items() if n in stored)
+        loads.append((target, query, query.tables_among({*sources, *stored, *others})))
+        stored.add(target)
+
+    def read(name: str) -> DataFrame:
+        return sources[name] if name in sources else warehouse.read(other_names.get(name, name))
 
-    loads = zip(targets, queries.values())
-    return [materialize_query(sql, inputs_of(sql), warehouse.table(target)) for target, sql in loads]
+    return [
+        store_result(query.over({name: read(name) for name in inputs}), warehouse.table(target))
+        for target, query, inputs in loads
+    ]
 
 
 def materialize_query(
@@ -82,11 +81,21 @@ def materialize_query(
     value_map: Mapping[str, str] | None = None,
     mode: WriteMode = "replace",
 ) -> LoadReport:
-    """Store the result of a query over named tables, under the query's own column names.
+    """Store the result of a query over tables named `table` or `schema.table`, as `store_result` does."""
+    return store_result(SqlQuery(target.spark, sql).over(tables), target, where, value_map, mode)
+
+
+def store_result(
+    result: DataFrame,
+    target: Table,
+    where: RowTest | None = None,
+    value_map: Mapping[str, str] | None = None,
+    mode: WriteMode = "replace",
+) -> LoadReport:
+    """Store a query's result under its own column names, which must all differ.
 
     `where` sees the result as it comes. `value_map` then gives a column the values of another, or
     null if there is no such other, and last of all blank text becomes null.
     """
-    result = run_sql(target.spark, sql, tables)
     kept = result.where(row_condition(result, where))
     return target.write(normalize_nulls(project(kept, result.columns, value_map)), mode)

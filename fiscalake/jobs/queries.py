@@ -21,6 +21,7 @@ from fiscalake.session import run_together
 from fiscalake.sinks.table import Warehouse, WriteMode
 from fiscalake.sources.dbf.completeness import IfIncomplete, IncompleteDeliveryError
 from fiscalake.sources.masters import MASTERS
+from fiscalake.staging.spec import check_targets
 from fiscalake.staging.tables import DBASE_SPECS, EXTRACT_SPECS
 
 CERTIFICATE_PHASES = """
@@ -39,6 +40,35 @@ TOTALS_BY_CLASSIFIER = {
     "accrued.totals": _CLASSIFIED_TOTALS.format(lines="spending.detail", condition="ciclo = 'G' AND fase = 'D'"),
 }
 
+_TOTALS_BY_BUDGET_LINE = """
+    SELECT ano_eje, sec_ejec, id_clasificador, sec_func,
+           CAST(sum(coalesce(monto_nacional, 0)) AS DECIMAL(29, 2)) AS amount
+    FROM {lines}
+    GROUP BY ALL
+"""
+_CERTIFYING_LINES = """
+    staging.certificado_meta
+    LEFT SEMI JOIN (SELECT * FROM staging.certificado_secuencia WHERE cod_doc IN ('086', '000'))
+    USING (ano_eje, sec_ejec, certificado, secuencia, correlativo)
+"""
+BUDGET_LINE_TOTALS = {
+    "funds.totals": _TOTALS_BY_BUDGET_LINE.format(lines=_CERTIFYING_LINES),
+    "spending.totals": _TOTALS_BY_BUDGET_LINE.format(lines="staging.expediente_meta WHERE ciclo = 'G' AND fase = 'D'"),
+}
+
+_BUDGET_LINE = ["ano_eje", "sec_ejec", "id_clasificador", "sec_func"]
+_SPENDING_LINE = ", ".join(f"spending.totals.{column}" for column in _BUDGET_LINE)
+_SAME_BUDGET_LINE = " AND ".join(f"funds.totals.{column} = spending.totals.{column}" for column in _BUDGET_LINE)
+UNFUNDED_SPENDING = f"""
+    SELECT {_SPENDING_LINE}, 'overspent' AS status, funds.totals.amount AS certified, spending.totals.amount AS accrued
+    FROM spending.totals JOIN funds.totals ON {_SAME_BUDGET_LINE}
+    WHERE funds.totals.amount < spending.totals.amount
+    UNION ALL
+    SELECT {_SPENDING_LINE}, 'uncertified', NULL, spending.totals.amount
+    FROM spending.totals
+    WHERE NOT EXISTS (SELECT 1 FROM funds.totals WHERE {_SAME_BUDGET_LINE})
+"""
+
 # A run that may set incomplete deliveries aside, and then one for other years that may not.
 LENIENT_THEN_STRICT = ((DEFAULT_YEARS, "skip"), (YearWindow(2021, 2023), "stop"))
 
@@ -172,6 +202,27 @@ def materialize_across_schemas(
     return stack(warehouse.read(report.table).select(F.lit(report.table).alias("target"), "*") for report in reports)
 
 
+def reconcile_across_schemas(
+    spark: SparkSession,
+    data_dir: str,
+    sql: str = UNFUNDED_SPENDING,
+    target: str = "audit.unfunded_spending",
+    years: YearWindow = DEFAULT_YEARS,
+    warehouse_dir: str | None = None,
+) -> DataFrame:
+    """Store the budget lines that are spent beyond their certified funds, or without any.
+
+    Each budget line's certified and accrued amounts are stored first, as `funds.totals` and `spending.totals`.
+    `sql` compares the two, and may be any other query over them.
+    """
+    data, warehouse = DataFolder(spark, data_dir, years), Warehouse(spark, warehouse_dir)
+    check_targets([*BUDGET_LINE_TOTALS, target])
+    staged = data.pick(["certificado_secuencia", "certificado_meta", "expediente_meta"])
+    sources = {f"staging.{name}": rows for name, rows in staged.items()}
+    *_, report = marts.materialize_queries({**BUDGET_LINE_TOTALS, target: sql}, warehouse, sources)
+    return warehouse.read(report.table)
+
+
 def ingest_with_quarantine(
     spark: SparkSession, data_dir: str, years: YearWindow = DEFAULT_YEARS, warehouse_dir: str | None = None
 ) -> DataFrame:

@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fiscalake.folder import DEFAULT_YEARS, INBOX, QUALIFIED_NAMES, DataFolder
+from fiscalake.folder import DEFAULT_YEARS, INBOX, QUALIFIED_NAMES, SCHEMAS, DataFolder
 from fiscalake.operators.filters import YearWindow
 from fiscalake.scratch import materialize
 from fiscalake.sources.dbf import header, read_dbf
 from fiscalake.sources.dbf.completeness import delivery_status
 from fiscalake.sources.dbf.scan import memo_fields_among, scan_table
-from fiscalake.sources.query import mentioned, run_sql
+from fiscalake.sources.query import SqlQuery
 from fiscalake.staging.tables import DBASE_SPECS, source_schema
 
 # Notes on spending files, a Visual FoxPro table that uses the binary field types and a memo file.
@@ -82,9 +82,9 @@ def sql_source(
     spark: SparkSession, data_dir: str, sql: str = COMMITMENTS_BY_SOURCE, years: YearWindow = DEFAULT_YEARS
 ) -> DataFrame:
     """Run SQL over the staging tables, master relations and marts, by default for commitments by source."""
-    data = DataFolder(spark, data_dir, years)
-    names = mentioned([*data.names(), *QUALIFIED_NAMES], sql)
-    return run_sql(spark, sql, {name: data[QUALIFIED_NAMES.get(name, name)] for name in names})
+    data, query = DataFolder(spark, data_dir, years), SqlQuery(spark, sql, search_path=list(SCHEMAS))
+    names = query.tables_among(data.names().difference(QUALIFIED_NAMES.values()).union(QUALIFIED_NAMES))
+    return query.over({name: data[QUALIFIED_NAMES.get(name, name)] for name in names})
 
 
 def uncommitted_funds(spark: SparkSession, data_dir: str, years: YearWindow = DEFAULT_YEARS) -> DataFrame:

@@ -1,60 +1,86 @@
-"""A caller's SQL text as a source of rows."""
+"""A caller's SQL text as a source of rows.
 
-import re
-from collections.abc import Collection, Iterable, Mapping
+Temporary views cannot have a schema, and schemas in the session's catalog would be shared with every other
+query. So Spark parses the text, each table that it names is swapped for the offered DataFrame under that
+table's full name, and Spark's analyzer resolves the rest. `schema.table.column`, aliases, common table
+expressions and correlated subqueries then mean what they would over a real catalog.
+"""
+
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fiscalake.operators.projection import quoted
+_CATALYST = "org.apache.spark.sql.catalyst"
+
+
+class UnknownTableError(LookupError):
+    """A query names a table that it has not been offered."""
 
-# Text in which nothing is a name, and else a name of two parts that is not the tail of a longer one.
-_TEXT_OR_QUALIFIED = re.compile(
-    r"""'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|--[^\n]*|/\*.*?\*/"""
-    r"|(?<![\w.`])(?P<schema>\w+|`\w+`)\s*\.\s*(?P<table>\w+|`\w+`)|`[^`]*`",
-    re.DOTALL,
-)
-_NEXT_TOKEN = re.compile(r"(?:\s|--[^\n]*|/\*.*?\*/)*+(\w+|.?)", re.DOTALL)
 
-# The words that can follow a table's name without being its alias.
-_CLAUSES = """
-    join inner left right full cross natural semi anti lateral on using
-    where group having window order sort cluster distribute limit offset union intersect except minus
-""".split()
+class SqlQuery:
+    """A parsed Spark SQL query. Text that is malformed, or is a statement that changes something, raises.
+
+    Table names are `table` or `schema.table` and ignore case. One without a schema that is not offered as it
+    stands means the table of the first schema on the `search_path` that has it.
+    """
+
+    def __init__(self, spark: SparkSession, sql: str, search_path: Sequence[str] = ()):
+        self._spark, self._search_path = spark, [schema.lower() for schema in search_path]
+        parsed = spark._jsparkSession.sessionState().sqlParser().parseQuery(sql.rstrip("; \t\r\n"))
+        # Once the names of common table expressions are settled, those that are left are tables.
+        self._plan = getattr(spark._jvm, f"{_CATALYST}.analysis.CTESubstitution").apply(parsed)
+        parts = [self._plan, *_items(self._plan.subqueriesAll())]
+        leaves = [leaf for part in parts for leaf in _items(part.collectLeaves())]
+        self._references = [
+            (leaf.multipartIdentifier().mkString(".").lower(), leaf)
+            for leaf in leaves
+            if leaf.nodeName() == "UnresolvedRelation"
+        ]
 
+    def tables_among(self, offered: Collection[str]) -> list[str]:
+        """Those of the `offered` names that the query reads; raises if it reads any other."""
+        return sorted({self._meaning(written, offered) for written, _ in self._references})
 
-def mentioned(names: Iterable[str], sql: str) -> list[str]:
-    """Those of the lower-case `names` whose parts occur as words in a query. No other table needs to be opened."""
-    words = set(re.findall(r"\w+", sql.lower()))
-    return sorted(name for name in set(names) if words.issuperset(name.split(".")))
+    def over(self, tables: Mapping[str, DataFrame]) -> DataFrame:
+        """Plan the query. Its filters and column choices reach the scans behind `tables`, and nothing is copied."""
+        jvm, offered = self._spark._jvm, list(tables)
+        bindings = jvm.java.util.HashMap()
+        for written, reference in self._references:
+            name = self._meaning(written, offered)
+            bindings.put(reference, _plan_named(tables[name], name))
+        bound = self._plan.transformUpWithSubqueries(jvm.PythonUtils.toScalaMap(bindings))
+        analyzed = getattr(jvm, "org.apache.spark.sql.classic.Dataset").ofRows(self._spark._jsparkSession, bound)
+        return DataFrame(analyzed, self._spark)
 
+    def _meaning(self, written: str, offered: Collection[str]) -> str:
+        on_path = [] if "." in written else [f"{schema}.{written}" for schema in self._search_path]
+        for wanted in [written, *on_path]:
+            match [name for name in offered if name.lower() == wanted]:
+                case [name]:
+                    return name
+                case [_, _, *_] as names:
+                    raise ValueError(f"the table names {', '.join(sorted(names))} differ only in case")
+        alike = sorted(name for name in offered if name.lower().rpartition(".")[2] == written.rpartition(".")[2])
+        raise UnknownTableError(f"there is no table {written}" + (f", only {' and '.join(alike)}" if alike else ""))
 
-def run_sql(spark: SparkSession, sql: str, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Plan a Spark SQL query over named tables. The result's columns are named by the query.
 
-    A name is `table` or `schema.table`, and names that differ only in their schema are different tables.
-    The names hold for this query alone, so concurrent queries and the session's own views do not
-    disturb each other. Only queries are accepted, not statements that change something.
+def run_sql(
+    spark: SparkSession, sql: str, tables: Mapping[str, DataFrame], search_path: Sequence[str] = ()
+) -> DataFrame:
+    """Plan a query over named tables, as `SqlQuery` reads it. The result's columns are named by the query.
+
+    The names hold for this query alone, so concurrent queries and the session's own views do not disturb
+    each other. An unknown or ambiguous table or column raises at once.
     """
-    aliases = {f"table{index}": name for index, name in enumerate(tables)}
-    bindings = ", ".join(f"{quoted(name)} AS (SELECT * FROM {{{alias}}})" for alias, name in aliases.items())
-    query = f"SELECT * FROM (\n{_as_one_name(sql, {name.lower() for name in tables}).strip().rstrip(';')}\n)"
-    if not tables:
-        return spark.sql(query)
-    escaped = query.replace("{", "{{").replace("}", "}}")
-    return spark.sql(f"WITH {bindings} {escaped}", **{alias: tables[name] for alias, name in aliases.items()})
-
-
-def _as_one_name(sql: str, names: Collection[str]) -> str:
-    """Quote each known `schema.table` as a whole, since a name that holds for one query can have no schema."""
-
-    def rewritten(found: re.Match) -> str:
-        name = f"{found['schema']}.{found['table']}".replace("`", "").lower()
-        if not found["table"] or name not in names:
-            return found[0]
-        following = _NEXT_TOKEN.match(sql, found.end())[1].lower()
-        if following == ".":
-            return found["table"]
-        has_alias = following == "`" or (following.isidentifier() and following not in _CLAUSES)
-        return quoted(name) if has_alias else f"{quoted(name)} AS {found['table']}"
-
-    return _TEXT_OR_QUALIFIED.sub(rewritten, sql)
+    return SqlQuery(spark, sql, search_path).over(tables)
+
+
+def _plan_named(rows: DataFrame, name: str):
+    """What `rows.alias(name)` would plan, if that took a name with a schema."""
+    jvm, (*schema, table) = rows.sparkSession._jvm, name.split(".")
+    full_name = getattr(jvm, f"{_CATALYST}.AliasIdentifier")(table, jvm.PythonUtils.toSeq(schema))
+    return getattr(jvm, f"{_CATALYST}.plans.logical.SubqueryAlias")(full_name, rows._jdf.queryExecution().analyzed())
+
+
+def _items(sequence) -> list:
+    return [sequence.apply(at) for at in range(sequence.size())]

@@ -2,6 +2,7 @@
 
     defaults:
       truncate: true              # false appends
+      search_path: [informes]     # optional, the schemas in which queries look for a table named without one
     tables:                       # optional, in place of the eight record tables
       - key: notes                # optional, a label for the reader
         source: expediente_nota.dbf
@@ -36,6 +37,7 @@ class LoadConfig:
     specs: Sequence[TableSpec] = tuple(DBASE_SPECS.values())
     mode: WriteMode = "replace"
     queries: Mapping[str, str] = field(default_factory=dict)
+    search_path: Sequence[str] = ()
 
 
 def _section(value: Any, required: Set[str], optional: Set[str]) -> dict:
@@ -64,15 +66,18 @@ def _spec(entry: Any) -> TableSpec:
 def parse_config(document: Any) -> LoadConfig:
     """Validate a parsed configuration. Declared types need an active Spark session."""
     given = _section(document, set(), {"defaults", "tables", "queries"})
-    truncate = _section(given.get("defaults", {}), set(), {"truncate"}).get("truncate", True)
+    defaults = _section(given.get("defaults", {}), set(), {"truncate", "search_path"})
+    truncate, search_path = defaults.get("truncate", True), defaults.get("search_path", [])
     if not isinstance(truncate, bool):
         raise ValueError(f"truncate must be true or false, not {truncate!r}")
+    if not isinstance(search_path, list) or not all(isinstance(schema, str) for schema in search_path):
+        raise ValueError(f"search_path must be a list of schemas, not {search_path!r}")
     queries = [_section(entry, {"table", "query"}, set()) for entry in given.get("queries", [])]
     specs = [_spec(entry) for entry in given["tables"]] if "tables" in given else LoadConfig.specs
     staged = {name for spec in specs for name in (spec.name, spec.target.lower())}
     check_targets([*staged, *(entry["table"] for entry in queries)])
     by_target = {entry["table"].lower(): entry["query"] for entry in queries}
-    return LoadConfig(specs, "replace" if truncate else "append", by_target)
+    return LoadConfig(specs, "replace" if truncate else "append", by_target, tuple(search_path))
 
 
 def load_config(path: str | PathLike) -> LoadConfig:

@@ -16,6 +16,7 @@ from fiscalake.jobs.database import publish, read_masters
 from fiscalake.jobs.ingest import ingest_all
 from fiscalake.jobs.maintenance import refresh_marts_of_year
 from fiscalake.jobs.marts import build_marts, materialize_queries
+from fiscalake.jobs.masters import ingest_masters
 from fiscalake.jobs.nightly import store_masters
 from fiscalake.jobs.summary import control_totals
 from fiscalake.operators.filters import YearWindow
@@ -63,12 +64,15 @@ def _deliveries(spark: SparkSession, args: argparse.Namespace) -> Deliveries:
     return DbfFolder(spark, args.files) if args.files else DbfArchive.of(spark.read.parquet(args.archive))
 
 
-def _masters(spark: SparkSession, args: argparse.Namespace) -> dict[str, DataFrame]:
+def _master_relations(spark: SparkSession, args: argparse.Namespace) -> dict[str, DataFrame]:
+    warehouse = Warehouse(spark, args.warehouse)
+    if not args.masters:
+        return warehouse.read_all(MASTERS)
     if args.masters.startswith("jdbc:"):
         masters = read_masters(spark, _database(args.masters), _renamings(args.master_tables))
     else:
         masters = DataFolder(spark, args.masters).pick(MASTERS)
-    return store_masters(masters, Warehouse(spark, args.warehouse))
+    return store_masters(masters, warehouse)
 
 
 def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
@@ -93,15 +97,20 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     ingest_all(deliveries, warehouse, years, config.specs, config.mode, args.run_number, args.if_incomplete)
 
 
+def _masters(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load the master relations from CSV dumps."""
+    ingest_masters(args.dumps, Warehouse(spark, args.warehouse), args.tables)
+
+
 def _marts(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rebuild the marts from the stored staging tables."""
     config, warehouse = _config(args), Warehouse(spark, args.warehouse)
     staged = {spec.name: warehouse.read(spec.name) for spec in config.specs}
-    build_marts(staged | _masters(spark, args), warehouse, star_schema(args.institution))
+    build_marts(staged | _master_relations(spark, args), warehouse, star_schema(args.institution))
     # The caller's queries may name a table as its spec does, and a master relation as its database does.
     given = {spec.name: spec.target for spec in config.specs} | _renamings(args.master_tables)
     other_names = QUALIFIED_NAMES | {other.lower(): name for name, other in given.items()}
-    materialize_queries(config.queries, warehouse, other_names=other_names)
+    materialize_queries(config.queries, warehouse, other_names=other_names, search_path=config.search_path)
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -168,7 +177,7 @@ def _parser() -> argparse.ArgumentParser:
         help="when a delivery lacks a sound file: stop the run (default), skip that delivery, or load what it has",
     )
     config.add_argument("--config", help="table specs and queries as YAML or JSON; default: the eight record tables")
-    masters.add_argument("--masters", required=True, help="a folder of extracts, or a JDBC URL")
+    masters.add_argument("--masters", help="a folder of extracts, or a JDBC URL; default: the stored masters")
     masters.add_argument("--master-tables", nargs="*", default=[], metavar="NAME=TABLE", help="names in the database")
     masters.add_argument("--institution", default=INSTITUTION, help="the label of the root area")
     data.add_argument("--data", required=True, help="a warehouse, or a folder of extracts")
@@ -186,6 +195,9 @@ def _parser() -> argparse.ArgumentParser:
 
     command(_nightly, files, config, masters, warehouse, years)
     command(_ingest, files, config, warehouse, years)
+    dumps = command(_masters, warehouse)
+    dumps.add_argument("--dumps", required=True, help="a folder with NAME.csv, or a subfolder NAME, per relation")
+    dumps.add_argument("--tables", nargs="+", choices=MASTERS, default=MASTERS, metavar="NAME", help="default: all")
     command(_marts, config, masters, warehouse)
     command(_refresh, warehouse).add_argument("year", type=int)
     command(_status, warehouse)

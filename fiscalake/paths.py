@@ -53,6 +53,17 @@ class SharedPath:
         with closing(self._fs.open(self._path)) as stream:
             return bytes(stream.readAllBytes()).decode()
 
+    def read_start(self, size: int) -> bytes:
+        """The first bytes of a file, at most `size` of them."""
+        with closing(self._fs.open(self._path)) as stream:
+            return bytes(stream.readNBytes(size))
+
+    def move_to(self, target: SharedPath) -> None:
+        """Give a folder a name that is not taken, on the same file system."""
+        self._fs.mkdirs(target._path.getParent())
+        if not self._fs.rename(self._path, target._path):
+            raise OSError(f"{self} could not be moved to {target}")
+
     def create_text(self, text: str) -> None:
         """Make a new file appear with its whole content, or raise if the name is taken."""
         draft = SharedPath(self._spark, f"{self}.{uuid4().hex}.draft")

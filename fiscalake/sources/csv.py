@@ -4,17 +4,18 @@ Spark's own CSV reader is too forgiving for a load: it skips blank lines, lets a
 the rest of a file, and cannot tell an empty value or a quoted \\N from null. So files are read as text.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fiscalake.operators.projection import conform
+from fiscalake.sources.csv_blocks import block_records
 
-# A file up to this size is cut into records in memory. A larger one is read a line at a time.
+# A file up to this size is cut into records in memory. A larger one is read in blocks, by many tasks.
 WHOLE_FILE_BYTES = 32 << 20
 
-# A record: plain text and quoted stretches, up to a line feed outside quotes or the end of the file.
-_RECORD = r'(?!\z)((?:[^"\n]++|"[^"]*+"?)*+)\n?'
+# A record: plain text and quoted stretches, up to a line end outside quotes or the end of the file.
+_RECORD = r'(?!\z)((?:[^"\r\n]++|"[^"]*+"?)*+)\r?\n?'
 
 # A value, quoted or bare, and the comma after it.
 _VALUE = r'\G((?:"[^"]*+")++|[^",\r\n]*+),'
@@ -23,8 +24,8 @@ _VALUE = r'\G((?:"[^"]*+")++|[^",\r\n]*+),'
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read CSV files as typed rows. A wrong header, a malformed record or a bad value fails the job.
 
-    An empty value is empty text, and so no number or date. Records may span lines, and the blocks
-    in which a large file is read.
+    Each record may end in LF, CRLF or a lone CR; within quotes all of these are kept as they are. An empty
+    value is empty text, and so no number or date. A path that holds not even a header raises at once.
     """
     record, written = F.col("record"), F.col("written")
     well_formed = (F.size(written) == len(schema)) & (F.array_join(written, ",") == record)
@@ -46,43 +47,20 @@ def read_csv_records(spark: SparkSession, path: str) -> DataFrame:
 
 def _records(spark: SparkSession, path: str) -> DataFrame:
     """Each `record` with its `file` and its `number` there; the header is number 0."""
-    is_small, text = F.col("_metadata.file_size") <= WHOLE_FILE_BYTES, F.validate_utf8("value")
-    file = F.col("_metadata.file_path").alias("file")
-    cut = F.posexplode(F.regexp_extract_all(F.regexp_replace(text, r"\A﻿", ""), F.lit(_RECORD), 1))
-    small = spark.read.text(path, wholetext=True).where(is_small).select(file, cut.alias("number", "record"))
-
-    block = F.col("_metadata.file_block_start").alias("block")
-    place = F.struct(block, F.monotonically_increasing_id()).alias("place")
-    lines = spark.read.text(path, lineSep="\n").where(~is_small).select(file, block, place, text.alias("line"))
-    large = (
-        _numbered(lines)
-        .groupBy("file", "number")
-        .agg(F.array_join(F.sort_array(F.collect_list(F.struct("place", "line")))["line"], "\n").alias("record"))
-    )
-    return small.union(large)
-
-
-def _numbered(lines: DataFrame) -> DataFrame:
-    """Give each line the `number` of its record. It starts one if the lines before it hold an even number of quotes.
-
-    Each block counts its records both for an even and for an odd number of quotes before it. So only one
-    row per block has to be put in order across a file.
-    """
-    in_block = Window.partitionBy("file", "block").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
-    earlier_blocks = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    starts = F.when(F.col("in_quotes"), F.col("if_odd")).otherwise(F.col("if_even"))
-    counted = (
-        lines.withColumn("quotes", F.regexp_count("line", F.lit('"')))
-        .withColumn("odd", (F.sum("quotes").over(in_block) - F.col("quotes")) % 2 == 1)
-        .withColumns({"if_odd": F.count_if("odd").over(in_block), "if_even": F.count_if(~F.col("odd")).over(in_block)})
-    )
-    carried = (
-        counted.groupBy("file", "block")
-        .agg(F.sum("quotes").alias("quotes"), F.max("if_odd").alias("if_odd"), F.max("if_even").alias("if_even"))
-        .withColumn("in_quotes", F.coalesce(F.sum("quotes").over(earlier_blocks), F.lit(0)) % 2 == 1)
-        .select("file", "block", "in_quotes", F.coalesce(F.sum(starts).over(earlier_blocks), F.lit(0)).alias("before"))
-    )
-    return counted.join(carried, ["file", "block"]).withColumn("number", F.col("before") + starts - 1)
+    listing = spark.read.format("binaryFile").load(path)
+    large_file = F.when(F.col("length") > WHOLE_FILE_BYTES, F.struct("path", "length"))
+    files, large = listing.agg(F.count("*"), F.collect_list(large_file)).first()
+    if not files:
+        raise FileNotFoundError(f"{path} holds no CSV file")
+
+    text = F.regexp_replace(F.validate_utf8("value"), r"\A\uFEFF", "")
+    cut = F.posexplode(F.regexp_extract_all(text, F.lit(_RECORD), 1)).alias("number", "record")
+    small = spark.read.text(path, wholetext=True).where(F.col("_metadata.file_size") <= WHOLE_FILE_BYTES)
+    records = small.select(F.col("_metadata.file_path").alias("file"), cut)
+    if not large:
+        return records
+    record = F.validate_utf8(F.col("record").cast("string"))
+    return records.union(block_records(spark, dict(sorted(large))).withColumn("record", record))
 
 
 def _value(written: Column) -> Column:

@@ -11,6 +11,7 @@ from fiscalake.catalog import QUERIES
 from fiscalake.cli import main
 from fiscalake.folder import DataFolder
 from fiscalake.plans.star import MARTS
+from fiscalake.sinks.csv import write_csv
 from fiscalake.sinks.jdbc import write_jdbc
 from fiscalake.sinks.table import Table
 from fiscalake.sources.csv import read_csv_records
@@ -132,3 +133,14 @@ def test_python_examples_of_the_readme_run(spark, data_dir, files, warehouse):
 def test_readme_names_every_job():
     jobs = {name for name, query in QUERIES.items() if query.__module__.endswith(".queries")}
     assert jobs - {f"ingest_{table}" for table in KEYS} <= set(re.findall(r"`(\w+)`", README))
+
+
+def test_marts_are_built_from_dumped_masters_without_their_database(spark, messy_dir, warehouse, tmp_path):
+    for name in MASTERS:
+        write_csv(DataFolder(spark, messy_dir)[name], str(tmp_path / "dumps" / name))
+    queries = [{"table": "own.lines", "query": "FROM hechos_pim"}, {"table": "copy", "query": "FROM lines"}]
+    (tmp_path / "own.json").write_text(json.dumps({"defaults": {"search_path": ["own"]}, "queries": queries}))
+    fiscalake("masters", "--dumps", tmp_path / "dumps", "--warehouse", warehouse.path)
+    options = ["--warehouse", warehouse.path, "--config", tmp_path / "own.json", "--years", 2022, 2024]
+    fiscalake("nightly", "--archive", f"{messy_dir}/archivo_dbf.parquet", *options)
+    assert_same(warehouse.read("copy"), duck(messy_dir, "FROM hechos_pim"))

@@ -1,16 +1,21 @@
 """Bulk-load CSV, written and read. The awkward texts and malformed files are made up for the tests."""
 
-import re
+import csv
+import io
+import random
 from decimal import Decimal
 from itertools import product
 
 import pytest
 from pyspark.sql.types import StructType
 
+from fiscalake.folder import DataFolder
 from fiscalake.functions.money import AMOUNT
+from fiscalake.jobs.masters import ingest_masters
 from fiscalake.sinks.csv import write_csv
 from fiscalake.sources.csv import read_csv, read_csv_records
-from tests.helpers import bag, frame, plan, settings
+from fiscalake.sources.masters import MASTERS
+from tests.helpers import assert_same, bag, duck, frame, measured, settings
 
 SCHEMA = StructType().add("text", "string").add("amount", AMOUNT)
 
@@ -29,7 +34,7 @@ TEXTS = {
 }
 
 
-@pytest.fixture(autouse=True, params=[1 << 20, 0], ids=["whole files", "line by line"])
+@pytest.fixture(autouse=True, params=[1 << 20, 0], ids=["whole files", "block by block"])
 def either_way_of_reading(request, spark, monkeypatch):
     monkeypatch.setattr("fiscalake.sources.csv.WHOLE_FILE_BYTES", request.param)
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "16k"}):
@@ -54,19 +59,86 @@ def test_every_short_text_of_awkward_characters_survives(spark, tmp_path):
     assert bag(read_csv(spark, str(tmp_path / "out"), schema)) == bag(rows)
 
 
-def test_lines_are_sorted_by_block_and_records_run_across_blocks(spark, tmp_path):
+def test_records_run_across_blocks_and_only_those_that_do_are_shuffled(spark, tmp_path):
     rows = [('a "line"\n' * (5_000 if at == 700 else at % 7) + "end", at) for at in range(2_000)]
     content = "text,amount\n" + "".join('"{}",{}\n'.format(text.replace('"', '""'), at) for text, at in rows)
     (tmp_path / "good.csv").write_text(content)
     (tmp_path / "bad.csv").write_text(content + "alone\n")
     loaded = read_csv(spark, str(tmp_path / "good.csv"), SCHEMA)
-    sorted_within = re.findall(r"windowspecdefinition\(([^()]*?)place#", plan(loaded))
-    assert sorted_within and all("block#" in keys for keys in sorted_within)
     assert bag(loaded) == bag(rows)
+    assert max(measured(loaded, "Exchange", "shuffleRecordsWritten"), default=0) <= 2 * len(content) / 16_384
     with pytest.raises(Exception, match="record 2001: not a valid record"):
         read_csv(spark, str(tmp_path / "bad.csv"), SCHEMA).collect()
 
 
+def test_large_export_is_read_back_without_shuffling_its_text(spark, large_dir, tmp_path):
+    phases = DataFolder(spark, large_dir)["certificado_fase"].where("ano_eje = '2023'")
+    written = write_csv(phases, str(tmp_path / "out")).rows
+    size = sum(file.stat().st_size for file in tmp_path.glob("out/*.csv"))
+    records = read_csv_records(spark, str(tmp_path / "out"))
+    assert bag(records) == bag(duck(large_dir, "FROM csv_export WHERE record LIKE '2023,%'"))
+    assert sum(measured(records, "Exchange", "dataSize")) < 0.02 * size
+    assert sum(measured(records, "Scan text", "numOutputRows")) < 1.5 * written
+
+
+def test_line_ends_may_differ_between_files_and_within_one(spark, tmp_path):
+    chance, expected = random.Random(0), []
+    schema = StructType().add("first", "string").add("last", "string")
+    styles = [["\n"], ["\r\n"], ["\r"], ["\n", "\r\n", "\r"], ["\r"] * 9 + ["\r\n", "\n"]]
+    for number, (ends, last_end) in enumerate(product(styles, ["", "\n", "\r\n", "\r"])):
+        texts = ("".join(chance.choices('añ ,"\r\n', k=chance.choice([0, 1, 2, 9, 60]))) for _ in range(200))
+        values = ['"' + text.replace('"', '""') + '"' if set(text) & set('",\r\n') else text for text in texts]
+        content = "".join(f"{chance.choice(ends)}{first},{last}" for first, last in zip(values[::2], values[1::2]))
+        (tmp_path / f"part [{number}] 100%.csv").write_bytes(f"first,last{content}{last_end}".encode())
+        expected += map(tuple, list(csv.reader(io.StringIO(f"first,last{content}", newline="")))[1:])
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1500", "spark.sql.files.openCostInBytes": "0"}):
+        assert len(expected) == 2_000 and bag(read_csv(spark, str(tmp_path), schema)) == bag(expected)
+
+
+@pytest.mark.parametrize("closing, complaint", [("", "a quote is never closed"), ('b",2\n', "it has 80011 bytes")])
+def test_stray_quotes_in_a_large_file_fail_before_any_record_is_gathered(
+    spark, tmp_path, monkeypatch, closing, complaint
+):
+    monkeypatch.setattr("fiscalake.sources.csv.WHOLE_FILE_BYTES", 1_000)
+    monkeypatch.setattr("fiscalake.sources.csv_blocks.MAX_RECORD_BYTES", 50_000)
+    (tmp_path / "part.csv").write_text('text,amount\na,1\n"stray\n' + "a,1\n" * 20_000 + closing)
+    with pytest.raises(ValueError, match=f"part.csv, record 2: not a valid record: {complaint}"):
+        read_csv(spark, str(tmp_path), SCHEMA)
+
+
+def dump(folder, name: str, table, line_end: str) -> None:
+    rows = zip(*(["\\N" if value is None else value for value in column.to_pylist()] for column in table.columns))
+    with open(folder / f"{name}.csv", "w", encoding="utf-8", newline="") as file:
+        csv.writer(file, lineterminator=line_end).writerows([table.column_names, *rows])
+
+
+def test_master_dumps_become_tables_that_equal_their_sources_and_feed_the_marts(spark, messy_dir, tmp_path, warehouse):
+    sources = {name: duck(messy_dir, f"FROM {name}") for name in MASTERS}
+    for (name, table), line_end in zip(sources.items(), ["\r\n", "\r", "\n"] * 3):
+        dump(tmp_path, name, table, line_end)
+    reports = ingest_masters(tmp_path, warehouse)
+    assert [(report.table, report.rows) for report in reports] == [(name, len(t)) for name, t in sources.items()]
+    for name, table in sources.items():
+        rows = [tuple(None if value == "\\N" else value for value in row.values()) for row in table.to_pylist()]
+        assert bag(warehouse.read(name)) == bag(rows)
+    assert_same(DataFolder(spark, str(warehouse.path))["hechos_pim"], duck(messy_dir, "FROM hechos_pim"))
+
+
+@pytest.mark.parametrize(
+    "content, complaint",
+    [(None, "no dump of"), ("", "no CSV file"), ("id_meta_institucional,nomb_met_ins\r1,a\rtwo,b", "not a valid")],
+)
+def test_missing_or_malformed_dump_keeps_its_old_rows_and_fails_the_run(spark, tmp_path, warehouse, content, complaint):
+    names = ["meta_institucional", "memo_requerimiento"]
+    warehouse.table(names[0]).replace(frame(spark, MASTERS[names[0]].columns, (0, "old")))
+    write_csv(frame(spark, MASTERS[names[1]].columns, (1, 2023, None)), str(tmp_path / names[1]))
+    if content is not None:
+        (tmp_path / f"{names[0]}.csv").write_text(content)
+    with pytest.raises(Exception, match=complaint):
+        ingest_masters(tmp_path, warehouse, names)
+    assert [bag(warehouse.read(name)) for name in names] == [bag([(0, "old")]), bag([(1, 2023, None)])]
+
+
 def test_export_never_overwrites(spark, tmp_path):
     with pytest.raises(Exception, match="already exists"):
         write_csv(frame(spark, SCHEMA), str(tmp_path))

@@ -1,84 +1,58 @@
-"""A table that a stream updates by key, at a cost that follows the size of the update."""
+"""Updating a table by key, by rewriting the partitions that the keys lie in."""
 
-from __future__ import annotations
-
-import json
 from collections.abc import Sequence
 from os import PathLike
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fiscalake.operators.totals import stack
-from fiscalake.paths import SharedPath
 from fiscalake.sinks.table import Table
 
-# When a table has more loads than this, its small recent ones are merged, so that reading it stays cheap.
-COMPACT_EVERY = 32
+# The column that a keyed table is partitioned by.
+KEY_RANGE = "_range"
+
+# How many consecutive document numbers of a year share a partition.
+RANGE_NUMBERS = 100_000
+
 
-# The file that names a table's keys, so that readers need not know them.
-KEYS_FILE = "_keys.json"
+def number_range(year: str, number: str) -> Column:
+    """The key range of a document. Numbers are issued in order, so new documents fall into few ranges."""
+    return F.concat_ws("-", year, F.expr(f"try_cast({number} AS BIGINT) div {RANGE_NUMBERS}"))
 
 
 class KeyedTable:
-    """Each upsert appends its rows and a note of the keys that it clears.
+    """A table partitioned by `key_range`, a non-empty text that follows from the keys and must never change.
 
-    Reading hides the rows of a key that a later batch has cleared. Only the keys touched since
-    the oldest load take part in that join. A key may have any number of rows, and may be null.
+    A key may have any number of rows, and may be null. Readers see plain rows, and an update costs as much
+    as the ranges that it touches hold.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str | PathLike, keys: Sequence[str], compact_every: int = COMPACT_EVERY
-    ):
-        self._entries = Table(spark, path, partition_by=["_entry"])
-        self._keys = list(keys)
-        self._compact_every = compact_every
-
-    @classmethod
-    def open(cls, spark: SparkSession, path: str | PathLike) -> KeyedTable:
-        """An existing table, with the keys that it was written by."""
-        return cls(spark, path, json.loads((SharedPath(spark, path) / KEYS_FILE).read_text()))
+    def __init__(self, spark: SparkSession, path: str | PathLike, keys: Sequence[str], key_range: Column):
+        self._table = Table(spark, path, partition_by=[KEY_RANGE])
+        self._keys, self._key_range = list(keys), key_range.cast("string").alias(KEY_RANGE)
 
     def exists(self) -> bool:
         """Whether any batch has been stored."""
-        return self._entries.exists()
+        return self._table.exists()
 
     def has_batch(self, batch_id: int) -> bool:
         """Whether this batch, or a later one, has been stored."""
-        return self._entries.has_batch(batch_id)
+        return self._table.has_batch(batch_id)
 
     def read(self) -> DataFrame:
         """The current rows."""
-        entries = self._entries.read()
-        rows = self._live(entries) if "clear" in self._entries.partitions() else entries
-        return rows.drop("_entry", "_batch")
+        return self._table.read().drop(KEY_RANGE)
 
     def upsert(self, rows: DataFrame, batch_id: int, touched: DataFrame | None = None) -> None:
         """Replace the rows of the `touched` keys, by default those of `rows`. A replay does nothing."""
-        entries, loads = [_tagged(rows, "row", batch_id)], self._entries.load_count()
-        if loads:
-            keys = (rows if touched is None else touched).select(*self._keys).distinct()
-            entries.append(_tagged(keys, "clear", batch_id))
-        elif not (keys_file := self._entries.path / KEYS_FILE).exists():
-            keys_file.create_text(json.dumps(self._keys))
-        self._entries.append(stack(entries), batch_id)
-        if loads >= self._compact_every:
-            self._entries.merge_recent_loads(self._compacted)
-
-    def _compacted(self, entries: DataFrame, whole: bool) -> DataFrame:
-        """The entries that still matter. Cleared keys do as long as there are older loads."""
-        return self._live(entries) if whole else stack([self._live(entries), self._cleared(entries)])
-
-    def _cleared(self, entries: DataFrame) -> DataFrame:
-        notes = entries.where(F.col("_entry") == "clear")
-        return notes.groupBy(*self._keys, "_entry").agg(F.max("_batch").alias("_batch"))
-
-    def _live(self, entries: DataFrame) -> DataFrame:
-        cleared = self._cleared(entries).drop("_entry").toDF(*(f"_cleared_{key}" for key in self._keys), "_cleared_by")
-        same_key = [F.col(key).eqNullSafe(F.col(f"_cleared_{key}")) for key in self._keys]
-        rows = entries.where(F.col("_entry") == "row")
-        return rows.join(cleared, [*same_key, F.col("_batch") < F.col("_cleared_by")], "left_anti")
-
-
-def _tagged(rows: DataFrame, entry: str, batch_id: int) -> DataFrame:
-    return rows.withColumns({"_entry": F.lit(entry), "_batch": F.lit(batch_id).cast("long")})
+        if self.has_batch(batch_id):
+            return
+        touched, rows = (rows if touched is None else touched).select(*self._keys), rows.select("*", self._key_range)
+        if not self.exists():
+            self._table.append(rows.hint("rebalance", KEY_RANGE), batch_id)
+            return
+        ranges = [value for (value,) in touched.select(self._key_range).distinct().collect()]
+        same_key = [F.col(key).eqNullSafe(F.col(f"_touched_{key}")) for key in self._keys]
+        others = touched.distinct().toDF(*(f"_touched_{key}" for key in self._keys))
+        kept = self._table.read_partitions(ranges).join(others, same_key, "left_anti")
+        self._table.replace_partitions(kept.unionByName(rows).hint("rebalance", KEY_RANGE), ranges, batch_id)

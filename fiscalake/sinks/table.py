@@ -16,8 +16,8 @@ from __future__ import annotations
 
 import json
 import time
-from collections.abc import Callable, Collection, Iterable, Sequence
-from dataclasses import asdict, dataclass, field
+from collections.abc import Collection, Iterable, Sequence
+from dataclasses import asdict, dataclass, field, fields
 from functools import partial
 from os import PathLike
 from typing import Literal
@@ -31,11 +31,14 @@ from pyspark.sql.types import StructField, StructType
 from fiscalake.operators.projection import conform, in_order
 from fiscalake.paths import SharedPath
 from fiscalake.scratch import scratch_dir
-from fiscalake.session import run_together
+from fiscalake.session import TUNING, defaults, run_together
 from fiscalake.sinks.report import LoadReport, counted_write, report_load
 
 WriteMode = Literal["replace", "append"]
 
+# In a write of several tables' rows, the columns that say which table a row is for, and which partition of it.
+PART, PARTITION = "_part", "_partition"
+
 
 def check_mode(mode: str) -> None:
     """Raise unless `mode` is a `WriteMode`."""
@@ -48,8 +51,7 @@ class _Version:
     """The state of a table after a load. Number 0 is a table that was never loaded.
 
     Its rows lie in the folders `kept` from earlier loads and those that this one `added`: a folder per
-    load or, in a partitioned table, per load and partition. `batch_id` is the last batch appended, and
-    `sizes` has the number of rows that each load wrote.
+    load or, in a partitioned table, per load and partition. `batch_id` is the last batch stored.
     """
 
     number: int = 0
@@ -58,21 +60,11 @@ class _Version:
     kept: list[str] = field(default_factory=list)
     added: list[str] = field(default_factory=list)
     batch_id: int = -1
-    sizes: dict[str, int] = field(default_factory=dict)
 
     @property
     def folders(self) -> list[str]:
         return self.kept + self.added
 
-    @property
-    def loads(self) -> list[str]:
-        """The loads that hold its rows, oldest first."""
-        return list(dict.fromkeys(map(_load_of, self.folders)))
-
-
-def _load_of(folder: str) -> str:
-    return folder.partition("/")[0]
-
 
 def _partition_value(folder: str) -> str:
     return unquote(folder.rpartition("=")[2])
@@ -100,17 +92,13 @@ class Table:
         version = self._current()
         return self._scan(version, version.added)
 
-    def load_count(self) -> int:
-        """How many loads the current rows come from."""
-        return len(self._current().loads)
-
-    def partitions(self) -> set[str]:
-        """The values that the first partition column holds, found without reading any rows."""
-        version = self._current()
-        return set(map(_partition_value, version.folders)) if version.partition_by else set()
+    def read_partitions(self, values: Collection[str]) -> DataFrame:
+        """The rows with the listed values of the first partition column. No other folder is even listed."""
+        version, values = self._current(), set(values)
+        return self._scan(version, [folder for folder in version.folders if _partition_value(folder) in values])
 
     def has_batch(self, batch_id: int) -> bool:
-        """Whether this batch, or a later one, has already been appended."""
+        """Whether this batch, or a later one, has already been stored."""
         return batch_id <= self._current().batch_id
 
     def write(self, rows: DataFrame, mode: WriteMode, batch_id: int | None = None) -> LoadReport:
@@ -133,41 +121,53 @@ class Table:
             return LoadReport(self.path.name, 0, 0.0)
         return self._load(self._fit(rows, previous), previous, previous.folders, self._layout(previous), batch_id)
 
-    def replace_partitions(self, rows: DataFrame, values: Collection[str]) -> LoadReport:
+    def replace_partitions(self, rows: DataFrame, values: Collection[str], batch_id: int | None = None) -> LoadReport:
         """Replace the partitions of the listed `values`, even by nothing, and keep all others.
 
         The values are those of the first partition column. A row outside them fails the load.
         """
-        previous = self._current()
+        previous, replaced = self._current(), set(values)
         layout = self._layout(previous)
         if not layout:
             raise ValueError(f"{self.path} is not partitioned")
-        kept = [folder for folder in previous.folders if _partition_value(folder) not in values]
-        return self._load(require_listed(self._fit(rows, previous), layout[0], values), previous, kept, layout)
+        kept = [folder for folder in previous.folders if _partition_value(folder) not in replaced]
+        listed = require_listed(self._fit(rows, previous), layout[0], values)
+        return self._load(listed, previous, kept, layout, batch_id)
 
-    def merge_recent_loads(self, merge: Callable[[DataFrame, bool], DataFrame]) -> None:
-        """Rewrite the latest loads as one: `merge` of their rows, and of whether they are the whole table.
+    def can_adopt(self, schema: StructType, mode: WriteMode) -> bool:
+        """Whether files of these columns, laid out by `partition_by`, could become a load as they are."""
+        previous = self._current()
+        if mode == "replace" or not previous.number:
+            return bool(self._partition_by) or not previous.partition_by
+        return (previous.schema, list(previous.partition_by)) == (schema.jsonValue(), list(self._partition_by))
 
-        A load is left alone until those after it hold as many rows as it does. So a row is rewritten only
-        a logarithmic number of times, and a large old load hardly ever.
-        """
-        version = self._current()
-        sizes = [version.sizes.get(load, 0) for load in version.loads]
-        first = next((at for at in range(len(sizes) - 1) if sizes[at] <= sum(sizes[at + 1 :])), None)
-        if first is not None:
-            old = set(version.loads[:first])
-            kept = [folder for folder in version.folders if _load_of(folder) in old]
-            recent = self._scan(version, version.folders[len(kept) :])
-            self._load(merge(recent, not kept), version, kept, version.partition_by)
+    def adopt(
+        self,
+        folders: Sequence[SharedPath],
+        schema: StructType,
+        rows: int,
+        started: float,
+        mode: WriteMode,
+        batch_id: int | None = None,
+    ) -> LoadReport:
+        """Make a load of the `folders` that `Warehouse.write_parts` wrote for this table, by moving them in."""
+        previous = self._current()
+        load = self._new_load(previous)
+        for folder in folders:
+            value = folder.name.partition("=")[2]
+            folder.move_to(load / f"{self._partition_by[0]}={value}" if self._partition_by else load)
+        self._commit(load, schema, previous, previous.folders if mode == "append" else [], self._partition_by, batch_id)
+        return report_load(self.path.name, rows, started)
 
     def unused_folders(self) -> list[str]:
         """Folders of superseded and stopped loads, to be dropped while no load or old reader runs."""
-        used = self._current().loads
+        used = {folder.partition("/")[0] for folder in self._current().folders}
         return [f"{self.path}/data/{load}" for load in (self.path / "data").children() if load not in used]
 
     def _current(self) -> _Version:
         latest = (self.path / "_versions").last_match("*.json")
-        return _Version(**json.loads(latest.read_text())) if latest else _Version()
+        stored = json.loads(latest.read_text()) if latest else {}
+        return _Version(**{known.name: stored[known.name] for known in fields(_Version) if known.name in stored})
 
     def _layout(self, previous: _Version) -> Sequence[str]:
         return previous.partition_by if previous.number else self._partition_by
@@ -181,7 +181,8 @@ class Table:
             raise FileNotFoundError(f"no table has been loaded at {self.path}")
         schema, data = StructType.fromJson(version.schema), f"{self.path}/data"
         # The declared schema keeps a partition value such as '2023' text.
-        rows = self.spark.read.schema(schema).option("basePath", data).parquet(*(f"{data}/{f}" for f in folders))
+        reader = self.spark.read.schema(schema).options(**({"basePath": data} if folders else {}))
+        rows = reader.parquet(*(f"{data}/{folder}" for folder in folders))
         return in_order(rows.drop("_load"), schema.names)
 
     def _load(
@@ -192,20 +193,34 @@ class Table:
         layout: Sequence[str],
         batch_id: int | None = None,
     ) -> LoadReport:
-        started, load = time.monotonic(), f"_load=v{previous.number + 1}-{uuid4().hex[:12]}"
-        folder = self.path / "data" / load
-        written = counted_write(rows, lambda writer: writer.partitionBy(*layout).parquet(str(folder)))
+        started, load = time.monotonic(), self._new_load(previous)
+        written = counted_write(rows, lambda writer: writer.partitionBy(*layout).parquet(str(load)))
+        self._commit(load, rows.schema, previous, kept, layout, batch_id)
+        return report_load(self.path.name, written, started)
+
+    def _new_load(self, previous: _Version) -> SharedPath:
+        return self.path / "data" / f"_load=v{previous.number + 1}-{uuid4().hex[:12]}"
+
+    def _commit(
+        self,
+        load: SharedPath,
+        schema: StructType,
+        previous: _Version,
+        kept: list[str],
+        layout: Sequence[str],
+        batch_id: int | None,
+    ) -> None:
+        written = load.children()
+        partitions = [f"{load.name}/{name}" for name in written if "=" in name]
         version = _Version(
             number=previous.number + 1,
-            schema=StructType([StructField(f.name, f.dataType) for f in rows.schema]).jsonValue(),
+            schema=StructType([StructField(f.name, f.dataType) for f in schema]).jsonValue(),
             partition_by=layout,
             kept=kept,
-            added=[f"{load}/{name}" for name in folder.children() if "=" in name] if layout else [load],
+            added=[load.name] if written and not layout else partitions,
             batch_id=previous.batch_id if batch_id is None else batch_id,
-            sizes={old: previous.sizes.get(old, 0) for old in map(_load_of, kept)} | {load: written},
         )
         (self.path / "_versions" / f"{version.number:010d}.json").create_text(json.dumps(asdict(version)))
-        return report_load(self.path.name, written, started)
 
 
 def require_listed(rows: DataFrame, column: str, values: Collection[str]) -> DataFrame:
@@ -215,6 +230,23 @@ def require_listed(rows: DataFrame, column: str, values: Collection[str]) -> Dat
     return rows.withColumn(column, F.when(text.isin(*values), F.col(column)).otherwise(F.raise_error(complaint)))
 
 
+@dataclass(frozen=True)
+class WrittenParts:
+    """The files of one write for several tables, which belong to no table yet."""
+
+    spark: SparkSession
+    path: SharedPath
+
+    def folders(self, part: int) -> list[SharedPath]:
+        """The folder of each partition of a part; none if it has no rows."""
+        own = self.path / f"{PART}={part}"
+        return [own / name for name in own.children()]
+
+    def read(self, part: int, schema: StructType) -> DataFrame:
+        """Some columns of the rows of a part."""
+        return self.spark.read.schema(schema).parquet(*map(str, self.folders(part)))
+
+
 class Warehouse:
     """A folder of tables. Without a path it is a scratch folder that lasts for the session."""
 
@@ -235,6 +267,16 @@ class Warehouse:
         names = list(names)
         return dict(zip(names, run_together(self.spark, [partial(self.read, name) for name in names])))
 
+    def write_parts(self, rows: DataFrame) -> WrittenParts:
+        """Write the rows of several tables at once, filed by `PART` and `PARTITION`, for `Table.adopt`.
+
+        They lie in the warehouse, so that adopting them is a rename. What is left goes when the application ends.
+        """
+        folder = (self.path / "_incoming").new_session_folder("load") / "rows"
+        with defaults(self.spark, TUNING):
+            rows.write.partitionBy(PART, PARTITION).parquet(str(folder))
+        return WrittenParts(self.spark, folder)
+
     def names(self) -> list[str]:
         """The tables that have been loaded at least once."""
         return [name for name in self.path.children() if self.table(name).exists()]

@@ -6,14 +6,14 @@ from functools import reduce
 from operator import or_
 from threading import Lock
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from fiscalake.operators.totals import group_for_lookup
 from fiscalake.paths import SharedPath
 from fiscalake.session import TUNING, defaults, is_local
-from fiscalake.sinks.keyed import COMPACT_EVERY, KEYS_FILE, KeyedTable
+from fiscalake.sinks.keyed import KEY_RANGE, KeyedTable, number_range
 from fiscalake.sinks.table import Table
 
 # State without a watermark outgrows the heap, so it is kept in RocksDB unless the session says otherwise.
@@ -44,8 +44,8 @@ class LiveTable:
 
 def read_live_table(spark: SparkSession, location: str) -> DataFrame:
     """The table of the stream at `location` as of its last micro-batch, from any application and at any time."""
-    table = SharedPath(spark, location) / "table"
-    return KeyedTable.open(spark, str(table)).read() if (table / KEYS_FILE).exists() else spark.read.parquet(str(table))
+    table = Table(spark, f"{location}/table")
+    return table.read().drop(KEY_RANGE) if table.exists() else spark.read.parquet(str(table.path))
 
 
 def _state_partitions(spark: SparkSession) -> dict[str, str]:
@@ -83,15 +83,16 @@ def append_stream(rows: DataFrame, location: str, every: str | None = None) -> L
 def upsert_stream(
     totals: DataFrame,
     keys: Sequence[str],
+    key_range: Column,
     location: str,
     every: str | None = None,
     present: Callable[[DataFrame], DataFrame] = lambda changed: changed,
 ) -> LiveTable:
-    """Store a streaming aggregate by its keys, writing only the groups that each micro-batch changed.
+    """Store a streaming aggregate by its keys, rewriting only the key ranges that each micro-batch changed.
 
     `present` turns changed groups into the rows to store. A group that it drops leaves the table.
     """
-    table = KeyedTable(totals.sparkSession, f"{location}/table", keys)
+    table = KeyedTable(totals.sparkSession, f"{location}/table", keys, key_range)
 
     def store(changed: DataFrame, batch_id: int) -> None:
         try:
@@ -117,14 +118,15 @@ def recompute_stream(
     """Keep `compute` of all arrivals so far in a table, redoing only the keys that new rows touch.
 
     This serves results in which a new row can replace or withdraw earlier ones. `compute` must
-    treat each key on its own, and keys must not be null. Arrivals are kept in a table partitioned
-    by the first key and then by `history_layout`, so the work is ordinary batch joins and groupings,
-    which spread a hot key over many tasks where a state store would keep it in one. Its files are
-    sorted by the last key, so that a batch reads little more than the rows of its own keys.
+    treat each key on its own. Keys run from a year to a document number, and must not be null.
+
+    Arrivals are appended to a table partitioned by the year and then by `history_layout`, so the work is
+    ordinary batch joins and groupings, which spread a hot key over many tasks where a state store would keep
+    it in one. Its files are sorted by the number, so that a batch reads little more than its own keys' rows.
     """
     spark = arrivals.sparkSession
     history = Table(spark, f"{location}/history", partition_by=[keys[0], *history_layout])
-    table = KeyedTable(spark, f"{location}/table", keys)
+    table = KeyedTable(spark, f"{location}/table", keys, number_range(keys[0], keys[-1]))
 
     def in_key_order(rows: DataFrame) -> DataFrame:
         return rows.sortWithinPartitions(keys[0], *history_layout, keys[-1])
@@ -135,8 +137,6 @@ def recompute_stream(
         history.append(in_key_order(batch), batch_id)
         touched = history.read_last_load().select(*keys)
         table.upsert(compute(rows_of_keys(history.read(), touched)), batch_id, touched)
-        if history.load_count() > COMPACT_EVERY:
-            history.merge_recent_loads(lambda rows, _: in_key_order(rows))
 
     query = _start(spark, arrivals.writeStream.foreachBatch(store), location, every)
     return LiveTable(query, lambda: table.read() if table.exists() else compute(_no_rows(arrivals)))

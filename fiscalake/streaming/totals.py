@@ -8,6 +8,7 @@ from fiscalake.functions.money import TOTAL, or_zero, total, total_or_zero
 from fiscalake.operators.ranking import latest_version
 from fiscalake.plans.certificates import SAME_CERTIFICATE
 from fiscalake.scratch import materialize
+from fiscalake.sinks.keyed import number_range
 from fiscalake.staging.tables import CERTIFICATE_KEY, FILE_KEY, KEYS, VERSION_ORDER
 from fiscalake.streaming.running import LiveTable, recompute_stream, upsert_stream
 
@@ -24,7 +25,7 @@ def monthly_accruals(expediente_secuencia: DataFrame, location: str, every: str
         .groupBy("sec_ejec", F.trunc("fecha_doc", "month").alias("month_start"))
         .agg(F.count("*").alias("movement_count"), total("monto_nacional").alias("accrued"))
     )
-    return upsert_stream(totals, ["sec_ejec", "month_start"], location, every)
+    return upsert_stream(totals, ["sec_ejec", "month_start"], F.year("month_start"), location, every)
 
 
 def certified_totals(certificado_secuencia: DataFrame, location: str, every: str | None = None) -> LiveTable:
@@ -81,4 +82,4 @@ def overspending_alerts(
             .select(*SAME_CERTIFICATE, "certified", "accrued", first_month.alias("first_month"))
         )
 
-    return upsert_stream(by_month, SAME_CERTIFICATE, location, every, alerts)
+    return upsert_stream(by_month, SAME_CERTIFICATE, number_range(*SAME_CERTIFICATE), location, every, alerts)

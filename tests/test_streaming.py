@@ -78,7 +78,6 @@ def test_stop_just_before_or_after_storing_a_batch_loses_and_doubles_nothing(
         if batch_id == part:
             raise ConnectionError("power cut")
 
-    monkeypatch.setattr(running, "COMPACT_EVERY", 1)
     monkeypatch.setattr(KeyedTable, "upsert", stopping)
     for part in arrivals(messy_dir, inbox, streamed):
         with pytest.raises(Exception, match="power cut"):
@@ -151,11 +150,10 @@ def test_stream_that_keeps_running_can_be_read_between_batches(spark, messy_dir,
 
 
 @pytest.mark.parametrize("restarts", [True, False])
-def test_batch_without_usable_rows_changes_nothing_first_second_or_after_a_compaction(
+def test_batch_without_usable_rows_changes_nothing_whether_first_last_or_between(
     spark, messy_dir, tmp_path, monkeypatch, restarts
 ):
     reader = folder.arriving_files
-    monkeypatch.setattr(running, "COMPACT_EVERY", 1)
     monkeypatch.setattr(folder, "arriving_files", lambda *given: reader(*given).option("maxBytesPerTrigger", 1))
 
     def deliver_by_year(stream, streamed, statement):

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from fiscalake.jobs.maintenance import refresh_year, store_by_year
 from fiscalake.paths import SharedPath
-from fiscalake.sinks.keyed import KeyedTable
+from fiscalake.sinks.keyed import RANGE_NUMBERS, KeyedTable, number_range
 from tests.helpers import bag, failing, frame, plan
 
 
@@ -109,22 +109,25 @@ def test_refresh_of_one_year_leaves_the_others_even_if_it_fails_or_is_empty(ware
     assert bag(table.read()) == bag([("2022", 1)])
 
 
-@pytest.mark.parametrize("compact_every", [1, 100])
-def test_keyed_table_replaces_withdraws_and_ignores_replays(spark, tmp_path, rows, compact_every):
-    table = KeyedTable(spark, tmp_path / "t", ["ano_eje"], compact_every)
+@pytest.mark.parametrize("key_range", ["'all'", "coalesce(ano_eje, 'none')"])
+def test_keyed_table_replaces_withdraws_and_ignores_replays(spark, tmp_path, rows, key_range):
+    table = KeyedTable(spark, tmp_path / "t", ["ano_eje"], F.expr(key_range))
     table.upsert(rows(("a", 1), ("a", 1), ("b", 1), ("c", 1), (None, 1)), 0)
     table.upsert(rows(("a", 2), (None, 2), (None, 2)), 1)
     table.upsert(rows(("d", 3)), 2, touched=rows(("b", 0), ("d", 0)))
     table.upsert(rows(("a", 9)), 1)
+    table.upsert(rows(), 3)
+    assert table.has_batch(3)
     assert bag(table.read()) == bag([("a", 2), ("c", 1), ("d", 3), (None, 2), (None, 2)])
 
 
-def test_compaction_leaves_a_large_old_load_alone(spark, tmp_path, rows):
-    table = KeyedTable(spark, tmp_path / "t", ["ano_eje"], compact_every=2)
-    table.upsert(rows(*((str(key), 0) for key in range(100))), 0)
+def test_update_of_one_document_rewrites_one_key_range(spark, tmp_path, rows):
+    numbers = [at * RANGE_NUMBERS // 2 for at in range(6)]
+    first = rows(*((year, number) for year in ("2022", "2023") for number in numbers))
+    table = KeyedTable(spark, tmp_path / "t", first.columns, number_range(*first.columns))
+    table.upsert(first, 0)
     old_files = set(table.read().inputFiles())
-    for batch in range(1, 6):
-        table.upsert(rows((str(batch % 3), batch)), batch)
-    files = set(table.read().inputFiles())
-    assert old_files < files and len({file.partition("_load=")[2].partition("/")[0] for file in files}) <= 4
-    assert bag(table.read()) == bag([("0", 3), ("1", 4), ("2", 5), *((str(key), 0) for key in range(3, 100))])
+    table.upsert(rows(*[("2023", RANGE_NUMBERS)] * 2), 1)
+    assert {file.split("/")[-2] for file in old_files ^ set(table.read().inputFiles())} == {"_range=2023-1"}
+    assert len(old_files) == 6 and bag(table.read()) == bag(first) + bag([("2023", RANGE_NUMBERS)])
+    assert "Join" not in plan(table.read())

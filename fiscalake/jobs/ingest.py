@@ -1,12 +1,12 @@
 """Loading staging tables from raw records or straight from dBase files."""
 
 import logging
-from collections.abc import Callable, Iterable
+import time
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from fiscalake.operators.filters import YearWindow
 from fiscalake.session import run_together
@@ -14,8 +14,8 @@ from fiscalake.sinks.report import LoadReport
 from fiscalake.sinks.table import Warehouse, WriteMode, check_mode
 from fiscalake.sources.dbf import Deliveries
 from fiscalake.sources.dbf.completeness import DeliveryCounts, IfIncomplete, admit
-from fiscalake.sources.dbf.decode import ORIGIN
-from fiscalake.sources.dbf.scan import DbfTable, inspect_tables, scan_table
+from fiscalake.sources.dbf.scan import DbfTable, inspect_tables
+from fiscalake.staging.shared_scan import SharedScan
 from fiscalake.staging.spec import TableSpec, check_specs
 from fiscalake.staging.tables import DBASE_SPECS
 
@@ -51,11 +51,14 @@ def ingest_all(
     run_number: int | None = None,
     if_incomplete: IfIncomplete = "stop",
 ) -> list[IngestReport]:
-    """Load one table per spec from the dBase files of all deliveries, side by side.
+    """Load one table per spec from the dBase files of all deliveries.
+
+    The files are gone through twice, however many specs there are: once for their headers, and once to decode
+    and write all tables together. Memo files, if a spec needs any, take one more pass.
 
     The specs, the files of every delivery and the types of the wanted fields are checked before any
-    table changes. After that each table changes on its own: a load that fails keeps its table's old
-    rows, and its error is raised once the other loads have ended.
+    table changes, and a value that cannot be decoded changes none either. After that each table changes on
+    its own: a load that fails keeps its table's old rows, and its error is raised once the others have ended.
 
     A delivery that lacks a sound file for some spec is always logged. By `if_incomplete` it then stops
     the run, is skipped as a whole, or is loaded as far as it goes, a damaged file still being an error.
@@ -63,32 +66,40 @@ def ingest_all(
     Give appending runs a rising `run_number`, such as their date. Repeating one after a failure then
     loads only the tables that it had not finished.
     """
-    specs = list(specs)
+    specs, started = list(specs), time.monotonic()
     check_mode(mode)
     check_specs(specs, years)
-    sources = {spec.source for spec in specs}
-    deliveries, counts = admit(deliveries, sources, if_incomplete)
-    tables = inspect_tables(deliveries, sources)
-    scans = [_checked_scan(deliveries, spec, tables[spec.source]) for spec in specs]
+    (deliveries, counts), sources = _checked(deliveries, {spec.source for spec in specs}, if_incomplete)
 
-    def load(spec: TableSpec, scan: Callable[[], DataFrame]) -> IngestReport:
+    scan, due = SharedScan(deliveries, years), {}
+    for spec in specs:
         table = warehouse.table(spec.name, spec.layout)
         if mode == "append" and run_number is not None and table.has_batch(run_number):
             log.warning("%s: skipped, since it already holds run %d or a later one", spec.name, run_number)
+        else:
+            due[spec.name] = table, scan.add(spec, sources[spec.source], partial(table.can_adopt, mode=mode))
+    parts = warehouse.write_parts(scan.rows()) if due else None
+
+    def finish(spec: TableSpec) -> IngestReport:
+        if spec.name not in due:
             return IngestReport(spec.name, rows=0, seconds=0.0, files=0, records_read=0, deliveries=counts)
-        # Testing before counting and filtering after keeps the count even if the test can never hold.
-        raw, seen = scan().drop(*ORIGIN), Observation()
-        judged = raw.withColumn("_accepted", spec.accepts(raw, years)).observe(seen, F.count("*").alias("records"))
-        done = table.write(spec.shape(judged.where("_accepted")), mode, run_number)
-        return IngestReport(done.table, done.rows, done.seconds, tables[spec.source].files, seen.get["records"], counts)
-
-    return run_together(warehouse.spark, [partial(load, spec, scan) for spec, scan in zip(specs, scans)])
-
-
-def _checked_scan(deliveries: Deliveries, spec: TableSpec, source: DbfTable) -> Callable[[], DataFrame]:
-    """How to read a spec's records; raises if a field that it needs cannot be read."""
-    # A row test sees the whole record. Without one, only the fields that the spec names are decoded.
-    schema, memo_fields = source.narrowed({*spec.fields, *spec.filters} if spec.where is None else None)
-    if absent := [field for field in spec.fields if field not in schema.names]:
-        log.info("%s: no file has %s, so these load as null", spec.name, ", ".join(absent))
-    return partial(scan_table, deliveries, spec.source, schema, memo_fields)
+        table, share = due[spec.name]
+        read, accepted = scan.counts(share)
+        if share.staged:
+            done = table.adopt(parts.folders(share.number), share.staged, accepted, started, mode, run_number)
+        else:
+            done = table.write(scan.stage_later(share, partial(parts.read, share.number)), mode, run_number)
+        return IngestReport(done.table, done.rows, done.seconds, sources[spec.source].files, read, counts)
+
+    return run_together(warehouse.spark, [partial(finish, spec) for spec in specs])
+
+
+def _checked(
+    deliveries: Deliveries, names: set[str], if_incomplete: IfIncomplete
+) -> tuple[tuple[Deliveries, DeliveryCounts], dict[str, DbfTable]]:
+    """Admit the deliveries and merge their headers; side by side, unless the one can change the other's input."""
+    if if_incomplete == "skip":
+        admitted = admit(deliveries, names, if_incomplete)
+        return admitted, inspect_tables(admitted[0], names)
+    checks = [partial(admit, deliveries, names, if_incomplete), partial(inspect_tables, deliveries, names)]
+    return tuple(run_together(deliveries.listing.sparkSession, checks))

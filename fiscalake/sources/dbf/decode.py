@@ -6,7 +6,7 @@ converted as a whole, so no Python code runs per record. Binary values are littl
 
 import json
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -26,6 +26,9 @@ _PADDING = " \0"
 _JULIAN_DAY_OF_1970 = 2_440_588
 _MILLISECONDS_PER_DAY = 86_400_000
 
+# Narrow records grow when they are given the columns of all other tables, so they leave in batches of this size.
+_SHARED_BATCH_ROWS = 8192
+
 
 def _strip(records: np.ndarray, rows: np.ndarray, offset: int, width: int) -> np.ndarray:
     """One field of the listed records. Cells are copied as units, which is far quicker than byte by byte."""
@@ -218,3 +221,25 @@ class Decoder:
             return values
         except (ValueError, NotImplementedError) as error:
             raise ValueError(f"field {field['name']}: {error}") from None
+
+
+@dataclass(frozen=True)
+class SharedDecoder:
+    """Turns the blocks of several tables into batches of one `schema`, whose first column numbers the `parts`.
+
+    A part is a file name, its decoder, and the decoded column that fills each column of the schema.
+    """
+
+    parts: Sequence[tuple[str, Decoder, Mapping[str, str]]]
+    schema: pa.Schema
+
+    def decode(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _, *shared = self.schema
+        nulls = {field.name: pa.nulls(_SHARED_BATCH_ROWS, field.type) for field in shared}
+        for batch in batches:
+            for number, (name, decoder, columns) in enumerate(self.parts):
+                if decoded := list(decoder.decode([batch.filter(pc.equal(batch["nombre"], name))])):
+                    for records in pa.Table.from_batches(decoded).combine_chunks().to_batches(_SHARED_BATCH_ROWS):
+                        values = nulls | {column: records[field] for column, field in columns.items()}
+                        own = (column.slice(0, len(records)) for column in values.values())
+                        yield pa.record_batch([np.full(len(records), number, np.int32), *own], self.schema)

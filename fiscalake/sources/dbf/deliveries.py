@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import math
 import os
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from copy import copy
 from functools import cached_property, partial
 
@@ -25,6 +26,9 @@ ARCHIVE_SCHEMA = "ruta string, entrega bigint, nombre string, contenido binary"
 TASK_BYTES = 32 << 20
 FOLDER_TASK_BYTES = 256 << 20
 
+# An archive of up to this many bytes compresses into one or two of Spark's splits, which would leave cores idle.
+SMALL_ARCHIVE_BYTES = 64 << 20
+
 
 class Deliveries(ABC):
     """Delivered files, of which any byte range can be fetched.
@@ -48,8 +52,8 @@ class Deliveries(ABC):
     def fetch(self, ranges: DataFrame) -> DataFrame:
         """Add `bytes` to rows of `files` that have been given a `start` and a `length`."""
 
-    def spread(self, fetched: DataFrame) -> DataFrame:
-        """Distribute fetched ranges evenly, ahead of work that costs more than moving them."""
+    def spread(self, fetched: DataFrame, names: Sequence[str]) -> DataFrame:
+        """Distribute the ranges fetched from files of these `names`, ahead of work that costs more than moving them."""
         return fetched
 
     def without(self, unwanted: DataFrame) -> Deliveries:
@@ -64,7 +68,7 @@ class DbfArchive(Deliveries):
 
     def __init__(self, files: DataFrame):
         self.files = files
-        self._all_small = False
+        self._largest = self._total = math.inf
 
     @classmethod
     def of(cls, archive: DataFrame) -> DbfArchive:
@@ -90,14 +94,20 @@ class DbfArchive(Deliveries):
     @cached_property
     def listing(self) -> DataFrame:
         """Only the headers are stored. Contents are always read from the archive itself."""
-        headers, seen = materialize_measured(self.files.drop("contenido"), "listing", largest=F.max("size_bytes"))
-        self._all_small = (seen["largest"] or 0) <= TASK_BYTES
+        sizes = {"largest": F.max("size_bytes"), "total": F.sum("size_bytes")}
+        headers, seen = materialize_measured(self.files.drop("contenido"), "listing", **sizes)
+        self._largest, self._total = seen["largest"] or 0, seen["total"] or 0
         return headers
 
-    def spread(self, fetched: DataFrame) -> DataFrame:
-        """A file is one cell, so one task reads it. The ranges of large files move on; all others stay."""
-        if self._all_small:
-            return fetched
+    def spread(self, fetched: DataFrame, names: Sequence[str]) -> DataFrame:
+        """A file is one cell, so one task reads it. The ranges of large files move on; all others stay.
+
+        Only in a small archive does each name get a task of its own.
+        """
+        if self._largest <= TASK_BYTES:
+            by_name = F.array_position(F.lit(list(names)), F.col("nombre")).cast("int")
+            is_small = len(names) > 1 and self._total <= SMALL_ARCHIVE_BYTES
+            return fetched.repartitionById(len(names), by_name) if is_small else fetched
         large = F.col("size_bytes") > TASK_BYTES
         return fetched.where(~large).union(fetched.where(large).hint("rebalance", "ruta", "start"))
 

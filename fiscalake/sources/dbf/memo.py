@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from fiscalake.functions.binary import big_endian, byte_range, decode_code_page, every_step
 from fiscalake.operators.projection import quoted
-from fiscalake.scratch import materialize_measured
+from fiscalake.scratch import materialize, materialize_measured
 from fiscalake.sources.dbf import header
 from fiscalake.sources.dbf.decode import block_column
 from fiscalake.sources.dbf.deliveries import Deliveries
@@ -58,8 +58,11 @@ def memo_files(deliveries: Deliveries, table_name: str) -> DataFrame:
     return paired.selectExpr("ruta AS _file", "memo_path AS _memo")
 
 
-def _pages(deliveries: Deliveries, table_name: str) -> DataFrame:
-    """The memo files in numbered pages. A page runs a little into the next, to hold any memo's lead."""
+def memo_pages(deliveries: Deliveries, table_name: str) -> DataFrame:
+    """A table's memo files in numbered pages. A page runs a little into the next, to hold any memo's lead.
+
+    The pages are stored, since each memo field looks at them three times.
+    """
     stem = table_name.rpartition(".")[0]
     is_marked = F.lower("nombre").endswith(".dbt")
     page_size = F.col("block_size") * _BLOCKS_PER_PAGE
@@ -72,7 +75,7 @@ def _pages(deliveries: Deliveries, table_name: str) -> DataFrame:
         .withColumn("length", F.least(range_size + _LEAD_BYTES, F.col("size_bytes") - F.col("start")))
     )
     cut = every_step("bytes", page_size, lambda data, offset: byte_range(data, offset, page_size + _LEAD_BYTES))
-    return (
+    pages = (
         deliveries.fetch(ranges)
         .withColumn("_marked", is_marked)
         .select("ruta", "_marked", "size_bytes", "block_size", "start", F.posexplode(cut).alias("index", "page"))
@@ -86,6 +89,7 @@ def _pages(deliveries: Deliveries, table_name: str) -> DataFrame:
             "page AS _page",
         )
     )
+    return materialize(pages, "memo-pages")
 
 
 def _end_mark(offset: Column) -> Column:
@@ -117,11 +121,9 @@ def _with_extent(records: DataFrame, block: Column, pages: DataFrame) -> DataFra
     )
 
 
-def with_memo_text(
-    records: DataFrame, field: str, deliveries: Deliveries, table_name: str, memos: DataFrame, code_page: str
-) -> DataFrame:
+def with_memo_text(records: DataFrame, field: str, memos: DataFrame, pages: DataFrame, code_page: str) -> DataFrame:
     """Fill `field` with the text at each of its block numbers, untrimmed. Block 0 gives null."""
-    pages, pointer = _pages(deliveries, table_name), block_column(field)
+    pointer = block_column(field)
     block = F.nullif(F.col(quoted(pointer)), F.lit(0))
     # A record without a memo gets a key of its own, lest all of them meet in one task.
     own_key = F.concat_ws("\0", "_file", "_record_no")

@@ -3,6 +3,7 @@
 from collections import defaultdict
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -10,9 +11,9 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from fiscalake.sources.dbf import header
-from fiscalake.sources.dbf.decode import FLAGS_KIND, ORIGIN, Decoder, block_column
+from fiscalake.sources.dbf.decode import FLAGS_KIND, ORIGIN, Decoder, SharedDecoder, block_column
 from fiscalake.sources.dbf.deliveries import Deliveries
-from fiscalake.sources.dbf.memo import memo_files, with_memo_text
+from fiscalake.sources.dbf.memo import memo_files, memo_pages, with_memo_text
 
 CODE_PAGE = "cp1252"
 
@@ -53,6 +54,24 @@ class DbfTable:
         return schema, [field for field in self.memo_fields if field in schema.names]
 
 
+class Reading(NamedTuple):
+    """The fields to decode from the files called `name` and, in a shared scan, the one that fills each column."""
+
+    name: str
+    fields: T.StructType
+    memo_fields: Sequence[str] = ()
+    columns: Mapping[str, str] = {}
+
+    def decoded_schema(self, deliveries: Deliveries) -> T.StructType:
+        """The `ORIGIN` of a record, its fields, and the block numbers that stand in for its memos."""
+        origin = T.StringType(), deliveries.files.schema["entrega"].dataType, T.LongType()
+        pointers = [T.StructField(block_column(field), T.LongType()) for field in self.memo_fields]
+        return T.StructType([*map(T.StructField, ORIGIN, origin), *self.fields, *pointers])
+
+    def decoder(self, code_page: str) -> Decoder:
+        return Decoder(to_arrow_schema(self.fields), self.memo_fields, code_page)
+
+
 def _spark_type(field: Row) -> T.DataType:
     """The type that holds a field in every file; text if the files disagree on its kind."""
     if set(field.kinds) <= _NUMBERS:
@@ -115,24 +134,48 @@ def scan_table(
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """The plan behind `read_dbf`. It also serves streams, where having no file yet is no error."""
-    ranges = header.record_ranges(deliveries.named(name), block_bytes)
-    layout = F.to_json(F.struct("record_length", header.fields().alias("fields")))
-    blocks = deliveries.spread(deliveries.fetch(ranges)).select(
-        "ruta", "entrega", "first_record", layout.alias("layout"), "bytes"
-    )
+    reading, blocks = Reading(name, schema, memo_fields), _blocks(deliveries, [name], block_bytes)
+    records = blocks.mapInArrow(reading.decoder(code_page).decode, reading.decoded_schema(deliveries))
+    return with_memo_texts(records, deliveries, reading, code_page)
 
-    origin = [T.StructField(column, field.dataType) for column, field in zip(ORIGIN, blocks.schema)]
-    pointers = [T.StructField(block_column(field), T.LongType()) for field in memo_fields]
-    decoder = Decoder(to_arrow_schema(schema), memo_fields, code_page)
-    records = blocks.mapInArrow(decoder.decode, T.StructType([*origin, *schema, *pointers]))
 
-    if memo_fields:
-        memos = memo_files(deliveries, name)
-        for field in memo_fields:
-            records = with_memo_text(records, field, deliveries, name, memos, code_page)
+def scan_tables(
+    deliveries: Deliveries, readings: Sequence[Reading], number_column: str, code_page: str = CODE_PAGE
+) -> DataFrame:
+    """Decode the files of several names in one pass, into the `columns` of all readings.
+
+    A row has the number of its reading, and nulls in the columns that this reading does not fill. Readings
+    that fill the same column must agree on its type, and several may read the same files.
+    """
+    types = {number_column: T.IntegerType()}
+    for reading in readings:
+        decoded = reading.decoded_schema(deliveries)
+        types |= {column: decoded[field].dataType for column, field in reading.columns.items()}
+    schema = T.StructType([T.StructField(*column) for column in types.items()])
+    parts = [(reading.name, reading.decoder(code_page), reading.columns) for reading in readings]
+    blocks = _blocks(deliveries, sorted({reading.name for reading in readings}), BLOCK_BYTES)
+    return blocks.mapInArrow(SharedDecoder(parts, to_arrow_schema(schema)).decode, schema)
+
+
+def with_memo_texts(
+    records: DataFrame, deliveries: Deliveries, reading: Reading, code_page: str = CODE_PAGE
+) -> DataFrame:
+    """Replace the block numbers of decoded records by the texts of their memo fields."""
+    if reading.memo_fields:
+        memos, pages = memo_files(deliveries, reading.name), memo_pages(deliveries, reading.name)
+        for field in reading.memo_fields:
+            records = with_memo_text(records, field, memos, pages, code_page)
     return records
 
 
+def _blocks(deliveries: Deliveries, names: Sequence[str], block_bytes: int) -> DataFrame:
+    ranges = header.record_ranges(deliveries.named(*names), block_bytes)
+    layout = F.to_json(F.struct("record_length", header.fields().alias("fields")))
+    return deliveries.spread(deliveries.fetch(ranges), names).select(
+        "ruta", "entrega", "nombre", "first_record", layout.alias("layout"), "bytes"
+    )
+
+
 def read_dbf(
     deliveries: Deliveries,
     name: str,

@@ -2,12 +2,13 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fiscalake.functions.binary import byte_range, every_step
 from fiscalake.operators.projection import literal
 from fiscalake.sources.dbf import Deliveries, header
+from fiscalake.sources.dbf.completeness import MISSING, NO_MEMO, delivery_status
 from fiscalake.sources.dbf.decode import DELETED_FLAG
 from fiscalake.sources.dbf.scan import BLOCK_BYTES
 from fiscalake.staging.spec import TableSpec
@@ -69,14 +70,26 @@ def dbf_schema_drift(deliveries: Deliveries, specs: Iterable[TableSpec]) -> Data
 
 
 def delivery_completeness(deliveries: Deliveries, specs: Iterable[TableSpec]) -> DataFrame:
-    """Per delivery, how many of the files that the specs read are there, damaged or missing."""
-    wanted = sorted({spec.source for spec in specs})
-    is_wanted, sound = F.col("nombre").isin(wanted), F.col("status") == header.OK
-    present = F.collect_set(F.when(is_wanted, F.col("nombre")))
-    return deliveries.files.groupBy("entrega").agg(
-        F.count_if(is_wanted & sound).alias("sound_files"),
-        F.count_if(is_wanted & ~sound).alias("damaged_files"),
-        F.count_if(~is_wanted).alias("other_files"),
-        F.nullif(F.array_join(F.array_except(F.lit(wanted), present), ", "), F.lit("")).alias("missing_files"),
-        F.sum(F.when(is_wanted & sound, F.col("record_count")).otherwise(0)).alias("declared_records"),
+    """Per delivery, whether the nightly run takes it as complete, and the specs' files that make it not so.
+
+    `declared_records` is what the headers of its sound files announce.
+    """
+    statuses, sound = delivery_status(deliveries, {spec.source for spec in specs}), F.col("status") == header.OK
+    declared = deliveries.listing.groupBy("entrega", "nombre").agg(F.sum("record_count").alias("records"))
+
+    def files_that_are(*faults: str) -> Column:
+        names = F.sort_array(F.collect_list(F.when(F.col("status").isin(*faults), F.col("nombre"))))
+        return F.nullif(F.array_join(names, ", "), F.lit(""))
+
+    return (
+        statuses.join(declared, ["entrega", "nombre"], "left")
+        .groupBy("entrega")
+        .agg(
+            F.bool_and(sound).alias("is_complete"),
+            F.count_if(sound).alias("sound_files"),
+            files_that_are(MISSING).alias("missing_files"),
+            files_that_are(header.NO_HEADER, header.CUT_SHORT).alias("damaged_files"),
+            files_that_are(NO_MEMO).alias("files_without_memo"),
+            F.sum(F.when(sound, F.col("records")).otherwise(0)).alias("declared_records"),
+        )
     )

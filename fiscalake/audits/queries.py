@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fiscalake.audits import amounts, coverage, files, lookups, sampling, staging, timing
-from fiscalake.folder import DEFAULT_YEARS, INBOX, DataFolder
+from fiscalake.folder import ARCHIVE, DEFAULT_YEARS, INBOX, DataFolder
 from fiscalake.operators.filters import YearWindow
 from fiscalake.plans.star import MARTS
 from fiscalake.sources.dbf.completeness import delivery_status
@@ -21,8 +21,8 @@ def dbf_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def delivery_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check that each delivery holds a sound file for every staging table."""
-    return files.delivery_completeness(DataFolder(spark, data_dir).deliveries(), DBASE_SPECS.values())
+    """Check that each delivery, accepted or unchecked, holds a sound file for every staging table."""
+    return files.delivery_completeness(DataFolder(spark, data_dir).deliveries([ARCHIVE, INBOX]), DBASE_SPECS.values())
 
 
 def inbox_status(spark: SparkSession, data_dir: str) -> DataFrame:

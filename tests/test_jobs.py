@@ -6,6 +6,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from fiscalake.audits.queries import delivery_completeness
 from fiscalake.folder import DEFAULT_YEARS, DataFolder
 from fiscalake.jobs import maintenance, queries
 from fiscalake.jobs.ingest import ingest_all
@@ -20,6 +21,7 @@ from fiscalake.sources.dbf.completeness import IncompleteDeliveryError
 from fiscalake.sources.dbf.deliveries import ARCHIVE_SCHEMA
 from fiscalake.sources.masters import MASTERS
 from fiscalake.sources.queries import sql_source
+from fiscalake.sources.query import UnknownTableError
 from fiscalake.staging.config import parse_config
 from fiscalake.staging.spec import TableSpec
 from fiscalake.staging.tables import DBASE_SPECS, KEYS
@@ -229,6 +231,21 @@ def test_gated_runs_load_only_complete_deliveries_and_a_stopped_one_changes_noth
     assert bag(found) == bag(expected)
 
 
+def test_completeness_audit_names_exactly_the_deliveries_that_stop_a_run(spark, large_dir, warehouse):
+    statuses = file_statuses(archived_files(large_dir) + archived_files(large_dir, "buzon_dbf"))
+    audited = delivery_completeness(spark, large_dir).collect()
+    assert {row.entrega for row in audited} == {delivery for delivery, _ in statuses}
+    for row in audited:
+        own = sorted((name, status) for (delivery, name), status in statuses.items() if delivery == row.entrega)
+        kinds = ["missing"], ["no_header", "cut_short"], ["no_memo"]
+        faults = [", ".join(name for name, status in own if status in kind) or None for kind in kinds]
+        assert row[1:6] == (not any(faults), sum(status == "ok" for _, status in own), *faults)
+    with pytest.raises(IncompleteDeliveryError) as stop:
+        ingest_all(DataFolder(spark, large_dir).deliveries(["archivo_dbf", "buzon_dbf"]), warehouse, DEFAULT_YEARS)
+    assert stop.value.counts.incomplete == sum(not row.is_complete for row in audited)
+    assert any(row.files_without_memo for row in audited)
+
+
 @pytest.mark.parametrize("wanted", [{"columns": ["PHOTO"]}, {"filters": {"PHOTO": None}}, {"where": lambda row: True}])
 def test_wanted_field_of_an_unknown_type_stops_the_run_before_any_write(spark, warehouse, wanted):
     content = dbf_bytes([Field("CODE", "C", 1), Field("PHOTO", "G", 4)], [("a", "b")])
@@ -255,7 +272,7 @@ def test_tables_of_different_schemas_are_read_and_stored_apart(spark, warehouse)
     reports = materialize_queries(sql, warehouse, sources)
     assert [(report.table, report.rows) for report in reports] == [("one.out", 1), ("two.out", 3)]
     for unknown in ("c.t", "a.other", "t", "out"):
-        with pytest.raises(Exception, match="TABLE_OR_VIEW_NOT_FOUND"):
+        with pytest.raises(UnknownTableError, match=f"no table {unknown}"):
             materialize_queries({"one.out": f"SELECT * FROM {unknown}"}, warehouse, sources)
     assert bag(warehouse.read("one.out")) == bag([(1, "a.t")])
     assert bag(warehouse.read("two.out")) == bag([(2,), (3,), (2,)])

@@ -4,25 +4,10 @@ See Yang, "Identifying Syntactic Differences Between Two Programs" (1991) for th
 Liu, "Web Data Extraction Based on Partial Tree Alignment" (2005) for growing one tree out of several.
 """
 
-from collections.abc import Callable, Iterator, Sequence
-from functools import cache, reduce, wraps
+from collections.abc import Iterator, Sequence
+from functools import cache, reduce
 
-_REMEMBERED = 256
-
-
-def remembering(function: Callable) -> Callable:
-    """Keep a function's latest results. Unlike `lru_cache`, this can be sent to executors that lack the package."""
-    results = {}
-
-    @wraps(function)
-    def recall(*arguments):
-        if arguments not in results:
-            if len(results) >= _REMEMBERED:
-                results.clear()
-            results[arguments] = function(*arguments)
-        return results[arguments]
-
-    return recall
+from fiscalake.llm.memo import remembering
 
 
 class Outline:

@@ -12,7 +12,7 @@ from collections import Counter, defaultdict
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
-from fiscalake.llm.outlines import remembering
+from fiscalake.llm.memo import remembering
 
 # Text, a comment, an element whose content is never shown, a tag, or a declaration.
 _TOKEN = re.compile(

@@ -1,79 +1,55 @@
 """Cutting passages out of documents that repeat, exactly or nearly, a passage of an earlier document.
 
-Tokens are word n-grams. Under each of a few hash functions, every compact window is matched with the
-first window of the corpus that has its signature, so a passage with a million copies makes a million
-matches and not a million squared. Where enough of a document's matches with one source overlap, the
-two stretches of text are fetched and compared.
-
-The first holders of a passage's signatures need not hold the whole passage, as when it is pieced
-together from common lines. Such doubtful passages are also compared with each other by their hashes,
-which guarantees that no exact repeat is missed. Those that still stay are looked for among all holders of
-their signatures, by way of their rarest tokens, so that sharing a common line is no reason to be compared.
+Tokens are word n-grams. Under each of a few hash functions, the passages of a text fall into compact windows
+that share a min-hash, their signature. Joining the intervals of the windows whose signatures recur gives the
+regions in which enough hashes do so; only there can a passage be a repeat or a source.
+
+A region is first verified against the first holders of its signatures, wherever enough of its windows name
+the same one. So a passage with a million copies takes a million comparisons and not a million squared. The
+first holders need not be a passage's source, as when it is pieced together from common lines. What they
+leave uncut is settled exactly among all regions by `open_passages`.
 """
 
 from collections import defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass
-from itertools import groupby, pairwise
-from math import ceil
-from typing import NamedTuple
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from fiscalake.llm.compact_windows import compact_windows, overlapping
 from fiscalake.llm.corpus import lookup, one_row_per_id, texts_of
-from fiscalake.llm.words import SMALL_CHUNK_BYTES, bounds_of, chunks, in_batches, mix, ngrams, sequence_hashes, split_words
-from fiscalake.operators.totals import group_for_lookup
+from fiscalake.llm.open_passages import EXPLAINED, UNCUT, settle_open_passages
+from fiscalake.llm.passage_rule import PassageRule, compare_stretches
+from fiscalake.llm.stretches import (
+    Stretch,
+    bytes_between,
+    merge_spans,
+    occurrence_batch,
+    occurrence_schema,
+    read_stretches,
+    recurring,
+)
+from fiscalake.llm.words import chunks, in_batches, ngrams, split_words
 from fiscalake.scratch import materialize
 
 # A stretch of `holder`'s text that is to be compared with the part from `at` to `until` of a document's
-# `region`. The region itself is the stretch whose holder is the document; only it lists `doubts`.
+# `region`. The region itself is the stretch whose holder is the document.
 _STRETCHES = pa.schema(
     {"doc_id": pa.int64(), "region": pa.int32(), "holder": pa.int64()}
     | dict.fromkeys(("begin", "end", "at", "until"), pa.int32())
-    | {"doubts": pa.list_(pa.list_(pa.int32()))}
 )
-_FINDINGS = pa.schema(
-    {"doc_id": pa.int64(), "begin": pa.int32(), "end": pa.int32(), "source_id": pa.int64(), "passage": pa.int64()}
+_SPAN = pa.struct({"begin": pa.int32(), "end": pa.int32(), "source_id": pa.int64()})
+_REGIONS = pa.schema(
+    {"doc_id": pa.int64(), "region": pa.int32(), "spans": pa.list_(_SPAN), "text": pa.binary(), "marks": pa.binary()}
 )
-_REGIONS = pa.schema({"doc_id": pa.int64(), "begin": pa.int32(), "end": pa.int32(), "signatures": pa.list_(pa.int64())})
-_PROBES = pa.schema({"doc_id": pa.int64(), "at": pa.int32(), "until": pa.int32(), "token": pa.int64()})
-
-
-@dataclass(frozen=True)
-class PassageRule:
-    """Passages of `words` words repeat each other if the sets of their n-grams have this `similarity`.
-
-    They are compared if `agreeing` of `hashes` min-hashes are equal. With the defaults that is so for 95%
-    of the single passages that just reach the similarity, and for more of the longer and closer ones.
-    """
-
-    words: int = 50
-    n: int = 5
-    similarity: float = 0.75
-    hashes: int = 4
-    agreeing: int = 2
-
-    def __post_init__(self):
-        if not (0 < self.n < self.words and 0 < self.agreeing <= self.hashes and 0 < self.similarity <= 1):
-            raise ValueError(f"{self} is out of range")
-
-    @property
-    def tokens(self) -> int:
-        return self.words - self.n + 1
-
-    @property
-    def shared_tokens(self) -> int:
-        """How many of a passage's tokens a source must hold."""
-        return ceil(2 * self.tokens * self.similarity / (1 + self.similarity))
 
 
 def find_repeated_passages(documents: DataFrame, rule: PassageRule = PassageRule()) -> DataFrame:
-    """The spans that repeat a document of smaller id: `doc_id`, `begin`, `end` and the least `source_id`.
+    """The spans that repeat a document of smaller id: `doc_id`, `begin`, `end` and a verified `source_id`.
 
     Spans are disjoint ranges of UTF-8 bytes that begin and end with a word. Once they are cut, no run of
     `rule.words` words stands whole in two documents. The first occurrence of a passage, repeats within
@@ -81,20 +57,25 @@ def find_repeated_passages(documents: DataFrame, rule: PassageRule = PassageRule
     further columns are treated as by `texts_of`.
     """
     texts = texts_of(documents)
-    first_holders = materialize(_first_holders(texts, rule), "first-holders")
-    windows = materialize(_windows(texts, rule).join(first_holders, "signature"), "shared-windows")
+    windows = recurring(_windows(texts, rule), "shared-windows")
+    first_holders = (
+        windows.groupBy("key")
+        .agg(F.min(F.struct("doc_id", "first", "end")).alias("source"), F.max("doc_id").alias("latest"))
+        .where("latest > source.doc_id")
+    )
     matches = (
-        windows.where("doc_id > source_id OR first > source_begin")
+        windows.join(materialize(first_holders, "first-holders"), "key")
         .groupBy("doc_id")
-        .agg(F.expr("collect_list(array(source_id, first, last, end, source_begin, source_end)) AS matches"))
+        .agg(F.expr("collect_list(array(source.doc_id, first, last, end, source.first, source.end)) AS matches"))
     )
-    findings = materialize(_compare(_fetch(texts, _stretches(matches, rule), 32 * F.size("doubts")), rule), "passages")
-
-    doubtful = findings.where("source_id IS NULL").drop("source_id")
-    originals = group_for_lookup(doubtful, ["passage"], F.min("doc_id").alias("source_id"))
-    repeats = doubtful.join(originals, "passage").where("doc_id > source_id")
-    spans = materialize(_merge_spans(findings.where("source_id IS NOT NULL").unionByName(repeats)), "repeats")
-    return _add_near_repeats(texts, windows, spans, rule)
+    fetched = (
+        texts.withColumnRenamed("doc_id", "holder")
+        .join(lookup(_stretches(matches, rule), "stretches"), "holder")
+        .withColumn("text", bytes_between(F.col("text"), F.col("begin"), F.col("end")))
+    )
+    regions = materialize(_verify(fetched, rule), "regions")
+    others = settle_open_passages(regions.drop("spans").dropna(subset="text"), rule)
+    return merge_spans(regions.select("doc_id", F.inline("spans")).unionByName(others))
 
 
 def cut_spans(documents: DataFrame, spans: DataFrame) -> DataFrame:
@@ -108,7 +89,7 @@ def cut_spans(documents: DataFrame, spans: DataFrame) -> DataFrame:
     kept = F.zip_with(
         F.array_prepend("spans.end", 0),
         F.array_append("spans.begin", F.octet_length(text)),
-        lambda begin, end: _bytes_between(text, begin, end).cast("string"),
+        lambda begin, end: bytes_between(text, begin, end).cast("string"),
     )
     return rows.join(lookup(listed, "spans", 40 * F.size("spans")), "doc_id", "left").select(
         "document",
@@ -117,35 +98,8 @@ def cut_spans(documents: DataFrame, spans: DataFrame) -> DataFrame:
     )
 
 
-def _bytes_between(text: Column, begin: Column, end: Column) -> Column:
-    return F.substring(text.cast("binary"), begin + 1, end - begin)
-
-
-def _fetch(texts: DataFrame, stretches: DataFrame, extra_bytes: Column | int = 0) -> DataFrame:
-    """Give each stretch the `text` of its `holder` from `begin` to `end`."""
-    return (
-        texts.withColumnRenamed("doc_id", "holder")
-        .join(lookup(stretches, "stretches", extra_bytes), "holder")
-        .withColumn("text", _bytes_between(F.col("text"), F.col("begin"), F.col("end")))
-    )
-
-
-def _first_holders(texts: DataFrame, rule: PassageRule) -> DataFrame:
-    """For each `signature` of several documents, the first of them and the text of its first window there."""
-    # Spark aggregates numbers in a hash table, but would sort the rows for a struct.
-    extent = F.shiftleft(F.col("first").cast("long"), 32) + F.col("end")
-    first_extent = F.min_by(extent, "doc_id").alias("at")
-    return (
-        _windows(texts, rule, once_per_document=True)
-        .groupBy("signature")
-        .agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("latest"), first_extent)
-        .where("latest > source_id")
-        .selectExpr("signature", "source_id", "shiftright(at, 32) AS source_begin", f"at % {2**32} AS source_end")
-    )
-
-
-def _windows(texts: DataFrame, rule: PassageRule, once_per_document: bool = False) -> DataFrame:
-    """Each window's `signature`, the offsets of its `first` and `last` passage, and the `end` of the last."""
+def _windows(texts: DataFrame, rule: PassageRule) -> DataFrame:
+    """Each window's signature as `key`, the offsets of its `first` and `last` passage, and the `end` of the last."""
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
@@ -154,281 +108,63 @@ def _windows(texts: DataFrame, rule: PassageRule, once_per_document: bool = Fals
             for seed in range(rule.hashes):
                 centre, first, last = compact_windows(tokens, rule.tokens, seed)
                 owner = tokens.bounds.searchsorted(centre, "right") - 1
-                if once_per_document:
-                    _, kept = np.unique(tokens.values[centre] ^ mix(owner.view(np.uint64)), return_index=True)
-                    centre, first, last, owner = np.array([centre, first, last, owner]).take(np.sort(kept), axis=1)
                 to_word = (words.hashes.bounds - tokens.bounds)[owner]
-                yield pa.record_batch(
-                    {
-                        "signature": tokens.values[centre].view(np.int64) ^ seed,
-                        "doc_id": chunk["doc_id"].take(owner),
-                        "first": words.begins[first + to_word].astype(np.int32),
-                        "last": words.begins[last + to_word].astype(np.int32),
-                        "end": words.ends[last + to_word + rule.words - 1].astype(np.int32),
-                    }
-                )
+                offsets = {
+                    "first": words.begins[first + to_word],
+                    "last": words.begins[last + to_word],
+                    "end": words.ends[last + to_word + rule.words - 1],
+                }
+                yield occurrence_batch(tokens.values[centre] ^ seed, chunk["doc_id"].to_numpy()[owner], offsets)
 
-    return texts.mapInArrow(build, "signature long, doc_id long, first int, last int, end int")
+    return texts.mapInArrow(build, occurrence_schema("first", "last", "end"))
 
 
 def _stretches(matches: DataFrame, rule: PassageRule) -> DataFrame:
-    """Join the intervals of each document's matches, and list the stretches of text to fetch."""
-    # In fewer matched windows than this, a passage is the first holder of enough for its copies to find it.
-    doubted = rule.hashes - rule.agreeing + 1
-    needed = min(doubted, rule.agreeing)
+    """Join the intervals of each document's windows, and list its regions and the stretches to verify them by."""
 
     def of_document(doc_id: int, found: np.ndarray) -> Iterator[tuple]:
-        for begin, end in overlapping(found[:, 1:4].tolist(), needed):
-            within = found[(found[:, 2] >= begin) & (found[:, 1] < end)].tolist()
+        for begin, end in overlapping(found[:, 1:4].tolist(), rule.agreeing):
+            yield doc_id, begin, doc_id, begin, end, begin, end
             by_source = defaultdict(list)
-            for match in within:
+            for match in found[(found[:, 2] >= begin) & (found[:, 1] < end) & (found[:, 0] != doc_id)].tolist():
                 by_source[match[0]].append(match)
-            by_source.pop(doc_id, None)
-            wanted = []
             for source, own in by_source.items():
                 for at, until in overlapping([match[1:4] for match in own], rule.agreeing):
                     begins, ends = zip(*(match[4:] for match in own if match[2] >= at and match[1] < until))
-                    wanted.append((doc_id, begin, source, min(begins), max(ends), at, until, []))
-            doubts = overlapping([match[1:4] for match in within], doubted)
-            if wanted or doubts:
-                yield doc_id, begin, doc_id, begin, end, begin, end, doubts
-                yield from wanted
+                    yield doc_id, begin, source, min(begins), max(ends), at, until
 
     def plan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            parts = _tables(batch["matches"], 6)
+            table = batch["matches"].flatten().flatten().to_numpy().reshape(-1, 6)
+            parts = np.split(table, np.cumsum(batch["matches"].value_lengths())[:-1])
             rows = (row for document in zip(batch["doc_id"].to_pylist(), parts) for row in of_document(*document))
             yield from in_batches(rows, _STRETCHES)
 
-    return matches.where(F.size("matches") >= needed).mapInArrow(plan, from_arrow_schema(_STRETCHES))
-
-
-def _add_near_repeats(texts: DataFrame, windows: DataFrame, spans: DataFrame, rule: PassageRule) -> DataFrame:
-    """Add to the `spans` the passages whose source is not the first holder of their signatures."""
-    uncut = (
-        windows.where("doc_id > source_id")
-        .alias("own")
-        .join(spans.alias("cut"), F.expr("own.doc_id = cut.doc_id AND begin <= first AND own.end <= cut.end"), "anti")
-    )
-    wanted = lookup(_regions(uncut, rule).select(F.explode("signatures").alias("signature")).distinct(), "signatures")
-    regions = _regions(windows.join(wanted, "signature", "semi"), rule).selectExpr("doc_id AS holder", "begin", "end")
-    tokens = _shared_tokens(_fetch(texts, regions), rule)
-    suspects = materialize(
-        tokens.where("holder > earliest")
-        .groupBy(F.col("holder").alias("doc_id"), "region")
-        .agg(F.expr("sort_array(collect_list(array(place, first, end, occurrences, token))) AS known"))
-        .where(F.size("known") >= rule.shared_tokens),
-        "suspects",
-    )
-
-    # The first holders of the tokens settle most of a large group of near copies, before the rest meets all holders.
-    for holders, rarest_only in ((tokens.where("holder = earliest"), False), (tokens, True)):
-        probes = lookup(_probes(suspects, spans, rule, rarest_only), "probes")
-        if probes.isEmpty():
-            break
-        found = _compare(_fetch(texts, _partners(probes, holders)), rule)
-        spans = materialize(_merge_spans(spans.unionByName(found.drop("passage"))), "repeats")
-    return spans
-
-
-def _regions(windows: DataFrame, rule: PassageRule) -> DataFrame:
-    """The stretches of each document whose passages lie in enough of the `windows`, with their `signatures`."""
-
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for batch in batches:
-            for doc_id, found in zip(batch["doc_id"].to_pylist(), _tables(batch["windows"], 4)):
-                for begin, end in overlapping(found[:, :3].tolist(), rule.agreeing):
-                    yield doc_id, begin, end, found[(found[:, 1] >= begin) & (found[:, 0] < end), 3].tolist()
-
-    listed = windows.groupBy("doc_id").agg(F.expr("collect_list(array(first, last, end, signature)) AS windows"))
-    return listed.where(F.size("windows") >= rule.agreeing).mapInArrow(
-        lambda batches: in_batches(rows(batches), _REGIONS), from_arrow_schema(_REGIONS)
-    )
-
-
-def _shared_tokens(regions: DataFrame, rule: PassageRule) -> DataFrame:
-    """Each occurrence of a `token` of several holders, with the `earliest` of them and the number of `occurrences`.
-
-    It has a `place` in its `region` and starts at byte `first`. Its passages reach from `begin` to `end`.
-    """
-
-    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches, SMALL_CHUNK_BYTES):
-            words = split_words(chunk["text"])
-            tokens = ngrams(words.hashes, rule.n)
-            owner, bounds = tokens.owners, words.hashes.bounds
-            place = np.arange(len(owner)) - tokens.bounds[owner]
-            word, region = bounds[owner] + place, chunk["region"].to_numpy()[owner]
-            offsets = {
-                "region": region,
-                "place": place,
-                "first": region + words.begins[word],
-                "begin": region + words.begins[np.maximum(word - rule.tokens + 1, bounds[owner])],
-                "end": region + words.ends[np.minimum(word + rule.words, bounds[owner + 1]) - 1],
-            }
-            keys = {"token": tokens.values.view(np.int64), "holder": chunk["holder"].take(owner)}
-            yield pa.record_batch(keys | {name: values.astype(np.int32) for name, values in offsets.items()})
-
-    # Later documents' exact copies of a region are cut already, and add nothing as sources.
-    originals = (
-        regions.groupBy("holder", "text")
-        .agg(F.collect_list("begin").alias("begins"))
-        .groupBy("text")
-        .agg(F.min(F.struct("holder", "begins")).alias("original"))
-        .select("text", "original.holder", F.explode("original.begins").alias("region"))
-    )
-    tokens = materialize(originals, "regions").mapInArrow(
-        build, "token long, holder long, region int, place int, first int, begin int, end int"
-    )
-    shared = (
-        tokens.groupBy("token")
-        .agg(F.min("holder").alias("earliest"), F.max("holder").alias("latest"), F.count("*").alias("occurrences"))
-        .where("latest > earliest")
-        .drop("latest")
-    )
-    return materialize(tokens.join(lookup(shared, "token-counts"), "token"), "shared-tokens")
-
-
-def _probes(suspects: DataFrame, spans: DataFrame, rule: PassageRule, rarest_only: bool) -> DataFrame:
-    """The tokens by which to find sources for the stretch from `at` to `until`, whose passages are not yet cut.
-
-    A source holds a passage's first token, its last, and all but a few of the others. So the rarest few, or
-    either end, lead to every source, and a passage with more than a few new tokens has none.
-    """
-    spare = rule.tokens - rule.shared_tokens
-
-    def of_region(doc_id: int, known: np.ndarray, cut: np.ndarray) -> Iterator[tuple]:
-        place, first, end, occurrences, token = known.T
-        last = _positions(place + rule.tokens - 1, place)
-        new = rule.tokens - (last - np.arange(len(place)) + 1)
-        cut_until = np.append(cut[:, 1], -1)[cut[:, 0].searchsorted(first, "right") - 1]
-        starts = np.flatnonzero((last >= 0) & (new <= spare) & (cut_until < end))
-        for _, neighbours in groupby(starts.tolist(), lambda start: place[start] // rule.words):
-            neighbours, chosen = list(neighbours), set()
-            for start in neighbours:
-                own = np.arange(start, last[start] + 1)
-                if rarest_only:
-                    rarest = own[occurrences[own].argsort(kind="stable")[: spare - new[start] + 1]]
-                    own = min(own[:1], own[-1:], rarest, key=lambda some: occurrences[some].sum())
-                chosen.update(token[own].tolist())
-            yield from ((doc_id, first[neighbours[0]], end[neighbours[-1]], value) for value in chosen)
-
-    def plan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            regions = zip(batch["doc_id"].to_pylist(), _tables(batch["known"], 5), _tables(batch["cut"], 2))
-            yield from in_batches((row for region in regions for row in of_region(*region)), _PROBES)
-
-    listed = spans.groupBy("doc_id").agg(F.expr("sort_array(collect_list(array(begin, end))) AS cut"))
-    with_cuts = suspects.join(listed, "doc_id", "left").withColumn("cut", F.coalesce("cut", F.array()))
-    return with_cuts.mapInArrow(plan, from_arrow_schema(_PROBES))
-
-
-def _partners(probes: DataFrame, holders: DataFrame) -> DataFrame:
-    """The stretches to fetch: those of the `probes`, and those around their tokens in earlier `holders`."""
-    sources = materialize(
-        holders.join(probes, "token")
-        .where("holder < doc_id")
-        .groupBy("doc_id", "at", "until", "holder", "region")
-        .agg(F.min("begin").alias("begin"), F.max("end").alias("end"))
-        .drop("region"),
-        "partners",
-    )
-    own = sources.selectExpr("doc_id", "at", "until", "doc_id AS holder", "at AS begin", "until AS end").distinct()
-    return sources.unionByName(own).withColumns({"region": F.col("at"), "doubts": F.array().cast("array<array<int>>")})
-
-
-def _tables(lists: pa.Array, width: int) -> list[np.ndarray]:
-    """Each list of rows of `width` numbers as a matrix."""
-    table = lists.flatten().flatten().to_numpy().reshape(-1, width)
-    return np.split(table, np.cumsum(lists.value_lengths())[:-1])
-
-
-class _Stretch(NamedTuple):
-    row: dict
-    hashes: np.ndarray
-    begins: np.ndarray
-    ends: np.ndarray
+    return matches.where(F.size("matches") >= rule.agreeing).mapInArrow(plan, from_arrow_schema(_STRETCHES))
 
 
-def _compare(fetched: DataFrame, rule: PassageRule) -> DataFrame:
-    """Verified spans with their `source_id`, and the doubtful passages outside them with their hash."""
+def _verify(fetched: DataFrame, rule: PassageRule) -> DataFrame:
+    """Each region with its verified `spans` and, unless it is an exact copy, its `text` and its tokens' `marks`."""
 
-    def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[_Stretch]:
-        for chunk in chunks(batches):
-            (hashes, bounds), begins, ends = split_words(chunk["text"])
-            for row, (first, after) in zip(chunk.drop_columns("text").to_pylist(), pairwise(bounds.tolist())):
-                yield _Stretch(row, hashes[first:after], *(at[first:after] + row["begin"] for at in (begins, ends)))
-
-    def findings(region: _Stretch, sources: Iterator[_Stretch]) -> Iterator[tuple]:
-        doc_id, cut = region.row["doc_id"], np.zeros(len(region.hashes), bool)
+    def verified(region: Stretch, sources: Iterator[Stretch]) -> tuple:
+        spans, is_copy = [], False
+        cut, marks = np.zeros(len(region.hashes), bool), np.zeros(len(region.hashes) - rule.n + 1, np.uint8)
         for source in sources:
             at, until = region.begins.searchsorted([source.row["at"], source.row["until"]])
-            covered = covered_words(region.hashes[at:until], source.hashes, rule)
-            cut[at:until] |= covered
-            for first, after in at + np.flatnonzero(np.diff(covered, prepend=False, append=False)).reshape(-1, 2):
-                yield doc_id, region.begins[first], region.ends[after - 1], source.row["holder"], None
-        for doubt in region.row["doubts"]:
-            at, until = region.begins.searchsorted(doubt)
-            left = np.flatnonzero(_sliding_sums(cut[at:until], rule.words) < rule.words)
-            if len(left):
-                passages = sequence_hashes(region.hashes[at:until], rule.words)[left].view(np.int64)
-                spans = np.column_stack([region.begins[at + left], region.ends[at + left + rule.words - 1], passages])
-                yield from ((doc_id, begin, end, None, passage) for begin, end, passage in spans.tolist())
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        regions = groupby(stretches(batches), lambda stretch: (stretch.row["doc_id"], stretch.row["region"]))
-        yield from in_batches((row for _, members in regions for row in findings(next(members), members)), _FINDINGS)
-
-    # A region comes before its sources, whose ids are smaller, so they can stream past it one by one.
+            covered, held = compare_stretches(region.hashes[at:until], source.hashes, rule)
+            marks[at : at + len(held)][held] = EXPLAINED
+            if covered.any():
+                cut[at:until] |= covered
+                spans += [(*span, source.row["holder"]) for span in region.spans(covered, at)]
+                is_copy = is_copy or region.hashes.tobytes() in source.hashes.tobytes()
+        marks[np.flatnonzero(rule.uncut(cut))] |= UNCUT
+        kept = (None, None) if is_copy else (region.row["text"], marks.tobytes())
+        return region.row["doc_id"], region.row["region"], spans, *kept
+
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        regions = groupby(read_stretches(batches), lambda stretch: (stretch.row["doc_id"], stretch.row["region"]))
+        return in_batches((verified(next(members), members) for _, members in regions), _REGIONS, size=500)
+
+    # A region comes before its sources, whose ids are smaller. It has fewer of them than it has windows.
     in_order = fetched.repartition("doc_id", "region").sortWithinPartitions("doc_id", "region", F.desc("holder"))
-    return in_order.mapInArrow(compare, from_arrow_schema(_FINDINGS))
-
-
-def covered_words(words: np.ndarray, source: np.ndarray, rule: PassageRule) -> np.ndarray:
-    """Which of the `words` lie in a passage that equals, or is similar to, a passage of the `source`."""
-    if np.array_equal(words, source):
-        return np.ones(len(words), bool)
-    passages = sequence_hashes(source, rule.words)
-    starts = _positions(sequence_hashes(words, rule.words), passages) >= 0
-    covered = _sliding_sums(np.pad(starts, rule.words - 1), rule.words) > 0
-    if covered.all():
-        return covered
-
-    # A similar passage must begin and end with a token of the source, so that no fringe of new text is cut.
-    tokens, source_tokens = sequence_hashes(words, rule.n), sequence_hashes(source, rule.n)
-    shared = _positions(tokens, source_tokens) >= 0
-    enough = _sliding_sums(shared, rule.tokens) >= rule.shared_tokens
-    marks = bytearray(covered)
-    for start in np.flatnonzero(enough & ~starts & shared[: len(enough)] & shared[rule.tokens - 1 :]).tolist():
-        if marks.find(0, start, start + rule.words) >= 0:
-            places = np.minimum(np.flatnonzero(source_tokens == tokens[start]), len(passages) - 1)
-            opposite = dict(zip(passages[places].tolist(), places.tolist())).values()
-            one = set(tokens[start : start + rule.tokens].tolist())
-            others = (set(source_tokens[at : at + rule.tokens].tolist()) for at in opposite)
-            if any(len(one & other) >= rule.similarity * len(one | other) for other in others):
-                marks[start : start + rule.words] = b"\1" * rule.words
-    return np.frombuffer(marks, bool)
-
-
-def _positions(values: np.ndarray, among: np.ndarray) -> np.ndarray:
-    """Where each value first occurs among some others, or -1."""
-    order = among.argsort(kind="stable")
-    found = order.take(among[order].searchsorted(values), mode="clip")
-    return np.where(among[found] == values, found, -1)
-
-
-def _sliding_sums(flags: np.ndarray, width: int) -> np.ndarray:
-    totals = bounds_of(flags)
-    return totals[width:] - totals[:-width]
-
-
-def _merge_spans(spans: DataFrame) -> DataFrame:
-    in_order = Window.partitionBy("doc_id").orderBy("begin", "end")
-    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    return (
-        spans.withColumn("apart", F.col("begin") > reached)
-        .withColumn("island", F.count_if("apart").over(in_order))
-        .groupBy("doc_id", "island")
-        .agg(F.min("begin").alias("begin"), F.max("end").alias("end"), F.min("source_id").alias("source_id"))
-        .drop("island")
-    )
+    return in_order.mapInArrow(verify, from_arrow_schema(_REGIONS))

@@ -11,6 +11,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from fiscalake.llm.memo import remembering
+
 # Texts are worked on in chunks of about this size, which bounds the memory of a Python worker. Work that
 # needs much memory per word, and gains nothing from seeing many texts at once, takes the smaller size.
 CHUNK_BYTES, SMALL_CHUNK_BYTES = 2 << 20, 512 << 10
@@ -109,9 +111,9 @@ def chunks(batches: Iterable[pa.RecordBatch], size: int = CHUNK_BYTES) -> Iterat
     return (batch[part] for batch in batches for part in chunk_slices(batch["text"], size))
 
 
-def in_batches(rows: Iterator[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+def in_batches(rows: Iterator[tuple], schema: pa.Schema, size: int = 10_000) -> Iterator[pa.RecordBatch]:
     """Any number of rows as batches of bounded size."""
-    while some := list(islice(rows, 10_000)):
+    while some := list(islice(rows, size)):
         yield pa.RecordBatch.from_struct_array(pa.array(some, pa.struct(schema)))
 
 
@@ -137,11 +139,16 @@ def split_words(texts: pa.Array) -> Words:
     return Words(words, begins - origins, ends - origins)
 
 
+@remembering
+def _multipliers(width: int) -> np.ndarray:
+    return mix(np.arange(width, dtype=np.uint64)) | np.uint64(1)
+
+
 def sequence_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     """One hash for each run of `width` consecutive hashes."""
     if len(hashes) < width:
         return hashes[:0]
-    return np.correlate(hashes, mix(np.arange(width, dtype=np.uint64)) | np.uint64(1))
+    return np.correlate(hashes, _multipliers(width))
 
 
 def ngrams(words: Ragged, n: int) -> Ragged:

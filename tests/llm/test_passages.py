@@ -2,16 +2,18 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from fiscalake.llm import corpus
+from fiscalake.llm import corpus, open_passages, passages
 from fiscalake.llm.compact_windows import compact_windows, overlapping
-from fiscalake.llm.passages import PassageRule, covered_words, cut_spans, find_repeated_passages
+from fiscalake.llm.passage_rule import PassageRule, compare_stretches
+from fiscalake.llm.passages import cut_spans, find_repeated_passages
 from fiscalake.llm.queries import repeated_passages
-from fiscalake.llm.words import Ragged, bounds_of, mix
+from fiscalake.llm.words import Ragged, bounds_of, mix, split_words
 from tests.llm.texts import documents, edited, prose, runs_of, words_of
 
 
@@ -118,11 +120,35 @@ def test_near_repeats_are_found_when_earlier_documents_hold_their_lines(spark, m
     assert {after[doc_id] for doc_id in changed} == {""}
 
 
+def test_crowded_tokens_lose_nothing_against_comparing_all_pairs_of_documents(spark, monkeypatch):
+    monkeypatch.setattr(open_passages, "FIRST_HOLDERS", 2)
+    monkeypatch.setattr(open_passages, "CELL_ROWS", 8)
+    chance, lines = random.Random(2), [prose(12, seed) for seed in range(6)]
+    pieced = [" ".join(chance.sample(lines, 6)) for _ in range(60)]
+    texts = pieced + [edited(prose(150, "base"), *chance.sample(range(0, 150, 9), 6)) for _ in range(60)]
+    hashes, expected = list(split_words(pa.array(texts)).hashes.rows()), []
+    for doc_id, (text, own) in enumerate(zip(texts, hashes)):
+        covered = sum((compare_stretches(own, other, PassageRule())[0] for other in hashes[:doc_id]), own * 0)
+        expected.append([word for word, times in zip(text.split(), covered) if not times])
+    assert [text.split() for text in cleaned(spark, *texts, rule=PassageRule(hashes=8, agreeing=1))] == expected
+
+
+def test_compared_pairs_grow_about_linearly_with_documents_made_of_shared_lines(spark, monkeypatch):
+    compared, counts = spark.sparkContext.accumulator(0), []
+    for module in (passages, open_passages):
+        monkeypatch.setattr(module, "compare_stretches", lambda *pair: compared.add(1) or compare_stretches(*pair))
+    chance, lines = random.Random(3), [prose(12, seed) for seed in range(40)]
+    for size in (200, 800):
+        find_repeated_passages(documents(spark, *(" ".join(chance.sample(lines, 8)) for _ in range(size)))).collect()
+        counts.append(compared.value - sum(counts))
+    assert 0 < counts[1] <= 5 * counts[0]
+
+
 def test_a_passage_is_compared_wherever_its_opening_stands_in_the_source():
     passage = mix(np.arange(50, dtype=np.uint64))
     source, near = np.concatenate([passage[:8], mix(passage), passage]), passage.copy()
     near[24] = 0
-    assert covered_words(near, source, PassageRule()).all()
+    assert compare_stretches(near, source, PassageRule())[0].all()
 
 
 def test_no_exact_repeat_survives_in_a_tiny_vocabulary(spark):

@@ -80,7 +80,7 @@ def test_pages_are_still_extracted_when_all_their_parts_are_bare_divisions(spark
 @pytest.mark.parametrize("broadcast_bytes", [1 << 25, -1])
 def test_only_the_other_pages_of_its_host_show_what_is_template(spark, monkeypatch, broadcast_bytes):
     monkeypatch.setattr("fiscalake.llm.corpus.BROADCAST_BYTES", broadcast_bytes)
-    site = [(f"https://{'Site' if at % 2 else 'site'}.example/{at}", unmarked_page(article(at), at)) for at in range(12)]
+    site = [(f"https://{'sS'[at % 2]}ite.example/{at}", unmarked_page(article(at), at)) for at in range(12)]
     *texts, alone = extracted(pages_of(spark, *site, ("https://other.example/", site[0][1])))
     assert texts == ["\n".join(article(at)) for at in range(12)]
     assert prose(400, "small print") in alone

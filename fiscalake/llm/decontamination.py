@@ -1,18 +1,28 @@
 """Finding benchmark items in a corpus, even with other numbers, names and units, in Spark's own functions.
 
-"Ana walks 3 km" and "Omar walks 12 miles" share the template "<name> walks <number> <unit>". Windows
-of templates are hashed and joined. The words behind the placeholders, the slots, then show whether a
-text restates the item or merely happens to have its form.
+"Ana walks 3 km" and "Mary Ann walks twenty five miles" share the template "<name> walks <number> <unit>".
+Windows of templates are hashed and joined. The words behind the placeholders, the slots, then show whether
+a text restates the item or merely happens to have its form.
+
+Capitals show names only until someone changes them, and a sum has no template worth the name. So items and
+texts are both read three ways: word for word, with numbers and units as slots, and with names as slots too.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fiscalake.llm.corpus import lookup, texts_of
-from fiscalake.llm.rolling import run_hashes, widths_of, with_value, word_runs
+from fiscalake.llm.rolling import widths_of, with_value
+
+# Scripts that are written without spaces: Thai and Lao, Burmese, Khmer, kana, and Chinese characters.
+_UNSPACED = r"฀-໿က-႟ក-៿぀-ヿ㐀-鿿豈-﫿"
 
-# A word is a run of letters, a number with its separators, or the sign of a currency or of per cent.
-_WORD = r"\p{L}[\p{L}\p{M}]*+|[0-9]++(?:[.,][0-9]++)*+|[\p{Sc}%]"
+# A word is a run of letters or one letter of an unspaced script, a number with its separators or a fraction,
+# or the sign of a currency or of per cent.
+_WORD = (
+    rf"(?:[a-zA-Z]++|(?=\P{{ASCII}})[\p{{L}}\p{{M}}&&[^{_UNSPACED}]])++"
+    r"|(?! )(?:[0-9]++(?:(?:[.,]| ?/ ?)[0-9]++)*+|[\p{L}\p{Sc}%])"
+)
 _CAPITALISED = r"^\p{Lu}\p{Ll}"
 
 # Numbers that are commonly spelled out.
@@ -39,10 +49,13 @@ OPENERS = """
     these they this to we what when where which who why with you
 """.split()
 
-# The template of a window with fewer fixed words than this would match any table of numbers or list of
-# names, so such a window is looked for by its literal words.
+# The template of a window with fewer fixed words than this would match any table of numbers or list of names.
 _MIN_FIXED_WORDS = 3
 
+# A reading turns words into keys: their hashes in lower case, or these placeholders.
+_READINGS = ["literal", "typed", "named"]
+_SLOTS = _NUMBER, _UNIT, _NAME = 1, 2, 3
+
 
 def find_contamination(
     documents: DataFrame,
@@ -60,37 +73,39 @@ def find_contamination(
     `min_consistency` are discarded. An item has leaked if the rest cover `min_words` of its words, or the
     share `min_coverage` of them.
 
-    A window that is nearly all slots matches where it is quoted literally. With other values it matches
-    only in line with a window that has enough fixed words to tell the item from a table.
+    A run of names, and a number that goes on in words, is one slot. A window that is nearly all slots matches
+    where it is quoted literally. With other values it matches only in line with a window that has enough
+    fixed words to tell the item from a table. An item shorter than `window` is one window.
 
     A row has `doc_id`, `item_id`, `matched_words`, `coverage`, the `first_word` of the match in the
     document, and `reparameterised`: whether any slot holds another value than in the item.
 
-    Punctuation and spacing do not matter, nor does writing an item all in lower or upper case. An item
-    shorter than `window` must be quoted whole and unchanged. One with fewer than three words besides
-    numbers and units, as a null or empty one, matches nothing.
+    Punctuation, spacing and case do not matter. Any text may hold one or two given words, so an item as short
+    as that leaks only in a document that says nothing else; one without words, as a null one, never does.
     Repeated items count once, and a null `item_id` is reported as such.
     Null texts, null and repeated ids and further columns of documents are treated as by `texts_of`.
     """
-    texts = texts_of(documents)
-    items = with_value(benchmark.select("item_id", "text").distinct(), "original", _words(F.col("text"))).select(
-        "item_id",
-        F.xxhash64("item_id", "text").alias("item"),
-        "original",
-        F.least(F.size("original"), F.lit(window)).alias("width"),
+    texts, distinct = texts_of(documents), benchmark.select("item_id", "text").distinct()
+    reading = F.posexplode(F.array(*map(_reading, _READINGS))).alias("reading", "wanted")
+    items = (
+        _with_keys(distinct.withColumn("item", F.xxhash64("item_id", "text")))
+        .select("item_id", "item", F.size("words").alias("n_words"), reading)
+        .withColumn("width", F.least(F.size("wanted"), F.lit(window)))
+        .where("width > 0")
     )
-    size = 16 * F.size("original") + F.octet_length(F.array_join("original", ""))
-    items = lookup(items.where(_is_telling(_lowered(F.col("original")))), "items", size)
+    items = lookup(items, "items", 64 * F.col("n_words") + F.octet_length(F.array_join(F.flatten("wanted.value"), "")))
 
-    aligned = _check_slots(_extend(_with_words(texts, _align(texts, items)).join(items, "item")))
-    may_differ = (F.col("width") == window) & (F.col("consistency") >= min_consistency)
+    aligned = _with_found(texts, _align(texts, items)).join(items, ["item", "reading"])
+    matched = F.expr("transform(covered, place -> struct(wanted[place] AS was, found[place] AS now))")
     return (
-        aligned.where(may_differ | ~F.col("reparameterised"))
-        .select("*", F.size("original").alias("n_words"), F.explode("covered").alias("place"))
+        _check_slots(with_value(_extend(aligned), "matched", matched))
+        .where(F.col("consistency") >= min_consistency)
+        .select("doc_id", "item_id", "item", "n_words", "reparameterised", F.inline("matched"))
+        .withColumn("word", F.expr("explode(sequence(was.start, was.start + size(was.value) - 1))"))
         .groupBy("doc_id", "item_id", "item", "n_words")
         .agg(
-            F.size(F.collect_set("place")).alias("matched_words"),
-            F.min(F.col("offset") + F.col("place")).alias("first_word"),
+            F.size(F.collect_set("word")).alias("matched_words"),
+            F.min("now.start").alias("first_word"),
             F.bool_or("reparameterised").alias("reparameterised"),
         )
         .withColumn("coverage", F.col("matched_words") / F.col("n_words"))
@@ -99,120 +114,145 @@ def find_contamination(
     )
 
 
-def canonical(word: Column) -> Column:
-    """A word's placeholder if it is a number, a unit or a name, and else the word in lower case."""
-    lower = F.lower(word)
-    return (
-        F.when(F.ascii(word).between(ord("0"), ord("9")) | lower.isin(NUMBER_WORDS), "<number>")
-        .when(lower.isin(UNITS), "<unit>")
-        .when(word.rlike(_CAPITALISED) & ~lower.isin(OPENERS), "<name>")
-        .otherwise(lower)
-    )
+def _with_keys(texts: DataFrame) -> DataFrame:
+    """Replace `text` by its `words`, and by the key of each word in each of the `_READINGS`."""
 
+    def is_among(key: Column, words: list[str]) -> Column:
+        return key.isin([F.xxhash64(F.lit(word)) for word in words])
 
-def _words(text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit(_WORD), 0)
+    def typed(key: Column, at: Column) -> Column:
+        is_number = _is_numeral(at) | is_among(key, NUMBER_WORDS)
+        return F.when(is_number, _NUMBER).when(is_among(key, UNITS), _UNIT).otherwise(key)
 
+    def named(key: Column, at: Column) -> Column:
+        may_be_name = ~F.get("initials", at).between(ord("a"), ord("z")) & ~key.isin(*_SLOTS) & ~is_among(key, OPENERS)
+        return F.when(may_be_name & F.get("words", at).rlike(_CAPITALISED), _NAME).otherwise(key)
 
-def _is_slot(word: Column) -> Column:
-    return canonical(word).startswith("<")
+    rows = with_value(texts, "words", F.regexp_extract_all("text", F.lit(_WORD), 0)).drop("text")
+    rows = with_value(rows, "initials", F.transform("words", lambda word: F.ascii(word)))
+    rows = with_value(rows, "literal", F.transform("words", lambda word: F.xxhash64(F.lower(word))))
+    rows = with_value(rows, "typed", F.transform("literal", typed))
+    return with_value(rows, "named", F.transform("typed", named))
 
 
-def _is_telling(words: Column) -> Column:
-    return F.size(F.filter(words, lambda word: ~_is_slot(word))) >= _MIN_FIXED_WORDS
+def _is_numeral(at: Column) -> Column:
+    return (F.get("initials", at) <= ord("9")) & (F.get("initials", at) >= ord("0"))
 
 
-def _lowered(words: Column) -> Column:
-    return F.transform(words, lambda word: F.lower(word))
+def _opens_unit(reading: str, key: Column, at: Column) -> Column:
+    """Whether a word is more than the continuation of a name, or of a number in words."""
+    may_continue = key.isin(_NUMBER, _NAME) & key.eqNullSafe(F.get(reading, at - 1))
+    return ~may_continue | _is_numeral(at)
 
 
-def _literal_hashes(words: Column) -> Column:
-    return F.transform(words, lambda word: F.xxhash64(F.lower(word), F.lit(True)))
+def _reading(reading: str) -> Column:
+    """The units of a reading: each has its `key`, the word that it starts at, and its words as its `value`."""
+    places = F.transform(reading, lambda key, at: F.when(_opens_unit(reading, key, at), at))
 
+    def units(starts: Column) -> Column:
+        def unit(start: Column, end: Column) -> Column:
+            value = F.transform(F.slice("words", start + 1, end - start), lambda word: F.lower(word))
+            return F.struct(F.get(reading, start).alias("key"), start.alias("start"), value.alias("value"))
 
-def _template_hashes(words: Column) -> Column:
-    return F.transform(words, lambda word: F.xxhash64(canonical(word)))
+        return F.zip_with(starts, F.slice(F.array_append(starts, F.size("words")), 2, F.size(starts)), unit)
 
+    return F.transform(F.array(F.array_compact(places)), units)[0]
 
-def _align(texts: DataFrame, items: DataFrame) -> DataFrame:
-    """The places of each `item` that are `covered` by windows found at one `offset` in a document.
 
-    The alignment is `telling` if the template of one of its windows is; the item has `length` words.
+def _windows(rows: DataFrame, widths: list[int]) -> DataFrame:
+    """Add the `position` and the hash (`run`) of every `width` consecutive `keys`.
+
+    Spelling a window out for each of the `widths` lets it be hashed in generated code, without copying it.
     """
-    # A copy in one case shows no names, so each item is also indexed in lower case.
-    spellings = F.array("original", _lowered(F.col("original")))
-    spelled = items.select("item", "width", F.explode(spellings).alias("words"))
-    in_window = F.slice("words", F.col("place") + 1, F.col("width"))
-    windows = (
-        with_value(spelled, "hashes", _template_hashes(F.col("words")))
-        .select("*", F.posexplode(run_hashes(F.col("hashes"), F.col("width"))).alias("place", "run"))
-        .withColumn("telling", _is_telling(in_window))
-        .withColumn("run", F.when(F.col("telling"), F.col("run")).otherwise(F.xxhash64(_literal_hashes(in_window))))
-        .select("run", "item", "place", "width", "telling", F.size("words").alias("length"))
-        .distinct()
+    hashes = [f"xxhash64({', '.join(f'get(keys, position + {at})' for at in range(width))})" for width in widths]
+    run = F.coalesce(*(F.when(F.col("width") == w, F.expr(run)) for w, run in zip(widths, hashes)), F.lit(0))
+    positions = F.expr("IF(size(keys) >= width, sequence(0, size(keys) - width), NULL)")
+    return rows.withColumn("position", F.explode(positions)).withColumn("run", run)
+
+
+def _align(texts: DataFrame, items: DataFrame) -> DataFrame:
+    """The `starts` of the windows of each `item` that a document has at one `offset`, in one `reading`."""
+    widths = widths_of(items)
+    fixed = F.size(F.filter(F.slice("keys", F.col("position") + 1, F.col("width")), lambda key: ~key.isin(*_SLOTS)))
+    index = (
+        _windows(items.withColumn("keys", F.col("wanted.key")), widths)
+        .where((F.col("reading") == 0) | (fixed >= _MIN_FIXED_WORDS))
+        .selectExpr("run ^ reading AS run", "item", "position AS place", "size(keys) AS length")
+    )
+    templates = (F.filter(name, lambda key, at: _opens_unit(name, key, at)) for name in _READINGS[1:])
+    readings = (
+        _with_keys(texts)
+        .select("doc_id", F.posexplode(F.array("literal", *templates)).alias("reading", "keys"))
+        .withColumn("width", F.explode(F.lit(widths).cast("array<int>")))
     )
-    both_ways = F.explode_outer(F.array(_template_hashes(F.col("words")), _literal_hashes(F.col("words"))))
-    readings = with_value(texts, "words", _words(F.col("text"))).select("doc_id", both_ways.alias("reading"))
     return (
-        word_runs(readings, F.col("reading"), widths_of(items))
-        .join(lookup(windows, "windows"), "run")
-        .groupBy("doc_id", "item", "width", "length", (F.col("position") - F.col("place")).alias("offset"))
-        .agg(F.collect_set("place").alias("starts"), F.bool_or("telling").alias("telling"))
-        .select("doc_id", "item", "offset", "length", "telling", _places(F.col("starts")).alias("covered"))
+        _windows(readings, widths)
+        .selectExpr("doc_id", "reading", "position", "run ^ reading AS run", "size(keys) AS text_length")
+        .join(lookup(index, "windows"), "run")
+        .where((F.col("length") >= _MIN_FIXED_WORDS) | (F.col("length") == F.col("text_length")))
+        .groupBy("doc_id", "item", "reading", "length", (F.col("position") - F.col("place")).alias("offset"))
+        .agg(F.collect_set("place").alias("starts"))
     )
 
 
-def _places(starts: Column) -> Column:
-    windows = F.transform(starts, lambda start: F.sequence(start, start + F.col("width") - 1))
-    return F.sort_array(F.array_distinct(F.flatten(windows)))
-
-
-def _with_words(texts: DataFrame, alignments: DataFrame) -> DataFrame:
-    """Add the words `found` in the document at the item's places. Each such document is split once more."""
-    hits = F.collect_list(F.struct("item", "offset", "length", "telling", "covered"))
+def _with_found(texts: DataFrame, alignments: DataFrame) -> DataFrame:
+    """Add the units `found` in the document at the item's places. Each such document is read once more."""
+    hits = F.collect_list(F.struct("item", "reading", "offset", "length", "starts"))
     listed = alignments.groupBy("doc_id").agg(hits.alias("hits"))
-    size = 64 * F.size("hits") + 4 * F.size(F.flatten("hits.covered"))
-    suspects = with_value(texts.join(lookup(listed, "alignments", size), "doc_id"), "words", _words(F.col("text")))
+    size = 64 * F.size("hits") + 4 * F.size(F.flatten("hits.starts"))
+    suspects = _with_keys(texts.join(lookup(listed, "alignments", size), "doc_id"))
 
     def with_found(hit: Column) -> Column:
-        places = F.sequence(F.lit(0), hit.length - 1)
-        return hit.withField("found", F.transform(places, lambda place: F.get("words", hit.offset + place)))
+        places, units = F.sequence(F.lit(0), hit.length - 1), F.get("readings", hit.reading)
+        return hit.withField("found", F.transform(places, lambda place: F.get(units, hit.offset + place)))
 
-    return suspects.select("doc_id", F.inline(F.transform("hits", with_found)))
+    read = with_value(suspects, "readings", F.array(*map(_reading, _READINGS)))
+    return read.select("doc_id", F.inline(F.transform("hits", with_found)))
 
 
 def _extend(aligned: DataFrame) -> DataFrame:
-    """Beside each telling alignment, add the longer one that covers every window whose template fits there.
+    """Each alignment with the places `covered` by its windows, and again with those of all windows that fit there.
 
     Both are judged, so a list that is restated inconsistently does not hide a quotation next to it.
     """
 
-    def agrees(was: Column, now: Column) -> Column:
-        return now.isNotNull() & ((F.lower(was) == F.lower(now)) | (canonical(was) == canonical(now)))
+    def places(starts: Column) -> Column:
+        windows = F.transform(starts, lambda start: F.sequence(start, start + F.col("width") - 1))
+        return F.sort_array(F.array_distinct(F.flatten(windows)))
 
     starts = F.sequence(F.lit(0), F.col("length") - F.col("width"))
     fitting = F.filter(starts, lambda start: F.array_min(F.slice("agreeing", start + 1, F.col("width"))))
-    extended = F.when(F.col("telling"), _places(fitting)).otherwise(F.col("covered"))
-    compared = with_value(aligned, "agreeing", F.zip_with("original", "found", agrees))
-    return compared.withColumn("covered", F.explode_outer(F.array_distinct(F.array("covered", extended))))
+    compared = with_value(aligned, "agreeing", F.zip_with("wanted.key", "found.key", lambda a, b: a.eqNullSafe(b)))
+    both = F.array_distinct(F.array(places(F.col("starts")), places(fitting)))
+    return compared.withColumn("covered", F.explode(both))
 
 
 def _check_slots(aligned: DataFrame) -> DataFrame:
-    """Add the `consistency` of each alignment's slots, and whether it is `reparameterised`."""
-    pairs = F.transform(
-        "covered", lambda place: F.struct(F.get("original", place).alias("was"), F.get("found", place).alias("now"))
-    )
-    slots = F.transform(
-        F.filter(pairs, lambda pair: _is_slot(pair.now)),
-        lambda pair: F.struct(
-            canonical(pair.now).alias("kind"), F.lower(pair.was).alias("was"), F.lower(pair.now).alias("now")
-        ),
-    )
-    names = F.filter("bindings", lambda binding: binding.kind == "<name>")
-    return with_value(aligned, "bindings", F.array_distinct(slots)).withColumns(
+    """Add the `consistency` of the slots among each alignment's `matched` units, and whether it is `reparameterised`.
+
+    A name at either end of the item runs on into any capitalised words beside it. So a name is known by its last
+    word, one that ends the item binds nothing, and a name has changed only if it has lost a word.
+    """
+
+    def binding(pair: Column) -> Column:
+        is_name = pair.was.key == _NAME
+        was, now = (F.when(is_name, F.slice(unit.value, -1, 1)).otherwise(unit.value) for unit in (pair.was, pair.now))
+        return F.struct(is_name.alias("is_name"), was.alias("was"), now.alias("now"))
+
+    def binds(pair: Column) -> Column:
+        is_last = pair.was.start + F.size(pair.was.value) == F.col("n_words")
+        return pair.was.key.isin(_NUMBER, _UNIT) | ((pair.was.key == _NAME) & ~is_last)
+
+    def has_changed(pair: Column) -> Column:
+        was, now = pair.was.value, pair.now.value
+        return F.when(pair.was.key == _NAME, F.size(F.array_except(was, now)) > 0).otherwise(was != now)
+
+    names = F.filter("bindings", lambda bound: bound.is_name)
+    bindings = F.array_distinct(F.transform(F.filter("matched", binds), binding))
+    return with_value(aligned, "bindings", bindings).withColumns(
         {
             "consistency": F.least(_one_for_one(F.col("bindings")), _one_for_one(names)),
-            "reparameterised": F.exists("bindings", lambda binding: binding.was != binding.now),
+            "reparameterised": F.exists("matched", has_changed),
         }
     )
 

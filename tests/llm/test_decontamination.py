@@ -1,12 +1,13 @@
 """The benchmark questions and their variants are made up for the tests."""
 
+import random
 import re
 
 import pyarrow.parquet as pq
 import pytest
 
 from fiscalake.llm import corpus
-from fiscalake.llm.decontamination import find_contamination
+from fiscalake.llm.decontamination import NUMBER_WORDS, UNITS, find_contamination
 from fiscalake.llm.queries import benchmark_contamination
 from tests.helpers import bag, frame
 from tests.llm.texts import documents, plans_written, prose, with_clashing_columns
@@ -48,6 +49,60 @@ def test_questions_dense_in_numbers_are_caught_and_tables_are_not(spark):
     assert bag(found) == bag([*whole, (3, 2, 24, 1.0, 9, False), (4, 1, 12, 0.75, 9, False)])
 
 
+def test_no_kind_of_item_or_way_of_quoting_it_is_passed_over(spark):
+    river = "which river flows for 700 km through paris before it reaches rouen and the sea"
+    recipe = "a baker needs {} cups of flour for each cake that she bakes today"
+    items = ["What is 1234 * 5678 + 91 - 23 * 45?", "小明有三个苹果，他吃了一个，还剩几个？", river, recipe.format(2), "Yes."]
+    leaks = [
+        (0, "Compute: what is 1234*5678+91-23*45", False),
+        (1, f"请回答{items[1]}谢谢", False),
+        (2, river.title(), False),
+        (2, river.replace("paris", "Paris").replace("rouen", "Rouen"), False),
+        (2, river.replace("700 km", "12 miles").title(), True),
+        *((3, recipe.format(amount), True) for amount in ("twenty five", "1/2", "3 hundred")),
+        (4, "yes", False),
+        (5, "Question: " + QUESTION.format(a="Mary Ann", b="Jean-Luc", x=1, y="two", u="feet"), True),
+        (5, f"Question: {ITEM}", False),
+    ]
+    harmless = ["What is 11 * 22 + 33 - 44 * 55?", "小明有三个朋友", "yes, and more", river.replace("paris", "lyon")]
+    texts = [text for _, text, _ in leaks] + harmless
+    found = find_contamination(documents(spark, *texts), benchmark(spark, *enumerate([*items, ITEM])))
+    expected = [(doc_id, item, 1.0, differs) for doc_id, (item, _, differs) in enumerate(leaks)]
+    assert bag(found.select("doc_id", "item_id", "coverage", "reparameterised")) == bag(expected)
+
+
+def test_recall_against_matching_every_template_with_every_text(spark):
+    chance = random.Random(1)
+    values = {
+        "name": ["Ana", "Omar", "Mary Ann", "Jean-Luc", "Zoë", "Li Wei"],
+        "number": ["7", "12", "1,200.5", "3/4", "twenty five", "nine", "2 million"],
+        "unit": ["km", "miles", "kg", "hours", "euros"],
+    }
+    spelled = "|".join(NUMBER_WORDS)
+    patterns = {"name": r"[A-Z]\w+(?:[ -][A-Z]\w+)*", "number": rf"(?:[\d.,/]+|{spelled})(?: (?:{spelled}))*"}
+    patterns["unit"] = "|".join(map(re.escape, UNITS))
+
+    def template(seed: int) -> list[str]:
+        parts = [[*prose(chance.randint(1, 4), f"{seed} {at}").split(), ""] for at in range(chance.randint(2, 9))]
+        return [word or f"{chance.choice(list(values))}{chance.randrange(2)}" for part in parts for word in part]
+
+    def filled(words: list[str]) -> str:
+        chosen = {f"{kind}{at}": value for kind in values for at, value in enumerate(chance.sample(values[kind], 2))}
+        return " ".join(chosen.get(word, word) for word in words)
+
+    def matcher(words: list[str]) -> re.Pattern:
+        slots = [(at, word) for at, word in enumerate(words) if word[:-1] in values]
+        groups = {at: f"(?P={w})" if w in words[:at] else f"(?P<{w}>{patterns[w[:-1]]})" for at, w in slots}
+        return re.compile(" ".join(groups.get(at, word) for at, word in enumerate(words)))
+
+    templates = [template(seed) for seed in range(60)]
+    texts = [f"{prose(5, at)} {filled(templates[at % 60])} {prose(5, -at)}" for at in range(1, 241)]
+    expected = {(at, item) for item in range(40) for at, t in enumerate(texts) if matcher(templates[item]).search(t)}
+    found = find_contamination(documents(spark, *texts), benchmark(spark, *enumerate(map(filled, templates[:40]))))
+    found = set(bag(found.select("doc_id", "item_id")))
+    assert len(expected) == 160 and found <= expected and len(found) >= 0.9 * len(expected)
+
+
 def test_the_corpus_is_flagged_exactly_where_it_holds_an_item_without_python(spark, data_dir, monkeypatch):
     items = pq.read_table(f"{data_dir}/benchmark.parquet").to_pylist()
     expected = [
@@ -64,7 +119,8 @@ def test_odd_documents_and_items(spark):
     items = benchmark(spark, (1, ITEM), (1, ITEM), (None, short), (2, None), (3, ""), (5, "1 2 3 4 5 6 7 8 9"))
     texts = [None, "", "1 2 3 4 5 6 7 8 9", f"{prose(80_000, 1)} {ITEM} {ITEM}", f"so {short}?", short[:-4] + "Chile"]
     found = find_contamination(documents(spark, *texts, also=((4, texts[4]), (None, ITEM))), items)
-    assert bag(found) == bag([(3, 1, 23, 1.0, 80_000, False), (4, None, 6, 1.0, 1, False)])
+    shorter = [(2, 5, 9, 1.0, 0, False), (4, None, 6, 1.0, 1, False), (5, None, 6, 1.0, 0, True)]
+    assert bag(found) == bag([(3, 1, 23, 1.0, 80_000, False), *shorter])
 
 
 def test_no_documents_or_no_items(spark):

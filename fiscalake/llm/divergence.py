@@ -9,6 +9,7 @@ its sources into bands, and a task compares the trees of two bands over one shar
 data, so a task's size depends neither on the vocabulary nor on how many sources there are.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -21,16 +22,21 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from fiscalake.llm.corpus import lookup
 from fiscalake.llm.count_trees import CountForest
-from fiscalake.llm.rolling import ascii_lower, with_value
+from fiscalake.llm.words import chunks
 from fiscalake.operators.ranking import top_per_group
 from fiscalake.scratch import materialize
 
 PARTS = 10**9
 
 # About how many terms and sources the trees of one task cover. Neither changes any result.
-SHARD_TERMS, BAND_SOURCES = 1 << 14, 32
+SHARD_TERMS, BAND_SOURCES = 512, 32
+
+# How many partial counts a task gathers before it adds them up and sends them on.
+_PARTIAL_ROWS = 1 << 20
+
+# Turns A to Z into lower case, and all other ASCII but letters into spaces.
+_TERM_BYTES = bytes(byte if byte > 127 or chr(byte).isalpha() else ord(" ") for byte in range(256)).lower()
 
-_TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
 _GROUP = ["lang", "source"]
 _EXCESS = pa.schema({"lang": pa.string(), "source": pa.string(), "other": pa.string(), "distance": pa.int64()})
 
@@ -136,14 +142,42 @@ def profile_sources(documents: DataFrame, min_documents: int = 30, smoothing: in
 def _count_terms(documents: DataFrame) -> DataFrame:
     """The `count` and the `documents` of each group's terms. Every group also has a null term, counted 0 times."""
     rows = documents.select(*(F.coalesce(name, F.lit("")).alias(name) for name in (*_GROUP, "text")))
-    rows = with_value(rows, "terms", F.regexp_extract_all(ascii_lower(F.col("text")), F.lit(_TERM), 0))
-    rows = with_value(rows, "once", F.array_append(F.array_distinct("terms"), None))
-    listed = F.posexplode(F.concat("once", "terms")).alias("at", "term")
-    return (
-        rows.select(*_GROUP, F.size("once").alias("distinct"), listed)
-        .groupBy(*_GROUP, "term")
-        .agg(F.expr("count_if(at >= `distinct`) AS count"), F.expr("count_if(at < `distinct`) AS documents"))
-    )
+    partial = rows.mapInArrow(_count_in_task, "lang string, source string, term string, count long, documents long")
+    return partial.groupBy(*_GROUP, "term").agg(*(F.sum(name).alias(name) for name in ("count", "documents")))
+
+
+def _count_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def added_up(parts: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+        groups = pa.Table.from_batches(parts).group_by([*_GROUP, "term"], use_threads=False)
+        sums = groups.aggregate([("count", "sum"), ("documents", "sum")])
+        return sums.rename_columns(parts[0].schema.names).to_batches(1 << 16)
+
+    gathered = []
+    for chunk in chunks(batches):
+        gathered.append(_count_in_chunk(chunk))
+        if sum(map(len, gathered)) >= _PARTIAL_ROWS:
+            yield from added_up(gathered)
+            gathered = []
+    if gathered:
+        yield from added_up(gathered)
+
+
+def _count_in_chunk(chunk: pa.RecordBatch) -> pa.RecordBatch:
+    # The leading space gives every text an empty term, which becomes its group's null one.
+    spaced = [b" " + text.translate(_TERM_BYTES) for text in chunk["text"].cast(pa.large_binary()).to_pylist()]
+    split = pc.ascii_split_whitespace(pa.array(spaced, pa.binary()).view(pa.string()))
+    terms = split.flatten().dictionary_encode()
+    owners, size = pc.list_parent_indices(split).to_numpy(), len(terms.dictionary)
+    in_document, counts = np.unique(owners * size + terms.indices.to_numpy(), return_counts=True)
+
+    first_rows, groups = {}, zip(*(chunk[name].to_pylist() for name in _GROUP))
+    group_of = np.array([first_rows.setdefault(group, row) for row, group in enumerate(groups)])
+    in_group, slots = np.unique(group_of[in_document // size] * size + in_document % size, return_inverse=True)
+    term = terms.dictionary.take(in_group % size)
+    is_term = pc.not_equal(term, "")
+    columns = {name: chunk[name].take(in_group // size) for name in _GROUP} | {"term": pc.if_else(is_term, term, None)}
+    total = pc.if_else(is_term, np.bincount(slots, counts).astype(np.int64), 0)
+    return pa.record_batch(columns | {"count": total, "documents": np.bincount(slots)})
 
 
 def _below(limit: str) -> Column:

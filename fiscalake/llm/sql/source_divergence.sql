@@ -3,7 +3,8 @@ WITH texts AS (
            translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text
     FROM documents
 ), occurrences AS (
-    SELECT document, lang, source, unnest(regexp_extract_all(text, '[^\x00-\x40\x5B-\x60\x7B-\x7F]+')) AS term FROM texts
+    SELECT document, lang, source, unnest(regexp_extract_all(text, '[^\x00-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+    FROM texts
 ), kept AS (
     SELECT lang, term, count(*) AS n FROM occurrences GROUP BY ALL HAVING count(DISTINCT document) >= 30
 ), sources AS (

@@ -37,7 +37,7 @@ class Share:
         number: The value of `PART` in its rows.
         spec: What it loads.
         reading: What is decoded for it, and into which columns.
-        accepted: The condition that its lists of allowed values put on those columns.
+        accepted: The condition, never null, that its lists of allowed values put on those columns.
         staged: The schema of its table if its rows are finished, and none if they are to be staged later.
     """
 
@@ -88,25 +88,22 @@ class SharedScan:
     def rows(self) -> DataFrame:
         """The accepted rows of all specs, with their `PART` and their year as `PARTITION`. There is no shuffle."""
         records = scan_tables(self._deliveries, [share.reading for share in self._shares], PART)
-        accepted = F.coalesce(*(F.when(F.col(PART) == share.number, share.accepted) for share in self._shares))
-        counts = [
-            F.expr(f"array(count_if({own}), count_if({own} AND _accepted)) AS `{share.number}`")
-            for share in self._shares
-            for own in [f"{PART} = {share.number}"]
-        ]
-        # Testing before counting and filtering after keeps the counts even if no test can ever hold.
-        judged = records.withColumn("_accepted", accepted).observe(self._seen, *counts).where("_accepted")
+        verdicts = [F.when(F.col(PART) == share.number, share.accepted) for share in self._shares]
+        counts = [F.array(F.count(own), F.count_if(own)).alias(str(number)) for number, own in enumerate(verdicts)]
+        # No part is negative, but saying so keeps the scan, and with it the counts, even if no test can ever hold.
+        judged = records.observe(self._seen, *counts).where(F.coalesce(*verdicts) | (F.col(PART) < 0))
 
-        unfinished = [column for share in self._shares if not share.staged for column in share.reading.columns]
-        kept = judged.selectExpr(PART, *dict.fromkeys(unfinished), *map(quoted, self._decoded_types))
-        types = {field.name: field.dataType for field in kept.schema} | self._staged_types
-        shaped = conform(normalize_nulls(kept, skip=unfinished), StructType([StructField(*c) for c in types.items()]))
         years = [
             f"IF({PART} = {share.number}, string({quoted(share.spec.layout[0])}), NULL)"
             for share in self._shares
-            if share.staged and share.spec.layout
+            if share.spec.layout and share.spec.layout[0] in share.reading.columns
         ]
-        return shaped.withColumn(PARTITION, F.coalesce(*map(F.expr, years), F.lit("all")))
+        partition = f"coalesce({', '.join([*years, repr('all')])}) AS {PARTITION}"
+        unfinished = dict.fromkeys(name for share in self._shares if not share.staged for name in share.reading.columns)
+        kept = judged.selectExpr(*map(quoted, self._decoded_types), *unfinished, PART, partition)
+        types = {field.name: field.dataType for field in kept.schema} | self._staged_types
+        staged = StructType([StructField(*column) for column in types.items()])
+        return conform(normalize_nulls(kept, skip=[*unfinished, PARTITION]), staged)
 
     def counts(self, share: Share) -> tuple[int, int]:
         """How many undeleted records a spec had and how many its lists accepted, once `rows` have been written."""

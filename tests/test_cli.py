@@ -142,5 +142,5 @@ def test_marts_are_built_from_dumped_masters_without_their_database(spark, messy
     (tmp_path / "own.json").write_text(json.dumps({"defaults": {"search_path": ["own"]}, "queries": queries}))
     fiscalake("masters", "--dumps", tmp_path / "dumps", "--warehouse", warehouse.path)
     options = ["--warehouse", warehouse.path, "--config", tmp_path / "own.json", "--years", 2022, 2024]
-    fiscalake("nightly", "--archive", f"{messy_dir}/archivo_dbf.parquet", *options)
+    fiscalake("nightly", "--archive", f"{messy_dir}/archivo_dbf.parquet", "--if-incomplete", "load", *options)
     assert_same(warehouse.read("copy"), duck(messy_dir, "FROM hechos_pim"))

@@ -1,30 +1,35 @@
-"""Approximate nearest neighbours by inner product, from a few Gaussian projections in a kd-tree.
+"""Approximate nearest neighbours by inner product, in one kd-tree that is spread over the cluster.
 
-Gaussian projections are 2-stable: the squared distance of two projected points, divided by their true
-squared distance, is chi-square distributed. A search can therefore stop as soon as all unseen points
-are so far away in the projection that they are unlikely to beat the neighbours that it has verified.
-See Sun et al., "SRS: Solving c-Approximate Nearest Neighbor Queries" (VLDB 2015).
+The tree's top levels divide the projected vectors into cells, and each task builds the lower levels of one.
+A query first searches the cell that it falls into. The neighbours found there set the radius of its
+chi-square test, and it then visits only the cells within that radius.
 """
 
-from math import ceil, sqrt
-from statistics import NormalDist
-from typing import NamedTuple
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
+from functools import partial
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from fiscalake.llm.corpus import one_row_per_id
+from fiscalake.llm.corpus import lookup, one_row_per_id
+from fiscalake.llm.projected_trees import FOUND, Cell, ProjectedTree, Projection
 from fiscalake.operators.ranking import top_per_group
+from fiscalake.scratch import materialize
 
-_LEAF_POINTS = 64
 _QUERIES_AT_ONCE = 1_024
 
-# Allows for rounding, in distances and scores of vectors at unit length.
-_TOLERANCE = 1e-9
 
-_FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
+@dataclass(frozen=True)
+class _Space:
+    """The projection and the top levels for the vectors of one length."""
+
+    projection: Projection
+    root: Cell
 
 
 def nearest_neighbours(
@@ -33,139 +38,129 @@ def nearest_neighbours(
     k: int = 20,
     projections: int = 12,
     confidence: float = 0.97,
-    shard_rows: int = 16_384,
-    block_rows: int = 16_384,
+    shard_rows: int = 4_096,
+    block_rows: int = 4_096,
+    sample_values: int = 1 << 22,
     seed: int = 0,
 ) -> DataFrame:
     """Each query's `k` vectors of largest inner product: `query_id`, `rank` from 1, `vec_id` and `score`.
 
     Both tables have `vec_id` and `embedding`. Each true neighbour is found with a probability of at least
-    `confidence`. Scores are exact in double precision, and ties go to the smaller id. Vectors are dealt by
-    id into shards of about `shard_rows`, each with a tree of its own, and every block of about `block_rows`
-    queries searches every shard. So a task's memory is bounded, however many vectors are equal.
+    `confidence`. Scores are exact in double precision, and ties go to the smaller id.
+
+    The cells are fitted on a fixed pseudo-random sample of at most `sample_values` components, to hold about
+    `shard_rows` vectors each; every vector is then indexed. A fuller cell is dealt by id into shards of that
+    size, and its visitors into blocks of `block_rows`, so a task is bounded however many vectors are equal.
 
     A query never finds the vector of its own id, nor one of another length; it gets fewer than `k` rows
     only if there are no more. Vectors that are null, empty or zero, or hold a null or non-finite component,
     take no part, nor do rows without an id. Of rows that share an id, the greatest vector counts.
     """
     vectors, queries = _usable(vectors), _usable(queries)
-    shards, blocks = max(1, ceil(vectors.count() / shard_rows)), max(1, ceil(queries.count() / block_rows))
-    stop_ratio = chi_square_quantile(confidence, projections)
-
-    def cells(rows: DataFrame, own: str, own_count: int, other: str, other_count: int):
-        return rows.select(
-            *(F.col(name).alias(name) for name in rows.columns),
-            F.size("embedding").alias("dimensions"),
-            F.pmod(F.hash("vec_id"), F.lit(own_count)).alias(own),
-            F.explode(F.sequence(F.lit(0), F.lit(other_count - 1))).alias(other),
-        ).groupBy("dimensions", "shard", "block")
+    project = partial(Projection, projections=projections, confidence=confidence, seed=seed)
+    spaces = _fit_spaces(vectors, project, shard_rows, sample_values)
+    placed = materialize(_located(vectors, spaces, Projection.points), "placed-vectors")
+    corners = (F.array(*(end(F.col("point")[axis]) for axis in range(projections))) for end in (F.min, F.max))
+    shards = F.ceil(F.count("*") / shard_rows).alias("shards")
+    cells = lookup(placed.groupBy("cell").agg(shards, F.array(*corners).alias("box")), "cells", 16 * projections)
+    boxes = {row.cell: np.array(row.box) for row in cells.collect()}
+    for space in spaces.values():
+        space.root.bound(boxes)
+    shard = F.pmod(F.hash("vec_id"), "shards")
+    indexed = placed.join(cells, "cell").select("vec_id", "embedding", "cell", shard.alias("shard"))
+
+    def best(found: DataFrame) -> DataFrame:
+        return top_per_group(found, ["query_id"], [F.desc("score"), "vec_id"], k)
+
+    at_home = materialize(_located(queries, spaces, Projection.centres).drop("point"), "placed-queries")
+    first = at_home.join(cells, "cell").withColumns({"shard": shard, "floor": F.lit(-np.inf)})
+    nearby = materialize(best(_search(indexed, first, spaces, k, block_rows)), "nearby")
+
+    floors = nearby.where(F.col("place") == k).selectExpr("query_id AS vec_id", "score AS floor")
+    further = (
+        _in_reach(at_home.withColumnRenamed("cell", "home").join(floors, "vec_id", "left").fillna(-np.inf), spaces)
+        .join(cells, "cell")
+        .withColumn("shard", F.expr("explode(sequence(0, shards - 1))"))
+        .where((F.col("cell") != F.col("home")) | (F.col("shard") != shard))
+    )
+    found = nearby.drop("place").union(_search(indexed, further, spaces, k, block_rows))
+    return best(found).select("query_id", F.col("place").alias("rank"), "vec_id", "score")
+
+
+def _fit_spaces(vectors: DataFrame, project: Callable, cell_rows: int, sample_values: int) -> dict[int, _Space]:
+    norm = F.expr("sqrt(aggregate(embedding, 0D, (sum, value) -> sum + double(value) * value))")
+    lengths = sorted(vectors.groupBy(F.size("embedding")).agg(F.count("*"), F.max(norm)).collect())
+    drawn = sample_values // max((length for length, *_ in lengths), default=sample_values)
+    sample = vectors.orderBy(F.xxhash64("vec_id")).limit(drawn).toArrow()
+    samples = {length: _matrix(rows) for length, rows in _by_length(sample.combine_chunks().to_batches())}
+    spaces, numbers = {}, count()
+    for length, rows, radius in lengths:
+        projection = project(length, radius)
+        points = projection.points(samples.get(length, np.zeros((0, length))))
+        spaces[length] = _Space(projection, Cell.fit(points, cell_rows * len(points) / rows, numbers))
+    return spaces
+
+
+def _located(rows: DataFrame, spaces: dict[int, _Space], project: Callable) -> DataFrame:
+    """Add the projected `point` and its `cell`. A row of a length that no vector has is left out."""
+
+    def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for length, alike in _by_length(batches):
+            if space := spaces.get(length):
+                points = project(space.projection, _matrix(alike))
+                listed = pa.ListArray.from_arrays(np.arange(0, points.size + 1, points.shape[1]), points.ravel())
+                yield alike.append_column("point", listed).append_column("cell", space.root.locate(points))
+
+    return rows.mapInArrow(locate, rows.selectExpr("*", "array(double(NULL)) AS point", "0L AS cell").schema)
+
+
+def _in_reach(queries: DataFrame, spaces: dict[int, _Space]) -> DataFrame:
+    """Each query once for every `cell` that may hold a vector which scores its `floor` or more."""
+
+    def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for length, alike in _by_length(batches):
+            projection, matrix = spaces[length].projection, _matrix(alike)
+            reach = projection.reach(matrix, alike["floor"].to_numpy())
+            for cell, rows in spaces[length].root.in_reach(projection.centres(matrix), reach, np.arange(len(alike))):
+                yield alike.take(rows).append_column("cell", np.full(len(rows), cell))
+
+    return queries.mapInArrow(descend, queries.selectExpr("*", "0L AS cell").schema)
+
+
+def _search(indexed: DataFrame, visits: DataFrame, spaces: dict[int, _Space], k: int, block_rows: int) -> DataFrame:
+    """The best `k` of each visit of a query to a `cell` and `shard`. A shard without visitors stays where it is."""
+    blocks = lookup(visits.groupBy("cell", "shard").agg(F.ceil(F.count("*") / block_rows).alias("blocks")), "blocks")
+
+    def grouped(rows: DataFrame, block: str, *columns: str):
+        # Both sides descend from the same tables, so their columns are renewed to tell them apart.
+        renewed = (f"{name} AS {name}" for name in ("cell", "shard", "vec_id", "embedding", *columns))
+        dealt = rows.join(blocks, ["cell", "shard"]).selectExpr(*renewed, f"{block} AS block")
+        return dealt.groupBy("cell", "shard", "block")
 
     def search(shard: pa.Table, block: pa.Table) -> pa.Table:
-        if not shard.num_rows or not block.num_rows:
-            return _FOUND.empty_table()
-        tree = ProjectedTree(*_matrix(shard), projections, seed)
-        parts = (block[at : at + _QUERIES_AT_ONCE] for at in range(0, block.num_rows, _QUERIES_AT_ONCE))
-        return pa.concat_tables(tree.search(*_matrix(part), k, stop_ratio) for part in parts)
+        if not block.num_rows:
+            return FOUND.empty_table()
+        # In the order of the ids, a repeated task builds the same tree.
+        ((length, members),) = _by_length(shard.sort_by("vec_id").combine_chunks().to_batches())
+        tree = ProjectedTree(members["vec_id"].to_numpy(), _matrix(members), spaces[length].projection)
+        return pa.concat_tables(
+            tree.search(part["vec_id"].to_numpy(), _matrix(part), k, part["floor"].to_numpy())
+            for part in block.to_batches(_QUERIES_AT_ONCE)
+        )
 
-    paired = cells(vectors, "shard", shards, "block", blocks).cogroup(cells(queries, "block", blocks, "shard", shards))
-    found = paired.applyInArrow(search, "query_id long, vec_id long, score double")
-    best = top_per_group(found, ["query_id"], [F.desc("score"), "vec_id"], k)
-    return best.select("query_id", F.col("place").alias("rank"), "vec_id", "score")
+    shards = grouped(indexed, "explode(sequence(0, blocks - 1))")
+    paired = shards.cogroup(grouped(visits, "pmod(xxhash64(vec_id), blocks)", "floor"))
+    return paired.applyInArrow(search, from_arrow_schema(FOUND))
 
 
-def chi_square_quantile(probability: float, degrees: int) -> float:
-    """The Wilson-Hilferty approximation, good to within a per cent from six degrees of freedom."""
-    variance = 2 / (9 * degrees)
-    return degrees * (1 - variance + NormalDist().inv_cdf(probability) * sqrt(variance)) ** 3
+def _by_length(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
+    for batch in batches:
+        lengths = batch["embedding"].value_lengths().to_numpy()
+        yield from ((length, batch.filter(lengths == length)) for length in np.unique(lengths).tolist())
 
 
-class ProjectedTree:
-    """A kd-tree over the projections of one shard.
-
-    A further coordinate lifts all vectors onto one sphere, where the largest inner product with a query
-    is the least distance from it.
-    """
-
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray, projections: int, seed: int):
-        norms = np.linalg.norm(vectors, axis=1)
-        self.radius, self.verified = norms.max(), 0
-        self.directions = np.random.default_rng(seed).standard_normal((vectors.shape[1] + 1, projections))
-        points = np.column_stack([vectors / self.radius, np.sqrt(1 - (norms / self.radius) ** 2)]) @ self.directions
-        self.leaves = [_Leaf(ids[at], vectors[at], points[at]) for at in _split(points, np.arange(len(points)))]
-
-    def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int, stop_ratio: float) -> pa.Table:
-        """Let each query walk outwards through its nearest leaves, twice as many each step, until its test holds.
-
-        The queries that come to one leaf in one step are verified against it together.
-        """
-        scales = np.linalg.norm(queries, axis=1) * self.radius
-        centres = (queries * (self.radius / scales[:, None])) @ self.directions[:-1]
-        to_leaf = np.array([leaf.distance_to_box(centres) for leaf in self.leaves])
-        steps = np.log2(1 + to_leaf.argsort(axis=0).argsort(axis=0)).astype(int)
-        scores, ids = np.full((len(queries), k), -np.inf), np.zeros((len(queries), k), np.int64)
-        for step in range(steps.max() + 1):
-            reach = stop_ratio * (2 - 2 * scores[:, -1] / scales) + _TOLERANCE
-            visits, finds = (steps == step) & (to_leaf <= reach), []
-            if not visits.any():
-                break
-            for at in np.flatnonzero(visits.any(axis=1)):
-                leaf, near = self.leaves[at], np.flatnonzero(visits[at])
-                near = near[leaf.distance_to_points(centres[near]) <= reach[near]]
-                self.verified += len(near) * len(leaf.ids)
-                row, exact, found = leaf.scoring(queries[near], scores[near, -1] - _TOLERANCE * scales[near])
-                query, last = near[row], scores[near[row], -1]
-                better = ((exact > last) | (exact == last) & (found < ids[query, -1])) & (found != query_ids[query])
-                finds.append((query[better], exact[better], found[better]))
-            _keep_best(scores, ids, *map(np.concatenate, zip(*finds)))
-        query, place = np.nonzero(scores > -np.inf)
-        return pa.table([query_ids[query], ids[query, place], scores[query, place]], schema=_FOUND)
-
-
-class _Leaf(NamedTuple):
-    """Some vectors and their projected `points`. Distances are squared, and measured in the projection."""
-
-    ids: np.ndarray
-    vectors: np.ndarray
-    points: np.ndarray
-
-    def distance_to_box(self, centres: np.ndarray) -> np.ndarray:
-        return np.square(centres - centres.clip(self.points.min(axis=0), self.points.max(axis=0))).sum(axis=1)
-
-    def distance_to_points(self, centres: np.ndarray) -> np.ndarray:
-        partial = np.square(self.points).sum(axis=1, keepdims=True) - 2 * self.points @ centres.T
-        return partial.min(axis=0) + np.square(centres).sum(axis=1)
-
-    def scoring(self, queries: np.ndarray, at_least: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The query, score and id of each pair that scores enough."""
-        row, column = np.nonzero(queries @ self.vectors.T >= at_least[:, None])
-        # A matrix product may round equal vectors differently, which would break their tie.
-        return row, np.einsum("pd,pd->p", queries[row], self.vectors[column]), self.ids[column]
-
-
-def _split(points: np.ndarray, members: np.ndarray) -> list[np.ndarray]:
-    """The leaves below a node, which is halved at the median of its widest coordinate."""
-    if len(members) <= _LEAF_POINTS:
-        return [members]
-    widest = np.ptp(points[members], axis=0).argmax()
-    lower, upper = np.array_split(members[points[members, widest].argsort(kind="stable")], 2)
-    return _split(points, lower) + _split(points, upper)
-
-
-def _keep_best(scores: np.ndarray, ids: np.ndarray, query: np.ndarray, score: np.ndarray, found: np.ndarray) -> None:
-    """Merge new finds into the sorted rows of `scores` and `ids`."""
-    changed, k = np.unique(query), scores.shape[1]
-    query = np.append(np.repeat(changed, k), query)
-    score, found = np.append(scores[changed], score), np.append(ids[changed], found)
-    order = np.lexsort((found, -score, query))
-    best = order[query[order].searchsorted(changed)[:, None] + np.arange(k)]
-    scores[changed], ids[changed] = score[best], found[best]
-
-
-def _matrix(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """Ids and vectors in the order of the ids, so that a repeated task builds the same tree."""
-    rows = rows.sort_by("vec_id")
-    values = rows["embedding"].combine_chunks().flatten().to_numpy()
-    return rows["vec_id"].to_numpy(), values.reshape(rows.num_rows, -1).astype(np.float64)
+def _matrix(rows: pa.RecordBatch) -> np.ndarray:
+    return rows["embedding"].flatten().to_numpy().reshape(len(rows), -1).astype(np.float64)
 
 
 def _usable(rows: DataFrame) -> DataFrame:

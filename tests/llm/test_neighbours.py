@@ -4,9 +4,10 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from fiscalake.llm.neighbours import ProjectedTree, chi_square_quantile, nearest_neighbours
+from fiscalake.llm.neighbours import nearest_neighbours
+from fiscalake.llm.projected_trees import ProjectedTree, Projection, chi_square_quantile
 from fiscalake.llm.queries import embedding_neighbours
-from tests.helpers import bag, frame
+from tests.helpers import bag, frame, measured
 from tests.llm.texts import with_clashing_columns
 
 
@@ -45,12 +46,27 @@ def test_the_stopping_test_spares_most_vectors_of_a_clustered_shard():
     chance = np.random.default_rng(2)
     matrix = np.repeat(chance.standard_normal((100, 64)), 50, axis=0) + 0.2 * chance.standard_normal((5_000, 64))
     matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
-    tree = ProjectedTree(np.arange(5_000), matrix, 12, 0)
-    found = tree.search(np.arange(0, 5_000, 50), matrix[::50], 10, chi_square_quantile(0.97, 12)).to_pylist()
+    tree = ProjectedTree(np.arange(5_000), matrix, Projection(64, 1.0, 12, 0.97, 0))
+    found = tree.search(np.arange(0, 5_000, 50), matrix[::50], 10, -math.inf).to_pylist()
     assert len(found) == 1_000 and all(row["query_id"] // 50 == row["vec_id"] // 50 for row in found)
     assert tree.verified < 0.05 * 100 * 5_000
 
 
+def test_shuffled_rows_grow_about_linearly_with_clustered_vectors(spark):
+    chance, shuffled = np.random.default_rng(3), []
+    for size in (2_000, 8_000):
+        matrix = np.repeat(chance.standard_normal((size // 100, 32)), 100, axis=0)
+        matrix += 0.1 * chance.standard_normal(matrix.shape)
+        matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
+        rows = vectors(spark, *enumerate(matrix.tolist()))
+        found = nearest_neighbours(rows, rows.where("vec_id % 5 = 0"), k=5, shard_rows=200, block_rows=200)
+        hits = bag(found.select("query_id", "vec_id"))
+        best = {(query, near) for query in range(0, size, 5) for near in np.argsort(-matrix @ matrix[query])[1:6]}
+        assert hits.total() == len(best) and len(best & hits.keys()) >= 0.95 * len(best)
+        shuffled.append(sum(measured(found, "Exchange", "shuffleRecordsWritten")))
+    assert shuffled[1] <= 6 * shuffled[0]
+
+
 def test_chi_square_quantile_agrees_with_the_tables():
     assert chi_square_quantile(0.95, 12) == pytest.approx(21.026, rel=0.002)
 

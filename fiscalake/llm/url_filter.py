@@ -15,11 +15,18 @@ from fiscalake.scratch import materialize, materialize_measured
 ALLOW, BLOCK = "allow", "block"
 
 LISTED_RULES = "verdict string, host string, path string"
-MINED_RULES = "antecedent array<string>, verdict string, confidence double, support double, rarest string"
+MINED_RULES = "antecedent array<array<string>>, verdict string, confidence double, support double, rarest array<string>"
 
 _URL = r"(?s)://([^/?#]*)([^?#]*)(?:\?([^#]*))?"
 _VERDICT_ITEM = "verdict:"
 
+# The number of frequent itemsets is estimated from this many times 64 baskets.
+_SAMPLE_WORDS = 32
+
+
+class TooManyItemsetsError(ValueError):
+    """The URLs have so many frequent combinations of tokens that mining them would not end."""
+
 
 def apply_rule_list(pages: DataFrame, rules: DataFrame) -> DataFrame:
     """Give each page its `host` and `path`, and the `rule` and `verdict` of the list (`LISTED_RULES`).
@@ -51,6 +58,7 @@ def mine_rules(
     min_support: float = 0.01,
     min_confidence: float = 0.9,
     min_count: int = 3,
+    max_itemsets: int = 500_000,
 ) -> DataFrame:
     """Learn which combinations of URL tokens imply which verdict, from rows with `url` and `verdict`.
 
@@ -58,9 +66,10 @@ def mine_rules(
     and be right in the share `min_confidence` of the rows that it fits. It is dropped if it does as well
     without one of its tokens. Rows without a verdict are ignored; repeated rows count each time.
 
-    FP-growth lists every subset of a frequent set, so it is spared what cannot change the rules: tokens
-    that always occur together count as one, and a token that is always right needs no company. Its work
-    still doubles with each further token that varies freely within the same frequent set.
+    FP-growth lists every subset of a frequent set, so it is spared what cannot change the rules. A token that
+    is always right needs no company, and tokens that always occur together are one class: an antecedent lists
+    classes, and fits a URL that has a token of each. The work still doubles with each token that varies freely
+    within a frequent set. So the itemsets are estimated first, and more than `max_itemsets` raise.
     """
     examples = labelled.where(F.col("verdict").isNotNull()).select(
         F.monotonically_increasing_id().alias("example"), "verdict", _tokens().alias("tokens")
@@ -91,60 +100,93 @@ def mine_rules(
         .groupBy("example", "verdict")
         .agg(F.array_append(items, F.concat(F.lit(_VERDICT_ITEM), "verdict")).alias("items"))
     )
-    growth = FPGrowth(minSupport=(needed - 1e-6) / seen["rows"], minConfidence=min_confidence)
-    implied = F.col("consequent")[0]
-    rules = (
-        growth.fit(materialize(baskets.select("items"), "baskets"))
-        .associationRules.where(implied.startswith(_VERDICT_ITEM))
-        .select(
-            F.sort_array("antecedent").alias("antecedent"),
-            F.substr(implied, F.lit(len(_VERDICT_ITEM) + 1)).alias("verdict"),
-            "confidence",
-            "support",
-        )
-    )
-    certain = frequent.where("certain IS NOT NULL").select(
-        F.array("token"), F.col("certain").cast("string"), F.lit(1.0), F.col("urls") / seen["rows"]
-    )
+    baskets, support = materialize(baskets.select("items"), "baskets"), (needed - 1e-6) / seen["rows"]
+    if (expected := estimate_itemsets(baskets, support)) > max_itemsets:
+        raise TooManyItemsetsError(f"about {expected:,.0f} itemsets are frequent; raise min_support or max_itemsets")
+    itemsets = materialize(FPGrowth(minSupport=support).fit(baskets).freqItemsets, "itemsets")
+    certain = frequent.dropna().selectExpr("array(item)", "string(certain)", "1D", "urls").distinct()
+    classes = frequent.groupBy("item", "urls").agg(F.expr("sort_array(collect_list(token)) AS tokens"))
     return (
-        _spelled_out(_most_general(materialize(rules, "rules")), frequent)
+        _most_general(_rules_of(itemsets, min_confidence))
         .union(certain)
-        .withColumn("token", F.explode("antecedent"))
-        .join(frequent, "token")
-        .groupBy(*rules.columns)
-        .agg(F.min(F.struct("urls", "token")).getField("token").alias("rarest"))
+        .withColumn("item", F.explode("antecedent"))
+        .join(classes, "item")
+        .groupBy(F.col("antecedent").alias("items"), "verdict", "confidence", "hits")
+        .agg(F.expr("sort_array(collect_list(tokens)) AS antecedent"), F.expr("min((urls, tokens)).tokens AS rarest"))
+        .selectExpr("antecedent", "verdict", "confidence", f"hits / {seen['rows']} AS support", "rarest")
+    )
+
+
+def estimate_itemsets(baskets: DataFrame, min_support: float) -> float:
+    """About how many sets of `items` are frequent, from a fixed sample of the baskets.
+
+    A frequent set is counted once if each basket that holds it counts it by one over its support. The prefixes
+    of a basket in a random order stand for all its subsets of their sizes, and bitmaps give their supports.
+    """
+    lots = baskets.withColumn("lot", F.xxhash64("items", F.monotonically_increasing_id()))
+    drawn = lots.orderBy("lot").limit(64 * _SAMPLE_WORDS).coalesce(1).withColumn("row", F.monotonically_increasing_id())
+    sample, seen = materialize_measured(drawn, "basket-sample", n=F.count("*"))
+    held = sample.select("row", F.explode("items").alias("item"))
+    words = (F.expr(f"bit_or(IF(row div 64 = {at}, shiftleft(1L, int(row % 64)), 0))") for at in range(_SAMPLE_WORDS))
+    support = "aggregate(set.bits, 0, (count, word) -> count + bit_count(word))"
+    total = f"set.total + IF(set.size > 0 AND {support} >= {min_support * seen['n']}, set.ways / {support}, 0)"
+    subsets = f"""
+        aggregate(
+            holders,
+            struct(array_repeat(-1L, {_SAMPLE_WORDS}) AS bits, 0 AS size, 1D AS ways, 0D AS total),
+            (set, next) -> struct(
+                zip_with(set.bits, next.bits, (one, other) -> one & other) AS bits,
+                set.size + 1 AS size,
+                set.ways * (size(holders) - set.size) / (set.size + 1) AS ways,
+                {total} AS total
+            ),
+            set -> {total}
+        )
+    """
+    return (
+        held.join(held.groupBy("item").agg(F.array(*words).alias("bits")), "item")
+        .groupBy("row")
+        .agg(F.expr("sort_array(collect_list(struct(xxhash64(row, item) AS lot, bits))) AS holders"))
+        .agg(F.expr(f"coalesce(sum({subsets}), 0)"))
+        .first()[0]
     )
 
 
 def apply_mined_rules(pages: DataFrame, rules: DataFrame) -> DataFrame:
-    """The `verdict`, `confidence` and `antecedent` of the best mined rule, for each page that one fits.
+    """The `verdict` and `confidence` of the best mined rule, and the tokens that fit it, for each page that has one.
 
-    Rules are indexed by their rarest token, so a URL meets only rules that it has a fair chance to fit.
+    Rules are indexed by their rarest class, so a URL meets only rules that it has a fair chance to fit.
     The most confident wins, then the best supported, then the one that blocks.
     """
     pages = one_row_per_id(pages.select("page_id", "url"), "page_id", "url")
-    index = lookup(rules, "rule-index", 4 * F.octet_length(F.array_join("antecedent", " ")))
+    rules = rules.withColumn("rule", F.xxhash64(F.to_json("antecedent"), "verdict"))
+    rules = lookup(rules, "mined-rules", 4 * F.octet_length(F.array_join(F.flatten("antecedent"), " ")))
+    index = lookup(rules.select("rule", F.explode("rarest").alias("token")), "rule-index", F.octet_length("token"))
+    fitting = F.transform("antecedent", lambda tokens: F.array_max(F.array_intersect(tokens, "tokens")))
     best = F.max(F.struct("confidence", "support", F.col("verdict") == BLOCK, "verdict", "antecedent"))
     return (
         pages.select("page_id", _tokens().alias("tokens"))
-        .withColumn("rarest", F.explode_outer("tokens"))
-        .join(index, "rarest")
-        .where(F.size(F.array_except("antecedent", "tokens")) == 0)
+        .withColumn("token", F.explode_outer("tokens"))
+        .join(index, "token")
+        .join(rules, "rule")
+        .withColumn("antecedent", F.sort_array(fitting))
+        .where(F.forall("antecedent", lambda token: token.isNotNull()))
         .groupBy("page_id")
         .agg(best.alias("best"))
         .select("page_id", "best.verdict", "best.confidence", "best.antecedent")
     )
 
 
-def filter_urls(pages: DataFrame, rule_list: DataFrame, labelled: DataFrame | None = None) -> DataFrame:
+def filter_urls(pages: DataFrame, rule_list: DataFrame, labelled: DataFrame | None = None, **mining) -> DataFrame:
     """Judge every page: by the rule list, else by the best mined rule, else as allowed.
 
-    Rules are mined from `labelled`, or without it from the verdicts that the list gives to `pages`.
+    Rules are mined from `labelled`, or without it from the verdicts that the list gives to `pages`;
+    `mining` holds further arguments for `mine_rules`.
     A row has `page_id`, `host`, `path`, the listed `rule` and the `verdict`, and where a mined rule
     decided, its tokens (`mined_rule`) and `confidence`.
     """
     listed = materialize(apply_rule_list(pages, rule_list), "listed-urls")
-    rules = mine_rules(listed if labelled is None else labelled)
+    rules = mine_rules(listed if labelled is None else labelled, **mining)
     mined = apply_mined_rules(listed.where("rule IS NULL"), rules).withColumnRenamed("verdict", "mined")
     return listed.join(mined, "page_id", "left").select(
         "page_id",
@@ -171,17 +213,18 @@ def _tokens() -> Column:
     return F.array_distinct(F.concat(marked("host", 1), marked("path", 2), marked("query", 3)))
 
 
-def _spelled_out(rules: DataFrame, frequent: DataFrame) -> DataFrame:
-    """Each rule over items once for every choice of one token per item."""
-    spelled, seen = materialize_measured(rules, "general-rules", longest=F.max(F.size("antecedent")))
-    spelled = spelled.withColumn("tokens", F.array().cast("array<string>"))
-    for at in range(seen["longest"] or 0):
-        spelled = (
-            spelled.withColumn("item", F.get("antecedent", at))
-            .join(frequent.select("item", "token"), "item", "left")
-            .select(*rules.columns, F.array_append("tokens", F.col("token")).alias("tokens"))
-        )
-    return spelled.withColumn("antecedent", F.sort_array(F.array_compact("tokens"))).drop("tokens")
+def _rules_of(itemsets: DataFrame, min_confidence: float) -> DataFrame:
+    """The confident rules that imply a verdict, with their `hits`. Spark's own would imply every token too."""
+    is_verdict = f"startswith(item, '{_VERDICT_ITEM}')"
+    sets = itemsets.selectExpr(
+        f"sort_array(filter(items, item -> NOT {is_verdict})) AS antecedent",
+        f"substr(get(filter(items, item -> {is_verdict}), 0), {len(_VERDICT_ITEM) + 1}) AS verdict",
+        "freq AS hits",
+    )
+    fits = sets.where("verdict IS NULL").selectExpr("antecedent", "hits AS fits")
+    paired = sets.where("verdict IS NOT NULL").join(fits, "antecedent")
+    rules = paired.selectExpr("antecedent", "verdict", "hits / fits AS confidence", "hits")
+    return materialize(rules.where(F.col("confidence") >= min_confidence), "rules")
 
 
 def _most_general(rules: DataFrame) -> DataFrame:

@@ -2,13 +2,23 @@
 
 import random
 import re
-from itertools import combinations
+from itertools import combinations, product
 
 import pyarrow.parquet as pq
+import pytest
 
 from fiscalake.llm.corpus import literal_table
 from fiscalake.llm.queries import URL_RULES, url_verdicts
-from fiscalake.llm.url_filter import LISTED_RULES, filter_urls, mine_rules
+from fiscalake.llm.url_filter import (
+    LISTED_RULES,
+    MINED_RULES,
+    TooManyItemsetsError,
+    apply_mined_rules,
+    apply_rule_list,
+    estimate_itemsets,
+    filter_urls,
+    mine_rules,
+)
 from tests.helpers import bag, frame
 from tests.llm.texts import ascii_lower, plans_written, prose, with_clashing_columns
 
@@ -28,6 +38,11 @@ def pages(spark, *urls, also=()):
     return with_clashing_columns(frame(spark, "page_id long, url string", *enumerate(urls), *also))
 
 
+def spelled_out(rules) -> list[tuple]:
+    """Each rule once for every choice of one token per class."""
+    return [(" ".join(sorted(tokens)), *rule[1:4]) for rule in rules.collect() for tokens in product(*rule.antecedent)]
+
+
 def test_listed_rules_decide_as_brute_force_and_mined_ones_the_rest_without_python(spark, data_dir, monkeypatch):
     table = pq.read_table(f"{data_dir}/pages.parquet").to_pydict()
     found, plans = plans_written(monkeypatch, lambda: url_verdicts(spark, data_dir))
@@ -65,7 +80,38 @@ def test_mined_rules_equal_counting_every_combination(spark):
     ]
     urls = [":///" + "/".join(basket) for basket in baskets]
     rules = mine_rules(frame(spark, "url string, verdict string", *zip(urls, verdicts), (":///a", None)), 0.05)
-    assert bag(rules.selectExpr("array_join(antecedent, ' ')", "verdict", "confidence", "support")) == bag(expected)
+    assert bag(spelled_out(rules)) == bag(expected)
+
+    unseen, decided = [tokens for size in range(7) for tokens in combinations("abcdef", size)], []
+    for page_id, tokens in enumerate(unseen):
+        fitting = [rule for rule in expected if set(rule[0].split()) <= {f"path:{token}" for token in tokens}]
+        decided += [(page_id, *rule[1:3]) for rule in sorted(fitting, key=lambda rule: (*rule[2:], rule[1]))[-1:]]
+    found = apply_mined_rules(pages(spark, *(":///" + "/".join(tokens) for tokens in unseen)), rules)
+    assert bag(found.drop("antecedent")) == bag(decided)
+
+
+def test_of_equally_good_rules_the_one_that_blocks_wins(spark):
+    urls = pages(spark, "http://a.b.c/de")
+    rule_list = frame(spark, LISTED_RULES, ("allow", "a.b.c", "/"), ("block", "b.c", "/de"), ("allow", "b.c", "/de"))
+    assert bag(apply_rule_list(urls, rule_list).select("rule", "verdict")) == bag([("b.c/de", "block")])
+    verdicts = {"host:a": "allow", "host:b": "block", "host:c": "allow"}
+    mined = frame(spark, MINED_RULES, *(([[token]], verdict, 0.9, 0.1, [token]) for token, verdict in verdicts.items()))
+    assert apply_mined_rules(urls, mined).first().verdict == "block"
+
+
+def test_estimated_itemsets_are_near_their_true_number(spark):
+    chance = random.Random(2)
+    baskets = [[item for item in "abcdefghij" if chance.random() < 0.6] for _ in range(300)]
+    subsets = bag([own for basket in baskets for size in range(1, 11) for own in combinations(basket, size)])
+    estimate = estimate_itemsets(frame(spark, "items array<string>", *zip(baskets)), 14.5 / 300)
+    assert estimate == pytest.approx(sum(count >= 15 for count in subsets.values()), rel=0.25)
+
+
+def test_urls_with_too_many_optional_parameters_are_refused_before_mining(spark):
+    chance = random.Random(3)
+    urls = [":///?" + "&".join(f"p{at}" for at in range(20) if chance.random() < 0.8) for _ in range(500)]
+    with pytest.raises(TooManyItemsetsError, match="raise min_support"):
+        mine_rules(frame(spark, "url string, verdict string", *zip(urls, ["allow", "block"] * 250)))
 
 
 def test_a_combination_blocks_where_neither_token_does(spark):
@@ -84,8 +130,8 @@ def test_long_templated_urls_are_learned_from_by_all_their_tokens(spark):
     rules = mine_rules(frame(spark, "url string, verdict string", *examples))
     expected = ["path:bets path:free", "path:free path:now", *(f"query:own{at}" for at in range(40))]
     expected += [f"path:{word} query:shared{at}" for word in ("free", "bets", "now") for at in range(40)]
-    found = rules.selectExpr("array_join(antecedent, ' ')", "verdict", "confidence", "support")
-    assert bag(found) == bag([(tokens, "block", 1.0, 0.3) for tokens in expected])
+    assert rules.count() == 4
+    assert bag(spelled_out(rules)) == bag([(tokens, "block", 1.0, 0.3) for tokens in expected])
 
 
 def test_no_pages(spark):

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fiscalake.llm.corpus import literal_table, lookup, texts_of
+from fiscalake.llm.license_texts import KEY_PHRASES, NAMES, NOTICES
 from fiscalake.llm.rolling import ascii_lower, run_hashes, widths_of, with_value, word_runs
 
 # A word is a run of ASCII letters and digits and of any characters beyond ASCII. The separators are listed
@@ -15,54 +16,17 @@ from fiscalake.llm.rolling import ascii_lower, run_hashes, widths_of, with_value
 _SEPARATORS = "".join(f"\\x{code:02x}" for code in range(128) if not chr(code).isalnum())
 _WORD = f"[^{_SEPARATORS}]+"
 
-# Short phrases that signal terms of use, with their labels.
-KEY_PHRASES = (
-    ("cc-by", "cc by"),
-    ("gpl", "general public license"),
-    ("reserved", "all rights reserved"),
-)
-
-# The names and opening sentences of widely used licences, with their labels.
-NOTICES = (
-    ("agpl", "GNU Affero General Public License"),
-    ("apache-2.0", "Licensed under the Apache License, Version 2.0"),
-    ("apache-2.0", "SPDX-License-Identifier: Apache-2.0"),
-    (
-        "bsd",
-        "Redistribution and use in source and binary forms, with or without modification, are permitted "
-        "provided that the following conditions are met",
-    ),
-    ("cc-by", "Creative Commons Attribution"),
-    ("cc-by-nc", "CC BY-NC"),
-    ("cc-by-nd", "CC BY-ND"),
-    ("cc-by-sa", "CC BY-SA"),
-    ("cc0", "CC0 1.0 Universal"),
-    (
-        "gpl",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the "
-        "GNU General Public License as published by the Free Software Foundation",
-    ),
-    (
-        "isc",
-        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without "
-        "fee is hereby granted",
-    ),
-    ("lgpl", "GNU Lesser General Public License"),
-    ("mit", "MIT License"),
-    ("mit", "SPDX-License-Identifier: MIT"),
-    (
-        "mit",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
-        'associated documentation files (the "Software"), to deal in the Software without restriction',
-    ),
-    ("mpl-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
-    ("unlicense", "This is free and unencumbered software released into the public domain"),
-)
-
 
 def known_licenses(spark: SparkSession) -> DataFrame:
-    """`KEY_PHRASES` and `NOTICES` as templates."""
-    return literal_table(spark, "label string, template string", KEY_PHRASES + NOTICES)
+    """`KEY_PHRASES`, `NAMES` and `NOTICES` as templates."""
+    whole = [(label, name, name) for label, name in (*KEY_PHRASES, *NAMES)]
+    return literal_table(spark, "label string, required string, template string", [*whole, *NOTICES])
+
+
+def is_outermost() -> Column:
+    """Whether a found span lies within no longer one. The start of a licence's name is often that of another."""
+    extent = F.struct("last_word", (-F.col("first_word")).alias("start"))
+    return extent == F.max(extent).over(Window.partitionBy("doc_id").orderBy("first_word"))
 
 
 def count_words(text: Column) -> Column:
@@ -80,12 +44,16 @@ def find_licenses(
     Diagonals are merged if they are at most `drift` times the template's length apart. A template of
     up to `k` words must be quoted exactly. Case of A to Z and ASCII punctuation do not matter.
 
+    Different licences share most of their wording. So if `templates` has a column `required`, a span must also
+    hold that phrase word for word: the licence's name and version, or the clause that sets it apart.
+
     Documents and templates without words match nothing, and a repeated template counts once. Null texts,
     null and repeated ids and further columns of documents are treated as by `texts_of`.
     """
-    texts = texts_of(documents)
+    texts, required = texts_of(documents), "coalesce(required, '')" if "required" in templates.columns else "''"
+    distinct = templates.groupBy("label", "template").agg(F.expr(f"max({required}) AS required"))
     patterns = (
-        with_value(templates.select("label", "template").distinct(), "wanted", _words(F.col("template")))
+        with_value(distinct, "wanted", _words(F.col("template")))
         .where(F.size("wanted") > 0)
         .withColumns({"pattern": F.xxhash64("label", "template"), "width": F.least(F.size("wanted"), F.lit(k))})
     )
@@ -151,10 +119,14 @@ def _verify(texts: DataFrame, patterns: DataFrame, spans: DataFrame) -> DataFram
         starts = F.sequence(F.lit(1), F.size(words) - F.col("width") + 1)
         return F.array_distinct(F.transform(starts, lambda at: F.array_join(F.slice(words, at, F.col("width")), " ")))
 
+    def spaced(words: Column) -> Column:
+        return F.concat_ws(" ", F.lit(""), words, F.lit(""))
+
     score = F.size(F.array_intersect(grams("wanted"), grams("found"))) / F.size(grams("wanted"))
     return (
         with_value(suspects, "words", _words(F.col("text")))
         .select("doc_id", F.inline(F.transform("spans", with_words)))
         .join(patterns, "pattern")
+        .where(F.contains(spaced(F.col("found")), spaced(_words(F.col("required")))))
         .select("doc_id", "label", "template", "first_word", "last_word", score.alias("score"))
     )

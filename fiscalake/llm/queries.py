@@ -10,7 +10,8 @@ from fiscalake.llm.decontamination import find_contamination
 from fiscalake.llm.divergence import profile_sources
 from fiscalake.llm.jaccard import near_duplicate_groups
 from fiscalake.llm.learning import labelled_texts
-from fiscalake.llm.licenses import KEY_PHRASES, count_words, find_licenses, known_licenses
+from fiscalake.llm.license_texts import KEY_PHRASES
+from fiscalake.llm.licenses import count_words, find_licenses, is_outermost, known_licenses
 from fiscalake.llm.neighbours import nearest_neighbours
 from fiscalake.llm.packing import pack_batches
 from fiscalake.llm.passages import cut_spans, find_repeated_passages
@@ -24,6 +25,9 @@ from fiscalake.sinks.table import Table
 
 CONTEXT_TOKENS = 4096
 
+# The session setting that names a lasting folder for token counts.
+TOKEN_CACHE = "spark.fiscalake.tokenCache"
+
 # The scores from which a document counts as good, and as toxic.
 GOOD_SCORE, TOXIC_SCORE = 0.5, 0.3
 
@@ -43,9 +47,12 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def lengths_of(documents: DataFrame, tokenizer: str | PathLike | None = None, cache: str | None = None) -> DataFrame:
-    """Token counts by a vocabulary file. Without a `cache` folder, a new one lasts as long as the application."""
+    """Token counts by a vocabulary file, cached in the folder `cache` or else in the one that the session names.
+
+    Without either, a new cache lasts as long as the application.
+    """
     spark = documents.sparkSession
-    table = Table(spark, cache or scratch_dir(spark, "token-cache"))
+    table = Table(spark, cache or spark.conf.get(TOKEN_CACHE, None) or scratch_dir(spark, "token-cache"))
     return count_tokens(documents, Tokenizer.from_file(tokenizer), table)
 
 
@@ -104,9 +111,9 @@ def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 20 == 0), k=20)
 
 
-def training_batches(spark: SparkSession, folder: str) -> DataFrame:
+def training_batches(spark: SparkSession, folder: str, cache: str | None = None) -> DataFrame:
     """Every document cut to the context length and placed in a batch of sequences of similar length."""
-    return pack_batches(lengths_of(read_table(spark, folder, "documents")), CONTEXT_TOKENS)
+    return pack_batches(lengths_of(read_table(spark, folder, "documents"), cache=cache), CONTEXT_TOKENS)
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
@@ -144,6 +151,8 @@ def license_scan(spark: SparkSession, folder: str) -> DataFrame:
     base_start = F.when(is_base, F.col("first_word").cast("long"))
     found = (
         find_licenses(documents, known_licenses(spark))
+        .withColumn("counts", is_base | is_outermost())
+        .where("counts")
         .groupBy("doc_id")
         .agg(
             F.count(base_start).alias("n_base"),

@@ -1,12 +1,14 @@
+import random
 import re
 
 import pyarrow.parquet as pq
 
 from fiscalake.llm import corpus
-from fiscalake.llm.licenses import KEY_PHRASES, find_licenses, known_licenses
+from fiscalake.llm.license_texts import KEY_PHRASES, NAMES, NOTICES
+from fiscalake.llm.licenses import find_licenses, known_licenses
 from fiscalake.llm.queries import license_scan
 from tests.helpers import bag, frame
-from tests.llm.texts import ascii_lower, documents, edited, plans_written, prose
+from tests.llm.texts import ascii_lower, documents, edited, plans_written, prose, runs_of
 
 
 def key_phrases_of(doc_id: int, text: str | None) -> tuple:
@@ -49,6 +51,56 @@ def test_neighbouring_diagonals_are_merged_and_spans_verified(spark, monkeypatch
     assert bag(found.drop("template")) == bag([(0, "own", 2, 42, 34 / 40), (3, "own", 0, 41, 1), (3, "own", 42, 83, 1)])
 
 
+def test_a_label_needs_the_name_and_version_of_its_licence(spark, tmp_path):
+    # The private agreement is made up for the test.
+    cases = {
+        "Creative Commons Attribution-NonCommercial-NoDerivatives 4.0": "cc-by-nc-nd",
+        "Creative Commons Attribution 4.0 International": "cc-by",
+        "Licensed under the Apache License, Version 1.1": "apache-1.1",
+        "This Source Code Form is subject to the terms of the Acme Private Agreement": "",
+        NOTICES[0][2].replace("the Apache License", "the Acme License"): "",
+        NOTICES[1][2].replace("are permitted", "are not permitted"): "",
+        NOTICES[2][2].replace("the copyright holder", "Acme and Sons Limited"): "bsd-3-clause",
+    }
+    own = [(text, label) for label, *_, text in (*NAMES, *NOTICES)]
+    documents(spark, *cases, *dict(own)).write.parquet(f"{tmp_path}/documents.parquet")
+    found = license_scan(spark, str(tmp_path)).sort("doc_id").collect()
+    assert [row.labels for row in found[: len(cases)]] == list(cases.values())
+    for row, (_, label) in zip(found[len(cases) :], own, strict=True):
+        assert set(row.labels.split(",")) == {label, row.base_labels or label}
+
+
+def spans_by_voting(words: list[str], wanted: list[str]) -> list[tuple]:
+    grams, bands = runs_of(wanted, 3), []
+    votes = [(at - place, at) for at, run in enumerate(runs_of(words, 3)) for place, g in enumerate(grams) if g == run]
+    for diagonal, at in sorted(votes):
+        if not bands or diagonal - bands[-1][-1][0] > int(0.2 * len(grams)):
+            bands.append([])
+        bands[-1].append((diagonal, at))
+    voted = [[at for _, at in band] for band in bands if len(band) / len(set(grams)) >= 0.6]
+    held = [(min(at), max(at) + 2, set(runs_of(words[min(at) : max(at) + 3], 3)) & set(grams)) for at in voted]
+    return [(first, last, score) for first, last, own in held if (score := len(own) / len(set(grams))) >= 0.6]
+
+
+def test_spans_equal_those_of_voting_by_hand(spark):
+    chance = random.Random(1)
+    templates = {f"t{at}": chance.choices("abcdef", k=chance.randint(3, 40)) for at in range(8)}
+
+    def garbled(words: list[str]) -> list[str]:
+        return [new for word in words for new in chance.choices([[word], [], [word, "x"], ["y"]], [40, 1, 1, 1])[0]]
+
+    texts = [[w for words in chance.choices(list(templates.values()), k=3) for w in garbled(words)] for _ in range(60)]
+    listed = frame(spark, "label string, template string", *((label, " ".join(t)) for label, t in templates.items()))
+    expected = [
+        (doc_id, label, *span)
+        for doc_id, words in enumerate(texts)
+        for label, wanted in templates.items()
+        for span in spans_by_voting(words, wanted)
+    ]
+    found = find_licenses(documents(spark, *map(" ".join, texts)), listed)
+    assert len(expected) > 100 and bag(found.drop("template")) == bag(expected)
+
+
 def test_no_documents_or_no_templates(spark):
     assert find_licenses(documents(spark), known_licenses(spark)).collect() == []
     assert find_licenses(documents(spark, "cc by"), known_licenses(spark).limit(0)).collect() == []

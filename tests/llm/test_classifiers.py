@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from fiscalake.llm import queries
 from fiscalake.llm.learning import fit_hinge, labelled_texts
-from fiscalake.llm.quality import fit_quality
+from fiscalake.llm.quality import fit_quality, indicators
 from fiscalake.llm.string_kernel import DECAY, ORDER, nystroem_map, similarity_to
-from fiscalake.llm.toxicity import fit_toxicity, toxic_sentences
+from fiscalake.llm.toxicity import ToxicityModel, fit_toxicity, toxic_sentences
 from tests.helpers import bag, frame
 from tests.llm.texts import documents, prose
 
@@ -50,14 +50,14 @@ def test_held_out_accuracy(spark, large_dir, query, label, fold, folds, cut):
 
 
 @pytest.mark.parametrize("query, label, fold, folds, cut", QUERIES)
-def test_held_out_labels_other_columns_and_partitioning_change_no_score(
+def test_held_out_labels_other_columns_repeated_rows_and_partitioning_change_no_score(
     spark, test_data, tmp_path, query, label, fold, folds, cut
 ):
     folder = str(test_data / "sf0.001")
     flipped = F.expr(f"IF(crc32(string(doc_id)) % {folds} = {fold}, 1 - {label}, {label})")
     queries.read_table(spark, folder, "labels").withColumn(label, flipped).write.parquet(f"{tmp_path}/labels.parquet")
     texts = queries.read_table(spark, folder, "documents").select("doc_id", "text")
-    texts.repartition(3).write.parquet(f"{tmp_path}/documents.parquet")
+    texts.union(texts.where("doc_id < 9")).repartition(3).write.parquet(f"{tmp_path}/documents.parquet")
     before, after = (dict(query(spark, path).select("doc_id", "score").collect()) for path in (folder, str(tmp_path)))
     assert before == pytest.approx(after, abs=1e-4)
 
@@ -86,21 +86,53 @@ def test_quality_carries_over_to_new_words_and_to_odd_texts(spark):
     assert applied(spark, model.score) == []
 
 
+def test_quality_ratios_and_scores_equal_counting_text_by_text(spark):
+    sides = [prose(9, seed % 7).upper() for seed in range(20)], [prose(12, seed % 5) for seed in range(30)]
+    model, unseen = fit_quality(examples(spark, *sides)), [sides[0][0], sides[1][0], f"{sides[0][1]} {sides[1][2]}"]
+
+    def cells(text: str) -> list[int]:
+        return indicators(pa.array([text]), len(model.ratios)).values.tolist()
+
+    bad, good = (Counter(cell for text in side for cell in cells(text)) for side in sides)
+    prior, counted = 2 / (bad.total() + good.total()), (cell for cell, count in (bad + good).items() if count >= 3)
+    ratios = {c: np.log((good[c] / good.total() + prior) / (bad[c] / bad.total() + prior)) for c in counted}
+    assert {cell: model.ratios[cell] for cell in np.flatnonzero(model.ratios)} == pytest.approx(ratios, abs=1e-5)
+    for text, score in zip(unseen, applied(spark, model.score, *unseen)):
+        scaled = np.array([ratios.get(cell, 0) for cell in cells(text)])
+        margin = scaled @ model.weights[cells(text)] / max(np.linalg.norm(scaled), 1) + model.bias
+        assert score == pytest.approx(1 / (1 + np.exp(-4 * margin)), abs=1e-5)
+
+
 def test_quality_without_examples_or_with_one_label(spark):
     fitted = [fit_quality(examples(spark, *sides)) for sides in (([], []), (["a b"], []), ([], ["a b"]))]
     neither, bad, good = (applied(spark, model.score, "c d")[0] for model in fitted)
     assert bad < neither == 0.5 < good
 
 
+def unit_vector(word: str) -> dict[str, float]:
+    marked, weights = f" {word} ", Counter()
+    for places in combinations(range(len(marked)), ORDER):
+        weights["".join(marked[at] for at in places)] += DECAY ** (places[-1] - places[0] + 1)
+    return {part: weight / np.linalg.norm(list(weights.values())) for part, weight in weights.items()}
+
+
+def test_toxicity_scores_equal_those_of_a_plain_kernel_machine(spark):
+    duals, similarity = np.array([2.0, 1.5, 1.0, -0.5], np.float32), similarity_to(pa.array(INSULTS))
+    model = ToxicityModel(similarity.codes, similarity.table @ duals, -0.7, worst_words=3, slope=1.5, offset=0.2)
+    texts = ["you Block-head, you nincompop of a dimwit", "dimwitted", "a buffoon", prose(30, 1)]
+
+    def margin(word: str) -> float:
+        own = unit_vector("".join(filter(str.isalpha, word.lower())))
+        return duals @ [sum(own.get(part, 0) * v for part, v in unit_vector(mark).items()) for mark in INSULTS] - 0.7
+
+    worst = [np.clip(sorted(map(margin, text.split()))[-3:], -1, 1).mean() for text in texts]
+    expected = 1 / (1 + np.exp(-4 * (1.5 * np.array(worst) + 0.2)))
+    assert [row.score for row in applied(spark, model.judge, *texts)] == pytest.approx(expected, abs=1e-5)
+
+
 @settings(database=None, deadline=None)
 @given(st.lists(st.text("abcñ", min_size=1, max_size=9), min_size=1, max_size=5))
 def test_the_kernel_equals_its_definition_and_nystroem_is_exact_on_the_landmarks(words):
-    def unit_vector(word):
-        marked, weights = f" {word} ", Counter()
-        for places in combinations(range(len(marked)), ORDER):
-            weights["".join(marked[at] for at in places)] += DECAY ** (places[-1] - places[0] + 1)
-        return {part: weight / np.linalg.norm(list(weights.values())) for part, weight in weights.items()}
-
     vectors = [unit_vector(word) for word in words]
     expected = np.array([[sum(a[part] * b[part] for part in a.keys() & b) for b in vectors] for a in vectors])
     kernel = similarity_to(pa.array(words)).evaluate(pa.array(words))
@@ -129,7 +161,8 @@ def test_one_lookalike_is_excused_only_if_the_labels_excuse_it(spark):
     clean = [text(seed, int(seed < 1_004)) for seed in range(1_000, 1_400)]
     labelled = examples(spark, clean, [text(seed, 2 + seed % 2) for seed in range(80)])
     texts = [text(9_000, 0), text(9_001, 1), text(9_002, 2), "dimwit dimwit", f"{clean[-1] * 9_000} {text(9_003, 3)}"]
-    for worst_words, expected in ((3, [0, 0, 1, 1, 1]), (1, [0, 1, 1, 1, 1])):
+    texts.append("Dimwit!")
+    for worst_words, expected in ((3, [0, 0, 1, 1, 1, 1]), (1, [0, 1, 1, 1, 1, 1])):
         model = fit_toxicity(labelled, passes=2, worst_words=worst_words)
         assert [row.score >= 0.3 for row in applied(spark, model.judge, *texts)] == expected
 

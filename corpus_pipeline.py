@@ -2,7 +2,8 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the folder that holds
 `labels` and `benchmark`. All but the last return the columns that they were given. As in the operators,
-a row without an id is dropped, and of rows that share one the greatest text stays.
+a row without an id is dropped, and of rows that share one the greatest text stays, the other columns
+breaking a tie. Every stage reads texts of any length whole, and turns no documents into no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,19 +19,23 @@ from fiscalake.scratch import materialize
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality classifier rejects."""
+    """Drop the documents that the quality classifier rejects, and those whose text is null or blank."""
     model = quality_model(docs, read_table(spark, sf_dir, "labels"))
     docs = one_row_per_id(docs)
-    return without(docs, docs.where(model.score(F.col("text")) < GOOD_SCORE))
+    text = F.coalesce("text", F.lit(""))
+    return without(docs, docs.where(~text.rlike(r"\S") | (model.score(text) < GOOD_SCORE)))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of near duplicates."""
+    """Keep the document with the least id of each group of near duplicates; null and blank texts all stay."""
     return without(one_row_per_id(docs), near_duplicate_groups(docs).where("doc_id <> component_id"))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out what an earlier document has, update `n_chars`, and drop a document if that leaves no word."""
+    """Cut out what an earlier document has, update `n_chars`, and drop a document if that leaves no word.
+
+    A text that is null, blank or shorter than a passage stays as it is.
+    """
     was_cut = F.size("spans") > 0
     rows = cut_spans(docs, find_repeated_passages(docs)).where(~was_cut | F.col("text").rlike(r"\S"))
     document = F.col("document").withField("text", F.col("text"))
@@ -41,12 +46,16 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that give away an item of the benchmark."""
+    """Drop the documents that give away an item of the benchmark, which no null or blank text does."""
     return without(one_row_per_id(docs), find_contamination(docs, read_table(spark, sf_dir, "benchmark")))
 
 
 def pack_into_batches(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Count the tokens of what is left, and place all of them in batches."""
+    """Count the tokens of what is left, and place all of them in batches.
+
+    A text longer than the context is split, and one without tokens gets one row without a batch. Counts are
+    cached in the folder that the session setting `spark.fiscalake.tokenCache` names, if any.
+    """
     return pack_batches(lengths_of(docs), CONTEXT_TOKENS)
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from fiscalake.llm.corpus import among, texts_of
 from fiscalake.llm.words import SMALL_CHUNK_BYTES, bounds_of, chunks
+from fiscalake.operators.totals import group_for_lookup
 from fiscalake.scratch import materialize
 from fiscalake.sinks.table import Table
 
@@ -67,7 +68,7 @@ def count_tokens(
 
     The digest of every text is looked up in `cache` under the tokenizer's digest. One text per missing
     digest is encoded, and these counts are appended to the cache in one step. Only digests are grouped,
-    so a text with any number of copies is no burden.
+    so a text with any number of copies is no burden. An entry that the cache holds twice counts once.
 
     Texts are normalised before they are digested and counted. By default that only makes null empty,
     since any further change, which `normalise` may make, can change a count. Null and repeated ids and
@@ -80,7 +81,8 @@ def count_tokens(
     digests = materialize(texts.select("doc_id", F.octet_length("text").alias("n_bytes"), digest), "digests")
 
     def cached() -> DataFrame:
-        return cache.read().where(F.col("tokenizer") == tokenizer.digest)
+        entries = cache.read().where(F.col("tokenizer") == tokenizer.digest)
+        return group_for_lookup(entries, ["digest"], F.min("n_tokens").alias("n_tokens"))
 
     misses = digests.groupBy("digest").agg(F.min("doc_id").alias("doc_id"))
     if cache.exists():

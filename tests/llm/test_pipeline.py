@@ -1,13 +1,17 @@
 """The stages on a small corpus with planted cases, which are made up for the tests."""
 
+from collections import Counter
+from functools import partial
+
 import pyarrow.parquet as pq
 import pytest
 
 from corpus_pipeline import STAGES, run
-from fiscalake.llm.queries import read_table
+from fiscalake.llm.queries import TOKEN_CACHE, read_table
 from fiscalake.scratch import materialize
-from tests.helpers import frame
-from tests.llm.texts import edited, with_clashing_columns
+from fiscalake.session import run_together
+from tests.helpers import bag, frame, settings
+from tests.llm.texts import edited, prose, with_clashing_columns
 
 
 @pytest.fixture(scope="module")
@@ -38,7 +42,7 @@ def test_each_stage_removes_its_own_cases_and_nothing_else_of_them(spark, folder
     kept = []
     for name, stage in STAGES[:-1]:
         before, docs = docs, materialize(stage(spark, docs, folder), name)
-        assert docs.dtypes == before.dtypes
+        assert docs.dtypes == before.dtypes and docs.where("text IS NULL").isEmpty()
         kept.append(sorted(row.doc_id - 1000 for row in docs.where("doc_id >= 1000").collect()))
     assert kept == [[0, 2, 3, 4, 5, 6, 7], [0, 4, 5, 6, 7], [0, 4, 5, 7], [0, 4, 5]]
     left = {row.doc_id: row for row in docs.collect()}
@@ -47,6 +51,18 @@ def test_each_stage_removes_its_own_cases_and_nothing_else_of_them(spark, folder
     assert {row.doc_id for row in STAGES[-1][1](spark, docs, folder).collect()} == left.keys()
 
 
+def test_each_later_stage_takes_null_blank_very_long_and_tied_rows(spark, folder, warehouse):
+    long = prose(60_000, 1)
+    rows = [(1, None, "a"), (2, "", "a"), (3, " ", "a"), (4, long, "a"), (5, "tied", "a"), (5, "tied", "b")]
+    docs = frame(spark, "doc_id long, text string, source string", *rows)
+    for result in run_together(spark, [partial(stage, spark, docs, folder) for _, stage in STAGES[1:-1]]):
+        assert bag(result) == bag([*rows[:4], rows[5]])
+    with settings(spark, {TOKEN_CACHE: f"{warehouse.path}/cache"}):
+        placed = Counter(row.doc_id for row in STAGES[-1][1](spark, docs, folder).collect())
+    assert placed.pop(4) > 60_000 / 4_096 and placed == dict.fromkeys([1, 2, 3, 5], 1)
+    assert warehouse.read("cache").count() == 4
+
+
 def test_no_documents(spark, folder, tmp_path):
     for name in ("documents", "labels", "benchmark"):
         read_table(spark, folder, name).limit(0).write.parquet(f"{tmp_path}/{name}.parquet")

@@ -62,6 +62,13 @@ def test_only_distinct_misses_are_encoded_and_hits_come_from_the_cache(spark, wa
     assert (cache.read_last_load().count(), cache.read().count()) == (1, 3)
 
 
+def test_a_repeated_cache_entry_doubles_no_document(spark, warehouse, pieces):
+    cache = warehouse.table("cache")
+    first = bag(count_tokens(documents(spark, "one", "two"), pieces, cache))
+    cache.append(cache.read())
+    assert bag(count_tokens(documents(spark, "one", "two"), pieces, cache)) == first
+
+
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_another_tokenizer_shares_the_cache_but_not_the_counts(spark, warehouse, pieces, name):
     path, text = Path(os.environ["TOKENIZER_DIR"], name), f"{prose(200, 1)} <|endoftext|>"

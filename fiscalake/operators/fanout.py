@@ -47,12 +47,15 @@ def join_phases_and_lines(
 ) -> DataFrame:
     """Join movements to their phases and their lines, so that no key's rows all come from one task.
 
-    A phase's key is a movement's without its last column. The keys are counted at once, in one pass;
+    A phase's key is a movement's without its last column. The keys are counted at once;
     `counted` stands in for `movements` there, and may be a cheaper plan with about the same rows per key.
     """
     same_phase = list(same_movement[:-1])
     sides = {"m": counted.select(*same_movement), "p": phases.select(*same_phase), "l": lines.select(*same_movement)}
     phase = F.xxhash64(*same_phase)
+    # Whole phases are quicker to count, and nearly always show already that no key can be heavy.
+    if not _heaviest(_count_sides(sides, phase), F.expr("p * m * greatest(l, 1)")):
+        return movements.join(phases, same_phase).join(lines, list(same_movement))
     counts = (
         _count_sides(sides, phase.alias("phase"), same_movement[-1])
         .groupBy("phase")

@@ -5,9 +5,10 @@ from __future__ import annotations
 import math
 import os
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping
 from copy import copy
 from functools import cached_property, partial
+from itertools import accumulate
 
 import pyarrow as pa
 from pyarrow import fs
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
 from fiscalake.functions.binary import byte_range
+from fiscalake.operators.projection import literal
 from fiscalake.scratch import materialize, materialize_measured
 from fiscalake.sources.arrivals import arriving_files
 from fiscalake.sources.dbf.header import PREAMBLE_BYTES, describe
@@ -52,8 +54,8 @@ class Deliveries(ABC):
     def fetch(self, ranges: DataFrame) -> DataFrame:
         """Add `bytes` to rows of `files` that have been given a `start` and a `length`."""
 
-    def spread(self, fetched: DataFrame, names: Sequence[str]) -> DataFrame:
-        """Distribute the ranges fetched from files of these `names`, ahead of work that costs more than moving them."""
+    def spread(self, fetched: DataFrame, sizes: Mapping[str, int]) -> DataFrame:
+        """Distribute fetched ranges, given the `sizes` of their names, for work that costs more than moving them."""
         return fetched
 
     def without(self, unwanted: DataFrame) -> Deliveries:
@@ -99,15 +101,13 @@ class DbfArchive(Deliveries):
         self._largest, self._total = seen["largest"] or 0, seen["total"] or 0
         return headers
 
-    def spread(self, fetched: DataFrame, names: Sequence[str]) -> DataFrame:
+    def spread(self, fetched: DataFrame, sizes: Mapping[str, int]) -> DataFrame:
         """A file is one cell, so one task reads it. The ranges of large files move on; all others stay.
 
-        Only in a small archive does each name get a task of its own.
+        Only a small archive is dealt over the cores, in the order of the names, so that a task writes few tables.
         """
         if self._largest <= TASK_BYTES:
-            by_name = F.array_position(F.lit(list(names)), F.col("nombre")).cast("int")
-            is_small = len(names) > 1 and self._total <= SMALL_ARCHIVE_BYTES
-            return fetched.repartitionById(len(names), by_name) if is_small else fetched
+            return _dealt_by_name(fetched, sizes) if len(sizes) > 1 and self._total <= SMALL_ARCHIVE_BYTES else fetched
         large = F.col("size_bytes") > TASK_BYTES
         return fetched.where(~large).union(fetched.where(large).hint("rebalance", "ruta", "start"))
 
@@ -150,6 +150,16 @@ class DbfFolder(Deliveries):
         return placed.mapInArrow(partial(_read_ranges, self._uri), schema)
 
 
+def _dealt_by_name(ranges: DataFrame, sizes: Mapping[str, int]) -> DataFrame:
+    tasks, starts = ranges.sparkSession.sparkContext.defaultParallelism, accumulate(sizes.values(), initial=0)
+    places = (
+        f"WHEN {literal(name)} THEN {start} + pmod(xxhash64(ruta, start), {size})"
+        for (name, size), start in zip(sizes.items(), starts)
+    )
+    task = f"int(CASE nombre {' '.join(places)} END * {tasks} div {sum(sizes.values())})"
+    return ranges.repartitionById(tasks, F.expr(task))
+
+
 def _list_files(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Walk the given entries of the folder and read the header of every file."""
     store, root = fs.FileSystem.from_uri(uri)

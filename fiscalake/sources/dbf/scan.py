@@ -41,6 +41,7 @@ class DbfTable:
 
     name: str
     files: int
+    size_bytes: int
     schema: T.StructType
     memo_fields: Sequence[str]
     unreadable: Mapping[str, str]
@@ -61,6 +62,7 @@ class Reading(NamedTuple):
     fields: T.StructType
     memo_fields: Sequence[str] = ()
     columns: Mapping[str, str] = {}
+    size_bytes: int = 1
 
     def decoded_schema(self, deliveries: Deliveries) -> T.StructType:
         """The `ORIGIN` of a record, its fields, and the block numbers that stand in for its memos."""
@@ -89,12 +91,13 @@ def inspect_tables(deliveries: Deliveries, names: Collection[str]) -> dict[str,
     summary = (
         deliveries.listing.where(F.col("nombre").isin(*names))
         .groupBy("nombre", "descriptors")
-        .agg(F.count("*").alias("files"), F.min(damage).alias("damage"))
+        .agg(F.count("*").alias("files"), F.sum("size_bytes").alias("size"), F.min(damage).alias("damage"))
         .select("*", F.posexplode(F.array_prepend(header.fields(), None)).alias("position", "field"))
         .where(F.col("field").isNull() | (F.col("field.kind") != FLAGS_KIND))
         .groupBy("nombre", "field.name")
         .agg(
             F.sum("files").alias("files"),
+            F.sum("size").alias("size"),
             F.min("damage").alias("damage"),
             F.expr("sum(position * files) / sum(files) AS position"),
             F.collect_set("field.kind").alias("kinds"),
@@ -114,7 +117,8 @@ def inspect_tables(deliveries: Deliveries, names: Collection[str]) -> dict[str,
             raise ValueError(f"damaged dBase file {whole.damage}")
         unreadable = {f.name: kind for f in fields for kind in f.kinds if kind not in (*_TYPES, *_NUMBERS)}
         schema = T.StructType([T.StructField(f.name, _spark_type(f)) for f in fields if f.name not in unreadable])
-        tables[name] = DbfTable(name, whole.files, schema, [f.name for f in fields if "M" in f.kinds], unreadable)
+        memo_fields = [f.name for f in fields if "M" in f.kinds]
+        tables[name] = DbfTable(name, whole.files, whole.size, schema, memo_fields, unreadable)
     return tables
 
 
@@ -134,7 +138,7 @@ def scan_table(
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """The plan behind `read_dbf`. It also serves streams, where having no file yet is no error."""
-    reading, blocks = Reading(name, schema, memo_fields), _blocks(deliveries, [name], block_bytes)
+    reading, blocks = Reading(name, schema, memo_fields), _blocks(deliveries, {name: 1}, block_bytes)
     records = blocks.mapInArrow(reading.decoder(code_page).decode, reading.decoded_schema(deliveries))
     return with_memo_texts(records, deliveries, reading, code_page)
 
@@ -153,7 +157,7 @@ def scan_tables(
         types |= {column: decoded[field].dataType for column, field in reading.columns.items()}
     schema = T.StructType([T.StructField(*column) for column in types.items()])
     parts = [(reading.name, reading.decoder(code_page), reading.columns) for reading in readings]
-    blocks = _blocks(deliveries, sorted({reading.name for reading in readings}), BLOCK_BYTES)
+    blocks = _blocks(deliveries, {reading.name: reading.size_bytes for reading in readings}, BLOCK_BYTES)
     return blocks.mapInArrow(SharedDecoder(parts, to_arrow_schema(schema)).decode, schema)
 
 
@@ -168,10 +172,10 @@ def with_memo_texts(
     return records
 
 
-def _blocks(deliveries: Deliveries, names: Sequence[str], block_bytes: int) -> DataFrame:
-    ranges = header.record_ranges(deliveries.named(*names), block_bytes)
+def _blocks(deliveries: Deliveries, sizes: Mapping[str, int], block_bytes: int) -> DataFrame:
+    ranges = header.record_ranges(deliveries.named(*sizes), block_bytes)
     layout = F.to_json(F.struct("record_length", header.fields().alias("fields")))
-    return deliveries.spread(deliveries.fetch(ranges), names).select(
+    return deliveries.spread(deliveries.fetch(ranges), sizes).select(
         "ruta", "entrega", "nombre", "first_record", layout.alias("layout"), "bytes"
     )
 

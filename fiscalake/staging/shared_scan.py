@@ -81,7 +81,8 @@ class SharedScan:
         tested = {field.name: self._raw_column(field) for field in fields if field.name in allowed}
         tested_schema = StructType([StructField(column, fields[field].dataType) for field, column in tested.items()])
         accepted = allowlist(tested_schema, {tested.get(field, ""): values for field, values in allowed.items()})
-        reading = Reading(spec.source, fields, memo_fields, columns | {column: f for f, column in tested.items()})
+        columns |= {column: field for field, column in tested.items()}
+        reading = Reading(spec.source, fields, memo_fields, columns, source.size_bytes)
         self._shares.append(Share(len(self._shares), spec, reading, accepted, schema))
         return self._shares[-1]
 

@@ -54,7 +54,7 @@ EXPLAINED, UNCUT = 1, 2
 FIRST_HOLDERS = 64
 
 # About how many probes, and how many holders, meet in one cell of a bucket's grid.
-CELL_ROWS = 256
+CELL_ROWS = 96
 
 # Tokens that first occur within the same so many bytes share a bucket, as they tend to share their holders.
 _BUCKET_BYTES = 1024
@@ -227,7 +227,9 @@ def _search(probes: DataFrame, holders: DataFrame, regions: DataFrame, rule: Pas
         grouped = groupby(read_stretches(batches), lambda stretch: itemgetter(*_CELL)(stretch.row))
         return in_batches((span for _, cell in grouped for span in _search_cell(list(cell), rule)), _SPANS)
 
-    in_order = fetched.repartition(*_CELL).sortWithinPartitions(*_CELL, "doc_id", "begin")
+    # Near copies compress so well that Spark, going by their size, would leave their search to a few tasks.
+    tasks = int(regions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    in_order = fetched.repartition(tasks, *_CELL).sortWithinPartitions(*_CELL, "doc_id", "begin")
     return in_order.mapInArrow(search, from_arrow_schema(_SPANS))
 
 

@@ -133,15 +133,15 @@ def test_crowded_tokens_lose_nothing_against_comparing_all_pairs_of_documents(sp
     assert [text.split() for text in cleaned(spark, *texts, rule=PassageRule(hashes=8, agreeing=1))] == expected
 
 
-def test_compared_pairs_grow_about_linearly_with_documents_made_of_shared_lines(spark, monkeypatch):
-    compared, counts = spark.sparkContext.accumulator(0), []
+def test_documents_made_of_shared_lines_take_at_most_two_comparisons_each(spark, monkeypatch):
+    compared = spark.sparkContext.accumulator(0)
     for module in (passages, open_passages):
         monkeypatch.setattr(module, "compare_stretches", lambda *pair: compared.add(1) or compare_stretches(*pair))
     chance, lines = random.Random(3), [prose(12, seed) for seed in range(40)]
     for size in (200, 800):
         find_repeated_passages(documents(spark, *(" ".join(chance.sample(lines, 8)) for _ in range(size)))).collect()
-        counts.append(compared.value - sum(counts))
-    assert 0 < counts[1] <= 5 * counts[0]
+        assert 0 < compared.value <= 2 * size
+        compared.value = 0
 
 
 def test_a_passage_is_compared_wherever_its_opening_stands_in_the_source():

@@ -38,6 +38,7 @@ from fiscalake.llm.words import (
     Words,
     chunks,
     in_batches,
+    mix,
     ngrams,
     ranges,
     sequence_hashes,
@@ -177,14 +178,21 @@ def _probes(regions: DataFrame, rule: PassageRule) -> DataFrame:
 
 
 def _occurrences(regions: DataFrame, rule: PassageRule) -> DataFrame:
-    """Every token of every region as a `key`. The passages that hold it reach from `begin` to `end`."""
+    """Every token of every region as a `key`. The passages that hold it reach from `begin` to `end`.
+
+    Nearby occurrences of one token share a row, or a text that repeats a few words would send one for each word.
+    """
 
     def of_chunk(chunk: pa.RecordBatch) -> pa.RecordBatch:
         words = split_words(chunk["text"])
         tokens, bounds = _Tokens.of(chunk, words, rule.n), words.hashes.bounds
-        begins = words.begins[np.maximum(tokens.word - rule.words, bounds[tokens.owner])]
-        ends = words.ends[np.minimum(tokens.word + rule.words + rule.n, bounds[tokens.owner + 1]) - 1]
-        return pa.record_batch(_keyed(chunk, tokens.values, tokens.owner, begins, ends))
+        neighbourhood = mix((tokens.owner << 32 | tokens.place // (4 * rule.words)).view(np.uint64)).view(np.int64)
+        _, first, rows = np.unique(tokens.values ^ neighbourhood, return_index=True, return_inverse=True)
+        owner, last = tokens.owner[first], first.copy()
+        np.maximum.at(last, rows, np.arange(len(rows)))
+        begins = words.begins[np.maximum(tokens.word[first] - rule.words, bounds[owner])]
+        ends = words.ends[np.minimum(tokens.word[last] + rule.words + rule.n, bounds[owner + 1]) - 1]
+        return pa.record_batch(_keyed(chunk, tokens.values[first], owner, begins, ends))
 
     return regions.mapInArrow(lambda batches: map(of_chunk, chunks(batches, SMALL_CHUNK_BYTES)), _KEYED)
 

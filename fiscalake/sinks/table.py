@@ -39,6 +39,10 @@ WriteMode = Literal["replace", "append"]
 # In a write of several tables' rows, the columns that say which table a row is for, and which partition of it.
 PART, PARTITION = "_part", "_partition"
 
+# How many files a task of such a write keeps open, and how many encoded bytes each gathers before it flushes them.
+_OPEN_FILES = 128
+_ROW_GROUP_BYTES = 16 << 20
+
 
 def check_mode(mode: str) -> None:
     """Raise unless `mode` is a `WriteMode`."""
@@ -271,10 +275,17 @@ class Warehouse:
         """Write the rows of several tables at once, filed by `PART` and `PARTITION`, for `Table.adopt`.
 
         They lie in the warehouse, so that adopting them is a rename. What is left goes when the application ends.
+
+        Each row goes straight to the open file of its partition. Sorting would hold all of a task's rows, each with
+        room for every table's columns, so a task does that only once it has run out of open files.
         """
         folder = (self.path / "_incoming").new_session_folder("load") / "rows"
-        with defaults(self.spark, TUNING):
-            rows.write.partitionBy(PART, PARTITION).parquet(str(folder))
+        # A planned write reads the limit on open files twice, and fails if another thread takes it back in between.
+        with (
+            defaults(self.spark, TUNING | {"spark.sql.optimizer.plannedWrite.enabled": "false"}),
+            defaults(self.spark, {"spark.sql.maxConcurrentOutputFileWriters": str(_OPEN_FILES)}),
+        ):
+            rows.write.option("parquet.block.size", _ROW_GROUP_BYTES).partitionBy(PART, PARTITION).parquet(str(folder))
         return WrittenParts(self.spark, folder)
 
     def names(self) -> list[str]:

@@ -1,5 +1,6 @@
 """All staging tables come from one scan of the delivered files. The small files are made up for the tests."""
 
+import time
 from dataclasses import replace
 from datetime import date
 from decimal import Decimal
@@ -14,14 +15,14 @@ from fiscalake.folder import DEFAULT_YEARS, DataFolder
 from fiscalake.jobs.ingest import ingest_all
 from fiscalake.jobs.nightly import run_nightly
 from fiscalake.operators.filters import YearWindow
-from fiscalake.sinks.table import Table, Warehouse
+from fiscalake.sinks.table import PART, PARTITION, Table, Warehouse
 from fiscalake.sources.dbf import DbfArchive
 from fiscalake.sources.dbf.deliveries import ARCHIVE_SCHEMA
 from fiscalake.sources.masters import MASTERS
 from fiscalake.staging.spec import YEARS, TableSpec
 from fiscalake.staging.tables import DBASE_SPECS
 from tests.dbase import Field, dbf_bytes
-from tests.helpers import bag, frame, plan
+from tests.helpers import bag, frame, plan, settings
 
 YEAR = Field("YEAR", "C", 4)
 CODES = TableSpec("codes.dbf", "codes", ["YEAR", "VALUE"], filters={"YEAR": YEARS})
@@ -64,6 +65,36 @@ def test_nightly_run_reads_each_file_twice_and_neither_copies_nor_shuffles_it(sp
     assert left < 0.1 * Path(large_dir, "archivo_dbf.parquet").stat().st_size
 
 
+def interleaved_parts(spark, rows: int):
+    """One task's rows, which go in turn to the three partitions of each of two parts."""
+    places = f"int(id % 2) AS {PART}", f"string(id % 3) AS {PARTITION}"
+    return spark.range(0, rows, numPartitions=1).selectExpr("id", *places)
+
+
+def test_a_task_writes_to_every_partition_before_its_input_ends(spark, tmp_path):
+    opened = spark.sparkContext.accumulator(0)
+
+    def watched(batches):
+        yield from batches
+        deadline = time.monotonic() + 30
+        while (files := len(list(tmp_path.rglob("*.parquet")))) < 6 and time.monotonic() < deadline:
+            time.sleep(0.1)
+        opened.add(files)
+
+    rows = interleaved_parts(spark, 60_000)
+    Warehouse(spark, tmp_path).write_parts(rows.mapInArrow(watched, rows.schema))
+    assert opened.value == 6
+
+
+@pytest.mark.parametrize("own", [{}, {"spark.sql.maxConcurrentOutputFileWriters": "2"}])
+def test_each_row_reaches_its_partition_however_few_files_may_be_open(spark, warehouse, own):
+    with settings(spark, own):
+        before = spark.conf.getAll
+        written = warehouse.write_parts(interleaved_parts(spark, 60))
+        assert spark.conf.getAll == before
+    assert bag(spark.read.parquet(str(written.path))) == bag([(n, n % 2, n % 3) for n in range(60)])
+
+
 def test_memo_files_take_one_more_pass(spark, data_dir, warehouse):
     inbox = DataFolder(spark, data_dir).extract("buzon_dbf")
     deliveries, reads = counting_reads(inbox)
